@@ -1,0 +1,72 @@
+"""The schema registry as a Parquet table: one row per subject and version, holding the registry's JSON entry."""
+
+from __future__ import annotations
+
+import json
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from claimgate.contracts.claims import SUBJECT
+from claimgate.contracts.compatibility import is_record_schema, require_backward_compatible
+from claimgate.contracts.schema import Contract, ContractError
+from claimgate.sources import schemas
+from claimgate.sources.storage import Location, append_parquet, collect_settings, read_parquet
+
+
+class Registry:
+    """The contracts of all subjects, read once so that a running job keeps the versions it started with."""
+
+    def __init__(self, spark: SparkSession, location: str | Location):
+        self.spark = spark
+        self.location = Location(spark, location)
+
+    @cached_property
+    def contracts(self) -> list[Contract]:
+        rows = collect_settings(read_parquet(self.location, schemas.REGISTRY), "registry entries")
+        entries = ((row.subject, row.schema_version, json.loads(row.entry)) for row in sorted(rows))
+        return [Contract(subject, version, entry["id"], entry["schema"]) for subject, version, entry in entries]
+
+    def versions(self, subject: str = SUBJECT) -> list[Contract]:
+        """Every version of a subject, oldest first."""
+        found = [contract for contract in self.contracts if contract.subject == subject]
+        if not found:
+            raise ContractError(f"subject {subject} is not registered in {self.location}")
+        return found
+
+    def latest(self, subject: str = SUBJECT) -> Contract:
+        return self.versions(subject)[-1]
+
+    def version(self, number: int, subject: str = SUBJECT) -> Contract:
+        for contract in self.versions(subject):
+            if contract.version == number:
+                return contract
+        raise ContractError(f"subject {subject} has no version {number}")
+
+    def check(self, schema_text: str, subject: str = SUBJECT) -> Contract:
+        """The contract that the schema would become. Raises unless it can read the subject's latest version."""
+        if not is_record_schema(self.spark, schema_text):
+            raise ContractError("the text is not an Avro record schema")
+        earlier = [contract for contract in self.contracts if contract.subject == subject]
+        for contract in earlier:
+            if json.loads(contract.schema_text) == json.loads(schema_text):
+                return contract
+        if earlier:
+            require_backward_compatible(schema_text, earlier[-1])
+        version = earlier[-1].version + 1 if earlier else 1
+        schema_id = max((contract.schema_id for contract in self.contracts), default=0) + 1
+        proposed = Contract(subject, version, schema_id, schema_text)
+        if not proposed.fields:
+            raise ContractError("a contract needs at least one field")
+        return proposed
+
+    def register(self, schema_text: str, subject: str = SUBJECT) -> Contract:
+        """Add a schema that passes `check` as the subject's next version. A known schema is not added again."""
+        contract = self.check(schema_text, subject)
+        if contract not in self.contracts:
+            entry = {"subject": subject, "version": contract.version, "id": contract.schema_id, "schema": schema_text}
+            row = self.spark.range(1, numPartitions=1).select(*map(F.lit, (subject, contract.version, json.dumps(entry))))
+            append_parquet(row.toDF(*schemas.REGISTRY.names), self.location)
+            self.contracts.append(contract)
+        return contract

@@ -1,0 +1,168 @@
+"""Paths on any file system that Spark can reach, and crash-safe Parquet appends to them."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MAX_SETTINGS_ROWS = 100_000
+
+
+class Location:
+    """A file or folder, accessed through Hadoop's file system API with the session's settings."""
+
+    def __init__(self, spark: SparkSession, path: str | Location, file_system=None):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._known_file_system = file_system
+
+    def __str__(self) -> str:
+        return self.path
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}", self._file_system)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0] or ".", self._file_system)
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        if self._known_file_system is not None:
+            return self._known_file_system
+        found = self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        # The checksumming layer over local disks can't append.
+        return found.getRawFileSystem() if found.getUri().getScheme() == "file" else found
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def glob(self, pattern: str) -> list[Location]:
+        """What matches `pattern` below this folder, in the order of the paths."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        paths = sorted(match.getPath().toString() for match in matches)
+        return [Location(self.spark, path, self._file_system) for path in paths]
+
+    def move_to(self, target: Location) -> None:
+        """Rename to `target`, whose parent folder must exist."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def modified_ms(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def set_modified_ms(self, millis: int) -> None:
+        self._file_system.setTimes(self._hadoop_path, millis, -1)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new file, which appears whole or not at all."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        draft = self.parent / f".{uuid.uuid4().hex}"
+        _write_and_close(self._file_system.create(draft._hadoop_path, False), text)
+        draft.move_to(self)
+
+    def append_line(self, line: str) -> None:
+        """Add a line to a text file. Object stores can't append, but they replace a whole object atomically."""
+        file_system, path = self._file_system, self._hadoop_path
+        if not self.exists():
+            _write_and_close(file_system.create(path, False), f"{line}\n")
+        elif file_system.hasPathCapability(path, "fs.capability.paths.append"):
+            _write_and_close(file_system.append(path), f"{line}\n")
+        else:
+            earlier = self.read_text()
+            _write_and_close(file_system.create(path, True), f"{earlier}{line}\n")
+
+
+def _write_and_close(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises and removes from joins and unions."""
+    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).where(F.lit(False))
+
+
+def constant_frame(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """One row per value. United with the input of a report, it keeps groups in the report that have no rows."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
+def collect_settings(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch the few rows that configure a job, such as contracts or start offsets. Too many are an error."""
+    found = rows.take(MAX_SETTINGS_ROWS + 1)
+    if len(found) > MAX_SETTINGS_ROWS:
+        raise ValueError(f"expected at most {MAX_SETTINGS_ROWS} {what}")
+    return found
+
+
+def read_parquet(folder: Location, schema: StructType) -> DataFrame:
+    """The rows in a folder; none if it doesn't exist yet."""
+    if not folder.exists():
+        return empty_frame(folder.spark, schema)
+    return folder.spark.read.schema(schema).parquet(folder.path)
+
+
+def save_table(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write a new folder and read it back."""
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> int:
+    """Write a new folder and return the number of rows in it."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder.path)
+    return written.get["rows"]
+
+
+def append_parquet(
+    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), file_per: Sequence[str] = ()
+) -> tuple[int, list[Location]]:
+    """Add rows to a folder; return their number and the new files.
+
+    Each append is written to a hidden folder of its own and then moved in. Spark's append mode shares one work
+    folder between jobs, where a retry would also commit the task output that a crashed job left behind. The
+    `file_per` columns keep rows in separate files and aren't stored.
+    """
+    staging = folder / f"_append-{uuid.uuid4().hex}"
+    levels = [*partition_by, *file_per]
+    count = write_parquet(rows, staging, levels)
+    staged = staging.glob("*/" * len(levels) + "part-*") if count else []
+    added, made = [], set()
+    for number, file in enumerate(staged):
+        partition = tuple(file.path.split("/")[-1 - len(levels) : -1 - len(file_per)])
+        target = folder / "/".join([*partition, file.name.replace("part-", f"part-{number}-", 1)])
+        if partition not in made:
+            target.parent.make_folder()
+            made.add(partition)
+        file.move_to(target)
+        added.append(target)
+    staging._file_system.delete(staging._hadoop_path, True)
+    return count, added
