@@ -1,0 +1,280 @@
+"""The command line: `python -m claimgate <command> --help`."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimgate.contracts.claims import SUBJECT, TOPIC, claim_rules
+from claimgate.contracts.registry import Registry
+from claimgate.contracts.schema import ContractError
+from claimgate.operators.publishing import FAULT_KINDS, Faults
+from claimgate.plans import extract_jobs
+from claimgate.plans.dead_letters.recovery import replay_letters
+from claimgate.plans.dead_letters.reports import peek
+from claimgate.plans.gate.publishing import publish
+from claimgate.plans.ingestion.loads import load_records
+from claimgate.plans.progress.throughput import summarize_progress
+from claimgate.plans.table import health, upkeep
+from claimgate.plans.topic.completeness import resume_offsets
+from claimgate.session import build_session
+from claimgate.sources import schemas
+from claimgate.sources.addresses import open_dead_letters, open_table, open_topic
+from claimgate.sources.claims_table import Horizon
+from claimgate.sources.parquet_table import ParquetClaimsTable
+from claimgate.sources.progress_log import read_progress_lines
+from claimgate.sources.storage import Location
+from claimgate.streaming.ingest import Ingestion
+from claimgate.streaming.runner import BATCH_LIMIT, TRIGGER_SECONDS, StreamSettings
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _start(text: str) -> str | dict[int, int]:
+    if text in ("earliest", "latest", "sinks"):
+        return text
+    return {int(partition): int(offset) for partition, offset in (pair.split("=") for pair in text.split(","))}
+
+
+_OPTIONS: dict[str, dict] = {
+    "--registry": {"required": True, "help": "folder of the contract registry"},
+    "--subject": {"default": SUBJECT, "help": "subject of the contract (default: %(default)s)"},
+    "--topic": {"required": True, "help": "a folder, or kafka://SERVERS/NAME"},
+    "--source-topic": {"default": TOPIC, "help": "replay the letters about this topic (default: %(default)s)"},
+    "--table": {"required": True, "help": "a folder, catalog:NAME or iceberg:NAME"},
+    "--dead-letters": {"required": True, "help": "a folder, or kafka://SERVERS/NAME"},
+    "--letters": {"required": True, "help": "the dead letters to replay; those that still fail go to --dead-letters"},
+    "--records": {"required": True, "help": "Parquet claim records"},
+    "--quarantine": {"required": True, "help": "folder for the rows that are set aside"},
+    "--checkpoint": {"required": True, "help": "folder in which the stream keeps its place"},
+    "--progress-log": {"help": "file that gets a line per micro-batch (default: progress.jsonl in the checkpoint)"},
+    "--logs": {"required": True, "help": "a progress log, or a folder of them"},
+    "--start": {
+        "type": _start,
+        "default": "earliest",
+        "help": "where a new checkpoint begins: earliest (default), latest, PARTITION=OFFSET,... or sinks, which is "
+        "just past what the table and the dead letters hold",
+    },
+    "--trigger-seconds": {"type": float, "default": TRIGGER_SECONDS, "help": "micro-batch interval (default: %(default)s)"},
+    "--batch-limit": {"type": int, "default": BATCH_LIMIT, "help": "messages per micro-batch (default: %(default)s)"},
+    "--drain": {"action": "store_true", "help": "stop when the topic's present messages are read"},
+    "--tolerate-loss": {"action": "store_true", "help": "carry on if Kafka has deleted unread offsets"},
+    "--all-versions": {"action": "store_true", "help": "accept every contract version, not only the latest"},
+    "--horizon-days": {"type": int, "help": "seek duplicates only this many days back and in the batch's own days"},
+    "--clock": {"type": _moment, "help": "an ISO 8601 time to use instead of now"},
+    "--fault-ratio": {"type": float, "default": 0.0, "help": "share of messages to corrupt, for a drill"},
+    "--fault-kinds": {"nargs": "+", "choices": FAULT_KINDS, "default": FAULT_KINDS, "help": "default: all"},
+    "--seed": {"type": int, "default": 0, "help": "chooses the corrupted messages (default: %(default)s)"},
+    "--strict": {"action": "store_true", "help": "fail on a malformed line instead of counting it"},
+    "--count": {"type": int, "default": 5, "help": "number of letters (default: %(default)s)"},
+    "--rows": {"type": int, "default": 100, "help": "most rows to print (default: %(default)s)"},
+    "--output": {"help": "write the whole result to this new Parquet folder instead of printing it"},
+    "--target-mb": {"type": int, "default": upkeep.TARGET_FILE_BYTES >> 20, "help": "file size (default: %(default)s)"},
+    "--data": {"required": True, "help": "folder of an extract"},
+    "schema": {"help": "file with an Avro schema"},
+    "job": {"help": "a name that the jobs command lists"},
+}
+_GATE_OPTIONS = ("--registry", "--subject", "--table", "--dead-letters", "--all-versions", "--horizon-days", "--clock")
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = command, options
+        return command
+
+    return register
+
+
+def _horizon(args: argparse.Namespace) -> Horizon | None:
+    return None if args.horizon_days is None else Horizon(args.horizon_days)
+
+
+def _ingestion(spark: SparkSession, args: argparse.Namespace, source_topic: str) -> Ingestion:
+    """Pin the contracts, and create the table or bring its columns up to the latest of them."""
+    versions = Registry(spark, args.registry).versions(args.subject)
+    table = open_table(spark, args.table).create(schemas.struct_of(versions[-1].spark_schema, schemas.LINEAGE))
+    table.evolve(versions[-2:][0], versions[-1])
+    contracts = versions if args.all_versions else versions[-1:]
+    letters = open_dead_letters(spark, args.dead_letters)
+    return Ingestion(contracts, table, letters, source_topic, args.clock, _horizon(args))
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+@_command("latest-contract", "--registry", "--subject")
+def _latest_contract(spark, args):
+    """Print the id and version of the latest contract."""
+    contract = Registry(spark, args.registry).latest(args.subject)
+    print(json.dumps({"id": contract.schema_id, "version": contract.version}))
+
+
+@_command("check-contract", "schema", "--registry", "--subject")
+def _check_contract(spark, args):
+    """Check that a schema is backward compatible with the latest contract."""
+    Registry(spark, args.registry).check(Location(spark, args.schema).read_text(), args.subject)
+    print("compatible")
+
+
+@_command("register-contract", "schema", "--registry", "--subject")
+def _register_contract(spark, args):
+    """Register a backward-compatible schema as the next contract version."""
+    contract = Registry(spark, args.registry).register(Location(spark, args.schema).read_text(), args.subject)
+    print(json.dumps({"id": contract.schema_id, "version": contract.version}))
+
+
+@_command(
+    "publish", "--records", "--registry", "--subject", "--topic", "--quarantine", "--fault-ratio", "--fault-kinds", "--seed"
+)
+def _publish(spark, args):
+    """Encode claim records under the latest contract and send them to the topic."""
+    contract = Registry(spark, args.registry).latest(args.subject)
+    records = spark.read.schema(schemas.struct_of(contract.spark_schema, schemas.POSITION)).parquet(args.records)
+    faults = Faults(args.fault_ratio, args.fault_kinds, args.seed) if args.fault_ratio else None
+    published = publish(records, contract, open_topic(spark, args.topic), Location(spark, args.quarantine), faults)
+    print(json.dumps(asdict(published)))
+
+
+@_command(
+    "ingest",
+    "--topic",
+    *_GATE_OPTIONS,
+    "--checkpoint",
+    "--progress-log",
+    "--start",
+    "--trigger-seconds",
+    "--batch-limit",
+    "--drain",
+    "--tolerate-loss",
+)
+def _ingest(spark, args):
+    """Stream the topic into the claims table and the dead letters."""
+    topic = open_topic(spark, args.topic, args.tolerate_loss)
+    job, start = _ingestion(spark, args, topic.name), args.start
+    if start == "sinks":
+        start = resume_offsets(topic.read(), job.table.read(), job.dead_letters.read(), topic.name)
+    checkpoint = Location(spark, args.checkpoint)
+    progress_log = Location(spark, args.progress_log or checkpoint / "progress.jsonl")
+    job.run(topic, StreamSettings(checkpoint, progress_log, start, args.trigger_seconds, args.batch_limit, args.drain))
+
+
+@_command("backfill", "--topic", *_GATE_OPTIONS)
+def _backfill(spark, args):
+    """Ingest everything that the topic retains, in one batch."""
+    topic = open_topic(spark, args.topic)
+    print(json.dumps(asdict(_ingestion(spark, args, topic.name).load(topic.read()))))
+
+
+@_command("load", "--records", "--table", "--quarantine", "--horizon-days", "--clock")
+def _load(spark, args):
+    """Load typed claim records into the table, and quarantine the invalid ones."""
+    records, table = spark.read.schema(schemas.INTAKE).parquet(args.records), open_table(spark, args.table).create()
+    inserted, quarantined = load_records(
+        records, table, Location(spark, args.quarantine), args.clock or datetime.now(UTC), _horizon(args)
+    )
+    print(json.dumps({"inserted": inserted, "in_quarantine": quarantined.count()}))
+
+
+@_command("report", "--table", "--rows")
+def _report(spark, args):
+    """Print the health report of the claims table."""
+    table = open_table(spark, args.table)
+    stored = table.read()
+    sections = {
+        "Rows and distinct events": health.count_rows(stored),
+        "Events and amounts per status": health.sum_by_status(stored).orderBy("report_row").drop("report_row"),
+        "Seconds from event to table": health.estimate_latency(stored),
+        "Commits": health.count_commits(table.commits()),
+    }
+    for title, section in sections.items():
+        print(title)
+        section.show(args.rows, truncate=False)
+
+
+@_command("throughput", "--logs", "--strict", "--rows", "--output")
+def _throughput(spark, args):
+    """Summarise progress logs."""
+    _deliver(summarize_progress(read_progress_lines(spark, args.logs), args.strict), args)
+
+
+@_command("peek", "--dead-letters", "--count")
+def _peek(spark, args):
+    """Print the first dead letters."""
+    peek(open_dead_letters(spark, args.dead_letters).read(), args.count).show(args.count, truncate=False, vertical=True)
+
+
+@_command("replay", "--letters", "--source-topic", *_GATE_OPTIONS, "--quarantine")
+def _replay(spark, args):
+    """Check dead-lettered messages again, and insert those that now pass."""
+    if args.letters.rstrip("/") == args.dead_letters.rstrip("/"):
+        raise SystemExit("--dead-letters must differ from --letters")
+    letters = open_dead_letters(spark, args.letters).read()
+    outcomes = replay_letters(letters, _ingestion(spark, args, args.source_topic), Location(spark, args.quarantine))
+    print(json.dumps(dict(outcomes.groupBy("outcome").count().collect()), sort_keys=True))
+
+
+@_command("repair", "--table", "--quarantine", "--clock")
+def _repair(spark, args):
+    """Move duplicates and invalid rows from a table folder to a quarantine."""
+    rules = claim_rules(args.clock or datetime.now(UTC))
+    removed = upkeep.repair(ParquetClaimsTable(spark, args.table), Location(spark, args.quarantine), rules)
+    print(json.dumps({"removed_rows": removed}))
+
+
+@_command("compact", "--table", "--target-mb")
+def _compact(spark, args):
+    """Merge the small files of a table folder."""
+    print(json.dumps({"rewritten_days": upkeep.compact(ParquetClaimsTable(spark, args.table), args.target_mb << 20)}))
+
+
+@_command("jobs")
+def _jobs(spark, args):
+    """List the jobs and reports that can run on an extract."""
+    for name, job in sorted(extract_jobs().items()):
+        print(f"{name:<30}{job.__doc__.splitlines()[0]}")
+
+
+@_command("run", "job", "--data", "--rows", "--output")
+def _run(spark, args):
+    """Run a job or report on an extract."""
+    jobs = extract_jobs()
+    if args.job not in jobs:
+        raise SystemExit(f"there is no job called {args.job}")
+    _deliver(jobs[args.job](spark, args.data), args)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="claimgate")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (command, options) in _COMMANDS.items():
+        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        for option in options:
+            own.add_argument(option, **_OPTIONS[option])
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("claimgate").setLevel(logging.INFO)
+    try:
+        args.command(spark or build_session(), args)
+    except ContractError as error:
+        print(f"refused: {error}", file=sys.stderr)
+        return 1
+    return 0

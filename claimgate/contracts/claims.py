@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimgate.functions.columns import has_text
-from claimgate.functions.times import instant, utc_today
+from claimgate.functions.times import instant, utc_date
 
 TOPIC = "claims.events"
 DEAD_LETTER_TOPIC = "claims.events.dlq"
@@ -42,14 +42,15 @@ def plausible_amount() -> Column:
     return (amount > 0) & (amount <= MAX_AMOUNT)
 
 
-def claim_rules(clock: datetime) -> Rules:
+def claim_rules(clock: datetime | Column) -> Rules:
     """The business rules as they stand at `clock`. No event is too old."""
-    seconds_ahead = F.unix_seconds("event_ts") - F.unix_seconds(instant(clock))
+    now = instant(clock)
+    seconds_ahead = F.unix_seconds("event_ts") - F.unix_seconds(now)
     return {
         **{f"missing_{name}": has_text(name) for name in ID_FIELDS},
         "invalid_claim_status": F.col("claim_status").isin(*STATUSES),
         "invalid_claim_amount": plausible_amount(),
         "invalid_diagnosis_code": F.col("diagnosis_code").rlike(rf"\A{DIAGNOSIS_PATTERN}\z"),
-        "service_date_in_future": F.col("service_date") <= F.lit(utc_today(clock)),
+        "service_date_in_future": F.col("service_date") <= utc_date(now),
         "event_ts_in_future": seconds_ahead <= MAX_CLOCK_SKEW_SECONDS,
     }

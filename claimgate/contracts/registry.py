@@ -12,7 +12,7 @@ from claimgate.contracts.claims import SUBJECT
 from claimgate.contracts.compatibility import is_record_schema, require_backward_compatible
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location, append_parquet, collect_settings, read_parquet
+from claimgate.sources.storage import Append, Location, collect_settings, read_parquet
 
 
 class Registry:
@@ -67,6 +67,6 @@ class Registry:
         if contract not in self.contracts:
             entry = {"subject": subject, "version": contract.version, "id": contract.schema_id, "schema": schema_text}
             row = self.spark.range(1, numPartitions=1).select(*map(F.lit, (subject, contract.version, json.dumps(entry))))
-            append_parquet(row.toDF(*schemas.REGISTRY.names), self.location)
+            Append(row.toDF(*schemas.REGISTRY.names), self.location).commit()
             self.contracts.append(contract)
         return contract

@@ -18,9 +18,13 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal. `moment` must carry a time zone."""
-    return F.timestamp_micros(F.lit(micros(moment - _EPOCH)))
+def instant(moment: datetime | Column) -> Column:
+    """A time as a column. A `datetime` must carry a time zone."""
+    return moment if isinstance(moment, Column) else F.timestamp_micros(F.lit(micros(moment - _EPOCH)))
+
+
+def from_unix_micros(value: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=value)
 
 
 def utc_today(clock: datetime) -> date:

@@ -64,7 +64,8 @@ def parse_letters(topic_rows: DataFrame) -> DataFrame:
     }
     parsed = strict_text.with_json_object(topic_rows, "_body", "letter", _LETTER)
     converted = with_column_once(parsed, "_typed", F.struct(*(value.alias(name) for name, value in fields.items())))
-    bytes_sound = body["raw_value_b64"].isNull() | typed["raw_value"].isNotNull()
+    encoded = body["raw_value_b64"]
+    bytes_sound = encoded.isNull() | F.is_variant_null(encoded) | typed["raw_value"].isNotNull()
     readable = bytes_sound & all_of(typed[name].isNotNull() for name in fields if name != "raw_value")
     return converted.select(
         *topic_rows.columns, readable.alias("readable"), *(F.when(readable, typed[name]).alias(name) for name in fields)

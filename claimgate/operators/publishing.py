@@ -9,13 +9,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.contracts.claims import POSITION
+from claimgate.contracts.claims import EVENT_ID, POSITION
 from claimgate.contracts.schema import Contract
 from claimgate.functions import wire
 from claimgate.functions.columns import uniform
 from claimgate.functions.times import utc_today
 
 NO_FAULT = "none"
+_IDENTITY = (EVENT_ID, *POSITION)
 
 # The kinds of fault, and the values that they plant.
 FAULT_KINDS = (
@@ -54,10 +55,10 @@ class Faults:
             raise ValueError(f"fault kinds must be some of {', '.join(FAULT_KINDS)}, not {list(self.kinds)}")
 
     def _choice(self, purpose: str, options: int) -> Column:
-        return F.floor(uniform(self.seed, F.lit(purpose), *POSITION) * options).cast("int")
+        return F.floor(uniform(self.seed, F.lit(purpose), *_IDENTITY) * options).cast("int")
 
     def to_messages(self, records: DataFrame, contract: Contract, clock: datetime) -> DataFrame:
-        """Like `to_messages`, also adding `fault_kind`. A record's fate depends only on the seed and its position."""
+        """Like `to_messages`, also adding `fault_kind`. Only the seed, id and position decide a record's fate."""
         drawn = F.get(F.lit(list(self.kinds)), self._choice("kind", len(self.kinds)))
         kind = F.col("fault_kind")
 
@@ -65,7 +66,7 @@ class Faults:
             return {name: F.when(kind == fault, value).otherwise(F.col(name))}
 
         marked = records.withColumn(
-            "fault_kind", F.when(uniform(self.seed, *POSITION) < self.ratio, drawn).otherwise(NO_FAULT)
+            "fault_kind", F.when(uniform(self.seed, *_IDENTITY) < self.ratio, drawn).otherwise(NO_FAULT)
         )
         altered = marked.withColumns(
             planted("negative_amount", "claim_amount", -F.abs("claim_amount"))
@@ -73,7 +74,7 @@ class Faults:
             | planted("future_service_date", "service_date", F.lit(utc_today(clock) + timedelta(DAYS_AHEAD)))
         )
 
-        noise = F.unhex(F.sha2(F.concat_ws(":", F.lit(self.seed), *POSITION), 512))
+        noise = F.unhex(F.sha2(F.concat_ws(":", F.lit(self.seed), *_IDENTITY), 512))
         not_magic = F.unhex(F.hex(self._choice("first byte", 255) + 1))
         foreign_header = F.lit(wire.header(UNKNOWN_SCHEMA_ID))
         message = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -49,13 +50,16 @@ class CrashingLetters:
         self._batches_left = in_batch
         self._after_write = after_write
 
-    def write(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
+    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
+        deliver = self._letters.prepare(rejected, source_topic, clock)
+
+        def crash() -> int:
+            if self._after_write:
+                deliver()
+            raise PlannedCrash("stopped for a restart drill")
+
         self._batches_left -= 1
-        if self._batches_left:
-            return self._letters.write(rejected, source_topic, clock)
-        if self._after_write:
-            self._letters.write(rejected, source_topic, clock)
-        raise PlannedCrash("stopped for a restart drill")
+        return deliver if self._batches_left else crash
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:

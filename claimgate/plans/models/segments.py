@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from claimgate.contracts.claims import DENIED
 from claimgate.operators.quantiles import median, rank_values, value_count
 from claimgate.plans.claims.events import clean_events, has_status
 from claimgate.plans.models.features import billing_delay_days
-from claimgate.session import materialize_measured
+from claimgate.session import in_parallel, materialize_measured
 from claimgate.sources.extract import Extract
 
 TRAITS = ("mean_log_amount", "denied_share", "median_lag_days")
@@ -53,13 +52,9 @@ def segment_providers(providers: DataFrame, segments: int = 4, attempts: int = 6
     if not scaled:
         return providers.withColumn("segment", F.lit(0))
     points = providers.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    @inheritable_thread_target(providers.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01).fit(points)
-
-    with ThreadPoolExecutor(attempts) as pool:
-        best = min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)
+    learners = (KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01) for seed in range(attempts))
+    models = in_parallel(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

@@ -22,4 +22,8 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])}\n)", _texts()[name])
+    return expand(_texts()[name])
+
+
+def expand(sql: str) -> str:
+    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])}\n)", sql)

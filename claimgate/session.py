@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +64,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize narrow rows for a join, and have them broadcast if they turn out to be few."""
     stored, measured = materialize_measured(rows, count=F.count("*"))
     return F.broadcast(stored) if measured["count"] <= MAX_BROADCAST_ROWS else stored
+
+
+def in_parallel[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, in the caller's job group. All end before any error is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

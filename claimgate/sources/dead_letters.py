@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -16,7 +17,7 @@ from claimgate.operators.groups import BLOCK_ROWS, Groups, row_number
 from claimgate.operators.letters import SOURCE, with_letters
 from claimgate.sources import schemas
 from claimgate.sources.day_folders import Days, read_days
-from claimgate.sources.storage import Location, append_parquet
+from claimgate.sources.storage import Append, Location
 from claimgate.sources.topics import Topic
 
 _ARRIVAL_DAY = "arrival_day"
@@ -26,8 +27,8 @@ _STORED = schemas.struct_of(
 
 
 class DeadLetters(Protocol):
-    def write(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
-        """Write a letter for each rejected message, and return the number written."""
+    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
+        """Get a letter ready for each rejected message. Calling the result delivers them and gives their number."""
 
     def read(self) -> DataFrame:
         """All letters, with the columns of `schemas.DEAD_LETTERS`."""
@@ -42,15 +43,15 @@ class FileDeadLetters:
     def __init__(self, spark: SparkSession, location: str | Location):
         self.location = Location(spark, location)
 
-    def write(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
+    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
         count, first_day = rejected.agg(F.count("*"), F.unix_date(utc_date(F.min("kafka_ts")))).first()
         if not count:
-            return 0
+            return lambda: 0
         letters = with_letters(rejected, source_topic, clock).withColumns(
             {"dlq_ts": F.current_timestamp(), _ARRIVAL_DAY: utc_date("kafka_ts")}
         )
         new = absent_from(letters.select(*_STORED.names, _ARRIVAL_DAY), self.stored(Days(first_day)), SOURCE, count)
-        return append_parquet(new.hint("rebalance", _ARRIVAL_DAY), self.location, [_ARRIVAL_DAY])[0]
+        return Append(new.hint("rebalance", _ARRIVAL_DAY), self.location, [_ARRIVAL_DAY]).commit
 
     def stored(self, days: Days | None = None) -> DataFrame:
         """Each `letter` beside its source position, in no order. It is cheaper than `read`."""
@@ -72,10 +73,11 @@ class TopicDeadLetters:
 
     topic: Topic
 
-    def write(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
-        letters = with_letters(rejected, source_topic, clock)
-        unkeyed = F.lit(None).cast("string")
-        return self.topic.publish(letters.withColumns({"msg_key": unkeyed, "raw_value": letters.letter.cast("binary")}))
+    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
+        messages = with_letters(rejected, source_topic, clock).withColumns(
+            {"msg_key": F.lit(None).cast("string"), "raw_value": F.col("letter").cast("binary")}
+        )
+        return lambda: self.topic.publish(messages)
 
     def read(self) -> DataFrame:
         records = self.topic.read().select("kafka_offset", "kafka_ts", F.col("raw_value").cast("string"))

@@ -17,7 +17,7 @@ from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
 from claimgate.sources.day_folders import Days, read_days
-from claimgate.sources.storage import Location, append_parquet, empty_frame
+from claimgate.sources.storage import Append, Location, empty_frame
 
 ROW_ADDRESS = ("file_id", "row_index")
 """Columns that tell even exact copies apart: a hash of a row's file, and its place in that file."""
@@ -101,10 +101,10 @@ class ParquetClaimsTable(ClaimsTable):
         apart = {} if file_per is None else {"file_group": file_per}
         placed = rows.select(*self.schema.names).withColumns({EVENT_DAY: utc_date("event_ts"), **apart})
         # Unlike `repartition`, rebalancing splits a day that is too large for one task and merges small ones.
-        balanced = placed.hint("rebalance", EVENT_DAY, *apart)
-        count, self._last_files = append_parquet(balanced, self.location, [EVENT_DAY], list(apart))
-        self._record_commit("append", count, len(self._last_files))
-        return count
+        added = Append(placed.hint("rebalance", EVENT_DAY, *apart), self.location, [EVENT_DAY], list(apart))
+        self._record_commit("append", added.commit(), len(added.files))
+        self._last_files = added.files
+        return added.count
 
     def replace_days(self, rows: DataFrame, expected_rows: Mapping[str, int]) -> None:
         """Replace the day folders named in `expected_rows` by `rows`, which carry their `event_day`.

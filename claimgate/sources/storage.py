@@ -13,19 +13,30 @@ from pyspark.sql.types import StructType
 MAX_SETTINGS_ROWS = 100_000
 
 
+class _FileSystem:
+    """A Hadoop file system, with the class of its paths looked up once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        found = self.path_of(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # The checksumming layer over local disks can't append.
+        self.api = found.getRawFileSystem() if found.getUri().getScheme() == "file" else found
+
+
 class Location:
     """A file or folder, accessed through Hadoop's file system API with the session's settings."""
 
-    def __init__(self, spark: SparkSession, path: str | Location, file_system=None):
+    def __init__(self, spark: SparkSession, path: str | Location, hadoop: _FileSystem | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._known_file_system = file_system
+        self._hadoop = hadoop or (path._hadoop if isinstance(path, Location) else _FileSystem(spark, self.path))
+        self._file_system = self._hadoop.api
 
     def __str__(self) -> str:
         return self.path
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}", self._file_system)
+        return Location(self.spark, f"{self.path}/{name}", self._hadoop)
 
     @property
     def name(self) -> str:
@@ -33,19 +44,11 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.path.rpartition("/")[0] or ".", self._file_system)
+        return Location(self.spark, self.path.rpartition("/")[0] or ".", self._hadoop)
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _file_system(self):
-        if self._known_file_system is not None:
-            return self._known_file_system
-        found = self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        # The checksumming layer over local disks can't append.
-        return found.getRawFileSystem() if found.getUri().getScheme() == "file" else found
+        return self._hadoop.path_of(self.path)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -57,7 +60,7 @@ class Location:
         """What matches `pattern` below this folder, in the order of the paths."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         paths = sorted(match.getPath().toString() for match in matches)
-        return [Location(self.spark, path, self._file_system) for path in paths]
+        return [Location(self.spark, path, self._hadoop) for path in paths]
 
     def move_to(self, target: Location) -> None:
         """Rename to `target`, whose parent folder must exist."""
@@ -106,7 +109,8 @@ def _write_and_close(stream, text: str) -> None:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from joins and unions."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).where(F.lit(False))
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {columns} WHERE false")
 
 
 def constant_frame(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
@@ -142,27 +146,33 @@ def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str]
     return written.get["rows"]
 
 
-def append_parquet(
-    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), file_per: Sequence[str] = ()
-) -> tuple[int, list[Location]]:
-    """Add rows to a folder; return their number and the new files.
+class Append:
+    """Rows on their way into a folder: written aside when this is constructed, and moved in by `commit`.
 
-    Each append is written to a hidden folder of its own and then moved in. Spark's append mode shares one work
-    folder between jobs, where a retry would also commit the task output that a crashed job left behind. The
-    `file_per` columns keep rows in separate files and aren't stored.
+    Spark's append mode shares one work folder between jobs, so a retry would also commit the task output that a
+    crashed job left there. The `file_per` columns only keep rows in separate files and aren't stored.
     """
-    staging = folder / f"_append-{uuid.uuid4().hex}"
-    levels = [*partition_by, *file_per]
-    count = write_parquet(rows, staging, levels)
-    staged = staging.glob("*/" * len(levels) + "part-*") if count else []
-    added, made = [], set()
-    for number, file in enumerate(staged):
-        partition = tuple(file.path.split("/")[-1 - len(levels) : -1 - len(file_per)])
-        target = folder / "/".join([*partition, file.name.replace("part-", f"part-{number}-", 1)])
-        if partition not in made:
-            target.parent.make_folder()
-            made.add(partition)
-        file.move_to(target)
-        added.append(target)
-    staging._file_system.delete(staging._hadoop_path, True)
-    return count, added
+
+    def __init__(self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), file_per: Sequence[str] = ()):
+        self._folder = folder
+        self._staging = folder / f"_append-{uuid.uuid4().hex}"
+        self._kept_levels, self._levels = len(partition_by), len(partition_by) + len(file_per)
+        self.count = write_parquet(rows, self._staging, [*partition_by, *file_per])
+        self.files: list[Location] = []
+        """The files that `commit` added."""
+
+    def commit(self) -> int:
+        """Make the rows visible and return their number."""
+        made = set()
+        for file in self._staging.glob("*/" * self._levels + "part-*") if self.count else []:
+            *subfolders, name = file.path.split("/")[-1 - self._levels :]
+            # One task gives its files in different subfolders the same name.
+            unique_name = name.replace("part-", f"part-{len(self.files)}-", 1)
+            target = self._folder / "/".join([*subfolders[: self._kept_levels], unique_name])
+            if target.parent.path not in made:
+                target.parent.make_folder()
+                made.add(target.parent.path)
+            file.move_to(target)
+            self.files.append(target)
+        self._staging._file_system.delete(self._staging._hadoop_path, True)
+        return self.count

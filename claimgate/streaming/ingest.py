@@ -8,14 +8,16 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgate.contracts.claims import ARRIVAL_ORDER, TOPIC, Rules, claim_rules
 from claimgate.contracts.schema import Contract
+from claimgate.functions.times import from_unix_micros, instant
 from claimgate.operators import gate
 from claimgate.operators.validation import is_rejected, route
+from claimgate.session import in_parallel
 from claimgate.sources.claims_table import ClaimsTable, Horizon
 from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.topics import Topic
@@ -35,7 +37,7 @@ class Loaded:
 
 @dataclass(frozen=True)
 class Ingestion:
-    """The same load serves each micro-batch of a stream and a whole topic in one batch.
+    """The same steps serve each micro-batch of a stream and a whole topic in one batch.
 
     A checkpoint delivers messages at least once, and the two writes are not one transaction. Both skip what they
     already hold, so after any crash, retry or replay the sinks equal those of an undisturbed run.
@@ -47,34 +49,53 @@ class Ingestion:
     dead_letters: DeadLetters
     source_topic: str = TOPIC
     clock: datetime | None = None
-    """The time for rules, `ingested_at` and `failed_at`; by default the start of each batch."""
+    """The time for rules, `ingested_at` and `failed_at`. By default it is the start of each batch, which a
+    checkpoint remembers, so that a retry accepts and rejects the same messages."""
     horizon: Horizon | None = None
-    rules: Callable[[datetime], Rules] = claim_rules
+    rules: Callable[[Column], Rules] = claim_rules
 
-    def load(self, messages: DataFrame) -> Loaded:
-        clock = self.clock or datetime.now(UTC)
-        checked = gate.check(messages, self.contracts, self.rules(clock)).select(
+    def check(self, messages: DataFrame) -> DataFrame:
+        """The stateless half, for a batch or a stream: only what the sinks need of each checked message."""
+        now = instant(self.clock) if self.clock else F.current_timestamp()
+        return gate.check(messages, self.contracts, self.rules(now)).select(
             *self.contracts[-1].field_names,
             *ARRIVAL_ORDER,
             "schema_version",
             "errors",
             F.when(is_rejected(), F.col("raw_value")).alias("raw_value"),
+            F.unix_micros(now).alias("checked_at"),
         )
+
+    def store(self, checked: DataFrame) -> Loaded:
+        """Write one batch of checked messages to both sinks.
+
+        The letters are prepared while the table is written, but delivered after it. So they never run ahead of the
+        table, and a start offset taken from them can't skip a valid event.
+        """
         # Both sinks read one decode. The cache keeps its lineage, so a lost executor only costs a recomputation.
         checked.persist()
         try:
-            count = checked.count()
+            count, checked_at = checked.selectExpr("count(*)", "max(checked_at)").first()
+            clock = from_unix_micros(checked_at) if count else datetime.now(UTC)
             accepted, rejected = route(checked)
-            inserted = self.table.insert_absent(accepted, clock, self.horizon, count)
-            loaded = Loaded(count, inserted, self.dead_letters.write(rejected, self.source_topic, clock))
+            inserted, deliver_letters = in_parallel(
+                checked.sparkSession,
+                lambda: self.table.insert_absent(accepted, clock, self.horizon, count),
+                lambda: self.dead_letters.prepare(rejected, self.source_topic, clock),
+            )
+            loaded = Loaded(count, inserted, deliver_letters())
         finally:
             checked.unpersist()
         log.info("%s", loaded)
         return loaded
 
+    def load(self, messages: DataFrame) -> Loaded:
+        """Ingest messages in one batch."""
+        return self.store(self.check(messages))
+
     def streaming(self, topic: Topic, settings: StreamSettings) -> AbstractContextManager[StreamingQuery]:
         """Ingest the topic in the background for the length of a `with` block."""
-        return running(settings.read(topic), lambda batch, _: self.load(batch), settings)
+        return running(self.check(settings.read(topic)), lambda batch, _: self.store(batch), settings)
 
     def run(self, topic: Topic, settings: StreamSettings) -> None:
         """Ingest the topic until it is drained, if the settings say so, or else until the job is stopped."""
