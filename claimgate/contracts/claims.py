@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimgate.functions.columns import has_text
-from claimgate.functions.times import instant, utc_date
+from claimgate.functions.times import instant, utc_date, utc_midnight
 
 TOPIC = "claims.events"
 DEAD_LETTER_TOPIC = "claims.events.dlq"
@@ -42,15 +42,27 @@ def plausible_amount() -> Column:
     return (amount > 0) & (amount <= MAX_AMOUNT)
 
 
-def claim_rules(clock: datetime | Column) -> Rules:
-    """The business rules as they stand at `clock`. No event is too old."""
-    now = instant(clock)
-    seconds_ahead = F.unix_seconds("event_ts") - F.unix_seconds(now)
+def content_rules() -> Rules:
+    """The business rules that hold at any time."""
     return {
         **{f"missing_{name}": has_text(name) for name in ID_FIELDS},
         "invalid_claim_status": F.col("claim_status").isin(*STATUSES),
         "invalid_claim_amount": plausible_amount(),
         "invalid_diagnosis_code": F.col("diagnosis_code").rlike(rf"\A{DIAGNOSIS_PATTERN}\z"),
+    }
+
+
+def claim_rules(clock: datetime | Column) -> Rules:
+    """All business rules as they stand at `clock`. No event is too old."""
+    now = instant(clock)
+    seconds_ahead = F.unix_seconds("event_ts") - F.unix_seconds(now)
+    return content_rules() | {
         "service_date_in_future": F.col("service_date") <= utc_date(now),
         "event_ts_in_future": seconds_ahead <= MAX_CLOCK_SKEW_SECONDS,
     }
+
+
+def acceptable_from() -> Column:
+    """The earliest clock at which a record no longer lies in the future for `claim_rules`."""
+    tolerated = F.timestamp_seconds(F.unix_seconds("event_ts") - MAX_CLOCK_SKEW_SECONDS)
+    return F.greatest(utc_midnight("service_date"), tolerated)

@@ -1,9 +1,14 @@
-"""The schema registry as a Parquet table: one row per subject and version, holding the registry's JSON entry."""
+"""Where contracts are registered: a schema registry service, or a Parquet table of its entries."""
 
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cached_property
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import Request, urlopen
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +17,30 @@ from claimgate.contracts.claims import SUBJECT
 from claimgate.contracts.compatibility import is_record_schema, require_backward_compatible
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.sources import schemas
-from claimgate.sources.storage import Append, Location, collect_settings, read_parquet
+from claimgate.sources.storage import Location, append_parquet, collect_settings, read_parquet
 
+_TIMEOUT_SECONDS = 30
 
-class Registry:
-    """The contracts of all subjects, read once so that a running job keeps the versions it started with."""
 
-    def __init__(self, spark: SparkSession, location: str | Location):
+class Registry(ABC):
+    """Versions of contracts under their subjects. A new version must be able to read the one before it."""
+
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.location = Location(spark, location)
 
-    @cached_property
-    def contracts(self) -> list[Contract]:
-        rows = collect_settings(read_parquet(self.location, schemas.REGISTRY), "registry entries")
-        entries = ((row.subject, row.schema_version, json.loads(row.entry)) for row in sorted(rows))
-        return [Contract(subject, version, entry["id"], entry["schema"]) for subject, version, entry in entries]
+    @abstractmethod
+    def _registered(self, subject: str) -> list[Contract]:
+        """The subject's versions, oldest first; none if it is unknown."""
+
+    @abstractmethod
+    def _add(self, draft: Contract) -> Contract:
+        """Store a checked draft, and return it with the schema id that it got."""
 
     def versions(self, subject: str = SUBJECT) -> list[Contract]:
         """Every version of a subject, oldest first."""
-        found = [contract for contract in self.contracts if contract.subject == subject]
+        found = self._registered(subject)
         if not found:
-            raise ContractError(f"subject {subject} is not registered in {self.location}")
+            raise ContractError(f"subject {subject} is not registered")
         return found
 
     def latest(self, subject: str = SUBJECT) -> Contract:
@@ -45,28 +53,83 @@ class Registry:
         raise ContractError(f"subject {subject} has no version {number}")
 
     def check(self, schema_text: str, subject: str = SUBJECT) -> Contract:
-        """The contract that the schema would become. Raises unless it can read the subject's latest version."""
+        """The version that already has this schema, or else a draft of the next, whose schema id is still None.
+
+        Raises unless the schema can read the subject's latest version.
+        """
         if not is_record_schema(self.spark, schema_text):
             raise ContractError("the text is not an Avro record schema")
-        earlier = [contract for contract in self.contracts if contract.subject == subject]
+        earlier = self._registered(subject)
         for contract in earlier:
             if json.loads(contract.schema_text) == json.loads(schema_text):
                 return contract
         if earlier:
             require_backward_compatible(schema_text, earlier[-1])
-        version = earlier[-1].version + 1 if earlier else 1
-        schema_id = max((contract.schema_id for contract in self.contracts), default=0) + 1
-        proposed = Contract(subject, version, schema_id, schema_text)
-        if not proposed.fields:
+        draft = Contract(subject, earlier[-1].version + 1 if earlier else 1, None, schema_text)
+        if not draft.fields:
             raise ContractError("a contract needs at least one field")
-        return proposed
+        return draft
 
     def register(self, schema_text: str, subject: str = SUBJECT) -> Contract:
         """Add a schema that passes `check` as the subject's next version. A known schema is not added again."""
         contract = self.check(schema_text, subject)
-        if contract not in self.contracts:
-            entry = {"subject": subject, "version": contract.version, "id": contract.schema_id, "schema": schema_text}
-            row = self.spark.range(1, numPartitions=1).select(*map(F.lit, (subject, contract.version, json.dumps(entry))))
-            Append(row.toDF(*schemas.REGISTRY.names), self.location).commit()
-            self.contracts.append(contract)
-        return contract
+        return self._add(contract) if contract.schema_id is None else contract
+
+
+class TableRegistry(Registry):
+    """One row per subject and version, holding the JSON entry that a registry service would answer with."""
+
+    def __init__(self, spark: SparkSession, location: str | Location):
+        super().__init__(spark)
+        self.location = Location(spark, location)
+
+    @cached_property
+    def contracts(self) -> list[Contract]:
+        """The contracts of all subjects, read once."""
+        rows = collect_settings(read_parquet(self.location, schemas.REGISTRY), "registry entries")
+        entries = ((row.subject, row.schema_version, json.loads(row.entry)) for row in sorted(rows))
+        return [Contract(subject, version, entry["id"], entry["schema"]) for subject, version, entry in entries]
+
+    def _registered(self, subject: str) -> list[Contract]:
+        return [contract for contract in self.contracts if contract.subject == subject]
+
+    def _add(self, draft: Contract) -> Contract:
+        added = replace(draft, schema_id=max((contract.schema_id for contract in self.contracts), default=0) + 1)
+        entry = {"subject": added.subject, "version": added.version, "id": added.schema_id, "schema": added.schema_text}
+        values = map(F.lit, (added.subject, added.version, json.dumps(entry)))
+        row = self.spark.range(1, numPartitions=1).select(*values).toDF(*schemas.REGISTRY.names)
+        append_parquet(row, self.location)
+        self.contracts.append(added)
+        return added
+
+
+class ServiceRegistry(Registry):
+    """A schema registry service, reached through the REST interface that Kafka's serialisers use."""
+
+    def __init__(self, spark: SparkSession, url: str):
+        super().__init__(spark)
+        self.url = url.rstrip("/")
+
+    def _ask(self, subject: str, version: int | None = None, body: dict | None = None):
+        url = f"{self.url}/subjects/{quote(subject, safe='')}/versions" + ("" if version is None else f"/{version}")
+        data = None if body is None else json.dumps(body).encode()
+        with urlopen(Request(url, data, {"Content-Type": "application/json"}), timeout=_TIMEOUT_SECONDS) as answer:
+            return json.load(answer)
+
+    def _registered(self, subject: str) -> list[Contract]:
+        try:
+            numbers = self._ask(subject)
+        except HTTPError as error:
+            if error.code != 404:
+                raise
+            return []
+        entries = (self._ask(subject, number) for number in sorted(numbers))
+        return [Contract(subject, entry["version"], entry["id"], entry["schema"]) for entry in entries]
+
+    def _add(self, draft: Contract) -> Contract:
+        try:
+            return replace(draft, schema_id=self._ask(draft.subject, body={"schema": draft.schema_text})["id"])
+        except HTTPError as error:
+            if error.code not in (409, 422):
+                raise
+            raise ContractError(f"the registry turned the schema down ({error.reason})") from error

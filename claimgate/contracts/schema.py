@@ -67,7 +67,8 @@ class Field:
             value = f"{_LOGICAL_TYPES[self.kind, self.logical]}({int(self.default)})"
         else:
             # A hex literal needs no escaping. Avro spells bytes as the code points 0 to 255.
-            value = f"CAST(X'{str(self.default).encode('latin-1' if self.kind == 'bytes' else 'utf-8').hex()}' AS STRING)"
+            encoded = str(self.default).encode("latin-1" if self.kind == "bytes" else "utf-8")
+            value = f"CAST(X'{encoded.hex()}' AS STRING)"
         return f"CAST({value} AS {self.spark_type.simpleString()})"
 
     def name_among(self, names: Container[str]) -> str | None:
@@ -77,11 +78,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Contract:
-    """A registered schema. Messages name it by `schema_id`."""
+    """A version of a subject's schema. Messages name it by the `schema_id` that it gets when it is registered."""
 
     subject: str
     version: int
-    schema_id: int
+    schema_id: int | None
     schema_text: str
 
     @cached_property

@@ -1,25 +1,42 @@
-"""Avro's binary encoding of primitive values, applied to a whole Arrow batch one field at a time.
+"""Avro's binary encoding of flat records, applied to a whole Arrow batch one field at a time.
 
-A field's place in a record depends on the variable-length fields before it, which column expressions can only
-state by repeating them. Only that byte walking is done here; the meaning and validity of the values are left to
-Spark. A layout is a sequence of `(name, primitive, null_branch)`, where `null_branch` is the index of null in the
-field's two-branch union, or None for a required field.
-
-The module imports nothing of the package, so that it can travel to the executors inside the UDF.
+It stands in for `from_avro` and `to_avro`, which need a package that Spark doesn't ship and which let invalid text
+and impossible dates through. The module imports nothing of this package, so that it can travel inside a UDF.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+FLAWS = ("cut_short", "overlong_integer", "negative_length", "bad_index", "invalid_utf8", "out_of_calendar")
+CUT_SHORT, OVERLONG_INTEGER, NEGATIVE_LENGTH, BAD_INDEX, INVALID_UTF8, OUT_OF_CALENDAR = range(len(FLAWS))
+
 _INTEGER_BITS = {"int": 32, "long": 64}
 _FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
 
+# The first days of the years 1 and 10000, counted from 1970, and the units in a day of each logical type.
+_FIRST_DAY, _END_DAY = -719_162, 2_932_897
+_UNITS_PER_DAY = {"date": 1, "timestamp-millis": 86_400_000, "timestamp-micros": 86_400_000_000}
+_MICROS_PER_UNIT = {"timestamp-millis": 1000, "timestamp-micros": 1}
+
+
+class Slot(NamedTuple):
+    """One field of a record's layout."""
+
+    name: str
+    kind: str
+    logical: str | None = None
+    symbols: tuple[str, ...] = ()
+    null_branch: int | None = None
+    """The index of null in the field's two-branch union, or None for a required field."""
+
 
 class _Reader:
-    """One read position per record. A record that breaks the encoding is marked in `sound` and not read further."""
+    """One read position per record. A record that breaks the encoding gets a flaw and is not read further."""
 
-    def __init__(self, bodies):
+    def __init__(self, bodies: pa.Array):
         bodies = bodies.cast(pa.large_binary())
         _, offsets, data = bodies.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1, bodies.offset * 8)
@@ -27,76 +44,129 @@ class _Reader:
         self.data = np.frombuffer(self.buffer, np.uint8)
         self.at, self.end = bounds[:-1].copy(), bounds[1:]
         self.sound = bodies.is_valid().to_numpy(zero_copy_only=False)
+        self.flaws = np.full(len(bodies), -1)
+
+    def reject(self, rows: np.ndarray, flaw: int) -> None:
+        rows = rows[self.sound[rows]]
+        self.sound[rows], self.flaws[rows] = False, flaw
 
-    def integers(self, wanted, bits):
+    def require(self, wanted: np.ndarray, holds: np.ndarray, flaw: int) -> None:
+        self.reject(np.flatnonzero(wanted & ~holds), flaw)
+
+    def integers(self, wanted: np.ndarray, bits: int) -> np.ndarray:
         zigzag = np.zeros(len(self.at), np.uint64)
         rows = np.flatnonzero(wanted & self.sound)
         for shift in range(0, bits, 7):
             inside = self.at[rows] < self.end[rows]
-            self.sound[rows[~inside]] = False
+            self.reject(rows[~inside], CUT_SHORT)
             rows = rows[inside]
             byte = self.data[self.at[rows]]
             self.at[rows] += 1
             zigzag[rows] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
             if shift + 7 > bits:
-                self.sound[rows[byte >= 1 << (bits - shift)]] = False
+                self.reject(rows[byte >= 1 << (bits - shift)], OVERLONG_INTEGER)
             rows = rows[byte >= 0x80]
             if not rows.size:
                 break
         return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64)
 
-    def skip(self, wanted, lengths):
+    def indexes(self, wanted: np.ndarray, choices: int) -> np.ndarray:
+        index = self.integers(wanted, 32)
+        self.require(wanted, (index >= 0) & (index < choices), BAD_INDEX)
+        return index
+
+    def skip(self, wanted: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Step over `lengths` bytes and return where they began."""
-        self.sound &= ~wanted | ((lengths >= 0) & (lengths <= self.end - self.at))
+        self.require(wanted, lengths <= self.end - self.at, CUT_SHORT)
         start = self.at
         self.at = start + np.where(wanted & self.sound, lengths, 0)
         return start
 
-    def byte_strings(self, wanted):
-        start = self.skip(wanted, self.integers(wanted, 64))
+    def byte_strings(self, wanted: np.ndarray) -> pa.Array:
+        lengths = self.integers(wanted, 64)
+        self.require(wanted, lengths >= 0, NEGATIVE_LENGTH)
+        start = self.skip(wanted, lengths)
         # Seen as alternating values and gaps, the batch's buffer is an array from which Arrow copies the values.
         edges = np.column_stack([start, self.at]).ravel()
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), self.buffer])
         return pieces.take(pa.array(np.arange(0, len(edges), 2), mask=~wanted)).cast(pa.binary())
 
-    def fixed_width(self, wanted, dtype):
+    def texts(self, wanted: np.ndarray) -> pa.Array:
+        raw = self.byte_strings(wanted)
+        beyond_ascii = np.flatnonzero(pc.invert(pc.string_is_ascii(raw.view(pa.string()))).fill_null(False))
+        invalid = beyond_ascii[[not _is_utf8(value) for value in raw.take(beyond_ascii).to_pylist()]]
+        self.reject(invalid, INVALID_UTF8)
+        return (pc.if_else(self.sound, raw, None) if invalid.size else raw).view(pa.string())
+
+    def fixed_width(self, wanted: np.ndarray, dtype: str) -> np.ndarray:
         values = np.zeros(len(self.at), dtype)
         start = self.skip(wanted, values.itemsize)
         rows = np.flatnonzero(wanted & self.sound)
         values[rows] = self.data[start[rows, None] + np.arange(values.itemsize)].view(dtype).ravel()
         return values
 
-    def field(self, primitive, null_branch):
+    def calendar(self, wanted: np.ndarray, slot: Slot) -> pa.Array:
+        units, per_day = self.integers(wanted, _INTEGER_BITS[slot.kind]), _UNITS_PER_DAY[slot.logical]
+        self.require(wanted, (units >= _FIRST_DAY * per_day) & (units < _END_DAY * per_day), OUT_OF_CALENDAR)
+        absent = ~(wanted & self.sound)
+        if slot.logical == "date":
+            return pa.array(units.astype(np.int32), pa.date32(), mask=absent)
+        return pa.array(units * _MICROS_PER_UNIT[slot.logical], pa.timestamp("us", "UTC"), mask=absent)
+
+    def field(self, slot: Slot) -> pa.Array:
         wanted = self.sound.copy()
-        if null_branch is not None:
-            branch = self.integers(wanted, 32)
-            self.sound &= (branch == 0) | (branch == 1)
-            wanted = self.sound & (branch != null_branch)
-        if primitive == "bytes":
-            return self.byte_strings(wanted)
-        if primitive in _INTEGER_BITS:
-            bits = _INTEGER_BITS[primitive]
+        if slot.null_branch is not None:
+            wanted &= self.indexes(wanted, 2) != slot.null_branch
+        if slot.logical:
+            return self.calendar(wanted, slot)
+        if slot.kind in ("string", "bytes"):
+            return self.texts(wanted) if slot.kind == "string" else self.byte_strings(wanted)
+        if slot.kind == "enum":
+            index = self.indexes(wanted, len(slot.symbols))
+            return pa.array(slot.symbols, pa.string()).take(pa.array(index, mask=~(wanted & self.sound)))
+        if slot.kind in _INTEGER_BITS:
+            bits = _INTEGER_BITS[slot.kind]
             return pa.array(self.integers(wanted, bits).astype(f"int{bits}"), mask=~wanted)
-        values = self.fixed_width(wanted, _FIXED_WIDTH[primitive])
-        if primitive == "boolean":
-            self.sound &= values <= 1
+        values = self.fixed_width(wanted, _FIXED_WIDTH[slot.kind])
+        if slot.kind == "boolean":
+            self.require(wanted, values <= 1, BAD_INDEX)
             values = values.astype(bool)
         return pa.array(values, mask=~wanted)
 
 
-def read_records(bodies, layout):
-    """One struct per body of a non-empty batch; null if the body is null or broken. Trailing bytes are ignored."""
+def _is_utf8(raw: bytes) -> bool:
+    try:
+        raw.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def read_records(bodies: pa.Array, layout: list[Slot]) -> pa.StructArray:
+    """One struct per body of a non-empty batch; null if the body is null or flawed. Trailing bytes are ignored."""
     reader = _Reader(bodies)
-    columns = [reader.field(primitive, null_branch) for _, primitive, null_branch in layout]
-    return pa.StructArray.from_arrays(columns, [name for name, _, _ in layout], mask=pa.array(~reader.sound))
+    columns = [reader.field(slot) for slot in layout]
+    return pa.StructArray.from_arrays(columns, [slot.name for slot in layout], mask=pa.array(~reader.sound))
+
+
+def find_flaws(bodies: pa.Array, layout: list[Slot]) -> pa.StructArray:
+    """For each flawed body, the `field_name` at which reading stopped and the `flaw`; null for the others."""
+    reader, fields_read = _Reader(bodies), np.zeros(len(bodies), int)
+    for slot in layout:
+        reader.field(slot)
+        fields_read += reader.sound
+    flawless = reader.flaws < 0
+    field_names = pa.array([slot.name for slot in layout]).take(pa.array(fields_read, mask=flawless))
+    flaws = pa.array(FLAWS).take(pa.array(reader.flaws, mask=flawless))
+    return pa.StructArray.from_arrays([field_names, flaws], ["field_name", "flaw"], mask=pa.array(flawless))
 
 
-def _binary(data, lengths):
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _varints(values):
+def _varints(values: pa.Array | np.ndarray) -> pa.Array:
     values = np.asarray(values).astype(np.int64)
     zigzag = ((values << 1) ^ (values >> 63)).view(np.uint64)
     widest = int(zigzag.max(initial=1)).bit_length()
@@ -107,26 +177,29 @@ def _varints(values):
     return _binary(groups[used], used.sum(axis=1))
 
 
-def _encoded_parts(column, primitive):
-    if primitive == "bytes":
+def _encoded_parts(column: pa.Array, slot: Slot) -> list[pa.Array]:
+    if slot.kind in ("string", "bytes"):
         filled = column.cast(pa.binary()).fill_null(b"")
         return [_varints(pc.binary_length(filled)), filled]
-    if primitive in _INTEGER_BITS:
-        return [_varints(column.fill_null(0))]
+    if slot.kind == "enum":
+        return [_varints(pc.index_in(column, pa.array(slot.symbols, pa.string())).fill_null(0))]
+    if slot.kind in _INTEGER_BITS:
+        units = np.asarray(column.cast(f"int{_INTEGER_BITS[slot.kind]}").fill_null(0))
+        return [_varints(units // _MICROS_PER_UNIT.get(slot.logical, 1))]
     values = np.array(column.cast(pa.float64()).fill_null(0.0))
     values[np.isnan(values)] = np.nan  # Every NaN is written with the same bits.
-    values = values.astype(_FIXED_WIDTH[primitive])
+    values = values.astype(_FIXED_WIDTH[slot.kind])
     return [_binary(values, np.full(len(values), values.itemsize))]
 
 
-def write_records(columns, layout):
-    """One body per row of `columns`, in which required fields must not be null."""
+def write_records(columns: list[pa.Array], layout: list[Slot]) -> pa.Array:
+    """One body per row of `columns`. Required fields must not be null, and enum fields must hold symbols."""
     parts = []
-    for column, (_, primitive, null_branch) in zip(columns, layout, strict=True):
-        encoded = _encoded_parts(column, primitive)
-        if null_branch is not None:
+    for column, slot in zip(columns, layout, strict=True):
+        encoded = _encoded_parts(column, slot)
+        if slot.null_branch is not None:
             present = column.is_valid()
-            parts.append(_varints(pc.if_else(present, 1 - null_branch, null_branch)))
+            parts.append(_varints(pc.if_else(present, 1 - slot.null_branch, slot.null_branch)))
             encoded = [pc.if_else(present, part, b"") for part in encoded]
         parts += encoded
     return pc.binary_join_element_wise(*parts, b"")

@@ -54,10 +54,11 @@ def uniform(seed: int, *identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_UNIFORM_STEPS)) / _UNIFORM_STEPS
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` for a costly expression, such as a parse.
+def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """`withColumns` for costly expressions, such as a parse.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once per mention. It
-    can't do that to the output of a generator, so the value is exploded from an array of one.
+    Catalyst pushes a later filter below a projection by copying the projected expression into it, once per mention.
+    It can't do that to the output of a generator, so the values are passed through one that yields a single row.
     """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    others = [name for name in rows.columns if name not in values]
+    return rows.withColumns(values).select(*others, F.inline_outer(F.array(F.struct(*values))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimgate.functions.columns import with_column_once
+from claimgate.functions.columns import with_columns_once
 
 _END_MARK = "_end_mark"
 _ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -26,7 +26,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: T.StructType
         F.when(F.col(text).rlike(r"\A\s*\{"), wrapped), T.ArrayType(element), {"allowSingleQuotes": "false"}
     )
     whole = (F.size(name) == 2) & (F.get(name, 1)[_END_MARK] == mark)
-    return with_column_once(rows, name, pair).withColumn(name, F.when(whole, F.get(name, 0)))
+    return with_columns_once(rows, **{name: pair}).withColumn(name, F.when(whole, F.get(name, 0)))
 
 
 def json_string(value: Column) -> Column:
@@ -52,12 +52,15 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), extended.try_cast("timestamp_ltz"))
 
 
+def without_line_breaks(text: Column | str) -> Column:
+    return F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
+
+
 def to_base64(raw: Column | str) -> Column:
     """Standard padded base64 on one line."""
     return F.replace(F.base64(raw), F.lit("\r\n"))
 
 
 def from_base64(text: Column) -> Column:
-    """The bytes of standard padded base64, which may be broken into lines."""
-    joined = F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
-    return F.when((F.octet_length(joined) % 4 == 0) & joined.rlike(_BASE64), F.unbase64(joined))
+    """The bytes of standard padded base64 on one line."""
+    return F.when((F.octet_length(text) % 4 == 0) & text.rlike(_BASE64), F.unbase64(text))

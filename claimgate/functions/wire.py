@@ -1,17 +1,14 @@
 """The wire format: byte 0, a schema id as four big-endian bytes, then one record in Avro binary encoding."""
 
-from datetime import date
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimgate.contracts.schema import SPARK_TYPES, Contract, Field
+from claimgate.contracts.schema import Contract
 from claimgate.functions import avro_batches
 from claimgate.functions.columns import all_of
-from claimgate.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 
 # Executors then need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(avro_batches)
@@ -19,24 +16,20 @@ cloudpickle.register_pickle_by_value(avro_batches)
 MAGIC = b"\x00"
 HEADER_BYTES = 5
 
-_FIRST_DAY = (date.min - date(1970, 1, 1)).days
-_END_DAY = (date.max - date(1970, 1, 1)).days + 1
-
-# Per logical type: its units in a day, and the conversions from and to those units.
-_CALENDAR_TYPES = {
-    "date": (1, F.date_from_unix_date, F.unix_date),
-    "timestamp-millis": (SECONDS_PER_DAY * 1000, F.timestamp_millis, F.unix_millis),
-    "timestamp-micros": (SECONDS_PER_DAY * MICROS_PER_SECOND, F.timestamp_micros, F.unix_micros),
-}
+_FLAW = T.StructType([T.StructField("field_name", T.StringType()), T.StructField("flaw", T.StringType())])
 
 
 def header(schema_id: int) -> bytes:
     return MAGIC + schema_id.to_bytes(4, "big")
 
 
+def _starts_with(message: Column, prefix: bytes) -> Column:
+    return (F.length(message) > HEADER_BYTES) & (F.substring(message, 1, len(prefix)) == F.lit(prefix))
+
+
 def is_framed(message: Column) -> Column:
     """Whether a message has the magic byte, a schema id and at least one more byte. Never null."""
-    return message.isNotNull() & (F.length(message) > HEADER_BYTES) & (F.substring(message, 1, 1) == F.lit(MAGIC))
+    return message.isNotNull() & _starts_with(message, MAGIC)
 
 
 def frame_schema_id(message: Column) -> Column:
@@ -45,41 +38,39 @@ def frame_schema_id(message: Column) -> Column:
 
 
 def is_written_with(message: Column, contract: Contract) -> Column:
-    starts_right = F.substring(message, 1, HEADER_BYTES) == F.lit(header(contract.schema_id))
-    return (F.length(message) > HEADER_BYTES) & starts_right
+    return _starts_with(message, header(contract.schema_id))
 
 
-def read_primitives(message: Column, contract: Contract) -> Column:
-    """A struct of a message's raw Avro values; null if it is broken or was written with another schema."""
+def decode_message(message: Column, contract: Contract) -> Column:
+    """A message's record as a struct; null if it was written with another schema or is no legal record.
+
+    Text must be UTF-8, an enum index must name a symbol, and dates and times must lie in the years 1 to 9999.
+    """
     layout = _layout(contract)
 
-    @F.arrow_udf(T.StructType([T.StructField(name, SPARK_TYPES[primitive]) for name, primitive, _ in layout]))
+    @F.arrow_udf(contract.spark_schema)
     def read_avro(bodies: pa.Array) -> pa.Array:
         return avro_batches.read_records(bodies, layout)
 
-    # A UDF runs on every row even under `when`, so it is the input that is blanked.
-    return read_avro(F.when(is_written_with(message, contract), F.substr(message, F.lit(HEADER_BYTES + 1))))
+    return read_avro(_body(message, contract))
 
 
-def typed_record(primitives: Column, contract: Contract) -> Column:
-    """The result of `read_primitives` in the types of the contract; null unless it is a legal record.
+def first_flaw(message: Column, contract: Contract) -> Column:
+    """Why a message of this contract can't be decoded: a struct of `field_name` and `flaw`. Otherwise null."""
+    layout = _layout(contract)
 
-    Text must be UTF-8, an enum index must name a symbol, and dates and times must lie in the years 1 to 9999.
-    """
-    legal, values = [primitives.isNotNull()], []
-    for field in contract.fields:
-        raw = primitives[field.name]
-        value, check = _from_primitive(raw, field)
-        values.append(value.alias(field.name))
-        legal.append(raw.isNull() | check if field.optional else check)
-    return F.when(all_of(legal), F.struct(*values))
+    @F.arrow_udf(_FLAW)
+    def diagnose_avro(bodies: pa.Array) -> pa.Array:
+        return avro_batches.find_flaws(bodies, layout)
+
+    return diagnose_avro(_body(message, contract))
 
 
 def fits_contract(contract: Contract) -> Column:
     """Whether a row can be encoded: no required field is null, and enum fields hold symbols. Never null."""
     present = [F.isnotnull(field.name) for field in contract.fields if not field.optional]
-    known = [F.isnull(field.name) | F.col(field.name).isin(*field.symbols) for field in contract.fields if field.symbols]
-    return all_of(present + known)
+    enums = (field for field in contract.fields if field.symbols)
+    return all_of([*present, *(F.isnull(field.name) | F.col(field.name).isin(*field.symbols) for field in enums)])
 
 
 def encode_message(contract: Contract) -> Column:
@@ -90,34 +81,14 @@ def encode_message(contract: Contract) -> Column:
     def write_avro(record: pa.Array) -> pa.Array:
         return avro_batches.write_records(record.flatten(), layout)
 
-    record = F.struct(*(_to_primitive(F.col(field.name), field).alias(field.name) for field in contract.fields))
+    record = F.struct(*contract.field_names).cast(contract.spark_schema)
     return F.concat(F.lit(header(contract.schema_id)), write_avro(record))
 
 
-def _layout(contract: Contract) -> list[tuple[str, str, int | None]]:
-    written_as = {"string": "bytes", "enum": "int"}
-    return [(field.name, written_as.get(field.kind, field.kind), field.null_branch) for field in contract.fields]
-
-
-def _from_primitive(raw: Column, field: Field) -> tuple[Column, Column]:
-    if field.kind == "string":
-        text = raw.cast("string")
-        return text, F.is_valid_utf8(text)
-    if field.kind == "enum":
-        return F.get(F.lit(list(field.symbols)), raw), raw.between(0, len(field.symbols) - 1)
-    if field.logical:
-        per_day, from_units, _ = _CALENDAR_TYPES[field.logical]
-        in_range = raw.between(_FIRST_DAY * per_day, _END_DAY * per_day - 1)
-        return from_units(F.when(in_range, raw)), in_range
-    return raw, F.lit(True)
-
-
-def _to_primitive(value: Column, field: Field) -> Column:
-    if field.kind == "string":
-        return value.cast("binary")
-    if field.kind == "enum":
-        return F.array_position(F.lit(list(field.symbols)), value) - 1
-    if field.logical:
-        _, _, to_units = _CALENDAR_TYPES[field.logical]
-        return to_units(value)
-    return value.cast(field.spark_type)
+def _layout(contract: Contract) -> list[avro_batches.Slot]:
+    return [avro_batches.Slot(f.name, f.kind, f.logical, f.symbols, f.null_branch) for f in contract.fields]
+
+
+def _body(message: Column, contract: Contract) -> Column:
+    # A UDF runs on every row even under `when`, so it is the input that is blanked.
+    return F.when(is_written_with(message, contract), F.substr(message, F.lit(HEADER_BYTES + 1)))

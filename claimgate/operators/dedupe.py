@@ -1,14 +1,14 @@
-"""Keep one row per key, and match keys against a large table.
+"""Keep one row per key, and find the keys that a large table lacks.
 
 Copies are collapsed on the map side before any shuffle, so a key that holds a third of the rows costs one row per
-input partition.
+input partition. An aggregate does that by nature, and Spark does it for a row number that is filtered right away.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
@@ -17,15 +17,22 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes first in `order`, plus any `aggregates` over all the key's rows."""
-    return _pick(F.min, rows, keys, order, aggregates)
+    return _aggregated(F.min, rows, keys, order, aggregates) if aggregates else _ranked(F.asc, rows, keys, order)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes last in `order`, plus any `aggregates` over all the key's rows."""
-    return _pick(F.max, rows, keys, order, aggregates)
+    return _aggregated(F.max, rows, keys, order, aggregates) if aggregates else _ranked(F.desc, rows, keys, order)
 
 
-def _pick(choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict) -> DataFrame:
+def _ranked(direction: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(direction, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def _aggregated(
+    choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Column]
+) -> DataFrame:
     kept = [name for name in rows.columns if name not in aggregates]
     chosen = choose(F.struct(*order, *(name for name in kept if name not in (*keys, *order))))
     grouped = rows.groupBy(*keys).agg(chosen.alias("_row"), *(value.alias(name) for name, value in aggregates.items()))
@@ -37,22 +44,22 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_ro
 
     While the batch is known to be small, its key hashes filter the table during the scan, so that the table is
     never shuffled. A larger batch leaves the table as it is. Either way every matching row is kept, and the caller
-    still joins on the keys themselves.
+    still compares the keys themselves.
     """
     if batch_rows is None or batch_rows > MAX_BROADCAST_KEYS:
         return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
-
-
-def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str], batch_rows: int | None = None) -> DataFrame:
-    """The rows of `batch` whose key no stored row has."""
-    known = narrow_to(stored.select(*keys), batch, keys, batch_rows).distinct()
-    return batch.join(known, list(keys), "left_anti").select(*batch.columns)
+    key_hash = F.xxhash64(*keys)
+    return stored.join(F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
 
 
 def first_absent(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], batch_rows: int | None = None
 ) -> DataFrame:
-    """What an insert-only merge adds: the first row of each key in `batch` that no stored row has."""
-    return absent_from(first_per_key(batch, keys, order), narrow_to(stored, batch, keys, batch_rows), keys)
+    """What an insert-only merge adds: the first row of each key in `batch` that no stored row has.
+
+    Stored keys compete with the batch's rows and always come first. That does the work of a deduplication and an
+    anti-join in one shuffle, before which both sides have shed their copies.
+    """
+    known = narrow_to(stored.select(*keys), batch, keys, batch_rows).withColumn("_is_new", F.lit(False))
+    rivals = batch.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    return first_per_key(rivals, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")

@@ -11,21 +11,28 @@ from claimgate.contracts.compatibility import require_backward_compatible
 from claimgate.contracts.schema import Contract
 
 
-def lifted_columns(record: Mapping[str, Column], target: Contract) -> dict[str, Column]:
+def _lifted_columns(record: Mapping[str, Column], target: Contract) -> list[Column]:
     """A record's values in the layout of `target`: matched by name or alias, promoted, and defaulted if absent."""
-    columns = {}
+    columns = []
     for field in target.fields:
         source = field.name_among(record)
         value = record[source].cast(field.spark_type) if source else F.expr(field.default_sql)
         if source and field.fallback_symbol:
             value = F.when(~value.isin(*field.symbols), field.fallback_symbol).otherwise(value)
-        columns[field.name] = value
+        columns.append(value.alias(field.name))
     return columns
 
 
+def lifted_record(record: Column, current: Contract, target: Contract) -> Column:
+    """A struct of `current` as a struct of `target`. Null stays null."""
+    if current.fields == target.fields:
+        return record
+    lifted = _lifted_columns({name: record[name] for name in current.field_names}, target)
+    return F.when(record.isNotNull(), F.struct(*lifted))
+
+
 def lift(rows: DataFrame, current: Contract, target: Contract) -> DataFrame:
     """Rewrite rows of `current` as rows of `target`, keeping other columns. A breaking change is refused."""
     require_backward_compatible(target.schema_text, current)
     others = [name for name in rows.columns if name not in current.field_names]
-    lifted = lifted_columns({name: F.col(name) for name in current.field_names}, target)
-    return rows.select(*(value.alias(name) for name, value in lifted.items()), *others)
+    return rows.select(*_lifted_columns({name: F.col(name) for name in current.field_names}, target), *others)

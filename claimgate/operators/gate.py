@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from claimgate.contracts.claims import Rules
 from claimgate.contracts.schema import Contract
 from claimgate.functions import wire
-from claimgate.functions.columns import any_of, with_column_once
-from claimgate.operators.evolution import lifted_columns
+from claimgate.functions.columns import with_columns_once
+from claimgate.operators.evolution import lifted_record
 from claimgate.operators.validation import broken_rules
 
 ENVELOPE_CODES = ("bad_magic_byte", "schema_id_mismatch", "avro_decode_failed")
@@ -26,47 +26,42 @@ def with_frame(messages: DataFrame) -> DataFrame:
 
 def with_written_records(messages: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
     """Decode each `raw_value` under the contract whose id it carries, for `written_record` to pick up."""
-    by_id = {f"_schema_{contract.schema_id}": contract for contract in contracts}
-    read = messages.withColumns({name: wire.read_primitives(F.col("raw_value"), c) for name, c in by_id.items()})
-    records = F.struct(*(wire.typed_record(F.col(name), contract).alias(name) for name, contract in by_id.items()))
-    return with_column_once(read, "_written", records).drop(*by_id)
+    raw = F.col("raw_value")
+    return with_columns_once(messages, **{_record_column(c): wire.decode_message(raw, c) for c in contracts})
 
 
 def written_record(contract: Contract) -> Column:
     """A message's record in the contract's own layout; null unless it is a sound record of that contract."""
-    return F.col("_written")[f"_schema_{contract.schema_id}"]
+    return F.col(_record_column(contract))
+
+
+def written_version(contracts: Sequence[Contract]) -> Column:
+    """The version whose id a message carries, if any. An id that was registered twice stands for its later version."""
+    raw = F.col("raw_value")
+    return F.coalesce(*(F.when(wire.is_written_with(raw, c), c.version) for c in reversed(contracts)))
+
+
+def _record_column(contract: Contract) -> str:
+    return f"_schema_{contract.schema_id}"
 
 
 def decode(messages: DataFrame, contracts: Sequence[Contract]) -> DataFrame:
     """Decode each `raw_value` under the contract whose id it carries, into the fields of the last contract.
 
-    Besides those fields and the columns of `with_frame`, it adds `schema_version` and `decode_error`, the first of
-    `ENVELOPE_CODES` that applies. On any error all fields are null. Pass a single contract to pin one version.
+    Besides those fields it adds `schema_version` and `decode_error`, the first of `ENVELOPE_CODES` that applies. On
+    any error all fields are null. Pass a single contract to pin one version.
     """
-    target = contracts[-1]
-    versions, decoded, layouts = [], [], []
-    # Newest first: a schema that was registered twice keeps its id, and its later version then stands for both.
-    for contract in reversed(contracts):
-        record = written_record(contract)
-        lifted = lifted_columns({name: record[name] for name in contract.field_names}, target)
-        versions.append(F.when(wire.is_written_with(F.col("raw_value"), contract), contract.version))
-        decoded.append(record.isNotNull())
-        layouts.append({name: F.when(decoded[-1], value) for name, value in lifted.items()})
-
+    raw, target = F.col("raw_value"), contracts[-1]
+    version = written_version(contracts)
+    record = F.coalesce(*(lifted_record(written_record(c), c, target) for c in reversed(contracts)))
     error = (
-        F.when(any_of(decoded), None)
-        .when(~F.col("magic_ok"), BAD_MAGIC_BYTE)
-        .when(F.coalesce(*versions).isNull(), SCHEMA_ID_MISMATCH)
+        F.when(F.isnotnull("_record"), None)
+        .when(~wire.is_framed(raw), BAD_MAGIC_BYTE)
+        .when(F.isnull("schema_version"), SCHEMA_ID_MISMATCH)
         .otherwise(AVRO_DECODE_FAILED)
     )
-    return with_frame(with_written_records(messages, contracts)).select(
-        *messages.columns,
-        "magic_ok",
-        "schema_id",
-        F.coalesce(*versions).alias("schema_version"),
-        error.alias("decode_error"),
-        *(F.coalesce(*(layout[name] for layout in layouts)).alias(name) for name in target.field_names),
-    )
+    decoded = with_written_records(messages, contracts).withColumns({"schema_version": version, "_record": record})
+    return decoded.select(*messages.columns, "schema_version", error.alias("decode_error"), "_record.*")
 
 
 def check(messages: DataFrame, contracts: Sequence[Contract], rules: Rules) -> DataFrame:

@@ -127,19 +127,21 @@ class Groups:
     order: Sequence[str]
 
     @classmethod
-    def by_block(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Groups:
-        """Cut where `block` changes. It must never decrease along `order`."""
-        return cls(rows.withColumn(_BLOCK, block), keys, order)
+    def by_range(
+        cls, rows: DataFrame, keys: Sequence[str], order: str, width: int | None = None, count: int | None = None
+    ) -> Groups:
+        """Cut at every multiple of `width` of a whole number that is unique in its group, such as an offset.
 
-    @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: str, width: int | None = None) -> Groups:
-        """Cut at every multiple of `width` of a whole number that is unique in its group, such as an offset."""
-        return cls.by_block(rows, keys, [order], floor_div(F.col(order), width or BLOCK_ROWS))
+        `count`, if known, bounds the number of rows. Rows that are too few for a second block are left whole.
+        """
+        if count is not None and count <= BLOCK_ROWS:
+            return cls(rows, keys, [order])
+        return cls(rows.withColumn(_BLOCK, floor_div(F.col(order), width or BLOCK_ROWS)), keys, [order])
 
     @classmethod
     def by_salt(cls, rows: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> Groups:
         """Scatter groups by a hash of the `spread` columns. That keeps no order, so it suits `group_*` scans only."""
-        return cls.by_block(rows, keys, [_BLOCK], _salt(rows, spread))
+        return cls(rows.withColumn(_BLOCK, _salt(rows, spread)), keys, [_BLOCK])
 
     @classmethod
     def by_sample(
@@ -199,7 +201,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Seque
     """Left-join `rows` to a table with one row per key, however many of them share a key or have none.
 
     The rows of a key are scattered by a hash of the `spread` columns, and the table's row is copied only to the
-    places where they landed.
+    places where they landed. `rows` is read twice, so it should be cheap to read.
     """
     salted = rows.withColumn(_BLOCK, _salt(rows, spread))
     found = salted.select(*keys, _BLOCK).distinct().join(table, list(keys))
@@ -214,7 +216,7 @@ def _salt(rows: DataFrame, spread: Sequence[str]) -> Column:
 
 def _group_hash(keys: Sequence[str]) -> Column:
     """Groups that share a hash share their cut points, which is harmless: any sorted cut points are valid."""
-    return F.xxhash64(*keys)
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> tuple[DataFrame | None, int]:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from claimgate.contracts.claims import POSITION
 from claimgate.functions import strict_text
-from claimgate.functions.columns import all_of, with_column_once
+from claimgate.functions.columns import all_of, with_columns_once
 from claimgate.operators.dedupe import first_per_key
 from claimgate.sources import schemas
 
@@ -54,21 +54,26 @@ def parse_letters(topic_rows: DataFrame) -> DataFrame:
     A `letter` is readable if it is one whole JSON object whose codes, source and time are present and of the right
     type, and whose bytes are either absent or sound base64. Further fields are ignored.
     """
-    body, typed = F.col("_body"), F.col("_typed")
+    body = F.col("_body")
+    encoded = body["raw_value_b64"]
+    texts = {f"_{name}": strict_text.json_string(body[name]) for name in ("raw_value_b64", "failed_at")}
     fields = {
         "source_topic": strict_text.json_string(body["source_topic"]),
         **{name: body[name] for name in POSITION},
         "codes": strict_text.json_strings(body["errors"]),
-        "raw_value": strict_text.from_base64(strict_text.json_string(body["raw_value_b64"])),
-        "failed_at": strict_text.iso_instant(strict_text.json_string(body["failed_at"])),
+        "raw_value": strict_text.from_base64(F.col("_unbroken")),
+        "failed_at": strict_text.iso_instant(F.col("_failed_at")),
     }
-    parsed = strict_text.with_json_object(topic_rows, "_body", "letter", _LETTER)
-    converted = with_column_once(parsed, "_typed", F.struct(*(value.alias(name) for name, value in fields.items())))
-    encoded = body["raw_value_b64"]
-    bytes_sound = encoded.isNull() | F.is_variant_null(encoded) | typed["raw_value"].isNotNull()
-    readable = bytes_sound & all_of(typed[name].isNotNull() for name in fields if name != "raw_value")
-    return converted.select(
-        *topic_rows.columns, readable.alias("readable"), *(F.when(readable, typed[name]).alias(name) for name in fields)
+    parsed = (
+        strict_text.with_json_object(topic_rows, "_body", "letter", _LETTER)
+        .withColumns(texts)
+        .withColumn("_unbroken", strict_text.without_line_breaks("_raw_value_b64"))
+    )
+    typed = with_columns_once(parsed, **fields, _bytes_absent=encoded.isNull() | F.is_variant_null(encoded))
+    bytes_sound = F.col("_bytes_absent") | F.isnotnull("raw_value")
+    readable = bytes_sound & all_of(F.isnotnull(name) for name in fields if name != "raw_value")
+    return typed.select(
+        *topic_rows.columns, readable.alias("readable"), *(F.when(readable, F.col(name)).alias(name) for name in fields)
     )
 
 

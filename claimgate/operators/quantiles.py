@@ -1,7 +1,7 @@
 """Exact order statistics for groups of any size.
 
 Spark's `percentile` and `median` gather all values of a group in one task. Here equal values are counted first,
-the counts are ranked block by block, and the wanted ranks are then picked by an ordinary aggregate:
+the counts are ranked, in blocks if a group has many, and the wanted ranks are picked by an ordinary aggregate:
 
     ranked = rank_values(rows, ["hour"], "latency")
     ranked.groupBy("hour").agg(nearest_rank("latency", 95), median("latency"))
@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 from claimgate.functions.columns import total
 from claimgate.functions.times import floor_div
 from claimgate.operators.groups import Groups, group_sum, running_sum
-
-# Blocks are narrow bands of a logarithmic scale, so the values' unit and range needn't be known.
-_BANDS_PER_E = 4096
-_NULL_BAND = -(2**62)
+from claimgate.session import materialize_counted
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str, **partials: Column) -> DataFrame:
@@ -32,8 +29,8 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, **partials: Co
     counts = rows.groupBy(*keys, value).agg(
         F.count(value).alias("_copies"), *(partial.alias(name) for name, partial in partials.items())
     )
-    band = F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(F.col(value) * 1.0)) * _BANDS_PER_E), F.lit(_NULL_BAND))
-    groups = Groups.by_block(counts, keys, [value], band)
+    counts, count = materialize_counted(counts)
+    groups = Groups.by_sample(counts, keys, [value], count=count)
     return groups.with_columns(_last_rank=running_sum("_copies"), _values=group_sum("_copies")).rows
 
 

@@ -1,13 +1,15 @@
-"""Samples for manual audit."""
+"""Claims for an auditor to look at: a random sample, and those whose events don't add up."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.contracts.claims import DECISIONS, EVENT_ID
+from claimgate.contracts.claims import APPROVED, DECISIONS, EVENT_ID, SUBMITTED, Rules
 from claimgate.functions.columns import uniform
+from claimgate.functions.times import utc_date
 from claimgate.operators.summaries import top_per_group
+from claimgate.operators.validation import broken_rules, is_rejected
 from claimgate.plans.claims.events import clean_events, diagnosis_letter, has_status
 from claimgate.sources.extract import Extract
 
@@ -24,7 +26,8 @@ def sample_decisions(stored: DataFrame, per_stratum: int = 25, seed: int = 0) ->
         .where(has_status(*DECISIONS))
         .select("claim_status", diagnosis_letter().alias("diagnosis_letter"), EVENT_ID, "claim_amount")
     )
-    drawn = top_per_group(decisions, STRATUM, [uniform(seed, EVENT_ID), EVENT_ID], per_stratum, stratum_size=F.count("*"))
+    shuffled = [uniform(seed, EVENT_ID), EVENT_ID]
+    drawn = top_per_group(decisions, STRATUM, shuffled, per_stratum, stratum_size=F.count("*"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return drawn.select(
         *STRATUM, F.col("place").alias("draw_no"), EVENT_ID, "claim_amount", "stratum_size", weight.alias("weight")
@@ -34,3 +37,39 @@ def sample_decisions(stored: DataFrame, per_stratum: int = 25, seed: int = 0) ->
 def audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable stratified random sample of decisions, with weights for estimating totals."""
     return sample_decisions(Extract(spark, data_dir).stored, per_stratum, seed)
+
+
+def sequence_rules() -> Rules:
+    """Rules on all events of a claim together, as aggregates. One that lacks the events to compare is met."""
+
+    def among(statuses: tuple[str, ...], name: str) -> Column:
+        return F.when(has_status(*statuses), F.col(name))
+
+    def never(breach: Column) -> Column:
+        return ~breach.eqNullSafe(True)
+
+    def varies(name: str) -> Column:
+        return F.min(name) != F.max(name)
+
+    submitted_at, decided_at = F.min(among((SUBMITTED,), "event_ts")), F.min(among(DECISIONS, "event_ts"))
+    billed, approved = F.max(among((SUBMITTED,), "claim_amount")), F.max(among((APPROVED,), "claim_amount"))
+    return {
+        "never_submitted": submitted_at.isNotNull(),
+        "decided_before_submission": never(decided_at < submitted_at),
+        "submitted_before_service": never(utc_date(submitted_at) < F.min("service_date")),
+        "approved_above_billed": never(approved > billed),
+        "provider_changed": never(varies("provider_id")),
+        "service_changed": never(varies("service_date") | varies("diagnosis_code")),
+    }
+
+
+def check_sequences(stored: DataFrame) -> DataFrame:
+    """Each claim that breaks some of the `sequence_rules`, with their codes as `errors`."""
+    columns = ("claim_id", "provider_id", "claim_status", "claim_amount", "diagnosis_code", "service_date", "event_ts")
+    claims = clean_events(stored, *columns).groupBy("claim_id")
+    return claims.agg(F.count("*").alias("events"), broken_rules(sequence_rules()).alias("errors")).where(is_rejected())
+
+
+def claim_sequence_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose events are each valid but contradict one another, which the gate's row rules can't see."""
+    return check_sequences(Extract(spark, data_dir).stored)

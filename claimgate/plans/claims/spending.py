@@ -75,8 +75,14 @@ def track_member_spending(stored: DataFrame) -> DataFrame:
     )
     month = Window.partitionBy("member_id").orderBy(F.unix_date("service_date")).rangeBetween(-29, 0)
     year = Window.partitionBy("member_id", F.year("service_date")).orderBy("service_date")
-    recent = days.withColumns({"claims_30d": F.sum("claims").over(month), "amount_30d": F.sum("day_amount").over(month)})
-    return recent.withColumn("year_to_date", F.sum("day_amount").over(year)).drop("claims")
+    return days.select(
+        "member_id",
+        "service_date",
+        "day_amount",
+        F.sum("claims").over(month).alias("claims_30d"),
+        F.sum("day_amount").over(month).alias("amount_30d"),
+        F.sum("day_amount").over(year).alias("year_to_date"),
+    )
 
 
 def member_rolling_amount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.columns import has_text
 from claimgate.functions.times import utc_date, whole_seconds_between
 from claimgate.operators import gate
+from claimgate.operators.dedupe import narrow_to
 from claimgate.operators.groups import lookup
 from claimgate.operators.letters import SOURCE, distinct_letters, parse_letters
+from claimgate.session import materialize_counted
 from claimgate.sources.extract import Extract
 
 
@@ -82,7 +84,9 @@ def resolve_letters(
     """Per rejected message, whether a good copy of its event is in the table, and how long after it came."""
     decoded = gate.decode(parse_letters(topic_rows).where(F.col("source_topic") == topic), versions)
     identified = decoded.withColumn(EVENT_ID, F.when(has_text(EVENT_ID), F.col(EVENT_ID)))
-    first_writes = stored.groupBy(EVENT_ID).agg(F.min("ingested_at").alias("stored_at"))
+    letters, count = materialize_counted(distinct_letters(identified, EVENT_ID, "failed_at"))
+    copies = narrow_to(stored, letters, [EVENT_ID], count)
+    first_writes = copies.groupBy(EVENT_ID).agg(F.min("ingested_at").alias("stored_at"))
     corrected = F.col("stored_at") > F.col("failed_at")
     resolution = (
         F.when(F.isnull(EVENT_ID), "unidentified")
@@ -90,7 +94,7 @@ def resolve_letters(
         .when(corrected, "corrected")
         .otherwise("already_stored")
     )
-    return lookup(distinct_letters(identified, EVENT_ID, "failed_at"), first_writes, [EVENT_ID], POSITION).select(
+    return lookup(letters, first_writes, [EVENT_ID], POSITION).select(
         *POSITION,
         EVENT_ID,
         resolution.alias("resolution"),

@@ -23,9 +23,14 @@ def valid_intake(extract: Extract, clock: datetime) -> DataFrame:
     return valid_records(extract.intake, claim_rules(clock))
 
 
+def decoded_messages(extract: Extract) -> DataFrame:
+    """The topic with each message decoded under its own contract version. The fields of the others are null."""
+    return gate.decode(extract.messages_to_decode, extract.registry.versions())
+
+
 def checked_messages(extract: Extract, clock: datetime) -> DataFrame:
     """The topic as the ingest job sees it, pinned to the latest contract."""
-    return gate.check(extract.messages, [extract.registry.latest()], claim_rules(clock))
+    return gate.check(extract.messages_to_decode, [extract.registry.latest()], claim_rules(clock))
 
 
 def accepted_messages(extract: Extract, clock: datetime) -> DataFrame:
@@ -39,15 +44,15 @@ def validate_claims(spark: SparkSession, data_dir: str, clock: datetime = AS_OF)
 
 def check_messages(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Each message's frame, and its envelope error or broken rules under the latest contract."""
-    return checked_messages(Extract(spark, data_dir), clock).select(*POSITION, "magic_ok", "schema_id", "errors")
+    checked = gate.with_frame(checked_messages(Extract(spark, data_dir), clock))
+    return checked.select(*POSITION, "magic_ok", "schema_id", "errors")
 
 
 def decode_multi_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message decoded under its own contract version and lifted to the latest. No rule is applied."""
     extract = Extract(spark, data_dir)
-    versions = extract.registry.versions()
-    decoded = gate.decode(extract.messages, versions)
-    return decoded.select(*POSITION, "schema_version", "decode_error", *versions[-1].field_names)
+    fields = extract.registry.latest().field_names
+    return decoded_messages(extract).select(*POSITION, "schema_version", "decode_error", *fields)
 
 
 def count_rejections(checked: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -53,4 +53,4 @@ def assess_proposals(proposals: DataFrame, versions: Sequence[Contract], message
 def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposed contract is backward compatible, and how many retained messages it couldn't read."""
     extract = Extract(spark, data_dir)
-    return assess_proposals(extract.proposals, extract.registry.versions(), extract.messages)
+    return assess_proposals(extract.proposals, extract.registry.versions(), extract.messages_to_decode)

@@ -17,7 +17,7 @@ from claimgate.operators.publishing import Faults, to_messages
 from claimgate.plans.gate.checks import valid_intake
 from claimgate.session import scratch
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.storage import Append, Location
+from claimgate.sources.storage import Location, append_parquet
 from claimgate.sources.topics import MAX_SEGMENT_ROWS, FileTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def publish(
     fitting = records.where(fits_contract(contract))
     messages = faults.to_messages(fitting, contract, datetime.now(UTC)) if faults else to_messages(fitting, contract)
     produced = topic.publish(messages)
-    failed = Append(records.where(~fits_contract(contract)).hint("rebalance"), set_aside).commit()
+    failed = append_parquet(records.where(~fits_contract(contract)).hint("rebalance"), set_aside)
     seconds = time.monotonic() - started
     published = Published(produced, failed, round(seconds, 1), round(produced / seconds, 1))
     log.info("%s", published)

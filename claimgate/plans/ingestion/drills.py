@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -22,12 +21,12 @@ from claimgate.operators.summaries import side_by_side
 from claimgate.plans.gate.publishing import faulty_messages
 from claimgate.plans.ingestion.sandbox import Sandbox
 from claimgate.plans.table.commits import with_visible_at
-from claimgate.session import materialize
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.progress_log import TOTAL_PHASE, parse_progress, read_progress_lines
-from claimgate.sources.storage import constant_frame
+from claimgate.sources.storage import constant_frame, save_table
+from claimgate.sources.topics import Archive
 from claimgate.streaming.replay import Replay
 from claimgate.streaming.runner import BATCH_LIMIT
 
@@ -50,16 +49,13 @@ class CrashingLetters:
         self._batches_left = in_batch
         self._after_write = after_write
 
-    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
-        deliver = self._letters.prepare(rejected, source_topic, clock)
-
-        def crash() -> int:
-            if self._after_write:
-                deliver()
-            raise PlannedCrash("stopped for a restart drill")
-
+    def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
         self._batches_left -= 1
-        return deliver if self._batches_left else crash
+        if self._batches_left:
+            return self._letters.send(rejected, source_topic, clock)
+        if self._after_write:
+            self._letters.send(rejected, source_topic, clock)
+        raise PlannedCrash("stopped for a restart drill")
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
@@ -72,7 +68,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime =
     sandbox = Sandbox(spark, holding=extract.stored)
     job = sandbox.ingestion([extract.registry.latest()], clock)
     # Less than half of the topic per micro-batch makes at least three of them.
-    replay = Replay.stage(extract.messages, sandbox.folder, lambda count: (count - 1) // 2).release()
+    replay = Replay.stage(extract.topic, sandbox.folder, lambda count: (count - 1) // 2).release()
 
     for in_batch, after_write in ((1, False), (2, True)):
         crashing = replace(job, dead_letters=CrashingLetters(job.dead_letters, in_batch, after_write))
@@ -83,7 +79,8 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime =
                 raise
     job.run(replay.topic, replay.settings)
     whole_topic = max(1, replay.released) * replay.topic.segment_rows
-    job.run(replay.topic, replace(replay.settings, checkpoint=sandbox.folder / "new-checkpoint", batch_limit=whole_topic))
+    anew = replace(replay.settings, checkpoint=sandbox.folder / "new-checkpoint", batch_limit=whole_topic)
+    job.run(replay.topic, anew)
 
     rows = sandbox.table.read().select(F.lit("table").alias("sink"), *POSITION, EVENT_ID)
     return rows.union(sandbox.dead_letters.stored().select(F.lit("dead_letter"), *POSITION, F.lit(None)))
@@ -94,10 +91,13 @@ def bad_data_drill(
 ) -> DataFrame:
     """Ingest messages with planted faults, and show per kind that exactly the faulty ones were dead-lettered."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    sent = materialize(faulty_messages(extract, faults, clock).select(*schemas.MESSAGES.names, "fault_kind"))
-    replay = sandbox.ingest(sent.drop("fault_kind"), [extract.registry.latest()], clock)
+    messages = faulty_messages(extract, faults, clock).select(*schemas.MESSAGES.names, "fault_kind")
+    sent = save_table(messages, sandbox.folder / "sent")
+    # The job reads the folder with the columns of a message only, so it can't see which were corrupted.
+    topic = Archive(sandbox.folder / "sent", schemas.MESSAGES)
+    sandbox.ingest(topic, [extract.registry.latest()], clock)
     letters = sandbox.dead_letters.stored()
-    log.info("dead-letter share: %.4f of %d messages", letters.count() / max(1, replay.records), replay.records)
+    log.info("dead-letter share: %.4f of %d messages", letters.count() / max(1, topic.count), topic.count)
 
     outcomes = sent.join(letter_fields(letters), list(POSITION), "left").select(
         "fault_kind", "errors", (F.isnull("errors") != (F.col("fault_kind") == NO_FAULT)).alias("is_misrouted")
@@ -123,15 +123,16 @@ def ingest_load_test(
     `MIN_LOAD_RATE`. Times are real, and only the rules use `clock`.
     """
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    rate = rate or max(MIN_LOAD_RATE, math.ceil(extract.messages.count() / LOAD_SECONDS))
+    rate = rate or max(MIN_LOAD_RATE, math.ceil(extract.topic.count / LOAD_SECONDS))
     # Segments hold at most a second of traffic, while a micro-batch may take in ten to catch up.
-    replay = Replay.stage(extract.messages, sandbox.folder, lambda _: rate)
-    live = replace(replay.settings, drain=False, trigger_seconds=trigger_seconds, batch_limit=max(BATCH_LIMIT, 10 * rate))
+    replay = Replay.stage(extract.topic, sandbox.folder, lambda _: rate)
+    batch_limit = max(BATCH_LIMIT, 10 * rate)
+    live = replace(replay.settings, drain=False, trigger_seconds=trigger_seconds, batch_limit=batch_limit)
     job = replace(sandbox.ingestion([extract.registry.latest()], clock=None), rules=lambda _: claim_rules(clock))
 
     with job.streaming(replay.topic, live) as query:
         started = time.monotonic()
-        replay.release_steadily(replay.records / rate)
+        replay.release_steadily(extract.topic.count / rate)
         publish_seconds = time.monotonic() - started
         query.processAllAvailable()
         total_seconds = time.monotonic() - started

@@ -32,7 +32,8 @@ def load_records(
     Returns the number of new rows and the whole quarantine. Loading the same records again changes neither.
     """
     accepted, rejected = route(with_errors(records, claim_rules(clock)))
-    return table.insert_absent(accepted, clock, horizon), store_once(rejected, quarantine, POSITION)
+    inserted = table.insert_absent(accepted, clock, horizon, batch_rows=records.count())
+    return inserted, store_once(rejected, quarantine, POSITION)
 
 
 def load_intake_with_quarantine(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
@@ -63,16 +64,16 @@ def merge_with_horizon(spark: SparkSession, data_dir: str, clock: datetime = AS_
     """The rows that the intake adds to the table if duplicates are sought only among the last days' events."""
     extract = Extract(spark, data_dir)
     table = Sandbox(spark, holding=extract.stored).table
-    table.insert_absent(valid_intake(extract, clock), clock, Horizon(days, batch_days=False))
-    return table.last_added()
+    table.insert_absent(valid_intake(extract, clock), clock, Horizon(days, batch_days=False), extract.intake.count())
+    return table.added_by(table.last_snapshot_id)
 
 
 def batch_backfill_claims(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """The rows that reprocessing the whole topic in one batch adds to the table. It is safe to repeat."""
     extract = Extract(spark, data_dir)
     sandbox = Sandbox(spark, holding=extract.stored)
-    sandbox.ingestion([extract.registry.latest()], clock).load(extract.messages)
-    return sandbox.table.last_added()
+    sandbox.ingestion([extract.registry.latest()], clock).load(extract.messages_to_decode)
+    return sandbox.table.added_by(sandbox.table.last_snapshot_id)
 
 
 def retyped(contract: Contract, field_name: str, avro_type: str) -> Contract:
@@ -94,5 +95,5 @@ def evolve_claims_table(spark: SparkSession, data_dir: str, clock: datetime = AS
     else:
         raise RuntimeError("the table accepted amounts as text")
     table.evolve(old, new)
-    table.insert_absent(valid_intake(extract, clock), clock)
+    table.insert_absent(valid_intake(extract, clock), clock, batch_rows=extract.intake.count())
     return table.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,36 @@ from claimgate.session import scratch
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
+from claimgate.sources.topics import Archive, Start
 from claimgate.streaming.ingest import Ingestion
-from claimgate.streaming.replay import BatchLimit, Replay, in_two_batches
+from claimgate.streaming.replay import BatchLimit, as_backlog, play_back
+from claimgate.streaming.runner import StreamSettings
 
 
 class Sandbox:
     """A claims table, empty or `holding` some rows, and empty dead letters."""
 
-    def __init__(self, spark: SparkSession, holding: DataFrame | None = None, schema: StructType = schemas.CLAIMS_TABLE):
+    def __init__(
+        self, spark: SparkSession, holding: DataFrame | None = None, schema: StructType = schemas.CLAIMS_TABLE
+    ):
         self.folder = scratch(spark, "sandbox")
         self.table = ParquetClaimsTable(spark, self.folder / "claims").create(schema)
         self.dead_letters = FileDeadLetters(spark, self.folder / "dead-letters")
         if holding is not None:
-            self.table.append(holding)
+            self.table.append(holding, holding.count())
 
     def ingestion(self, contracts: Sequence[Contract], clock: datetime | None) -> Ingestion:
         return Ingestion(contracts, self.table, self.dead_letters, clock=clock)
 
     def ingest(
-        self, messages: DataFrame, contracts: Sequence[Contract], clock: datetime, batch_limit: BatchLimit = in_two_batches
-    ) -> Replay:
-        """Stream messages into the sinks, in arrival order, until none is left."""
-        replay = Replay.stage(messages, self.folder, batch_limit).release()
-        self.ingestion(contracts, clock).run(replay.topic, replay.settings)
-        return replay
+        self,
+        messages: Archive,
+        contracts: Sequence[Contract],
+        clock: datetime,
+        batch_limit: BatchLimit = as_backlog,
+        start: Start = "earliest",
+    ) -> StreamSettings:
+        """Stream messages into the sinks, in arrival order, until none is left. Returns the stream's settings."""
+        source, settings = play_back(messages, self.folder, batch_limit)
+        self.ingestion(contracts, clock).run(source, replace(settings, start=start))
+        return settings

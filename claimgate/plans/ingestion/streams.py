@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -18,47 +17,48 @@ from claimgate.plans.topic.completeness import resume_offsets
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.progress_log import parse_progress, read_progress_lines
-from claimgate.streaming.replay import BatchLimit, Replay, in_two_batches
+from claimgate.streaming.replay import BatchLimit, Replay, as_backlog
 
 UPGRADE_AT = datetime(2026, 3, 5, tzinfo=UTC)
 
 
 def stream_ingest_claims(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
 ) -> DataFrame:
     """Stream the topic into an empty claims table under the latest contract, and read the table back."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    sandbox.ingest(extract.messages, [extract.registry.latest()], clock, batch_limit)
+    sandbox.ingest(extract.topic, [extract.registry.latest()], clock, batch_limit)
     return sandbox.table.read()
 
 
 def stream_ingest_dead_letters(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
 ) -> DataFrame:
     """Run the ingest job and parse back the dead letters that it wrote."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    sandbox.ingest(extract.messages, [extract.registry.latest()], clock, batch_limit)
+    sandbox.ingest(extract.topic, [extract.registry.latest()], clock, batch_limit)
     return letter_fields(sandbox.dead_letters.stored())
 
 
 def stream_ingest_all_versions(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
 ) -> DataFrame:
     """Ingest every registered contract version in one stream, so that senders can upgrade at their own pace."""
     extract = Extract(spark, data_dir)
     versions = extract.registry.versions()
     columns = schemas.struct_of(versions[-1].spark_schema, schemas.LINEAGE, schema_version=IntegerType())
     sandbox = Sandbox(spark, schema=columns)
-    sandbox.ingest(extract.messages, versions, clock, batch_limit)
+    sandbox.ingest(extract.topic, versions, clock, batch_limit)
     return sandbox.table.read()
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Ingest at most a third of the topic per micro-batch, and sum up the progress log that the job wrote."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    replay = sandbox.ingest(extract.messages, [extract.registry.latest()], clock, lambda count: math.ceil(count / 3))
-    return parse_progress(read_progress_lines(spark, replay.settings.progress_log), strict=True).agg(
-        F.lit(min(replay.settings.batch_limit, replay.records)).cast("bigint").alias("batch_limit"),
+    limit = math.ceil(extract.topic.count / 3)
+    settings = sandbox.ingest(extract.topic, [extract.registry.latest()], clock, lambda _: limit)
+    return parse_progress(read_progress_lines(spark, settings.progress_log), strict=True).agg(
+        F.lit(limit).cast("bigint").alias("batch_limit"),
         total("num_input_rows").alias("total_rows"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
@@ -74,7 +74,7 @@ def stream_contract_upgrade(
     extract = Extract(spark, data_dir)
     old, new = extract.registry.version(1), extract.registry.version(2)
     sandbox = Sandbox(spark, schema=schemas.struct_of(old.spark_schema, schemas.LINEAGE))
-    replay = Replay.prepare(extract.messages, sandbox.folder)
+    replay = Replay.prepare(extract.topic, sandbox.folder, as_backlog)
     before_upgrade = F.col("kafka_ts") < instant(upgrade_at)
 
     replay.add(extract.messages.where(before_upgrade)).release()
@@ -86,26 +86,25 @@ def stream_contract_upgrade(
 
 
 def stream_resume_from_sinks(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
 ) -> DataFrame:
     """Resume after a lost checkpoint, from offsets found in the sinks, and account for each partition's backlog."""
     extract = Extract(spark, data_dir)
     sandbox = Sandbox(spark, holding=extract.stored)
     offsets = resume_offsets(extract.messages, sandbox.table.read(), extract.dead_letters)
-    replay = Replay.stage(extract.messages, sandbox.folder, batch_limit).release()
-    sandbox.ingestion([extract.registry.latest()], clock).run(replay.topic, replace(replay.settings, start=offsets))
+    sandbox.ingest(extract.topic, [extract.registry.latest()], clock, batch_limit, start=offsets)
 
     start = translate(F.col("kafka_partition"), offsets).cast("bigint")
 
-    def tally(rows: DataFrame, kind: str, amount=F.lit(0.0)) -> DataFrame:
+    def tally(rows: DataFrame, kind: str, amount: Column) -> DataFrame:
         in_backlog = F.when(F.col("kafka_offset") >= start, kind)
         return rows.select("kafka_partition", in_backlog.alias("kind"), amount.alias("amount"))
 
     messages, inserted, rejected = (F.count_if(F.col("kind") == kind) for kind in ("message", "row", "letter"))
     return (
-        tally(replay.topic.read(), "message")
+        tally(extract.messages, "message", F.lit(None))
         .union(tally(sandbox.table.read(), "row", F.col("claim_amount")))
-        .union(tally(sandbox.dead_letters.stored(), "letter"))
+        .union(tally(sandbox.dead_letters.stored(), "letter", F.lit(None)))
         .groupBy("kafka_partition")
         .agg(
             start.alias("start_offset"),

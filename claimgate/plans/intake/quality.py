@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.contracts.claims import ARRIVAL_ORDER, EVENT_ID, POSITION, claim_rules
+from claimgate.contracts.claims import ARRIVAL_ORDER, EVENT_ID, POSITION, WRITE_ORDER, claim_rules
 from claimgate.functions.columns import band, has_text, total
-from claimgate.operators.dedupe import first_per_key
+from claimgate.operators.dedupe import first_per_key, narrow_to
 from claimgate.operators.summaries import share_of
 from claimgate.operators.validation import has_error, is_rejected
 from claimgate.plans.claims.events import clean_events, diagnosis_letter
 from claimgate.plans.gate.checks import checked_intake, valid_intake
+from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.storage import constant_frame
 
@@ -119,3 +120,29 @@ def intake_drift(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) ->
     extract = Extract(spark, data_dir)
     valid = valid_intake(extract, clock).select(EVENT_ID, *DRIFT_COLUMNS, *ARRIVAL_ORDER)
     return measure_drift(clean_events(extract.stored, *DRIFT_COLUMNS), first_per_key(valid, [EVENT_ID], ARRIVAL_ORDER))
+
+
+def preview_load(valid: DataFrame, stored: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """The events of a batch by what the table holds for their id: nothing, the same, or other `differing_fields`.
+
+    An insert-only load adds the 'new' events and silently drops the 'identical' and the 'changed' ones.
+    """
+    fields = [name for name in schemas.CLAIM.names if name != EVENT_ID]
+    incoming = first_per_key(valid, [EVENT_ID], ARRIVAL_ORDER)
+    first_writes = first_per_key(narrow_to(stored, valid, [EVENT_ID], batch_rows), [EVENT_ID], WRITE_ORDER)
+    compared = incoming.join(first_writes.select(EVENT_ID, F.struct(*fields).alias("kept")), EVENT_ID, "left")
+
+    kept = F.col("kept")
+    differing = F.concat_ws(",", *(F.when(F.col(name) == kept[name], None).otherwise(name) for name in fields))
+    outcome = F.when(kept.isNull(), "new").when(differing == "", "identical").otherwise("changed")
+    return (
+        compared.withColumn("outcome", outcome)
+        .groupBy("outcome", F.when(F.col("outcome") == "changed", differing).alias("differing_fields"))
+        .agg(F.count("*").alias("events"), F.sum("claim_amount").alias("total_amount"))
+    )
+
+
+def intake_load_preview(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
+    """What loading the intake would add to the table, and which corrections of stored events it would drop."""
+    extract = Extract(spark, data_dir)
+    return preview_load(valid_intake(extract, clock), extract.stored, extract.intake_topic.count)

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import WRITE_ORDER, claim_rules
 from claimgate.operators import gate
-from claimgate.operators.validation import route, valid_records, with_errors
+from claimgate.operators.validation import with_errors
 from claimgate.plans.claims.events import usable_rows
 from claimgate.plans.gate.checks import valid_intake
 from claimgate.session import scratch
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.streaming.claim_tables import ClaimState, DecisionMatches, StatusTotals
+from claimgate.streaming.live_table import LiveTable
 from claimgate.streaming.quality_tables import ProviderSessions, RejectionAlerts
-from claimgate.streaming.replay import BatchLimit, Replay, in_two_batches
+from claimgate.streaming.replay import BatchLimit, Replay, in_several_batches, play_back
+
+
+def _follow_intake(table: LiveTable, extract: Extract, clock: datetime, batch_limit: BatchLimit) -> None:
+    source, settings = play_back(extract.intake_topic, table.location, batch_limit)
+    table.follow(with_errors(settings.read(source), claim_rules(clock)), settings)
 
 
 def claim_state_upsert(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
@@ -29,51 +35,47 @@ def claim_state_upsert(spark: SparkSession, data_dir: str, clock: datetime = AS_
         .when(F.col("updated_in") == batch_id, "updated")
         .otherwise("unchanged")
     )
-    return state.read().withColumn("change_kind", change).drop("ever_denied", "submitted_at", "inserted_in", "updated_in")
+    unreported = ("ever_denied", "submitted_at", "inserted_in", "updated_in")
+    return state.read().withColumn("change_kind", change).drop(*unreported)
 
 
 def stream_claim_state(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
 ) -> DataFrame:
     """Follow each claim's current status from the topic, with a stop and restart halfway."""
     extract, folder = Extract(spark, data_dir), scratch(spark, "claim-state")
-    replay = Replay.stage(extract.messages, folder, batch_limit)
-    accepted, _ = route(gate.check(replay.stream(), [extract.registry.latest()], claim_rules(clock)))
+    replay = Replay.stage(extract.topic, folder, batch_limit)
+    checked = gate.check(replay.stream(), [extract.registry.latest()], claim_rules(clock))
     for segments in (len(replay.waiting) // 2, None):
-        ClaimState(folder).follow(accepted, replay.release(segments).settings)
+        ClaimState(folder).follow(checked, replay.release(segments).settings)
     unreported = ("member_id", "provider_id", "first_event_ts", "inserted_in", "updated_in")
     return ClaimState(folder).read().drop(*unreported)
 
 
 def stream_status_totals(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
 ) -> DataFrame:
     """Hourly event counts and amounts per status from a stream, counting each event once, however late."""
-    folder = scratch(spark, "status-totals")
-    replay, totals = Replay.stage(Extract(spark, data_dir).intake, folder, batch_limit).release(), StatusTotals(folder)
-    totals.follow(valid_records(replay.stream(), claim_rules(clock)), replay.settings)
+    totals = StatusTotals(scratch(spark, "status-totals"))
+    _follow_intake(totals, Extract(spark, data_dir), clock, batch_limit)
     return totals.read()
 
 
 def stream_decision_match(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
 ) -> DataFrame:
     """Each submission in the stream with the decision that follows it within a day, or its lack."""
-    folder = scratch(spark, "decision-matches")
-    replay = Replay.stage(Extract(spark, data_dir).intake, folder, batch_limit).release()
-    matches = DecisionMatches(folder)
-    matches.follow(valid_records(replay.stream(), claim_rules(clock)), replay.settings)
+    matches = DecisionMatches(scratch(spark, "decision-matches"))
+    _follow_intake(matches, Extract(spark, data_dir), clock, batch_limit)
     return matches.outcomes(clock)
 
 
 def stream_provider_sessions(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_two_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
 ) -> DataFrame:
     """Each provider's upload sessions, to trace a burst of bad records to one upload."""
-    folder = scratch(spark, "provider-sessions")
-    replay = Replay.stage(Extract(spark, data_dir).intake, folder, batch_limit).release()
-    sessions = ProviderSessions(folder)
-    sessions.follow(with_errors(replay.stream(), claim_rules(clock)), replay.settings)
+    sessions = ProviderSessions(scratch(spark, "provider-sessions"))
+    _follow_intake(sessions, Extract(spark, data_dir), clock, batch_limit)
     return sessions.read()
 
 
@@ -81,13 +83,13 @@ def stream_rejection_alerts(
     spark: SparkSession,
     data_dir: str,
     clock: datetime = AS_OF,
-    batch_limit: BatchLimit = in_two_batches,
+    batch_limit: BatchLimit = in_several_batches,
     min_messages: int = 20,
     max_share: float = 0.1,
 ) -> DataFrame:
     """The gate's rejection share over sliding hours, with an alert wherever bad data surges."""
-    extract, folder = Extract(spark, data_dir), scratch(spark, "rejection-alerts")
-    replay = Replay.stage(extract.messages, folder, batch_limit).release()
-    alerts = RejectionAlerts(folder, min_messages, max_share)
-    alerts.follow(gate.check(replay.stream(), [extract.registry.latest()], claim_rules(clock)), replay.settings)
+    extract = Extract(spark, data_dir)
+    alerts = RejectionAlerts(scratch(spark, "rejection-alerts"), min_messages, max_share)
+    source, settings = play_back(extract.topic, alerts.location, batch_limit)
+    alerts.follow(gate.check(settings.read(source), [extract.registry.latest()], claim_rules(clock)), settings)
     return alerts.read()

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from claimgate.functions.times import instant
 from claimgate.plans.claims.events import submissions
-from claimgate.plans.models.features import CATEGORIES, CUTOFF, SOURCE_COLUMNS, hasher, with_features, with_linear_score
+from claimgate.plans.models.features import (
+    CATEGORIES,
+    CUTOFF,
+    SOURCE_COLUMNS,
+    count_levels,
+    hasher,
+    with_features,
+    with_linear_score,
+)
 from claimgate.session import materialize_measured
 from claimgate.sources.extract import Extract
 
@@ -34,10 +42,11 @@ def predict_amounts(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
         claims=F.count(past_amount),
         mean=F.avg(past_amount),
         spread=F.stddev_pop(past_amount),
+        levels=count_levels(is_past),
     )
     later = claims.where(~is_past)
     if past["spread"]:
-        features = hasher(CATEGORIES, past["claims"])
+        features = hasher(CATEGORIES, past["levels"])
         # Spark divides the penalty by the label's standard deviation.
         penalty = _PRIOR_CLAIMS * past["spread"] / past["claims"]
         learner = LinearRegression(
@@ -47,9 +56,8 @@ def predict_amounts(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     else:
         later = later.withColumn("score", F.lit(past["mean"] or 0.0))
     expected = F.exp("score")
-    return later.select(
-        "claim_id", "claim_amount", expected.alias("expected_amount"), (F.col("claim_amount") / expected).alias("excess_ratio")
-    )
+    excess = F.col("claim_amount") / expected
+    return later.select("claim_id", "claim_amount", expected.alias("expected_amount"), excess.alias("excess_ratio"))
 
 
 def claim_amount_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from claimgate.contracts.claims import DECISIONS, DENIED, EVENT_ORDER, SUBMITTED
 from claimgate.functions.times import instant
 from claimgate.plans.claims.events import clean_events, has_status
-from claimgate.plans.models.features import CATEGORIES, CUTOFF, SOURCE_COLUMNS, hasher, with_features, with_linear_score
+from claimgate.plans.models.features import (
+    CATEGORIES,
+    CUTOFF,
+    SOURCE_COLUMNS,
+    count_levels,
+    hasher,
+    with_features,
+    with_linear_score,
+)
 from claimgate.session import materialize, materialize_measured
 from claimgate.sources.extract import Extract
 
@@ -42,11 +50,14 @@ def predict_denials(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     )
     is_past = (F.col("event_ts") < instant(cutoff)) & (F.col("decided_at") < instant(cutoff))
     claims, past = materialize_measured(
-        with_features(claims), claims=F.count_if(is_past), denied=F.count_if(is_past & (F.col("denied") == 1))
+        with_features(claims),
+        claims=F.count_if(is_past),
+        denied=F.count_if(is_past & (F.col("denied") == 1)),
+        levels=count_levels(is_past),
     )
     later = claims.where(F.col("event_ts") >= instant(cutoff))
     if 0 < past["denied"] < past["claims"]:
-        features = hasher([*CATEGORIES, "log_amount", "delay_weeks"], past["claims"])
+        features = hasher([*CATEGORIES, "log_amount", "delay_weeks"], past["levels"])
         penalty = 1 / (_PRIOR_SPREAD**2 * past["claims"])
         learner = LogisticRegression(labelCol="denied", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
         later = with_linear_score(features.transform(later), learner.fit(features.transform(claims.where(is_past))))
@@ -65,7 +76,11 @@ def rate_predictions(predicted: DataFrame) -> DataFrame:
     steps = (
         predicted.where(F.isnotnull("denied"))
         .groupBy(F.floor(F.col("denial_probability") * _SCORE_STEPS).alias("step"))
-        .agg(F.count("*").alias("claims"), F.sum("denied").alias("denied"), F.sum("denial_probability").alias("expected"))
+        .agg(
+            F.count("*").alias("claims"),
+            F.sum("denied").alias("denied"),
+            F.sum("denial_probability").alias("expected"),
+        )
     )
     denied, approved = F.col("denied"), F.col("claims") - F.col("denied")
     outranked = F.sum(approved).over(Window.orderBy("step")) - approved / 2

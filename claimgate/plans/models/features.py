@@ -23,6 +23,7 @@ CATEGORIES = ("provider_id", "diagnosis_code", "diagnosis_letter")
 # Longer delays are mostly wrong dates, which must not dominate a linear term.
 _MAX_DELAY_DAYS = 90
 _MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
+_SLOTS_PER_LEVEL = 8
 
 
 def billing_delay_days() -> Column:
@@ -36,10 +37,18 @@ def with_features(submissions: DataFrame) -> DataFrame:
     )
 
 
-def hasher(columns: Sequence[str], training_rows: int) -> FeatureHasher:
-    """Hashed one-hot features. The model's size is then bounded however many providers there are, scoring needs no
-    join, and an unseen provider or code simply has no effect."""
-    bits = min(max(training_rows.bit_length() + 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
+def count_levels(is_training: Column) -> Column:
+    """Aggregate: about how many different providers and diagnoses the training rows have."""
+    return sum(F.approx_count_distinct(F.when(is_training, F.col(name))) for name in CATEGORIES)
+
+
+def hasher(columns: Sequence[str], levels: int) -> FeatureHasher:
+    """Hashed one-hot features, with room for few collisions among `levels` categories.
+
+    The model's size is then bounded however many providers there are, scoring needs no join, and an unseen provider
+    or code simply has no effect.
+    """
+    bits = min(max((_SLOTS_PER_LEVEL * levels).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
     return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**bits)
 
 
@@ -50,5 +59,5 @@ def with_linear_score(hashed: DataFrame, model: LinearRegressionModel | Logistic
     summary and with it the session, which Spark 4.1 can't serialise once it has observed a metric.
     """
     effects = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="effects")
-    score = F.aggregate(F.unwrap_udt("effects")["values"], F.lit(model.intercept), lambda so_far, effect: so_far + effect)
+    score = F.aggregate(F.unwrap_udt("effects")["values"], F.lit(model.intercept), lambda so_far, term: so_far + term)
     return effects.transform(hashed).withColumn("score", score)

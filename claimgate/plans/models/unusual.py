@@ -55,7 +55,8 @@ def score_claims(stored: DataFrame, clock: datetime) -> DataFrame:
 
     The score is the length of the vector of deviations on the suspicious side: dearer, or billed later.
     """
-    events = clean_events(valid_records(stored, claim_rules(clock)), "claim_id", "member_id", "event_ts", *SOURCE_COLUMNS)
+    valid = valid_records(stored, claim_rules(clock))
+    events = clean_events(valid, "claim_id", "member_id", "event_ts", *SOURCE_COLUMNS)
     billed = with_features(first_per_key(events, ["claim_id"], EVENT_ORDER))
     claims = materialize(billed.withColumn("log_delay", F.log1p(F.col("delay_weeks") * 7)))
     for name, (peers, value) in COMPARISONS.items():

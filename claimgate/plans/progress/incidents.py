@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimgate.functions.columns import total
 from claimgate.operators.groups import Groups, previous, running_max
-from claimgate.session import materialize
+from claimgate.session import materialize_counted
 from claimgate.sources.extract import Extract
 from claimgate.sources.progress_log import TOTAL_PHASE, parse_progress
 from claimgate.streaming.runner import BATCH_LIMIT, TRIGGER_SECONDS
@@ -15,14 +15,17 @@ from claimgate.streaming.runner import BATCH_LIMIT, TRIGGER_SECONDS
 
 def _in_line_order(batches: DataFrame, *columns: str) -> Groups:
     """Blocks and their summaries both read the rows, so the parsed columns are written out once."""
-    return Groups.by_range(materialize(batches.select("log_name", "line_no", *columns)), ["log_name"], "line_no")
+    parsed, count = materialize_counted(batches.select("log_name", "line_no", *columns))
+    return Groups.by_range(parsed, ["log_name"], "line_no", count=count)
 
 
 def split_runs(lines: DataFrame) -> DataFrame:
-    """The runs in each log. One starts wherever the batch id doesn't rise: a 'retry' repeats it, a 'reset' lowers it."""
+    """The runs in each log. One starts where the batch id doesn't rise: a 'retry' repeats it, a 'reset' lowers it."""
     batches = parse_progress(lines).where(F.isnotnull("batch_id"))
     batch_id, id_before = F.col("batch_id"), F.col("id_before")
-    start_kind = F.when(id_before.isNull(), "first").when(batch_id == id_before, "retry").when(batch_id < id_before, "reset")
+    start_kind = (
+        F.when(id_before.isNull(), "first").when(batch_id == id_before, "retry").when(batch_id < id_before, "reset")
+    )
     starts = start_kind.isNotNull()
     return (
         _in_line_order(batches, "batch_id", "ts", "num_input_rows")

@@ -1,4 +1,4 @@
-"""Read-only checks of the claims table: duplicates, volume, latency and lateness."""
+"""Read-only checks of the claims table: duplicates, volume, latency, lateness and senders gone quiet."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER
 from claimgate.functions.columns import total
-from claimgate.functions.times import latency_seconds, utc_date, utc_hour
+from claimgate.functions.times import hours_between, latency_seconds, utc_date, utc_hour
 from claimgate.operators.quantiles import nearest_rank, rank_values, value_count
 from claimgate.operators.summaries import side_by_side
+from claimgate.plans.claims.events import clean_events
+from claimgate.session import materialize_measured
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.extract import Extract
 
@@ -105,3 +107,32 @@ def measure_hourly_latency(stored: DataFrame) -> DataFrame:
 def latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact event-to-table latency percentiles for each hour of ingestion."""
     return measure_hourly_latency(Extract(spark, data_dir).stored)
+
+
+def find_silent_providers(stored: DataFrame, min_events: int = 10, min_missed: float = 5) -> DataFrame:
+    """The providers that would have sent `min_missed` events since their last, had they kept their usual pace.
+
+    Silence is measured up to the table's latest ingestion, so that a stopped job doesn't make everyone look silent.
+    """
+    active_hours = hours_between(F.min("ingested_at"), F.max("ingested_at"))
+    per_provider = (
+        clean_events(stored, "provider_id", "ingested_at")
+        .groupBy("provider_id")
+        .agg(
+            F.count("*").alias("events"),
+            F.max("ingested_at").alias("last_ingested_at"),
+            F.try_divide(active_hours, F.count("*") - 1).alias("usual_gap_hours"),
+        )
+    )
+    providers, table = materialize_measured(per_provider, latest=F.unix_micros(F.max("last_ingested_at")))
+    return (
+        providers.where(F.col("events") >= min_events)
+        .withColumn("silent_hours", hours_between("last_ingested_at", F.timestamp_micros(F.lit(table["latest"]))))
+        .withColumn("missed_events", F.try_divide("silent_hours", "usual_gap_hours"))
+        .where(F.col("missed_events") >= min_missed)
+    )
+
+
+def silent_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers whose feed seems to have stopped, which no check of the records that do arrive can notice."""
+    return find_silent_providers(Extract(spark, data_dir).stored)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER, Rules, claim_rules
@@ -14,16 +15,19 @@ from claimgate.functions.times import utc_date
 from claimgate.operators.groups import Groups, row_number
 from claimgate.operators.validation import route, with_errors
 from claimgate.plans.ingestion.sandbox import Sandbox
-from claimgate.session import materialize
+from claimgate.session import materialize_counted
 from claimgate.sources.claims_table import EVENT_DAY
+from claimgate.sources.day_folders import gather_days
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.parquet_table import ROW_ADDRESS, ParquetClaimsTable, day_folder
+from claimgate.sources.parquet_table import ROW_ADDRESS, ParquetClaimsTable, day_folder, with_event_day
 from claimgate.sources.storage import Location
 from claimgate.sources.stores import store_once
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 DUPLICATE = "duplicate_event"
 
+_ROWS_PER_WRITER = 2_000_000
+
 
 def repair(table: ParquetClaimsTable, quarantine: Location, rules: Rules) -> int:
     """Move invalid rows, and all but the first write of each event, to `quarantine`. Returns their number.
@@ -34,17 +38,19 @@ def repair(table: ParquetClaimsTable, quarantine: Location, rules: Rules) -> int
     table.finish_replacements()
     rows = table.read_with_addresses()
     valid, invalid = route(with_errors(rows, rules))
-    copies = Groups.by_sample(valid, [EVENT_ID], [*WRITE_ORDER, *ROW_ADDRESS], like=rows).with_columns(copy=row_number())
-    marked = copies.rows.withColumn("reason", F.when(F.col("copy") > 1, DUPLICATE)).drop("copy")
-    sorted_out = materialize(marked.unionByName(invalid.withColumnRenamed("errors", "reason")))
+    writes = Groups.by_sample(valid, [EVENT_ID], [*WRITE_ORDER, *ROW_ADDRESS], like=rows)
+    copies = writes.with_columns(copy=row_number()).rows
+    marked = copies.withColumn("reason", F.when(F.col("copy") > 1, DUPLICATE)).drop("copy")
+    sorted_out, count = materialize_counted(marked.unionByName(invalid.withColumnRenamed("errors", "reason")))
 
     kept = F.isnull("reason")
     per_day = sorted_out.groupBy(day_folder()).agg(F.count_if(kept), F.count("reason").alias("removed"))
     damaged = per_day.where(F.col("removed") > 0).collect()
     if damaged:
-        expected = {folder: count for folder, count, _ in damaged}
+        expected = {folder: rows_kept for folder, rows_kept, _ in damaged}
         store_once(sorted_out.where(~kept), quarantine, ROW_ADDRESS)
-        table.replace_days(sorted_out.where(kept & day_folder().isin(*expected)).hint("rebalance", EVENT_DAY), expected)
+        survivors = sorted_out.where(kept & day_folder().isin(*expected))
+        table.replace_days(gather_days(survivors, EVENT_DAY, count), expected)
     return sum(day.removed for day in damaged)
 
 
@@ -55,6 +61,13 @@ def repair_claims_table(spark: SparkSession, data_dir: str, clock: datetime = AS
     return sandbox.table.read()
 
 
+def _spread(rows: DataFrame, group: Column, parts: Mapping[object, int], by: Sequence[str]) -> DataFrame:
+    """Give each value of `group` its number of partitions, shared with no other, and fill them by a hash of `by`."""
+    first_part = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    part = translate(group, first_part) + F.pmod(F.xxhash64(*by), translate(group, parts))
+    return rows.repartitionById(max(1, sum(parts.values())), part.cast("int"))
+
+
 def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each day that has more files than its size calls for, and return the number of such days."""
     table.finish_replacements()
@@ -63,32 +76,35 @@ def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) ->
     if not files_per_day:
         return 0
     rows = table.read_with_addresses().where(day_folder().isin(*files_per_day))
-    # One task writes each new file, so a large day is spread over as many tasks as it has files.
-    first_file = dict(zip(files_per_day, accumulate(files_per_day.values(), initial=0)))
-    within_day = F.pmod(F.xxhash64(*ROW_ADDRESS), translate(day_folder(), files_per_day))
-    file_number = (translate(day_folder(), first_file) + within_day).cast("int")
     expected = dict(rows.groupBy(day_folder()).count().collect())
-    table.replace_days(rows.repartitionById(sum(files_per_day.values()), file_number), expected)
+    # One task writes each new file, so a large day is spread over as many tasks as it has files.
+    table.replace_days(_spread(rows, day_folder(), files_per_day, ROW_ADDRESS), expected)
     return len(files_per_day)
 
 
+def _restore_as_committed(table: ParquetClaimsTable, extract: Extract) -> None:
+    """Load rows in the files that daily commits would have left: rows ingested on different days never share one."""
+    ingest_day = F.unix_date(utc_date("ingested_at"))
+    writers = dict(extract.stored.groupBy(ingest_day).agg(F.ceil(F.count("*") / _ROWS_PER_WRITER)).collect())
+    rows = with_event_day(extract.stored.select("*", "_metadata.row_index"))
+    table.append_as_arranged(_spread(rows, ingest_day, writers, ["row_index"]))
+
+
 def compact_claims_table(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Store the rows in files as daily commits would have, compact them, and describe each day before and after."""
+    """Restore the table with the small files of its daily commits, compact it, and describe each day."""
     table = Sandbox(spark).table
-    table.append(Extract(spark, data_dir).stored, file_per=utc_date("ingested_at"))
+    _restore_as_committed(table, Extract(spark, data_dir))
 
-    def files(name: str) -> DataFrame:
-        return table.day_sizes().select(day_folder().alias("folder"), F.col("files").alias(name))
+    def count_files() -> Column:
+        return translate(day_folder(), dict(table.day_sizes().select(day_folder(), "files").collect())).cast("bigint")
 
-    before = materialize(files("files_before"))
+    files_before = count_files()
     compact(table, target_bytes)
-    days = (
-        table.read()
-        .groupBy(utc_date("event_ts").alias(EVENT_DAY))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(EVENT_ID).alias("distinct_events"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
+    days = with_event_day(table.read()).groupBy(EVENT_DAY)
+    return days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(EVENT_ID).alias("distinct_events"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        files_before.alias("files_before"),
+        count_files().alias("files_after"),
     )
-    return days.withColumn("folder", day_folder()).join(before.join(files("files_after"), "folder"), "folder").drop("folder")

@@ -13,9 +13,10 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.columns import total
 from claimgate.functions.times import instant, whole_seconds_between
 from claimgate.operators import gate
+from claimgate.operators.dedupe import narrow_to
 from claimgate.operators.groups import Groups, lookup, previous
 from claimgate.operators.letters import parse_letters
-from claimgate.session import broadcast_if_small
+from claimgate.session import broadcast_if_small, materialize, materialize_measured
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.storage import collect_settings
 
@@ -40,10 +41,13 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(Extract(spark, data_dir).messages)
 
 
-def _sunk_positions(stored: DataFrame, dead_letters: DataFrame, topic: str) -> DataFrame:
-    """The position of every row of the table and of every readable letter about the topic."""
-    letters = parse_letters(dead_letters).where(F.col("source_topic") == topic)
-    return stored.select(*POSITION, F.lit(True).alias("in_table")).union(letters.select(*POSITION, F.lit(False)))
+def _letter_positions(dead_letters: DataFrame, topic: str) -> DataFrame:
+    return parse_letters(dead_letters).where(F.col("source_topic") == topic).select(*POSITION)
+
+
+def _sunk_positions(stored: DataFrame, letter_positions: DataFrame) -> DataFrame:
+    """The position of every row of the table and of every letter."""
+    return stored.select(*POSITION, F.lit(True).alias("in_table")).union(letter_positions.select("*", F.lit(False)))
 
 
 def _with_read_offset(messages: DataFrame, sunk: DataFrame) -> DataFrame:
@@ -55,10 +59,12 @@ def _is_pending() -> Column:
     return F.isnull("read_offset") | (F.col("kafka_offset") > F.col("read_offset"))
 
 
-def resume_offsets(messages: DataFrame, stored: DataFrame, dead_letters: DataFrame, topic: str = TOPIC) -> dict[int, int]:
+def resume_offsets(
+    messages: DataFrame, stored: DataFrame, dead_letters: DataFrame, topic: str = TOPIC
+) -> dict[int, int]:
     """Where to start each partition when the checkpoint is lost: just past the last offset in either sink."""
     firsts = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
-    marked = _with_read_offset(firsts, _sunk_positions(stored, dead_letters, topic))
+    marked = _with_read_offset(firsts, _sunk_positions(stored, _letter_positions(dead_letters, topic)))
     starts = marked.select("kafka_partition", F.coalesce(F.col("read_offset") + 1, "first_offset"))
     return dict(collect_settings(starts, "topic partitions"))
 
@@ -69,7 +75,7 @@ def measure_lag(
     """Per partition, the messages beyond the last offset in either sink: their number, size and greatest age."""
     pending = _is_pending()
     return (
-        _with_read_offset(messages, _sunk_positions(stored, dead_letters, topic))
+        _with_read_offset(messages, _sunk_positions(stored, _letter_positions(dead_letters, topic)))
         .groupBy("kafka_partition", "read_offset")
         .agg(
             F.max("kafka_offset").alias("end_offset"),
@@ -91,17 +97,23 @@ def reconcile(
 ) -> DataFrame:
     """Each message's `outcome`: 'stored', 'dead_lettered', 'pending', 'repeat' or 'lost'.
 
-    Pending messages are settled by their offset alone and are never shuffled. Only the few messages that were read
-    but are in neither sink get decoded, to see whether another copy of their event was stored.
+    Pending messages are settled by their offset alone and are never shuffled. The others are matched by position,
+    without their bytes. Only the few that are in neither sink get decoded, to see whether another copy of their
+    event was stored.
     """
-    sunk = _sunk_positions(stored, dead_letters, topic)
-    marked = _with_read_offset(messages.select(*POSITION, "raw_value"), sunk)
+    sunk = _sunk_positions(stored, materialize(_letter_positions(dead_letters, topic)))
+    marked = _with_read_offset(messages.select(*POSITION), sunk)
     found = sunk.groupBy(*POSITION).agg(F.count_if("in_table").alias("stored_rows"))
-    read = marked.where(~_is_pending()).join(found, list(POSITION), "left")
+    read, measured = materialize_measured(
+        marked.where(~_is_pending()).join(found, list(POSITION), "left").drop("read_offset"),
+        unsunk=F.count_if(F.isnull("stored_rows")),
+    )
 
-    unsunk = gate.decode(read.where(F.isnull("stored_rows")), versions).select(*POSITION, EVENT_ID)
-    stored_ids = stored.select(EVENT_ID, F.lit("repeat").alias("outcome")).distinct()
-    dropped = lookup(unsunk, stored_ids, [EVENT_ID], POSITION)
+    unsunk, count = read.where(F.isnull("stored_rows")), measured["unsunk"]
+    suspects = narrow_to(messages, unsunk, POSITION, count).join(unsunk, list(POSITION), "left_semi")
+    events = materialize(gate.decode(suspects, versions).select(*POSITION, EVENT_ID))
+    stored_ids = narrow_to(stored, events, [EVENT_ID], count).select(EVENT_ID, F.lit("repeat").alias("outcome"))
+    dropped = lookup(events, stored_ids.distinct(), [EVENT_ID], POSITION)
 
     in_sink = F.when(F.col("stored_rows") > 0, "stored").otherwise("dead_lettered")
     return (

@@ -15,7 +15,7 @@ from claimgate.operators.dedupe import first_per_key
 from claimgate.operators.groups import Groups, running_max
 from claimgate.operators.summaries import share_of
 from claimgate.plans.gate.checks import accepted_messages
-from claimgate.session import materialize_measured
+from claimgate.session import materialize_counted
 from claimgate.sources.extract import AS_OF, Extract
 
 # Each band of delay, with the number of seconds below which it applies.
@@ -52,9 +52,9 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str, clock: datetime =
 
 def measure_disorder(accepted: DataFrame) -> DataFrame:
     """Events per band of delay, and how many were overtaken by a later event of their claim."""
-    arrivals = first_per_key(accepted.select(EVENT_ID, "claim_id", "event_ts", *ARRIVAL_ORDER), [EVENT_ID], ARRIVAL_ORDER)
-    events, measured = materialize_measured(arrivals.drop(EVENT_ID), count=F.count("*"))
-    claims = Groups.by_sample(events, ["claim_id"], ARRIVAL_ORDER, count=measured["count"])
+    copies = accepted.select(EVENT_ID, "claim_id", "event_ts", *ARRIVAL_ORDER)
+    events, count = materialize_counted(first_per_key(copies, [EVENT_ID], ARRIVAL_ORDER).drop(EVENT_ID))
+    claims = Groups.by_sample(events, ["claim_id"], ARRIVAL_ORDER, count=count)
     return (
         claims.with_columns(newest=running_max("event_ts"))
         .rows.groupBy(band(whole_seconds_between("event_ts", "kafka_ts"), DELAY_BANDS, "older").alias("delay_band"))

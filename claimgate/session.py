@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -16,11 +16,14 @@ from claimgate.sources.storage import Location, save_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 
+_MIN_ROWS_PER_TASK = 5_000
+
 
 def build_session(app_name: str = "claimgate") -> SparkSession:
     """A session for the command line. Master, memory and shuffle width are left to `spark-submit`."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
@@ -60,10 +63,29 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, count=F.count("*"))
+    return stored, measured["count"]
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize narrow rows for a join, and have them broadcast if they turn out to be few."""
-    stored, measured = materialize_measured(rows, count=F.count("*"))
-    return F.broadcast(stored) if measured["count"] <= MAX_BROADCAST_ROWS else stored
+    stored, count = materialize_counted(rows)
+    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
+
+
+def spread_thin_scan(rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Repartition rows of a file scan that would leave most cores idle, ahead of costly work on every row.
+
+    A Parquet row group goes to a single task, so that happens to a table of one or two. A table of many files is
+    left as it is. A stream can't be measured; `like` then gives the same files as a batch.
+    """
+    scan, cores = rows if like is None else like, rows.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
+        return rows
+    sizes = [task["count"] for task in scan.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = min(cores, sum(sizes) // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, *by) if tasks > 2 * len(sizes) else rows
 
 
 def in_parallel[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

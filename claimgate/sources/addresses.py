@@ -1,32 +1,40 @@
-"""Open a topic, table or dead-letter sink from its address. An address without a known prefix is a folder."""
+"""Open a registry, topic, table or dead-letter sink from its address. Without a known prefix it is a folder."""
 
 from __future__ import annotations
 
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import SparkSession
 
 from claimgate.contracts.claims import DEAD_LETTER_TOPIC, TOPIC
+from claimgate.contracts.registry import Registry, ServiceRegistry, TableRegistry
 from claimgate.sources.catalog_table import CatalogClaimsTable, IcebergClaimsTable
 from claimgate.sources.claims_table import ClaimsTable
 from claimgate.sources.dead_letters import DeadLetters, FileDeadLetters, TopicDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
 from claimgate.sources.topics import FileTopic, KafkaTopic, Topic
 
-_KAFKA = "kafka://"
 _CATALOGS = {"catalog": CatalogClaimsTable, "iceberg": IcebergClaimsTable}
 
 
-def open_topic(spark: SparkSession, address: str, tolerate_loss: bool = False, default_name: str = TOPIC) -> Topic:
-    """`kafka://SERVERS/NAME`, or a folder, which is made a topic if it isn't one yet."""
-    if address.startswith(_KAFKA):
-        servers, _, name = address.removeprefix(_KAFKA).partition("/")
-        return KafkaTopic(spark, servers, name or default_name, tolerate_loss)
-    return FileTopic(spark, address, default_name).create()
+def open_registry(spark: SparkSession, address: str) -> Registry:
+    """The `http://` or `https://` address of a registry service, or a folder."""
+    is_service = urlsplit(address).scheme in ("http", "https")
+    return ServiceRegistry(spark, address) if is_service else TableRegistry(spark, address)
+
+
+def open_topic(spark: SparkSession, address: str, default_name: str = TOPIC) -> Topic:
+    """`kafka://SERVERS/NAME?OPTION=VALUE&...`, with any options of Spark's Kafka connector, or a folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or default_name, dict(parse_qsl(parts.query)))
+    return FileTopic(spark, address, default_name)
 
 
 def open_dead_letters(spark: SparkSession, address: str) -> DeadLetters:
-    """`kafka://SERVERS/NAME`, or a folder."""
-    if address.startswith(_KAFKA):
-        return TopicDeadLetters(open_topic(spark, address, default_name=DEAD_LETTER_TOPIC))
+    """A Kafka topic, as for `open_topic`, or a folder."""
+    if urlsplit(address).scheme == "kafka":
+        return TopicDeadLetters(open_topic(spark, address, DEAD_LETTER_TOPIC))
     return FileDeadLetters(spark, address)
 
 

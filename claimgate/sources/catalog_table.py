@@ -12,7 +12,7 @@ from claimgate.contracts.schema import Field
 from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
-from claimgate.sources.day_folders import Days
+from claimgate.sources.day_folders import Days, gather_days
 from claimgate.sources.storage import empty_frame
 
 
@@ -56,12 +56,12 @@ class CatalogClaimsTable(ClaimsTable):
     def _within(self, rows: DataFrame, days: Days) -> DataFrame:
         return rows.where(days.hold_date(F.col(EVENT_DAY)))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(EVENT_DAY, utc_date("event_ts")).hint("rebalance", EVENT_DAY)
+    def _arranged(self, rows: DataFrame, batch_rows: int | None) -> DataFrame:
+        return gather_days(rows.withColumn(EVENT_DAY, utc_date("event_ts")), EVENT_DAY, batch_rows)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, batch_rows: int | None = None) -> int:
         written = Observation()
-        arranged = self._arranged(rows.select(*self.schema.names))
+        arranged = self._arranged(rows.select(*self.schema.names), batch_rows)
         arranged.observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         return written.get["rows"]
 
@@ -78,10 +78,11 @@ class IcebergClaimsTable(CatalogClaimsTable):
     def _within(self, rows: DataFrame, days: Days) -> DataFrame:
         return rows.where(days.hold_time(F.col("event_ts")))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, batch_rows: int | None) -> DataFrame:
         return rows
 
     def commits(self) -> DataFrame:
         added = [F.col("summary")[f"added-{what}"].try_cast("bigint") for what in ("records", "data-files")]
-        history = self.spark.table(f"{self.name}.snapshots")
-        return history.select("snapshot_id", "parent_id", "committed_at", "operation", *added).toDF(*schemas.COMMITS.names)
+        snapshots = self.spark.table(f"{self.name}.snapshots")
+        history = snapshots.select("snapshot_id", "parent_id", "committed_at", "operation", *added)
+        return history.toDF(*schemas.COMMITS.names)

@@ -57,8 +57,8 @@ class ClaimsTable(ABC):
         """The rows as they are now, of all days or only of `days`."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without any check, and return their number."""
+    def append(self, rows: DataFrame, batch_rows: int | None = None) -> int:
+        """Add rows without any check, and return their number. `batch_rows`, if known, bounds that number."""
 
     @abstractmethod
     def commits(self) -> DataFrame:
@@ -92,7 +92,7 @@ class ClaimsTable(ABC):
         self, events: DataFrame, clock: datetime, horizon: Horizon | None = None, batch_rows: int | None = None
     ) -> int:
         """Add what is `missing` and return the number of new rows. No row is ever updated: the first write wins."""
-        return self.append(self.missing(events, clock, horizon, batch_rows))
+        return self.append(self.missing(events, clock, horizon, batch_rows), batch_rows)
 
     def evolve(self, current: Contract, target: Contract) -> None:
         """Prepare a table of `current` rows for rows of `target`, or refuse and leave it untouched.

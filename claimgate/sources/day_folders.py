@@ -1,4 +1,4 @@
-"""Read some days of a folder that is partitioned by day, without listing the files of the others."""
+"""Folders that are partitioned by day. Some days can be read without listing the files of the others."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from claimgate.functions.columns import any_of
 from claimgate.functions.times import SECONDS_PER_DAY
-from claimgate.sources.schemas import struct_of
+from claimgate.sources import schemas
 from claimgate.sources.storage import Location, empty_frame, read_parquet
 
+_SMALL_BATCH_ROWS = 200_000
+_SMALL_BATCH_WRITERS = 16
+
 
 def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
@@ -44,7 +47,7 @@ class Days:
 
 def read_days(folder: Location, schema: StructType, day_column: str, days: Days | None) -> DataFrame:
     """The rows of `days`, or of all days, with the partition column added."""
-    with_day = struct_of(schema, **{day_column: DateType()})
+    with_day = schemas.with_day(schema, day_column)
     if days is None:
         return read_parquet(folder, with_day)
     paths = [found.path for found in folder.glob(f"{day_column}=*") if _may_hold(days, found.name.partition("=")[2])]
@@ -54,6 +57,17 @@ def read_days(folder: Location, schema: StructType, day_column: str, days: Days
     return rows.where(days.hold_date(F.col(day_column)))
 
 
+def gather_days(rows: DataFrame, day_column: str, batch_rows: int | None) -> DataFrame:
+    """Bring each day's rows together before a write, so that a day gets few files.
+
+    Rebalancing splits a day that is too large for one task. It would also merge a whole small batch into one task,
+    whose time then goes into opening one file after another, so a batch known to be small is spread by day instead.
+    """
+    if batch_rows is None or batch_rows > _SMALL_BATCH_ROWS:
+        return rows.hint("rebalance", day_column)
+    return rows.repartition(_SMALL_BATCH_WRITERS, day_column)
+
+
 def _may_hold(days: Days, partition_value: str) -> bool:
     try:
         return day_number(date.fromisoformat(partition_value)) in days

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -11,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimgate.functions.times import floor_div, utc_date
-from claimgate.operators.dedupe import absent_from
-from claimgate.operators.groups import BLOCK_ROWS, Groups, row_number
+from claimgate.functions.times import utc_date
+from claimgate.operators.dedupe import narrow_to
+from claimgate.operators.groups import Groups, row_number
 from claimgate.operators.letters import SOURCE, with_letters
 from claimgate.sources import schemas
-from claimgate.sources.day_folders import Days, read_days
-from claimgate.sources.storage import Append, Location
+from claimgate.sources.day_folders import Days, gather_days, read_days
+from claimgate.sources.storage import Location, append_parquet
 from claimgate.sources.topics import Topic
 
 _ARRIVAL_DAY = "arrival_day"
@@ -27,8 +26,8 @@ _STORED = schemas.struct_of(
 
 
 class DeadLetters(Protocol):
-    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
-        """Get a letter ready for each rejected message. Calling the result delivers them and gives their number."""
+    def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
+        """Write a letter for each rejected message, and return the number written."""
 
     def read(self) -> DataFrame:
         """All letters, with the columns of `schemas.DEAD_LETTERS`."""
@@ -43,24 +42,22 @@ class FileDeadLetters:
     def __init__(self, spark: SparkSession, location: str | Location):
         self.location = Location(spark, location)
 
-    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
-        count, first_day = rejected.agg(F.count("*"), F.unix_date(utc_date(F.min("kafka_ts")))).first()
+    def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
+        arrived = rejected.withColumn(_ARRIVAL_DAY, utc_date("kafka_ts"))
+        count, first_day = arrived.agg(F.count("*"), F.unix_date(F.min(_ARRIVAL_DAY))).first()
         if not count:
-            return lambda: 0
-        letters = with_letters(rejected, source_topic, clock).withColumns(
-            {"dlq_ts": F.current_timestamp(), _ARRIVAL_DAY: utc_date("kafka_ts")}
-        )
-        new = absent_from(letters.select(*_STORED.names, _ARRIVAL_DAY), self.stored(Days(first_day)), SOURCE, count)
-        return Append(new.hint("rebalance", _ARRIVAL_DAY), self.location, [_ARRIVAL_DAY]).commit
+            return 0
+        letters = with_letters(arrived, source_topic, clock).withColumn("dlq_ts", F.current_timestamp())
+        known = narrow_to(self.stored(Days(first_day)), letters, SOURCE, count)
+        new = letters.select(*_STORED.names, _ARRIVAL_DAY).join(known, list(SOURCE), "left_anti")
+        return append_parquet(gather_days(new, _ARRIVAL_DAY, count), self.location, [_ARRIVAL_DAY])
 
     def stored(self, days: Days | None = None) -> DataFrame:
         """Each `letter` beside its source position, in no order. It is cheaper than `read`."""
         return read_days(self.location, _STORED, _ARRIVAL_DAY, days).drop(_ARRIVAL_DAY)
 
     def read(self) -> DataFrame:
-        order = ["dlq_ts", *SOURCE]
-        block = F.struct(*order[:-1], floor_div(F.col("kafka_offset"), BLOCK_ROWS))
-        numbered = Groups.by_block(self.stored(), [], order, block).with_columns(place=row_number()).rows
+        numbered = Groups.by_sample(self.stored(), [], ["dlq_ts", *SOURCE]).with_columns(place=row_number()).rows
         return numbered.select((F.col("place") - 1).alias("dlq_offset"), "dlq_ts", "letter")
 
 
@@ -73,11 +70,11 @@ class TopicDeadLetters:
 
     topic: Topic
 
-    def prepare(self, rejected: DataFrame, source_topic: str, clock: datetime) -> Callable[[], int]:
+    def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
         messages = with_letters(rejected, source_topic, clock).withColumns(
             {"msg_key": F.lit(None).cast("string"), "raw_value": F.col("letter").cast("binary")}
         )
-        return lambda: self.topic.publish(messages)
+        return self.topic.publish(messages)
 
     def read(self) -> DataFrame:
         records = self.topic.read().select("kafka_offset", "kafka_ts", F.col("raw_value").cast("string"))

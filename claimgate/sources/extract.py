@@ -8,8 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimgate.contracts.registry import Registry
+from claimgate.contracts.claims import POSITION
+from claimgate.contracts.registry import TableRegistry
+from claimgate.session import spread_thin_scan
 from claimgate.sources import schemas
+from claimgate.sources.storage import Location
+from claimgate.sources.topics import Archive
 
 AS_OF = datetime(2026, 3, 10, 15, tzinfo=UTC)
 """The clock of jobs over an extract, unless they are given another. A fixed clock makes their results repeatable."""
@@ -22,21 +26,37 @@ class Extract:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    @cached_property
+    def registry(self) -> TableRegistry:
+        return TableRegistry(self.spark, self._path("contract_registry"))
 
     @cached_property
-    def registry(self) -> Registry:
-        return Registry(self.spark, f"{self.folder}/contract_registry.parquet")
+    def topic(self) -> Archive:
+        """The framed messages that the claims topic retains."""
+        return Archive(Location(self.spark, self._path("claim_messages")), schemas.MESSAGES)
+
+    @cached_property
+    def intake_topic(self) -> Archive:
+        """Typed but unchecked claim records from a second topic."""
+        return Archive(Location(self.spark, self._path("claim_intake")), schemas.INTAKE)
 
     @property
     def messages(self) -> DataFrame:
-        """The framed messages that the claims topic retains."""
         return self._read("claim_messages", schemas.MESSAGES)
 
+    @property
+    def messages_to_decode(self) -> DataFrame:
+        """`messages`, in enough partitions to decode them on all cores."""
+        return spread_thin_scan(self.messages, POSITION)
+
     @property
     def intake(self) -> DataFrame:
-        """Typed but unchecked claim records from a second topic."""
         return self._read("claim_intake", schemas.INTAKE)
 
     @property
@@ -46,7 +66,8 @@ class Extract:
 
     @property
     def dead_letters(self) -> DataFrame:
-        return self._read("dead_letters", schemas.DEAD_LETTERS)
+        """The dead-letter topic, in enough partitions to parse it on all cores."""
+        return spread_thin_scan(self._read("dead_letters", schemas.DEAD_LETTERS), ["dlq_offset"])
 
     @property
     def commits(self) -> DataFrame:
@@ -54,7 +75,8 @@ class Extract:
 
     @property
     def progress_lines(self) -> DataFrame:
-        return self._read("progress_lines", schemas.PROGRESS_LINES)
+        """The lines of the progress logs, in enough partitions to parse them on all cores."""
+        return spread_thin_scan(self._read("progress_lines", schemas.PROGRESS_LINES), ["log_name", "line_no"])
 
     @property
     def proposals(self) -> DataFrame:

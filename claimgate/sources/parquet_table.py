@@ -6,48 +6,53 @@ import json
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from claimgate.contracts.schema import Field
 from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
-from claimgate.sources.day_folders import Days, read_days
-from claimgate.sources.storage import Append, Location, empty_frame
+from claimgate.sources.day_folders import Days, gather_days, read_days
+from claimgate.sources.storage import Location, append_parquet, empty_frame, read_parquet
 
 ROW_ADDRESS = ("file_id", "row_index")
 """Columns that tell even exact copies apart: a hash of a row's file, and its place in that file."""
 
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def day_folder() -> Column:
     """The name of the folder that holds a row with an `event_day`."""
-    return F.concat(F.lit(f"{EVENT_DAY}="), F.nvl(F.col(EVENT_DAY).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+    return F.concat(F.lit(f"{EVENT_DAY}="), F.nvl(F.col(EVENT_DAY).cast("string"), F.lit(_NULL_DAY)))
+
+
+def with_event_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(EVENT_DAY, utc_date("event_ts"))
 
 
 class ParquetClaimsTable(ClaimsTable):
     """Any Parquet reader can read the folder. The hidden `_table` holds its columns, history and replaced files.
 
-    A commit moves whole files in one by one, so a reader may see a part of it, and a crash may leave a part.
-    Retrying `insert_absent` then adds exactly the rest.
+    Spark moves the files of an append in one by one, so a reader may see a part of it, and a crash may leave a
+    part. Retrying `insert_absent` then adds exactly the rest.
     """
 
     def __init__(self, spark: SparkSession, location: str | Location):
         self.spark = spark
         self.location = Location(spark, location)
         self._notes = self.location / "_table"
-        self._last_snapshot: int | None = None
-        self._last_files: list[Location] = []
 
     def create(self, schema: StructType = schemas.CLAIMS_TABLE) -> Self:
-        if not self._notes.glob("columns-*.json"):
+        if not self._notes.count("columns-*.json"):
             self._declare(schema)
         return self
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         versions = self._notes.glob("columns-*.json")
         if versions:
@@ -57,8 +62,9 @@ class ParquetClaimsTable(ClaimsTable):
         return schemas.CLAIMS_TABLE
 
     def _declare(self, schema: StructType) -> None:
-        version = len(self._notes.glob("columns-*.json")) + 1
+        version = self._notes.count("columns-*.json") + 1
         (self._notes / f"columns-{version:06d}.json").create_text(schema.json())
+        self.schema = schema
 
     def _add_columns(self, fields: list[Field]) -> None:
         # Spark's Parquet reader fills a column that a file lacks from this entry of its metadata.
@@ -75,15 +81,14 @@ class ParquetClaimsTable(ClaimsTable):
 
     def read_with_addresses(self) -> DataFrame:
         """All rows with their `event_day` and `ROW_ADDRESS`."""
-        return read_days(self.location, self.schema, EVENT_DAY, None).withColumns(
-            {"file_id": F.xxhash64(EVENT_DAY, "_metadata.file_name"), "row_index": F.col("_metadata.row_index")}
-        )
+        rows = self.spark.read.schema(schemas.with_day(self.schema, EVENT_DAY)).parquet(self.location.path)
+        address = (F.xxhash64(EVENT_DAY, "_metadata.file_name"), F.col("_metadata.row_index"))
+        return rows.withColumns(dict(zip(ROW_ADDRESS, address, strict=True)))
 
-    def last_added(self) -> DataFrame:
-        """The rows of this object's latest append, read back from the table's files."""
-        if not self._last_files:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(file.path for file in self._last_files))
+    def added_by(self, snapshot_id: int) -> DataFrame:
+        """The rows that one append added, read from its own files, as long as those have not been replaced."""
+        rows = read_parquet(self.location, self.schema, pathGlobFilter=f"{_file_prefix(snapshot_id)}-*")
+        return rows.drop(EVENT_DAY)
 
     def day_sizes(self) -> DataFrame:
         """The `files` and `bytes` of each `event_day` as they are now. No file is opened."""
@@ -96,15 +101,17 @@ class ParquetClaimsTable(ClaimsTable):
         self.finish_replacements()
         return super().missing(*args, **settings)
 
-    def append(self, rows: DataFrame, file_per: Column | None = None) -> int:
-        """Add rows. Those that differ in `file_per`, if given, never share a file."""
-        apart = {} if file_per is None else {"file_group": file_per}
-        placed = rows.select(*self.schema.names).withColumns({EVENT_DAY: utc_date("event_ts"), **apart})
-        # Unlike `repartition`, rebalancing splits a day that is too large for one task and merges small ones.
-        added = Append(placed.hint("rebalance", EVENT_DAY, *apart), self.location, [EVENT_DAY], list(apart))
-        self._record_commit("append", added.commit(), len(added.files))
-        self._last_files = added.files
-        return added.count
+    def append(self, rows: DataFrame, batch_rows: int | None = None) -> int:
+        return self.append_as_arranged(gather_days(with_event_day(rows), EVENT_DAY, batch_rows))
+
+    def append_as_arranged(self, rows: DataFrame) -> int:
+        """Add rows that carry their `event_day`, in one file per day and partition of `rows`."""
+        written, file_id = Observation(), F.xxhash64(F.spark_partition_id(), EVENT_DAY)
+        observed = rows.withColumn("file_id", file_id).observe(written, F.collect_set("file_id").alias("files"))
+        naming = {"mapreduce.output.basename": _file_prefix(self.last_snapshot_id + 1)}
+        count = append_parquet(observed.select(*self.schema.names, EVENT_DAY), self.location, [EVENT_DAY], **naming)
+        self._record_commit("append", count, len(written.get["files"]))
+        return count
 
     def replace_days(self, rows: DataFrame, expected_rows: Mapping[str, int]) -> None:
         """Replace the day folders named in `expected_rows` by `rows`, which carry their `event_day`.
@@ -113,9 +120,8 @@ class ParquetClaimsTable(ClaimsTable):
         but kept under `_table/replacements`, for the owner of the table to expire.
         """
         work = self._notes / "replacements" / uuid.uuid4().hex
-        schema = self.schema
-        rows.select(*schema.names, EVENT_DAY).write.partitionBy(EVENT_DAY).parquet((work / "new").path)
-        written = self.spark.read.schema(schemas.struct_of(schema, event_day=DateType())).parquet((work / "new").path)
+        rows.select(*self.schema.names, EVENT_DAY).write.partitionBy(EVENT_DAY).parquet((work / "new").path)
+        written = read_days(work / "new", self.schema, EVENT_DAY, None)
         counted = dict(written.groupBy(day_folder()).count().collect())
         if counted != {folder: count for folder, count in expected_rows.items() if count}:
             raise RuntimeError(f"the files in {work} don't hold the expected rows; the table was left as it is")
@@ -126,7 +132,7 @@ class ParquetClaimsTable(ClaimsTable):
         """Swap in every checked replacement. Each step can be repeated, so this also resumes after a crash."""
         for pending in self._notes.glob("replacements/*/pending.json"):
             work, days = pending.parent, json.loads(pending.read_text())
-            files = len(work.glob("new/*/part-*"))
+            files = work.count("new/*/part-*")
             (work / "old").make_folder()
             for folder in days:
                 if not (work / "old" / folder).exists():
@@ -137,15 +143,24 @@ class ParquetClaimsTable(ClaimsTable):
             self._record_commit("overwrite", sum(days.values()), files)
 
     def commits(self) -> DataFrame:
-        history = self._notes / "commits.jsonl"
+        history = self._notes / "commits"
         if not history.exists():
             return empty_frame(self.spark, schemas.COMMITS)
         return self.spark.read.schema(schemas.COMMITS).json(history.path)
 
+    @cached_property
+    def last_snapshot_id(self) -> int:
+        """Commits are numbered from 1; a new table has 0."""
+        return self._notes.count("commits/*.json")
+
     def _record_commit(self, kind: str, records: int, files: int) -> None:
-        history = self._notes / "commits.jsonl"
-        if self._last_snapshot is None:
-            self._last_snapshot = history.read_text().count("\n") if history.exists() else 0
-        parent, self._last_snapshot = self._last_snapshot, self._last_snapshot + 1
+        """Fails if another writer has taken the next number since this object last looked."""
+        parent = self.last_snapshot_id
         values = (parent + 1, parent or None, datetime.now(UTC).isoformat(), kind, records or None, files or None)
-        history.append_line(json.dumps(dict(zip(schemas.COMMITS.names, values, strict=True))))
+        entry = json.dumps(dict(zip(schemas.COMMITS.names, values, strict=True)))
+        (self._notes / "commits" / f"{parent + 1:012d}.json").create_text(entry)
+        self.last_snapshot_id = parent + 1
+
+
+def _file_prefix(snapshot_id: int) -> str:
+    return f"part-s{snapshot_id}"

@@ -13,6 +13,11 @@ def struct_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([field for part in parts for field in part] + named)
 
 
+def with_day(schema: T.StructType, day_column: str) -> T.StructType:
+    """The layout of a folder of `schema` rows that is partitioned by day."""
+    return struct_of(schema, **{day_column: T.DateType()})
+
+
 POSITION = struct_of(kafka_partition=_INT, kafka_offset=_LONG)
 LINEAGE = struct_of(POSITION, ingested_at=_TIME)
 CLAIM = struct_of(

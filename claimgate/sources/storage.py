@@ -1,7 +1,8 @@
-"""Paths on any file system that Spark can reach, and crash-safe Parquet appends to them."""
+"""Paths on any file system that Spark can reach, and Parquet folders on them. Nothing here deletes a file."""
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -53,15 +54,26 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def holds_data(self) -> bool:
+        """Whether this is a file, or a folder with anything in it that Spark doesn't hide."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches `pattern` below this folder, in the order of the paths."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        paths = sorted(match.getPath().toString() for match in matches)
+        paths = sorted(match.getPath().toString() for match in self._matches(pattern))
         return [Location(self.spark, path, self._hadoop) for path in paths]
 
+    def count(self, pattern: str) -> int:
+        """The length of `glob`, without fetching the paths."""
+        return len(self._matches(pattern))
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+
     def move_to(self, target: Location) -> None:
         """Rename to `target`, whose parent folder must exist."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
@@ -126,11 +138,11 @@ def collect_settings(rows: DataFrame, what: str) -> list[Row]:
     return found
 
 
-def read_parquet(folder: Location, schema: StructType) -> DataFrame:
-    """The rows in a folder; none if it doesn't exist yet."""
-    if not folder.exists():
+def read_parquet(folder: Location, schema: StructType, **options: str) -> DataFrame:
+    """The rows in a folder; none if nothing was written to it yet."""
+    if not folder.holds_data():
         return empty_frame(folder.spark, schema)
-    return folder.spark.read.schema(schema).parquet(folder.path)
+    return folder.spark.read.schema(schema).options(**options).parquet(folder.path)
 
 
 def save_table(rows: DataFrame, folder: Location) -> DataFrame:
@@ -139,40 +151,11 @@ def save_table(rows: DataFrame, folder: Location) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> int:
-    """Write a new folder and return the number of rows in it."""
+def append_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **options: object) -> int:
+    """Add rows to a folder and return their number."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder.path)
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
+    # With the usual attempt number, 0, a retry would also commit the task output that a crashed job left behind.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+    writer.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return written.get["rows"]
-
-
-class Append:
-    """Rows on their way into a folder: written aside when this is constructed, and moved in by `commit`.
-
-    Spark's append mode shares one work folder between jobs, so a retry would also commit the task output that a
-    crashed job left there. The `file_per` columns only keep rows in separate files and aren't stored.
-    """
-
-    def __init__(self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), file_per: Sequence[str] = ()):
-        self._folder = folder
-        self._staging = folder / f"_append-{uuid.uuid4().hex}"
-        self._kept_levels, self._levels = len(partition_by), len(partition_by) + len(file_per)
-        self.count = write_parquet(rows, self._staging, [*partition_by, *file_per])
-        self.files: list[Location] = []
-        """The files that `commit` added."""
-
-    def commit(self) -> int:
-        """Make the rows visible and return their number."""
-        made = set()
-        for file in self._staging.glob("*/" * self._levels + "part-*") if self.count else []:
-            *subfolders, name = file.path.split("/")[-1 - self._levels :]
-            # One task gives its files in different subfolders the same name.
-            unique_name = name.replace("part-", f"part-{len(self.files)}-", 1)
-            target = self._folder / "/".join([*subfolders[: self._kept_levels], unique_name])
-            if target.parent.path not in made:
-                target.parent.make_folder()
-                made.add(target.parent.path)
-            file.move_to(target)
-            self.files.append(target)
-        self._staging._file_system.delete(self._staging._hadoop_path, True)
-        return self.count

@@ -1,4 +1,4 @@
-"""Message topics: on a Kafka cluster, or in a folder of Parquet segments that behaves like one."""
+"""Message topics: on a Kafka cluster, or in Parquet files for replays and for sites without a broker."""
 
 from __future__ import annotations
 
@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimgate.contracts.claims import ARRIVAL_ORDER, TOPIC
+from claimgate.contracts.claims import ARRIVAL_ORDER, POSITION, TOPIC
 from claimgate.functions.columns import any_of
+from claimgate.session import spread_thin_scan
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location, collect_settings
+from claimgate.sources.storage import Location, append_parquet, collect_settings
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
-"""Where a new stream begins. A mapping gives first offsets; partitions that it lacks are read from their beginning."""
+"""Where a new stream begins. A mapping gives each partition's first offset."""
 
 # A segment is read by one task: large enough to be worth a task, small enough to sort and decode comfortably.
 MIN_SEGMENT_ROWS = 5_000
@@ -34,20 +35,22 @@ SEGMENT_FILL = 0.8
 _PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
-class Topic(Protocol):
-    """Rows of a topic have the columns of `schemas.MESSAGES`."""
-
-    name: str
+class Source(Protocol):
+    """Records that have a position and an arrival time. Messages have the columns of `schemas.MESSAGES`."""
 
     def read(self) -> DataFrame:
-        """Everything that the topic retains."""
+        """Everything that is retained."""
 
     def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
-        """The topic as a stream of at most `batch_limit` messages per micro-batch.
+        """The records as a stream of at most `batch_limit` per micro-batch.
 
         `start` applies to a new checkpoint only; an existing one resumes where it stopped.
         """
 
+
+class Topic(Source, Protocol):
+    name: str
+
     def publish(self, messages: DataFrame) -> int:
         """Send each row's `msg_key` and `raw_value`, and return the number of messages."""
 
@@ -59,9 +62,8 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = TOPIC
-    tolerate_loss: bool = False
-    """Carry on when the broker has deleted offsets that were never read, instead of failing."""
     options: Mapping[str, str] = field(default_factory=dict)
+    """Further options of Spark's Kafka connector, such as credentials or `failOnDataLoss`."""
 
     def _options(self, **own: object) -> dict[str, object]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
@@ -71,16 +73,16 @@ class KafkaTopic:
         columns = records.select(F.col("key").cast("string"), "value", "partition", "offset", "timestamp")
         return columns.toDF(*schemas.MESSAGES.names)
 
+    def _reading(self, **own: object) -> dict[str, object]:
+        # Otherwise one task reads each partition, and the partition of a hot key holds up every batch.
+        return self._options(subscribe=self.name, minPartitions=self.spark.sparkContext.defaultParallelism, **own)
+
     def read(self) -> DataFrame:
-        return self._as_messages(self.spark.read.load(format="kafka", **self._options(subscribe=self.name)))
+        return self._as_messages(self.spark.read.load(format="kafka", **self._reading()))
 
     def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
-        options = self._options(
-            subscribe=self.name,
-            startingOffsets=start if isinstance(start, str) else json.dumps({self.name: dict(start)}),
-            maxOffsetsPerTrigger=batch_limit,
-            failOnDataLoss=not self.tolerate_loss,
-        )
+        offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
+        options = self._reading(startingOffsets=offsets, maxOffsetsPerTrigger=batch_limit, failOnDataLoss=True)
         return self._as_messages(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> int:
@@ -91,8 +93,31 @@ class KafkaTopic:
         return sent.get["messages"]
 
 
+@dataclass(frozen=True)
+class Archive:
+    """Records in a Parquet file or folder, in no order. A stream can only take all of them in one micro-batch."""
+
+    location: Location
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.location.spark.read.schema(self.schema).parquet(self.location.path)
+
+    @cached_property
+    def count(self) -> int:
+        return self.read().count()
+
+    def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
+        if batch_limit < self.count:
+            raise ValueError(f"the {self.count} records of {self.location} must be replayed to be read in batches")
+        # The file source takes a folder or a pattern, but no single file.
+        pattern = self.location.parent / f"{{{self.location.name}}}"
+        records = self.location.spark.readStream.schema(self.schema).parquet(pattern.path)
+        return spread_thin_scan(_from_start(records, self, start, checkpoint), POSITION, like=self.read())
+
+
 class FileTopic:
-    """A topic in a folder, for replays and for sites without a broker. It takes one writer at a time.
+    """A topic in a folder. It takes one writer at a time.
 
     Each Parquet file is a segment of at most `segment_rows` consecutive records. Spark's file source reads files
     oldest first, so segments get ascending modification times, and a limit on messages becomes a limit on files.
@@ -117,7 +142,10 @@ class FileTopic:
 
     @cached_property
     def _settings(self) -> dict:
-        return json.loads((self.location / "_topic.json").read_text())
+        settings = self.location / "_topic.json"
+        if not settings.exists():
+            raise FileNotFoundError(f"there is no topic at {self.location}")
+        return json.loads(settings.read_text())
 
     @property
     def schema(self) -> StructType:
@@ -133,19 +161,8 @@ class FileTopic:
     def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
         if batch_limit < self.segment_rows:
             raise ValueError(f"the batch limit must be at least the topic's segment size, {self.segment_rows}")
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", batch_limit // self.segment_rows)
-        offsets = self._start_offsets(start, checkpoint / "start-offsets.json")
-        partition, offset = F.col("kafka_partition"), F.col("kafka_offset")
-        skipped = any_of((partition == int(number)) & (offset < first) for number, first in offsets.items())
-        return reader.parquet(self.location.path).where(~skipped)
-
-    def _start_offsets(self, start: Start, record: Location) -> dict[str, int]:
-        if not record.exists():
-            if start == "latest":
-                ends = self.read().groupBy("kafka_partition").agg(F.max("kafka_offset") + 1)
-                start = dict(collect_settings(ends, "topic partitions"))
-            record.create_text(json.dumps({} if start == "earliest" else dict(start)))
-        return json.loads(record.read_text())
+        reader = self.spark.readStream.option("maxFilesPerTrigger", batch_limit // self.segment_rows)
+        return _from_start(reader.schema(self.schema).parquet(self.location.path), self, start, checkpoint)
 
     def publish(self, messages: DataFrame) -> int:
         """Send messages to the partitions of their keys. Offsets ascend but, as on a compacted topic, have gaps."""
@@ -157,9 +174,9 @@ class FileTopic:
             (F.monotonically_increasing_id() + first_offset).alias("kafka_offset"),
             F.current_timestamp().alias("kafka_ts"),
         )
-        sent = Observation()
-        self.release(self._write_segments(placed.observe(sent, F.count("*").alias("messages"))))
-        return sent.get["messages"]
+        segments, count = self._write_segments(placed)
+        self.release(segments if count else [])
+        return count
 
     def stage(self, records: DataFrame, count: int) -> list[Location]:
         """Cut `count` records that already have positions into segments, in arrival order and not yet visible."""
@@ -167,7 +184,7 @@ class FileTopic:
             return []
         segments = math.ceil(count / max(1, self.segment_rows * SEGMENT_FILL))
         ordered = records.select(*self.schema.names).repartitionByRange(segments, *ARRIVAL_ORDER)
-        return self._write_segments(ordered.sortWithinPartitions(*ARRIVAL_ORDER))
+        return self._write_segments(ordered.sortWithinPartitions(*ARRIVAL_ORDER))[0]
 
     def release(self, segments: Sequence[Location]) -> None:
         """Make staged segments visible to readers, in the given order."""
@@ -180,7 +197,21 @@ class FileTopic:
                 # Object stores stamp a file themselves, to the second, when it is moved.
                 time.sleep(1)
 
-    def _write_segments(self, records: DataFrame) -> list[Location]:
+    def _write_segments(self, records: DataFrame) -> tuple[list[Location], int]:
         staging = self.location / "_staged" / uuid.uuid4().hex
-        records.write.option("maxRecordsPerFile", self.segment_rows).parquet(staging.path)
-        return sorted(staging.glob("part-*"), key=lambda file: tuple(map(int, _PART_NAME.match(file.name).groups())))
+        count = append_parquet(records, staging, maxRecordsPerFile=self.segment_rows)
+        files = staging.glob("part-*")
+        return sorted(files, key=lambda file: tuple(map(int, _PART_NAME.match(file.name).groups()))), count
+
+
+def _from_start(records: DataFrame, source: Source, start: Start, checkpoint: Location) -> DataFrame:
+    """Drop the records before `start`, which the checkpoint remembers from the stream's first run."""
+    remembered = checkpoint / "start-offsets.json"
+    if not remembered.exists():
+        if start == "latest":
+            ends = source.read().groupBy("kafka_partition").agg(F.max("kafka_offset") + 1)
+            start = dict(collect_settings(ends, "topic partitions"))
+        remembered.create_text(json.dumps({} if start == "earliest" else dict(start)))
+    partition, offset = map(F.col, POSITION)
+    offsets = json.loads(remembered.read_text())
+    return records.where(~any_of((partition == int(number)) & (offset < first) for number, first in offsets.items()))

@@ -12,6 +12,7 @@ from claimgate.contracts.claims import ARRIVAL_ORDER, DECISIONS, DENIED, EVENT_I
 from claimgate.functions.times import instant, micros, micros_between, utc_hour
 from claimgate.operators.dedupe import first_absent, last_per_key
 from claimgate.operators.groups import Groups, group_sum, running_min
+from claimgate.operators.validation import is_rejected
 from claimgate.sources.storage import Location
 from claimgate.streaming.live_table import LiveTable, News, first_arrivals
 
@@ -19,15 +20,15 @@ from claimgate.streaming.live_table import LiveTable, News, first_arrivals
 class EventTable(LiveTable):
     """A live table that can be fed by a stream or by batch jobs, but not by both."""
 
-    def news_of(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream, self.log.schema.names)
+    def news_of(self, checked: DataFrame) -> DataFrame:
+        return first_arrivals(checked.where(~is_rejected()), self.log.schema.names)
 
     def load(self, events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> int:
         """Apply the events that were not applied before, the first in `order` of each id. Returns the batch id."""
         for unfinished in (number for number in self.log.batch_ids if number not in self.table):
             self.apply(unfinished, self.log.read([unfinished]))
         batch_id = max(self.log.batch_ids, default=-1) + 1
-        batch = events.select(*self.log.schema.names, *order)
+        batch = events.select(*dict.fromkeys([*self.log.schema.names, *order]))
         self.apply(batch_id, first_absent(batch, self.log.read(), [EVENT_ID], order))
         return batch_id
 

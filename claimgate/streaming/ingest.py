@@ -17,10 +17,9 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.times import from_unix_micros, instant
 from claimgate.operators import gate
 from claimgate.operators.validation import is_rejected, route
-from claimgate.session import in_parallel
 from claimgate.sources.claims_table import ClaimsTable, Horizon
 from claimgate.sources.dead_letters import DeadLetters
-from claimgate.sources.topics import Topic
+from claimgate.sources.topics import Source
 from claimgate.streaming.runner import StreamSettings, running
 
 log = logging.getLogger(__name__)
@@ -69,8 +68,8 @@ class Ingestion:
     def store(self, checked: DataFrame) -> Loaded:
         """Write one batch of checked messages to both sinks.
 
-        The letters are prepared while the table is written, but delivered after it. So they never run ahead of the
-        table, and a start offset taken from them can't skip a valid event.
+        The table comes first. The letters then never run ahead of it, and a start offset that is taken from them
+        can't skip a valid event.
         """
         # Both sinks read one decode. The cache keeps its lineage, so a lost executor only costs a recomputation.
         checked.persist()
@@ -78,12 +77,8 @@ class Ingestion:
             count, checked_at = checked.selectExpr("count(*)", "max(checked_at)").first()
             clock = from_unix_micros(checked_at) if count else datetime.now(UTC)
             accepted, rejected = route(checked)
-            inserted, deliver_letters = in_parallel(
-                checked.sparkSession,
-                lambda: self.table.insert_absent(accepted, clock, self.horizon, count),
-                lambda: self.dead_letters.prepare(rejected, self.source_topic, clock),
-            )
-            loaded = Loaded(count, inserted, deliver_letters())
+            inserted = self.table.insert_absent(accepted, clock, self.horizon, count)
+            loaded = Loaded(count, inserted, self.dead_letters.send(rejected, self.source_topic, clock))
         finally:
             checked.unpersist()
         log.info("%s", loaded)
@@ -93,11 +88,11 @@ class Ingestion:
         """Ingest messages in one batch."""
         return self.store(self.check(messages))
 
-    def streaming(self, topic: Topic, settings: StreamSettings) -> AbstractContextManager[StreamingQuery]:
+    def streaming(self, topic: Source, settings: StreamSettings) -> AbstractContextManager[StreamingQuery]:
         """Ingest the topic in the background for the length of a `with` block."""
         return running(self.check(settings.read(topic)), lambda batch, _: self.store(batch), settings)
 
-    def run(self, topic: Topic, settings: StreamSettings) -> None:
+    def run(self, topic: Source, settings: StreamSettings) -> None:
         """Ingest the topic until it is drained, if the settings say so, or else until the job is stopped."""
         with self.streaming(topic, settings) as query:
             query.awaitTermination()

@@ -62,12 +62,13 @@ class LiveTable(ABC):
     KEYS: ClassVar[Sequence[str]]
 
     def __init__(self, location: Location):
+        self.location = location
         self.log = BatchLog(location / "news", StructType.fromDDL(self.NEWS))
         self.table = KeyedTable(location / "table", StructType.fromDDL(self.COLUMNS), self.KEYS)
 
     @abstractmethod
-    def news_of(self, stream: DataFrame) -> DataFrame:
-        """The stateful part, run by Spark: what each micro-batch adds to all earlier ones."""
+    def news_of(self, checked: DataFrame) -> DataFrame:
+        """The stateful part, run by Spark: what each micro-batch of checked records adds to all earlier ones."""
 
     @abstractmethod
     def changes(self, news: News) -> DataFrame:
@@ -76,9 +77,9 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def follow(self, stream: DataFrame, settings: StreamSettings) -> None:
-        """Keep the table up to date until the stream is drained or stopped."""
-        with running(self.news_of(stream), self._take_micro_batch, settings) as query:
+    def follow(self, checked: DataFrame, settings: StreamSettings) -> None:
+        """Keep the table up to date from a stream of records with their `errors`, until it is drained or stopped."""
+        with running(self.news_of(checked), self._take_micro_batch, settings) as query:
             query.awaitTermination()
 
     def _take_micro_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -38,8 +38,8 @@ class RejectionAlerts(LiveTable):
         self.min_messages, self.max_share = min_messages, max_share
         self.length, self.slide = length, slide
 
-    def news_of(self, stream: DataFrame) -> DataFrame:
-        windows = stream.groupBy(F.window("kafka_ts", self.length, self.slide)).agg(
+    def news_of(self, checked: DataFrame) -> DataFrame:
+        windows = checked.groupBy(F.window("kafka_ts", self.length, self.slide)).agg(
             F.count("*").alias("messages"),
             F.count_if(is_rejected()).alias("rejected"),
             F.count_if(F.col("errors").isin(*ENVELOPE_CODES)).alias("envelope_rejected"),
@@ -69,8 +69,8 @@ class ProviderSessions(LiveTable):
         super().__init__(location)
         self.gap = gap
 
-    def news_of(self, stream: DataFrame) -> DataFrame:
-        known = stream.where(has_text("provider_id")).withColumn("is_rejected", is_rejected())
+    def news_of(self, checked: DataFrame) -> DataFrame:
+        known = checked.where(has_text("provider_id")).withColumn("is_rejected", is_rejected())
         return known.select(*self.log.schema.names, *POSITION).dropDuplicates(list(POSITION))
 
     def changes(self, news: News) -> DataFrame:

@@ -10,16 +10,44 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from claimgate.sources.storage import Location
-from claimgate.sources.topics import MAX_SEGMENT_ROWS, MIN_SEGMENT_ROWS, FileTopic
+from claimgate.sources.topics import MAX_SEGMENT_ROWS, MIN_SEGMENT_ROWS, Archive, FileTopic, Source
 from claimgate.streaming.runner import StreamSettings
 
 BatchLimit = Callable[[int], int]
 """Chooses the most records per micro-batch, given the number of records in all."""
 
+BACKLOG_BATCH_ROWS = 10_000_000
+MAX_BACKLOG_BATCHES = 8
 
-def in_two_batches(records: int) -> int:
-    """A batch limit for a backlog. A few large batches drain it much faster than many of the size for live traffic."""
-    return math.ceil(records * 2 / 3)
+
+def as_backlog(records: int) -> int:
+    """Large batches, which drain a backlog much faster than many of the size for live traffic.
+
+    Every batch is compared with all that the earlier ones stored, so their number is bounded too.
+    """
+    return max(BACKLOG_BATCH_ROWS, math.ceil(records / MAX_BACKLOG_BATCHES))
+
+
+def in_several_batches(records: int) -> int:
+    """Like `as_backlog`, but never everything at once: for output that is to be updated as the stream goes on."""
+    return min(as_backlog(records), math.ceil(records * 2 / 3))
+
+
+def draining(folder: Location, batch_limit: int) -> StreamSettings:
+    """Settings that read what is there and then stop, with the checkpoint and progress log under `folder`."""
+    return StreamSettings(folder / "checkpoint", folder / "progress.jsonl", batch_limit=batch_limit, drain=True)
+
+
+def play_back(archive: Archive, folder: Location, batch_limit: BatchLimit) -> tuple[Source, StreamSettings]:
+    """A source of the archive's records in arrival order, and the settings that drain it.
+
+    Records that fit into one micro-batch are read where they lie. Otherwise they are sorted into a topic first.
+    """
+    limit = batch_limit(archive.count)
+    if archive.count <= limit:
+        return archive, draining(folder, max(1, limit))
+    replay = Replay.stage(archive, folder, batch_limit).release()
+    return replay.topic, replay.settings
 
 
 @dataclass
@@ -28,27 +56,23 @@ class Replay:
 
     topic: FileTopic
     settings: StreamSettings
-    records: int
-    """How many records the topic was laid out for."""
     waiting: list[Location] = field(default_factory=list)
     released: int = 0
 
     @classmethod
-    def prepare(cls, records: DataFrame, folder: Location, batch_limit: BatchLimit = in_two_batches) -> Replay:
-        """An empty topic under `folder` that suits the records, with settings that drain it from a new checkpoint."""
-        spark, count = records.sparkSession, records.count()
-        limit = max(1, batch_limit(count))
-        busy_cores = min(spark.sparkContext.defaultParallelism, limit // MIN_SEGMENT_ROWS)
-        segments_per_batch = max(busy_cores, math.ceil(limit / MAX_SEGMENT_ROWS))
-        topic = FileTopic(spark, folder / "topic").create(records.schema, limit // segments_per_batch)
-        settings = StreamSettings(folder / "checkpoint", folder / "progress.jsonl", batch_limit=limit, drain=True)
-        return cls(topic, settings, count)
+    def prepare(cls, archive: Archive, folder: Location, batch_limit: BatchLimit) -> Replay:
+        """An empty topic under `folder` that suits the archive, with settings that drain it from a new checkpoint."""
+        limit = max(1, batch_limit(archive.count))
+        batch_rows = max(1, min(limit, archive.count))
+        busy_cores = min(folder.spark.sparkContext.defaultParallelism, batch_rows // MIN_SEGMENT_ROWS)
+        segments_per_batch = max(busy_cores, math.ceil(batch_rows / MAX_SEGMENT_ROWS))
+        topic = FileTopic(folder.spark, folder / "topic").create(archive.schema, batch_rows // segments_per_batch)
+        return cls(topic, draining(folder, limit))
 
     @classmethod
-    def stage(cls, records: DataFrame, folder: Location, batch_limit: BatchLimit = in_two_batches) -> Replay:
-        """`prepare` a topic and `add` all the records."""
-        replay = cls.prepare(records, folder, batch_limit)
-        return replay.add(records, replay.records)
+    def stage(cls, archive: Archive, folder: Location, batch_limit: BatchLimit) -> Replay:
+        """`prepare` a topic and `add` all the archive's records."""
+        return cls.prepare(archive, folder, batch_limit).add(archive.read(), archive.count)
 
     def stream(self) -> DataFrame:
         return self.settings.read(self.topic)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimgate.sources.progress_log import ProgressRecorder
 from claimgate.sources.storage import Location
-from claimgate.sources.topics import Start, Topic
+from claimgate.sources.topics import Source, Start
 
 TRIGGER_SECONDS = 5
 BATCH_LIMIT = 50_000
@@ -33,8 +33,8 @@ class StreamSettings:
     drain: bool = False
     """Read what the topic holds now, without pausing between batches, and then stop."""
 
-    def read(self, topic: Topic) -> DataFrame:
-        return topic.stream(self.start, self.batch_limit, self.checkpoint)
+    def read(self, source: Source) -> DataFrame:
+        return source.stream(self.start, self.batch_limit, self.checkpoint)
 
 
 @contextmanager

@@ -1,23 +1,37 @@
-"""Run SQL over an extract in DuckDB, and compare results row by row."""
+"""Get expected rows from an extract without Spark, and compare results row by row."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from claimgate.plans.statements import expand
+from claimgate.plans.statements import statement
 from tests.extracts import TABLES
 
 
-def sql_rows(data_dir: str, sql: str) -> list[dict]:
-    """The rows of a statement, in which `$name` stands for one of the library's statements."""
+def sql_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the library's statements, run by DuckDB."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(expand(sql)).to_arrow_table().to_pylist()
+    for table in TABLES:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return connection.sql(statement(name)).to_arrow_table().to_pylist()
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def grouped(rows: Iterable[dict], key: str | Callable[[dict], object]) -> dict[object, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row) if callable(key) else row[key]].append(row)
+    return dict(groups)
 
 
 def rows_of(result: DataFrame) -> list[dict]:

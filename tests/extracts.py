@@ -20,6 +20,8 @@ from claimgate.contracts.claims import STATUSES, SUBJECT, TOPIC
 from claimgate.contracts.schema import Contract
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF
+from claimgate.sources.storage import Location, save_table
+from claimgate.sources.topics import Archive
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 TABLES = {
@@ -89,7 +91,7 @@ def encode(record: dict, contract: Contract = V2, **raw_fields: bytes) -> bytes:
 
 def message(offset: int, raw: bytes | None, partition: int = 0) -> dict:
     arrival = AS_OF - timedelta(hours=1) + timedelta(milliseconds=offset)
-    return {"msg_key": None, "raw_value": raw, "kafka_partition": partition, "kafka_offset": offset, "kafka_ts": arrival}
+    return dict(zip(schemas.MESSAGES.names, (None, raw, partition, offset, arrival), strict=True))
 
 
 def letter(raw: bytes = b"x", **changes) -> str:
@@ -109,12 +111,19 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def entry(contract: Contract) -> str:
+    """What a registry answers about a contract."""
+    return json.dumps({"version": contract.version, "id": contract.schema_id, "schema": contract.schema_text})
+
+
+def archive(folder: Location, records: DataFrame) -> Archive:
+    save_table(records, folder / "archive")
+    return Archive(folder / "archive", records.schema)
+
+
 def write(folder: Path, **tables: list[dict]) -> str:
     """Write an extract. Tables that are not given are empty, except for the registry."""
-    entries = [
-        {"subject": c.subject, "schema_version": c.version, "entry": json.dumps({"id": c.schema_id, "schema": c.schema_text})}
-        for c in (V2, FOREIGN, V1)
-    ]
+    entries = [{"subject": c.subject, "schema_version": c.version, "entry": entry(c)} for c in (V2, FOREIGN, V1)]
     for name, schema in TABLES.items():
         rows = tables.get(name, entries if name == "contract_registry" else [])
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
@@ -194,7 +203,9 @@ class _Awkward:
             errors=self.mostly(self.pick(["a"], ["b", "a"], ["b", "b"], []), None, "a", [1], ["a", None]),
             raw_value_b64=self.mostly(lines, ..., "AAA", "A=AA", 1234),
             source_topic=self.mostly(TOPIC, "claims.events.staging", "Claims.Events", 5, None, odds=0.15),
-            failed_at=self.mostly(self.moment().isoformat(), "2026-03-01T23:30:00-05:00", "2026-03-01T10:00:00", "soon"),
+            failed_at=self.mostly(
+                self.moment().isoformat(), "2026-03-01T23:30:00-05:00", "2026-03-01T10:00:00", "soon"
+            ),
         )
         return self.mostly(whole, None, "ping", whole[:-1], whole + whole, f"[{whole}]", f" {whole}\r", odds=0.1)
 
@@ -203,18 +214,24 @@ class _Awkward:
         parents = [self.mostly(ids[n - 1], None, 5000, ids[n - 2], ids[n - 3], ids[7], odds=0.1) for n in range(count)]
         # A commit that is its own parent, a cycle of three, a tail below that cycle, and then a root.
         parents[:6] = [ids[0], ids[3], ids[1], ids[2], ids[3], None]
-        return [
-            dict(zip(schemas.COMMITS.names, (own, parent, self.moment(), "append", self.pick(None, 0, 7), self.pick(None, 2))))
+        rows = [
+            (own, parent, self.moment(), "append", self.pick(None, 0, 7), self.pick(None, 2))
             for own, parent in zip(ids, parents, strict=True)
         ]
+        return [dict(zip(schemas.COMMITS.names, row, strict=True)) for row in rows]
 
     def progress_line(self, number: int) -> str:
-        phases = {"addBatch": self.pick(1, 20, 1.5, "3", None), "triggerExecution": self.pick(0, 5000, *range(5001, 5012))}
+        phases = {
+            "addBatch": self.pick(1, 20, 1.5, "3", None),
+            "triggerExecution": self.pick(0, 5000, *range(5001, 5012)),
+        }
         fields = {
             "ts": self.mostly(1000 + 5.5 * number, None, "late", ...),
             "batch_id": self.mostly(number, 0, number - 1, None, 2.0, "4", odds=0.08),
             "num_input_rows": self.mostly(self.pick(0, 10, 700, 49999, 50000), None, -1, 1.5, True, ...),
-            "processed_rows_per_sec": self.mostly(self.random.randrange(1, 90) * 10, 0, None, math.nan, math.inf, -20.0),
+            "processed_rows_per_sec": self.mostly(
+                self.random.randrange(1, 90) * 10, 0, None, math.nan, math.inf, -20.0
+            ),
             "duration_ms": self.mostly(phases, None, 7, [1], {}, ...),
         }
         whole = json.dumps({name: value for name, value in fields.items() if value is not ...})

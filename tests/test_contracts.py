@@ -1,20 +1,23 @@
 """Compatibility, the registry, and what a contract change means for data."""
 
+import io
 import json
+from urllib.error import HTTPError
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from claimgate.contracts.compatibility import conflicts, is_record_schema
-from claimgate.contracts.registry import Registry
+from claimgate.contracts.registry import TableRegistry
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.operators.evolution import lift
 from claimgate.plans.gate.contract_change import assess_proposals, contract_change_impact
 from claimgate.sources import schemas
+from claimgate.sources.addresses import open_registry
 from claimgate.sources.extract import Extract
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.extracts import PLACE, STATUS_TYPE, V1, V2, claim, encode, frame, message, schema_text
+from tests.extracts import PLACE, STATUS_TYPE, V1, V2, claim, encode, entry, frame, message, schema_text
 
 
 def draft(**changes) -> str:
@@ -68,7 +71,8 @@ def parsed(spark, text):
 def test_verdict_agrees_with_the_java_library(spark, case):
     text, compatible = (DRAFTS | NAME_CLASHES)[case]
     check = spark._jvm.org.apache.avro.SchemaCompatibility.checkReaderWriterCompatibility
-    assert (check(parsed(spark, text), parsed(spark, V2.schema_text)).getType().toString() == "COMPATIBLE") == compatible
+    verdict = check(parsed(spark, text), parsed(spark, V2.schema_text)).getType().toString()
+    assert (verdict == "COMPATIBLE") == compatible
     assert (not conflicts(text, V2)) == compatible
 
 
@@ -111,7 +115,8 @@ def test_unreadable_counts_agree_with_really_reading_each_message(spark):
             return True
         return False
 
-    proposals = [{"proposal_id": n, "schema_text": text} for n, (text, _) in enumerate([*DRAFTS.values(), (None, None)])]
+    texts = [*(text for text, _ in DRAFTS.values()), None]
+    proposals = frame(spark, [{"proposal_id": n, "schema_text": t} for n, t in enumerate(texts)], schemas.PROPOSALS)
     topic = [message(n, raw) for n, raw in enumerate([*(raw for _, raw in samples), None, encode(claim())[:20]])]
     expected = [
         {
@@ -122,19 +127,20 @@ def test_unreadable_counts_agree_with_really_reading_each_message(spark):
         }
         for n, (text, compatible) in enumerate(DRAFTS.values())
     ] + [{"proposal_id": len(DRAFTS), "verdict": "invalid", "messages": len(samples), "unreadable": None}]
-    assessed = assess_proposals(frame(spark, proposals, schemas.PROPOSALS), [V1, V2], frame(spark, topic, schemas.MESSAGES))
+    assessed = assess_proposals(proposals, [V1, V2], frame(spark, topic, schemas.MESSAGES))
     assert_same_rows(assessed, expected)
 
 
 def test_every_proposal_is_assessed_against_all_sound_messages(spark, data_dir):
     rows = rows_of(contract_change_impact(spark, data_dir))
-    sound = len(sql_rows(data_dir, "SELECT 1 FROM $decoded_messages WHERE decode_error IS NULL"))
+    sound = sum(row["decode_error"] is None for row in sql_rows(data_dir, "decoded_messages"))
     assert len(rows) == Extract(spark, data_dir).proposals.count()
-    assert all(row["messages"] == sound and (row["unreadable"] is None) == (row["verdict"] == "invalid") for row in rows)
+    assert all(row["messages"] == sound for row in rows)
+    assert all((row["unreadable"] is None) == (row["verdict"] == "invalid") for row in rows)
 
 
 def test_registry_accepts_only_backward_compatible_versions(spark, folder):
-    registry = Registry(spark, folder / "registry")
+    registry = TableRegistry(spark, folder / "registry")
     with pytest.raises(ContractError, match="not registered"):
         registry.latest()
     first, second = registry.register(V1.schema_text), registry.register(V2.schema_text)
@@ -145,12 +151,47 @@ def test_registry_accepts_only_backward_compatible_versions(spark, folder):
         registry.register(DRAFTS["new list with default"][0])
     other = registry.register(DRAFTS["amount as text"][0], "other-subject")
 
-    assert Registry(spark, folder / "registry").versions() == [first, second]
+    assert TableRegistry(spark, folder / "registry").versions() == [first, second]
     assert [(c.version, c.schema_id) for c in (first, second, other)] == [(1, 1), (2, 2), (1, 3)]
 
 
+@pytest.fixture
+def service(monkeypatch):
+    """Answers in place of a registry service that holds version 1, and lists the bodies that were posted to it."""
+    base, posted = f"https://registry.example/subjects/{V1.subject}/versions", []
+    answers = {base: "[1]", f"{base}/1": entry(V1)}
+
+    def answer(request, timeout):
+        if request.full_url not in answers:
+            raise HTTPError(request.full_url, 404, "Not Found", None, None)
+        if not request.data:
+            return io.StringIO(answers[request.full_url])
+        posted.append(json.loads(request.data))
+        if len(posted) > 1:
+            raise HTTPError(request.full_url, 409, "Conflict", None, None)
+        return io.StringIO(json.dumps({"id": V2.schema_id}))
+
+    monkeypatch.setattr("claimgate.contracts.registry.urlopen", answer)
+    return posted
+
+
+def test_a_registry_service_is_read_and_gets_only_compatible_versions(spark, service):
+    registry = open_registry(spark, "https://registry.example/")
+    assert registry.versions() == [V1]
+    with pytest.raises(ContractError, match="not registered"):
+        registry.latest("other-subject")
+    with pytest.raises(ContractError, match="claim_amount"):
+        registry.register(DRAFTS["amount as text"][0])
+    assert registry.register(V1.schema_text) == V1
+    assert registry.register(V2.schema_text) == V2
+    assert service == [{"schema": V2.schema_text}]
+    with pytest.raises(ContractError, match="turned the schema down"):
+        registry.register(V2.schema_text)
+
+
 def test_lift_fills_defaults_and_keeps_other_columns(spark):
-    rows = frame(spark, [claim(kafka_partition=3, kafka_offset=4)], schemas.struct_of(V1.spark_schema, schemas.POSITION))
+    columns = schemas.struct_of(V1.spark_schema, schemas.POSITION)
+    rows = frame(spark, [claim(kafka_partition=3, kafka_offset=4)], columns)
     assert_same_rows(lift(rows, V1, V2), [claim(kafka_partition=3, kafka_offset=4)])
     with pytest.raises(ContractError, match="claim_amount"):
         lift(rows, V1, Contract(V1.subject, 2, 8, DRAFTS["amount as text"][0]))

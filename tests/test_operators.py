@@ -29,11 +29,12 @@ def skewed(spark):
     "cut",
     [
         lambda rows: Groups.by_range(rows, ["key"], "place"),
+        lambda rows: Groups.by_range(rows, ["key"], "place", count=1),
         lambda rows: Groups.by_sample(rows, ["key"], ["place"]),
         lambda rows: Groups.by_sample(rows, ["key"], ["place"], like=rows.where("place > 400")),
         lambda rows: Groups.by_sample(rows, ["key"], ["place"], count=1),
     ],
-    ids=["range", "sample", "misleading sample", "whole"],
+    ids=["range", "one range", "sample", "misleading sample", "whole"],
 )
 def test_scans_equal_plain_windows(skewed, small_blocks, cut):
     whole = Window.partitionBy("key")
@@ -102,7 +103,8 @@ def test_first_absent_is_the_same_with_and_without_a_broadcast(spark, batch_rows
 @pytest.mark.parametrize("length", [1, 4, 5, 16, 17, 3000])
 def test_a_chain_is_traced_in_logarithmically_many_passes(spark, length):
     forest = Forest.trace(spark.range(length).selectExpr("id AS node", "id - 1 AS parent", "2L AS weight"))
-    assert_same_rows(forest.nodes, [{"node": n, "root": 0, "depth": n, "path_weight": 2 * n + 2} for n in range(length)])
+    expected = [{"node": n, "root": 0, "depth": n, "path_weight": 2 * n + 2} for n in range(length)]
+    assert_same_rows(forest.nodes, expected)
     assert len(forest.passes) <= math.log(length, 4) + 1
     ancestors = forest.ancestors(forest.nodes.where(F.col("node") == length * 2 // 3))
     assert sorted(row.node for row in ancestors.collect()) == list(range(length * 2 // 3 + 1))

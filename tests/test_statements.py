@@ -11,4 +11,4 @@ JOBS = extract_jobs()
 
 @pytest.mark.parametrize("name", sorted(filter(has_statement, JOBS)))
 def test_job_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, f"FROM ${name}"))
+    assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, name))

@@ -25,10 +25,10 @@ from claimgate.sources.topics import FileTopic
 from claimgate.streaming.claim_tables import ClaimState, StatusTotals
 from claimgate.streaming.ingest import Loaded
 from claimgate.streaming.quality_tables import ProviderSessions
-from claimgate.streaming.replay import Replay
+from claimgate.streaming.replay import Replay, as_backlog, play_back
 from claimgate.streaming.runner import running
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.extracts import V2, claim, encode, frame, message
+from tests.extracts import V2, archive, claim, encode, frame, message
 
 
 def in_four_batches(records: int) -> int:
@@ -60,6 +60,8 @@ def batches_of(replay: Replay) -> list[list[tuple]]:
     "name",
     [
         "stream_ingest_claims",
+        "stream_ingest_dead_letters",
+        "stream_ingest_all_versions",
         "stream_resume_from_sinks",
         "stream_status_totals",
         "stream_claim_state",
@@ -70,7 +72,7 @@ def batches_of(replay: Replay) -> list[list[tuple]]:
 )
 def test_batch_boundaries_do_not_matter(spark, awkward, name):
     result = extract_jobs()[name](spark, awkward, batch_limit=in_four_batches)
-    assert_same_rows(result, sql_rows(awkward, f"FROM ${name}"))
+    assert_same_rows(result, sql_rows(awkward, name))
 
 
 def test_a_replay_keeps_arrival_order_and_the_batch_limit(spark, folder):
@@ -79,7 +81,7 @@ def test_a_replay_keeps_arrival_order_and_the_batch_limit(spark, folder):
         "CAST(id % 2 AS INT) AS kafka_partition",
         "id AS kafka_offset",
     )
-    replay = Replay.stage(records, folder, lambda _: 20_000).release()
+    replay = Replay.stage(archive(folder, records), folder, lambda _: 20_000).release()
     batches = batches_of(replay)
     arrivals = [row for batch in batches for row in batch]
     assert len(arrivals) == 60_000
@@ -87,8 +89,16 @@ def test_a_replay_keeps_arrival_order_and_the_batch_limit(spark, folder):
     assert max(map(len, batches)) <= 20_000
 
 
+def test_a_backlog_is_read_in_place_only_if_it_fits_one_batch(spark, folder):
+    backlog = archive(folder, alternating(spark, range(6)))
+    assert play_back(backlog, folder / "whole", as_backlog)[0] is backlog
+    assert isinstance(play_back(backlog, folder / "cut", lambda _: 5)[0], FileTopic)
+    with pytest.raises(ValueError, match="in batches"):
+        backlog.stream("earliest", 5, folder / "checkpoint")
+
+
 def test_start_applies_only_to_a_new_checkpoint(spark, folder):
-    replay = Replay.stage(alternating(spark, range(3)), folder, lambda _: 10).release()
+    replay = Replay.stage(archive(folder, alternating(spark, range(3))), folder, lambda _: 10).release()
     replay.settings = replace(replay.settings, start="latest")
     assert not any(batches_of(replay))
     replay.add(alternating(spark, [7, 9])).release()
@@ -99,7 +109,7 @@ def test_start_applies_only_to_a_new_checkpoint(spark, folder):
 def test_a_crashed_batch_is_retried_with_its_own_clock_and_nothing_earlier_is_reread(spark, after_write):
     sandbox = Sandbox(spark)
     job = sandbox.ingestion([V2], clock=None)
-    replay = Replay.prepare(alternating(spark, range(6)), sandbox.folder, lambda _: 3)
+    replay = Replay.prepare(archive(sandbox.folder, alternating(spark, range(6))), sandbox.folder, lambda _: 3)
     for first in (0, 2, 4):
         replay.add(alternating(spark, [first, first + 1])).release()
 
@@ -119,7 +129,7 @@ def test_a_crashed_batch_is_retried_with_its_own_clock_and_nothing_earlier_is_re
 
 def test_a_second_backfill_adds_nothing(spark, awkward):
     job, messages = Sandbox(spark).ingestion([V2], AS_OF), Extract(spark, awkward).messages
-    stored, rejected = (len(sql_rows(awkward, f"FROM $stream_ingest_{sink}")) for sink in ("claims", "dead_letters"))
+    stored, rejected = (len(sql_rows(awkward, f"stream_ingest_{sink}")) for sink in ("claims", "dead_letters"))
     assert job.load(messages) == Loaded(messages.count(), stored, rejected)
     assert job.load(messages) == Loaded(messages.count(), 0, 0)
 
@@ -139,7 +149,9 @@ def test_kafka_settings_become_source_options(spark, folder):
     session.readStream.load.return_value = spark.sql(
         "SELECT X'6B' AS key, X'00' AS value, 't' AS topic, 1 AS partition, 2L AS offset, now() AS timestamp"
     )
-    stream = open_topic(session, "kafka://a:9092,b:9092/claims").stream({0: 5, 1: 2**33}, 100, folder)
+    session.sparkContext.defaultParallelism = 64
+    topic = open_topic(session, "kafka://a:9092,b:9092/claims?kafka.security.protocol=SSL")
+    stream = topic.stream({0: 5, 1: 2**33}, 100, folder)
     assert stream.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
     assert session.readStream.load.call_args.kwargs == {
         "format": "kafka",
@@ -147,7 +159,9 @@ def test_kafka_settings_become_source_options(spark, folder):
         "subscribe": "claims",
         "startingOffsets": '{"claims": {"0": 5, "1": 8589934592}}',
         "maxOffsetsPerTrigger": 100,
+        "minPartitions": 64,
         "failOnDataLoss": True,
+        "kafka.security.protocol": "SSL",
     }
 
 
@@ -162,8 +176,8 @@ def test_progress_log_has_one_line_per_limited_batch(spark, data_dir):
 def test_load_test_ingests_everything_at_the_set_rate(spark, awkward_files):
     measured = ingest_load_test(spark, awkward_files, rate=300).first()
     assert measured.messages == Extract(spark, awkward_files).messages.count()
-    assert measured.stored_rows == len(sql_rows(awkward_files, "FROM $stream_ingest_claims"))
-    assert measured.dead_letters == len(sql_rows(awkward_files, "FROM $stream_ingest_dead_letters"))
+    assert measured.stored_rows == len(sql_rows(awkward_files, "stream_ingest_claims"))
+    assert measured.dead_letters == len(sql_rows(awkward_files, "stream_ingest_dead_letters"))
     assert measured.sustained_rate < measured.publish_rate <= 300
     assert 0 < measured.latency_p50_s <= measured.latency_p95_s <= measured.messages / measured.sustained_rate
 
@@ -174,8 +188,8 @@ def test_load_test_of_an_empty_topic(spark, empty):
 
 @pytest.mark.parametrize("after_upsert", [False, True])
 def test_a_retried_batch_does_not_change_live_totals(spark, awkward, folder, monkeypatch, after_upsert):
-    replay = Replay.stage(Extract(spark, awkward).intake, folder, in_four_batches).release()
-    events, upsert = valid_records(replay.stream(), claim_rules(AS_OF)), KeyedTable.upsert
+    replay = Replay.stage(Extract(spark, awkward).intake_topic, folder, in_four_batches).release()
+    events, upsert = with_errors(replay.stream(), claim_rules(AS_OF)), KeyedTable.upsert
 
     def crash_in_second_batch(table, batch_id, rows):
         if batch_id != 1 or after_upsert:
@@ -187,17 +201,17 @@ def test_a_retried_batch_does_not_change_live_totals(spark, awkward, folder, mon
         patch.setattr(KeyedTable, "upsert", crash_in_second_batch)
         StatusTotals(folder).follow(events, replay.settings)
     StatusTotals(folder).follow(events, replay.settings)
-    assert_same_rows(StatusTotals(folder).read(), sql_rows(awkward, "FROM $stream_status_totals"))
+    assert_same_rows(StatusTotals(folder).read(), sql_rows(awkward, "stream_status_totals"))
 
 
 def test_late_records_join_and_extend_stored_sessions(spark, awkward, folder):
-    intake = Extract(spark, awkward).intake
-    replay = Replay.prepare(intake, folder, lambda records: 2 * records)
+    extract = Extract(spark, awkward)
+    intake, replay = extract.intake, Replay.prepare(extract.intake_topic, folder, lambda records: records)
     for part in ("kafka_offset % 3 = 0", "kafka_offset % 3 = 1", "true"):
         replay.add(intake.where(part)).release()
     sessions = ProviderSessions(folder)
     sessions.follow(with_errors(replay.stream(), claim_rules(AS_OF)), replay.settings)
-    assert_same_rows(sessions.read(), sql_rows(awkward, "FROM $stream_provider_sessions"))
+    assert_same_rows(sessions.read(), sql_rows(awkward, "stream_provider_sessions"))
 
 
 def test_applying_a_batch_of_events_twice_changes_no_claim(spark, awkward, folder):

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +16,8 @@ from claimgate.sources.catalog_table import CatalogClaimsTable
 from claimgate.sources.claims_table import Horizon
 from claimgate.sources.day_folders import Days, day_number
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.parquet_table import ParquetClaimsTable
-from claimgate.sources.storage import Append, Location
+from claimgate.sources.parquet_table import ParquetClaimsTable, with_event_day
+from claimgate.sources.storage import Location, append_parquet
 from claimgate.sources.stores import BatchLog, KeyedTable
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.extracts import V1, V2, claim, frame, schema_text
@@ -129,23 +130,38 @@ def crash_at_move(monkeypatch):
     return arm
 
 
-def test_retrying_a_half_committed_insert_adds_exactly_the_rest(spark, parquet_table, crash_at_move):
+def test_retrying_a_half_committed_insert_adds_exactly_the_rest(spark, parquet_table):
     batch = events(spark, a=0, b=1, c=2)
-    crash_at_move(2, "part-")
-    with pytest.raises(OSError):
-        parquet_table.insert_absent(batch, AS_OF)
+    arrived = with_event_day(parquet_table.missing(batch.where("claim_event_id = 'b'"), AS_OF))
+    append_parquet(arrived, parquet_table.location, ["event_day"])
     assert parquet_table.insert_absent(batch, AS_OF) == 2
     assert ids(parquet_table) == ["a", "b", "c"]
 
 
-def test_an_uncommitted_append_stays_invisible(spark, folder):
-    Append(spark.range(5), folder)
-    Append(spark.range(2), folder).commit()
+def test_an_append_ignores_the_task_output_that_a_crashed_job_left_behind(spark, folder):
+    spark.range(5).write.parquet(f"{folder}/_temporary/0/task_202603100000000000000000000000001_0001_m_000000")
+    assert append_parquet(spark.range(2), folder) == 2
     assert spark.read.parquet(folder.path).count() == 2
 
 
+def test_each_append_can_be_read_on_its_own(spark, parquet_table):
+    parquet_table.insert_absent(events(spark, a=0, b=1), AS_OF)
+    parquet_table.insert_absent(events(spark, b=1, c=0), AS_OF)
+    parquet_table.insert_absent(events(spark, c=0), AS_OF)
+    added = [sorted(row.claim_event_id for row in parquet_table.added_by(n).collect()) for n in (1, 2, 3)]
+    assert added == [["a", "b"], ["c"], []]
+
+
+def test_a_second_writer_is_noticed(spark, parquet_table):
+    parquet_table.insert_absent(events(spark, a=0), AS_OF)
+    ParquetClaimsTable(spark, parquet_table.location).insert_absent(events(spark, b=0), AS_OF)
+    with pytest.raises(FileExistsError):
+        parquet_table.insert_absent(events(spark, c=0), AS_OF)
+
+
 @pytest.mark.parametrize(
-    "crash", [(1, "quarantine"), (1, "replacements"), (1, "event_day="), (2, "event_day="), (3, "event_day="), (1, "pending")]
+    "crash",
+    [(1, "replacements"), (1, "event_day="), (2, "event_day="), (3, "event_day="), (1, "pending"), (1, "commits")],
 )
 def test_a_stopped_repair_can_be_run_again(spark, parquet_table, folder, crash_at_move, crash):
     first = events(spark, a=0, b=1, c=5).withColumn("ingested_at", F.lit(AS_OF))
@@ -164,6 +180,15 @@ def test_a_stopped_repair_can_be_run_again(spark, parquet_table, folder, crash_a
     assert sorted(map(tuple, removed)) == [(" ", "missing_claim_event_id"), ("a", DUPLICATE), ("b", DUPLICATE)]
 
 
+def test_a_repair_that_cannot_quarantine_leaves_the_table_alone(spark, parquet_table, folder):
+    row = events(spark, a=0).withColumn("ingested_at", F.lit(AS_OF))
+    parquet_table.append(row.union(row))
+    (folder / "a-file").create_text("")
+    with pytest.raises(Py4JJavaError):
+        repair(parquet_table, folder / "a-file" / "quarantine", claim_rules(AS_OF))
+    assert ids(parquet_table) == ["a", "a"]
+
+
 def test_repair_accounts_for_every_row_and_then_has_nothing_to_do(spark, awkward, parquet_table, folder):
     before = parquet_table.append(Extract(spark, awkward).stored)
     removed = repair(parquet_table, folder / "quarantine", claim_rules(AS_OF))
@@ -184,7 +209,7 @@ def test_compaction_splits_large_days_and_leaves_tidy_ones_alone(spark, parquet_
     parquet_table.insert_absent(events(spark, tidy=9), AS_OF)
     tidy_file = parquet_table.read().inputFiles()
     busy = events(spark, **{f"e{n}": 0 for n in range(120)}).withColumn("ingested_at", F.lit(AS_OF))
-    parquet_table.append(busy, file_per=F.col("kafka_offset") % 12)
+    parquet_table.append_as_arranged(with_event_day(busy).repartition(12))
     before, size = rows_of(parquet_table.read()), parquet_table.day_sizes().agg(F.max("bytes")).first()[0]
 
     assert compact(parquet_table, target_bytes=size // 3 + 1) == 1
@@ -194,11 +219,7 @@ def test_compaction_splits_large_days_and_leaves_tidy_ones_alone(spark, parquet_
 
 
 def test_compacted_extract_keeps_every_row_in_one_file_per_day(spark, data_dir):
-    expected = """
-        SELECT event_ts::DATE AS event_day, count(*) AS row_count, count(DISTINCT claim_event_id) AS distinct_events,
-            max(ingested_at) AS last_ingested_at, count(DISTINCT ingested_at::DATE) AS files_before, 1 AS files_after
-        FROM claim_events GROUP BY event_day"""
-    assert_same_rows(compact_claims_table(spark, data_dir), sql_rows(data_dir, expected))
+    assert_same_rows(compact_claims_table(spark, data_dir), sql_rows(data_dir, "compacted_days"))
 
 
 def test_loading_records_twice_changes_neither_table_nor_quarantine(spark, awkward, parquet_table, folder):

@@ -3,6 +3,7 @@
 import json
 import math
 import struct
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from claimgate.contracts.claims import claim_rules
 from claimgate.contracts.schema import Contract
 from claimgate.functions import wire
-from claimgate.functions.avro_batches import read_records, write_records
+from claimgate.functions.avro_batches import Slot, read_records, write_records
 from claimgate.operators import gate
+from claimgate.plans.gate.decode_failures import count_flaws, decode_failure_causes
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.extracts import EPOCH, FOREIGN, V1, V2, claim, encode, frame, message, schema_text, text, varint
 
 # The record of `claim()` as written by Apache Avro's Java library.
@@ -73,9 +75,37 @@ def test_gate_gives_one_envelope_code_or_the_rule_codes(envelope_errors, case):
     assert envelope_errors[case] == ENVELOPES[case][1]
 
 
+def test_every_undecodable_message_is_traced_to_its_field_and_flaw(spark):
+    older = encode(claim(), V1, provider_id=varint(-1))
+    found = count_flaws(as_messages(spark, [older, *(raw for raw, _ in ENVELOPES.values())]), [V1, V2]).collect()
+    assert {(row.schema_version, row.field_name, row.flaw): row.messages for row in found} == {
+        (1, "provider_id", "negative_length"): 1,
+        (2, "claim_id", "negative_length"): 1,
+        (2, "claim_id", "cut_short"): 1,
+        (2, "member_id", "invalid_utf8"): 2,
+        (2, "claim_status", "bad_index"): 2,
+        (2, "claim_status", "overlong_integer"): 1,
+        (2, "service_date", "out_of_calendar"): 1,
+        (2, "event_ts", "overlong_integer"): 2,
+        (2, "event_ts", "out_of_calendar"): 1,
+        (2, "place_of_service", "cut_short"): 1,
+        (2, "place_of_service", "bad_index"): 1,
+        (2, "place_of_service", "invalid_utf8"): 1,
+    }
+    assert sum(row.share for row in found) == pytest.approx(1)
+
+
+def test_flaws_account_for_exactly_the_decode_failures(spark, data_dir):
+    traced = Counter()
+    for row in decode_failure_causes(spark, data_dir).collect():
+        traced[row.schema_version] += row.messages
+    failed = (row for row in sql_rows(data_dir, "decoded_messages") if row["decode_error"] == gate.AVRO_DECODE_FAILED)
+    assert traced == Counter(row["schema_version"] for row in failed)
+
+
 def test_schema_id_is_unsigned(spark):
     framed = gate.with_frame(as_messages(spark, [b"\x00\xff\xff\xff\xffx", None])).orderBy("kafka_offset")
-    assert [tuple(row) for row in framed.select("magic_ok", "schema_id").collect()] == [(True, 2**32 - 1), (False, None)]
+    assert framed.select("magic_ok", "schema_id").collect() == [(True, 2**32 - 1), (False, None)]
 
 
 @pytest.mark.parametrize(
@@ -166,7 +196,12 @@ def test_older_versions_are_lifted_to_the_latest(spark):
     assert [tuple(row) for row in rows] == [(1, "MBR1", "SUBMITTED", 1, "it's \\ é"), (None,) * 5]
 
 
-LAYOUT = [("text", "bytes", None), ("number", "long", 0), ("amount", "double", None), ("day", "int", 1)]
+LAYOUT = [
+    Slot("text", "bytes"),
+    Slot("number", "long", null_branch=0),
+    Slot("amount", "double"),
+    Slot("day", "int", null_branch=1),
+]
 ARROW_TYPES = (pa.binary(), pa.int64(), pa.float64(), pa.int32())
 RECORDS = st.tuples(
     st.binary(max_size=200),
