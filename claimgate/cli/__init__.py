@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from claimgate.cli import contracts, ingestion, reports, upkeep
 from claimgate.contracts.schema import ContractError
+from claimgate.scratch import scratch_scope
 from claimgate.session import build_session
 
 COMMANDS = (*contracts.COMMANDS, *ingestion.COMMANDS, *reports.COMMANDS, *upkeep.COMMANDS)
@@ -29,7 +30,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimgate").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(), args)
+        with scratch_scope():
+            args.run(spark or build_session(), args)
     except ContractError as error:
         print(f"refused: {error}", file=sys.stderr)
         return 1

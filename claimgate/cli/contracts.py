@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from claimgate.cli.options import Command, print_summary
+from claimgate.contracts.claims import first_schema
 from claimgate.sources.addresses import open_registry
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
+
+
+def _schema_text(spark: SparkSession, args: Namespace) -> str:
+    return Location(spark, args.schema).read_text() if args.schema else first_schema()
 
 
 def show_latest(spark: SparkSession, args: Namespace) -> None:
@@ -17,20 +23,26 @@ def show_latest(spark: SparkSession, args: Namespace) -> None:
     print_summary(id=contract.schema_id, version=contract.version)
 
 
+def show_schema(spark: SparkSession, args: Namespace) -> None:
+    """Print the Avro schema of the latest contract, as the starting point for its next version."""
+    print(json.dumps(json.loads(open_registry(spark, args.registry).latest(args.subject).schema_text), indent=2))
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
-    """Check that a schema is backward compatible with the latest contract."""
-    open_registry(spark, args.registry).check(Location(spark, args.schema).read_text(), args.subject)
+    """Check that a schema is compatible with the registered contract."""
+    open_registry(spark, args.registry).check(_schema_text(spark, args), args.subject, args.compatibility)
     print("compatible")
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Register a backward-compatible schema as the next contract version."""
-    contract = open_registry(spark, args.registry).register(Location(spark, args.schema).read_text(), args.subject)
+    """Register a compatible schema as the next contract version."""
+    contract = open_registry(spark, args.registry).register(_schema_text(spark, args), args.subject, args.compatibility)
     print_summary(id=contract.schema_id, version=contract.version)
 
 
 COMMANDS = (
     Command("latest-contract", show_latest, ("--registry", "--subject")),
-    Command("check-contract", check, ("schema", "--registry", "--subject")),
-    Command("register-contract", register, ("schema", "--registry", "--subject")),
+    Command("show-schema", show_schema, ("--registry", "--subject")),
+    Command("check-contract", check, ("schema", "--registry", "--subject", "--compatibility")),
+    Command("register-contract", register, ("schema", "--registry", "--subject", "--compatibility")),
 )

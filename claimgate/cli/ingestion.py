@@ -21,8 +21,8 @@ from claimgate.plans.topic.completeness import resume_offsets
 from claimgate.sources import schemas
 from claimgate.sources.addresses import open_dead_letters, open_registry, open_table, open_topic
 from claimgate.sources.claims_table import Horizon
-from claimgate.sources.storage import Location
 from claimgate.sources.topics import Archive, FileTopic
+from claimgate.storage import Location
 from claimgate.streaming.ingest import Ingestion
 from claimgate.streaming.runner import StreamSettings
 

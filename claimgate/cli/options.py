@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimgate.contracts.claims import SUBJECT, TOPIC
+from claimgate.contracts.compatibility import DEFAULT_LEVEL, LEVELS
 from claimgate.operators.publishing import FAULT_KINDS
 from claimgate.plans.table.upkeep import TARGET_FILE_BYTES
 from claimgate.sources.topics import MIN_SEGMENT_ROWS
@@ -41,6 +42,11 @@ def start(text: str) -> str | dict[int, int]:
     return {int(partition): int(offset) for partition, offset in (pair.split("=") for pair in text.split(","))}
 
 
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _required(text: str) -> dict:
     return {"required": True, "help": text}
 
@@ -55,7 +61,8 @@ def _default(value: object, text: str, **settings) -> dict:
 
 OPTIONS = {
     # Contracts
-    "schema": {"help": "file with an Avro schema"},
+    "schema": {"nargs": "?", "help": "file with an Avro schema (default: the built-in schema of a claim event)"},
+    "--compatibility": {"choices": LEVELS, "help": f"what the new version must keep (default: {DEFAULT_LEVEL})"},
     "--registry": _required("address of a schema registry service, or a folder of its entries"),
     "--subject": _default(SUBJECT, "subject of the contract"),
     "--all-versions": _flag("accept every contract version, not only the latest"),
@@ -102,6 +109,7 @@ OPTIONS = {
     "--count": _default(5, "number of letters"),
     "--target-mb": _default(TARGET_FILE_BYTES >> 20, "file size to aim for"),
     "job": {"help": "a name that the jobs command lists"},
+    "--set": {"type": setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job's setting"},
 }
 RESULT = ("--rows", "--output")
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
+import json
 from argparse import Namespace
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from claimgate.cli.options import LIVE_TABLES, RESULT, Command, deliver
+from claimgate.cli.options import LIVE_TABLES, RESULT, Command, deliver, moment
 from claimgate.plans import extract_jobs
 from claimgate.plans.dead_letters.reports import peek
 from claimgate.plans.progress.throughput import summarize_progress
@@ -14,7 +18,7 @@ from claimgate.plans.table import health
 from claimgate.sources import schemas
 from claimgate.sources.addresses import open_dead_letters, open_table
 from claimgate.sources.progress_log import read_progress_lines
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -49,18 +53,37 @@ def show_live_table(spark: SparkSession, args: Namespace) -> None:
     deliver(LIVE_TABLES[args.live_table](Location(spark, args.folder)).read(), args)
 
 
+def _settings_of(job: Callable) -> dict[str, object]:
+    """The parameters of a job that can be given as text, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, int | float | str | datetime | None)}
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, datetime):
+        return moment(text)
+    return text if isinstance(default, str) else json.loads(text)
+
+
 def list_jobs(spark: SparkSession, args: Namespace) -> None:
-    """List the jobs and reports that can run on an extract."""
+    """List the jobs and reports that can run on an extract, with their settings."""
     for name, job in sorted(extract_jobs().items()):
-        print(f"{name:<30}{job.__doc__.splitlines()[0]}")
+        settings = "".join(f" [{key}={value}]" for key, value in _settings_of(job).items() if key != "clock")
+        print(f"{name:<30}{job.__doc__.splitlines()[0]}{settings}")
 
 
 def run_job(spark: SparkSession, args: Namespace) -> None:
     """Run a job or report on an extract, which is left as it is."""
-    jobs = extract_jobs()
-    if args.job not in jobs:
+    job = extract_jobs().get(args.job)
+    if job is None:
         raise SystemExit(f"there is no job called {args.job}")
-    deliver(jobs[args.job](spark, args.data), args)
+    defaults = _settings_of(job)
+    settings = {"clock": args.clock or datetime.now(UTC)} if "clock" in defaults else {}
+    for name, text in args.set:
+        if name not in defaults:
+            raise SystemExit(f"{args.job} has no setting called {name}")
+        settings[name] = _parse_like(defaults[name], text)
+    deliver(job(spark, args.data, **settings), args)
 
 
 COMMANDS = (
@@ -69,5 +92,5 @@ COMMANDS = (
     Command("peek", peek_at_letters, ("--dead-letters", "--count")),
     Command("show", show_live_table, ("live_table", "--folder", *RESULT)),
     Command("jobs", list_jobs),
-    Command("run", run_job, ("job", "--data", *RESULT)),
+    Command("run", run_job, ("job", "--data", "--clock", "--set", *RESULT)),
 )

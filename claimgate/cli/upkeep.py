@@ -11,7 +11,7 @@ from claimgate.cli.options import Command, print_summary
 from claimgate.contracts.claims import claim_rules
 from claimgate.plans.table import upkeep
 from claimgate.sources.parquet_table import ParquetClaimsTable
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:

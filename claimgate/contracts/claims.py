@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -36,6 +37,19 @@ Rules = dict[str, Column]
 """Error codes, in the order in which they are reported, each with the condition that a sound record meets."""
 
 
+def first_schema() -> str:
+    """The Avro schema of a claim event, for a new deployment to register as its first contract."""
+    types = dict.fromkeys(ID_FIELDS, "string") | {
+        "claim_status": {"type": "enum", "name": "Status", "symbols": STATUSES},
+        "claim_amount": "double",
+        "diagnosis_code": "string",
+        "service_date": {"type": "int", "logicalType": "date"},
+        "event_ts": {"type": "long", "logicalType": "timestamp-millis"},
+    }
+    fields = [{"name": name, "type": avro_type} for name, avro_type in types.items()]
+    return json.dumps({"type": "record", "name": "Claim", "fields": fields})
+
+
 def plausible_amount() -> Column:
     """Spark orders NaN above every number, so the upper bound excludes it too."""
     amount = F.col("claim_amount")

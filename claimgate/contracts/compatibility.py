@@ -1,9 +1,9 @@
-"""Backward compatibility: which records of one schema another schema can't read, by Avro's resolution rules."""
+"""Compatibility: which records of one schema another schema can't read, by Avro's resolution rules."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from claimgate.contracts.schema import Contract, ContractError, Field, branches_of
 from claimgate.functions.columns import any_of
 
+# A registry's compatibility levels. Backward: the new version reads the one before it. Forward: the reverse.
+# Full: both. Transitive: against every earlier version.
+LEVELS = ("BACKWARD", "BACKWARD_TRANSITIVE", "FORWARD", "FORWARD_TRANSITIVE", "FULL", "FULL_TRANSITIVE", "NONE")
+DEFAULT_LEVEL = "BACKWARD"
+
 # The types to which Avro promotes each written type.
 _PROMOTIONS = {
     "int": ("long", "float", "double"),
@@ -70,12 +75,24 @@ def conflicts(reader_text: str, writer: Contract) -> list[Conflict]:
     return found
 
 
-def require_backward_compatible(reader_text: str, writer: Contract) -> None:
-    """Raise a `ContractError` that names every field at fault, unless the schema can read all of `writer`."""
-    found = conflicts(reader_text, writer)
+def require_readable(reader: Contract, writer: Contract) -> None:
+    """Raise a `ContractError` that names every field at fault, unless `reader` can read all that `writer` writes."""
+    found = conflicts(reader.schema_text, writer)
     if found:
         reasons = "; ".join(map(str, found))
-        raise ContractError(f"the schema can't read version {writer.version} of {writer.subject} ({reasons})")
+        raise ContractError(f"version {reader.version} can't read records of version {writer.version} ({reasons})")
+
+
+def require_compatible(draft: Contract, earlier: Sequence[Contract], level: str) -> None:
+    """Raise a `ContractError` unless a draft may follow the `earlier` versions, oldest first, at one of `LEVELS`."""
+    if level not in LEVELS:
+        raise ValueError(f"the compatibility level must be one of {', '.join(LEVELS)}, not {level}")
+    direction, _, transitive = level.partition("_")
+    for version in earlier if transitive else earlier[-1:]:
+        if direction in ("BACKWARD", "FULL"):
+            require_readable(draft, version)
+        if direction in ("FORWARD", "FULL"):
+            require_readable(version, draft)
 
 
 def _field_conflicts(source: Field, branches: list[dict]) -> Iterator[Conflict]:

@@ -11,8 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 2_000_000
-"""Up to this many keys are broadcast, as hashes of 8 bytes however long the keys are."""
+from claimgate.operators.joins import narrow_to
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -39,19 +38,6 @@ def _aggregated(
     return grouped.select(*(name if name in keys else f"_row.{name}" for name in kept), *aggregates)
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None) -> DataFrame:
-    """Cheaply drop rows of a large table whose key is not in a batch of at most `batch_rows` rows.
-
-    While the batch is known to be small, its key hashes filter the table during the scan, so that the table is
-    never shuffled. A larger batch leaves the table as it is. Either way every matching row is kept, and the caller
-    still compares the keys themselves.
-    """
-    if batch_rows is None or batch_rows > MAX_BROADCAST_KEYS:
-        return stored
-    key_hash = F.xxhash64(*keys)
-    return stored.join(F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
-
-
 def first_absent(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], batch_rows: int | None = None
 ) -> DataFrame:

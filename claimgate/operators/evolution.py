@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.contracts.compatibility import require_backward_compatible
+from claimgate.contracts.compatibility import require_readable
 from claimgate.contracts.schema import Contract
 
 
@@ -33,6 +33,6 @@ def lifted_record(record: Column, current: Contract, target: Contract) -> Column
 
 def lift(rows: DataFrame, current: Contract, target: Contract) -> DataFrame:
     """Rewrite rows of `current` as rows of `target`, keeping other columns. A breaking change is refused."""
-    require_backward_compatible(target.schema_text, current)
+    require_readable(target, current)
     others = [name for name in rows.columns if name not in current.field_names]
     return rows.select(*_lifted_columns({name: F.col(name) for name in current.field_names}, target), *others)

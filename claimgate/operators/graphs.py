@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimgate.operators import groups
 from claimgate.operators.groups import Groups, group_min
-from claimgate.session import materialize, materialize_measured
+from claimgate.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
 _ITERATIONS_PER_WRITE = 10

@@ -1,4 +1,4 @@
-"""Window functions and lookups for groups of any size.
+"""Window functions for groups of any size.
 
 `Window.partitionBy(key)` sorts a whole group in one task, which stalls when one claim, member or log holds a third
 of the data. Here each group is cut into blocks. A window runs inside every block, a second window runs over one
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimgate.functions.times import floor_div
-from claimgate.session import materialize, materialize_measured
+from claimgate.operators.joins import salt
+from claimgate.scratch import materialize, materialize_measured
 
 BLOCK_ROWS = 100_000
 """The size of block to aim for. Smaller groups are left whole."""
@@ -141,7 +142,7 @@ class Groups:
     @classmethod
     def by_salt(cls, rows: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> Groups:
         """Scatter groups by a hash of the `spread` columns. That keeps no order, so it suits `group_*` scans only."""
-        return cls(rows.withColumn(_BLOCK, _salt(rows, spread)), keys, [_BLOCK])
+        return cls(rows.withColumn(_BLOCK, salt(rows, spread)), keys, [_BLOCK])
 
     @classmethod
     def by_sample(
@@ -197,23 +198,6 @@ class Groups:
         return replace(self, blocked=inside.join(taken, "_address", "left").select(*self.blocked.columns, *merged))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    """Left-join `rows` to a table with one row per key, however many of them share a key or have none.
-
-    The rows of a key are scattered by a hash of the `spread` columns, and the table's row is copied only to the
-    places where they landed. `rows` is read twice, so it should be cheap to read.
-    """
-    salted = rows.withColumn(_BLOCK, _salt(rows, spread))
-    found = salted.select(*keys, _BLOCK).distinct().join(table, list(keys))
-    return salted.join(found, [*keys, _BLOCK], "left").drop(_BLOCK)
-
-
-def _salt(rows: DataFrame, spread: Sequence[str]) -> Column:
-    """Enough different values to reach every shuffle partition a few times."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*spread), F.lit(4 * partitions))
-
-
 def _group_hash(keys: Sequence[str]) -> Column:
     """Groups that share a hash share their cut points, which is harmless: any sorted cut points are valid."""
     return F.xxhash64(F.lit(0), *keys)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
 
 # At most 3.2 bytes per key before compression, for about 1% false positives.
 _KEYS_PER_WORD = 5

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimgate.functions.columns import total
 from claimgate.functions.times import floor_div
 from claimgate.operators.groups import Groups, group_sum, running_sum
-from claimgate.session import materialize_counted
+from claimgate.scratch import materialize_counted
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str, **partials: Column) -> DataFrame:

@@ -15,9 +15,9 @@ from claimgate.operators.groups import following, group_min, previous, running_s
 from claimgate.operators.quantiles import median, rank_values, value_count
 from claimgate.operators.summaries import share_of
 from claimgate.plans.claims.events import claim_timelines, clean_events, has_status
-from claimgate.session import scratch
+from claimgate.scratch import scratch
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.storage import save_table
+from claimgate.storage import save_table
 
 # Each band of age, with the number of days below which it applies.
 AGE_BANDS = {"0-7": 8, "8-14": 15, "15-30": 31}

@@ -12,10 +12,9 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.columns import has_text
 from claimgate.functions.times import utc_date, whole_seconds_between
 from claimgate.operators import gate
-from claimgate.operators.dedupe import narrow_to
-from claimgate.operators.groups import lookup
+from claimgate.operators.joins import lookup, narrow_to
 from claimgate.operators.letters import SOURCE, distinct_letters, parse_letters
-from claimgate.session import materialize_counted
+from claimgate.scratch import materialize_counted
 from claimgate.sources.extract import Extract
 
 

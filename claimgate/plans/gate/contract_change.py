@@ -13,7 +13,7 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.columns import any_of
 from claimgate.operators import gate
 from claimgate.sources.extract import Extract
-from claimgate.sources.storage import collect_settings, empty_frame
+from claimgate.storage import collect_settings, empty_frame
 
 _COLUMNS = "proposal_id bigint, verdict string, messages bigint, unreadable bigint"
 

@@ -15,10 +15,10 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.wire import fits_contract
 from claimgate.operators.publishing import Faults, to_messages
 from claimgate.plans.gate.checks import valid_intake
-from claimgate.session import scratch
+from claimgate.scratch import scratch
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.storage import Location, append_parquet
 from claimgate.sources.topics import MAX_SEGMENT_ROWS, FileTopic, Topic
+from claimgate.storage import Location, append_parquet
 
 log = logging.getLogger(__name__)
 

@@ -25,8 +25,8 @@ from claimgate.sources import schemas
 from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.progress_log import TOTAL_PHASE, parse_progress, read_progress_lines
-from claimgate.sources.storage import constant_frame, save_table
 from claimgate.sources.topics import Archive
+from claimgate.storage import constant_frame, save_table
 from claimgate.streaming.replay import Replay
 from claimgate.streaming.runner import BATCH_LIMIT
 

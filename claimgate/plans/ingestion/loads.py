@@ -18,8 +18,8 @@ from claimgate.plans.ingestion.sandbox import Sandbox
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import ClaimsTable, Horizon
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.storage import Location
 from claimgate.sources.stores import store_once
+from claimgate.storage import Location
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimgate.contracts.schema import Contract
-from claimgate.session import scratch
+from claimgate.scratch import scratch
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import ARRIVAL_ORDER, EVENT_ID, POSITION, WRITE_ORDER, claim_rules
 from claimgate.functions.columns import band, has_text, total
-from claimgate.operators.dedupe import first_per_key, narrow_to
+from claimgate.operators.dedupe import first_per_key
+from claimgate.operators.joins import narrow_to
 from claimgate.operators.summaries import share_of
 from claimgate.operators.validation import has_error, is_rejected
 from claimgate.plans.claims.events import clean_events, diagnosis_letter
 from claimgate.plans.gate.checks import checked_intake, valid_intake
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.storage import constant_frame
+from claimgate.storage import constant_frame
 
 # Each bucket of amounts is named after its lower bound.
 AMOUNT_BUCKETS = {"0": 10, "10": 100, "100": 1000, "1000": 10000}

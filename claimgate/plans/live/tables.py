@@ -12,7 +12,7 @@ from claimgate.operators import gate
 from claimgate.operators.validation import with_errors
 from claimgate.plans.claims.events import usable_rows
 from claimgate.plans.gate.checks import valid_intake
-from claimgate.session import scratch
+from claimgate.scratch import scratch
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.streaming.claim_tables import ClaimState, DecisionMatches, StatusTotals
 from claimgate.streaming.live_table import LiveTable

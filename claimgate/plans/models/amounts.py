@@ -14,18 +14,16 @@ from claimgate.plans.claims.events import submissions
 from claimgate.plans.models.features import (
     CATEGORIES,
     CUTOFF,
+    PRIOR_CLAIMS,
     SOURCE_COLUMNS,
     count_levels,
     hasher,
     with_features,
     with_linear_score,
 )
-from claimgate.session import materialize_measured
+from claimgate.scratch import materialize_measured
 from claimgate.sources.extract import Extract
 
-# Each effect is pulled towards zero as if this many ordinary claims had been seen as well.
-_PRIOR_CLAIMS = 3
-
 log = logging.getLogger(__name__)
 
 
@@ -48,7 +46,7 @@ def predict_amounts(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     if past["spread"]:
         features = hasher(CATEGORIES, past["levels"])
         # Spark divides the penalty by the label's standard deviation.
-        penalty = _PRIOR_CLAIMS * past["spread"] / past["claims"]
+        penalty = PRIOR_CLAIMS * past["spread"] / past["claims"]
         learner = LinearRegression(
             labelCol="log_amount", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4
         )

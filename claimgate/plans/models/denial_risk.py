@@ -20,8 +20,9 @@ from claimgate.plans.models.features import (
     hasher,
     with_features,
     with_linear_score,
+    with_price_level,
 )
-from claimgate.session import materialize, materialize_measured
+from claimgate.scratch import materialize, materialize_measured
 from claimgate.sources.extract import Extract
 
 # The penalty equals a normal prior with this standard deviation on each effect, in log odds.
@@ -34,8 +35,8 @@ log = logging.getLogger(__name__)
 def predict_denials(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """The `denial_probability` of each claim submitted from `cutoff` on, and whether it was `denied`, if known.
 
-    A logistic regression on provider, diagnosis, amount and billing delay learns from the claims that were both
-    submitted and decided before the cutoff.
+    A logistic regression on provider, its price level, diagnosis, amount and billing delay learns from the claims
+    that were both submitted and decided before the cutoff.
     """
     submission = F.min(F.when(has_status(SUBMITTED), F.struct(*EVENT_ORDER, *SOURCE_COLUMNS)))
     decision = F.min(F.when(has_status(*DECISIONS), F.struct(*EVENT_ORDER, "claim_status")))
@@ -53,19 +54,21 @@ def predict_denials(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
         with_features(claims),
         claims=F.count_if(is_past),
         denied=F.count_if(is_past & (F.col("denied") == 1)),
+        mean=F.avg(F.when(is_past, F.col("log_amount"))),
         levels=count_levels(is_past),
     )
-    later = claims.where(F.col("event_ts") >= instant(cutoff))
+    is_later = F.col("event_ts") >= instant(cutoff)
     if 0 < past["denied"] < past["claims"]:
-        features = hasher([*CATEGORIES, "log_amount", "delay_weeks"], past["levels"])
+        features = hasher([*CATEGORIES, "log_amount", "delay_weeks", "price_level"], past["levels"])
+        claims = features.transform(with_price_level(claims, is_past, past["mean"]))
         penalty = 1 / (_PRIOR_SPREAD**2 * past["claims"])
         learner = LogisticRegression(labelCol="denied", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
-        later = with_linear_score(features.transform(later), learner.fit(features.transform(claims.where(is_past))))
+        claims = with_linear_score(claims, learner.fit(claims.where(is_past)))
         probability = 1 / (1 + F.exp(-F.col("score")))
     else:
         # With one outcome or none there is nothing to tell claims apart by.
         probability = F.lit((past["denied"] + 1) / (past["claims"] + 2))
-    return later.select("claim_id", "provider_id", probability.alias("denial_probability"), "denied")
+    return claims.where(is_later).select("claim_id", "provider_id", probability.alias("denial_probability"), "denied")
 
 
 def rate_predictions(predicted: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgate.functions.times import utc_date
+from claimgate.operators.joins import lookup
 from claimgate.plans.claims.events import diagnosis_letter
 
 CUTOFF = datetime(2026, 2, 23, tzinfo=UTC)
@@ -20,6 +21,9 @@ CUTOFF = datetime(2026, 2, 23, tzinfo=UTC)
 SOURCE_COLUMNS = ("provider_id", "diagnosis_code", "service_date", "claim_amount")
 CATEGORIES = ("provider_id", "diagnosis_code", "diagnosis_letter")
 
+PRIOR_CLAIMS = 3
+"""An effect on the price is pulled towards zero as if this many ordinary claims had been seen as well."""
+
 # Longer delays are mostly wrong dates, which must not dominate a linear term.
 _MAX_DELAY_DAYS = 90
 _MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
@@ -37,6 +41,16 @@ def with_features(submissions: DataFrame) -> DataFrame:
     )
 
 
+def with_price_level(claims: DataFrame, is_training: Column, mean_log_amount: float) -> DataFrame:
+    """Add `price_level`: how far the provider's training claims lie above the mean log amount; 0 if it has none.
+
+    A few amounts tell more about a provider than a few decisions do, so small providers can borrow from their likes.
+    """
+    level = F.sum(F.col("log_amount") - mean_log_amount) / (F.count("*") + PRIOR_CLAIMS)
+    providers = claims.where(is_training).groupBy("provider_id").agg(level.alias("price_level"))
+    return lookup(claims, providers, ["provider_id"], ["claim_id"]).fillna({"price_level": 0.0})
+
+
 def count_levels(is_training: Column) -> Column:
     """Aggregate: about how many different providers and diagnoses the training rows have."""
     return sum(F.approx_count_distinct(F.when(is_training, F.col(name))) for name in CATEGORIES)

@@ -13,7 +13,8 @@ from claimgate.contracts.claims import DENIED
 from claimgate.operators.quantiles import median, rank_values, value_count
 from claimgate.plans.claims.events import clean_events, has_status
 from claimgate.plans.models.features import billing_delay_days
-from claimgate.session import in_parallel, materialize_measured
+from claimgate.scratch import materialize_measured
+from claimgate.session import in_parallel
 from claimgate.sources.extract import Extract
 
 TRAITS = ("mean_log_amount", "denied_share", "median_lag_days")

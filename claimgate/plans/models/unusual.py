@@ -13,7 +13,7 @@ from claimgate.operators.dedupe import first_per_key
 from claimgate.operators.validation import valid_records
 from claimgate.plans.claims.events import clean_events
 from claimgate.plans.models.features import SOURCE_COLUMNS, with_features
-from claimgate.session import materialize, materialize_measured
+from claimgate.scratch import materialize, materialize_measured
 from claimgate.sources.extract import AS_OF, Extract
 
 # Each comparison: the peers, and the value compared. A price is first set against its diagnosis, what is left of

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimgate.functions.columns import total
 from claimgate.operators.groups import Groups, previous, running_max
-from claimgate.session import materialize_counted
+from claimgate.scratch import materialize_counted
 from claimgate.sources.extract import Extract
 from claimgate.sources.progress_log import TOTAL_PHASE, parse_progress
 from claimgate.streaming.runner import BATCH_LIMIT, TRIGGER_SECONDS

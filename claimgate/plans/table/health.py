@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER
-from claimgate.functions.columns import total
 from claimgate.functions.times import hours_between, latency_seconds, utc_date, utc_hour
 from claimgate.operators.quantiles import nearest_rank, rank_values, value_count
 from claimgate.operators.summaries import side_by_side
 from claimgate.plans.claims.events import clean_events
-from claimgate.session import materialize_measured
+from claimgate.scratch import materialize_measured
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.extract import Extract
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from claimgate.contracts.claims import EVENT_ID
 from claimgate.functions.times import monday_of, utc_date
 from claimgate.operators.membership import SeenFilter
-from claimgate.session import scratch
+from claimgate.scratch import scratch
 from claimgate.sources.extract import Extract
-from claimgate.sources.storage import save_table
+from claimgate.storage import save_table
 
 COUNTED = {"events": EVENT_ID, "claims": "claim_id", "members": "member_id", "providers": "provider_id"}
 

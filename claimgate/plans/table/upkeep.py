@@ -10,18 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER, Rules, claim_rules
-from claimgate.functions.columns import translate
+from claimgate.functions.columns import any_of, translate
 from claimgate.functions.times import utc_date
-from claimgate.operators.groups import Groups, row_number
-from claimgate.operators.validation import route, with_errors
+from claimgate.operators.dedupe import first_per_key
+from claimgate.operators.joins import lookup
+from claimgate.operators.validation import is_rejected, valid_records, with_errors
 from claimgate.plans.ingestion.sandbox import Sandbox
-from claimgate.session import materialize_counted
+from claimgate.scratch import materialize
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.day_folders import gather_days
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.parquet_table import ROW_ADDRESS, ParquetClaimsTable, day_folder, with_event_day
-from claimgate.sources.storage import Location
+from claimgate.sources.parquet_table import ROW_ADDRESS, ParquetClaimsTable, day_folder, rows_per_folder, with_event_day
 from claimgate.sources.stores import store_once
+from claimgate.storage import Location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 DUPLICATE = "duplicate_event"
@@ -29,6 +30,20 @@ DUPLICATE = "duplicate_event"
 _ROWS_PER_WRITER = 2_000_000
 
 
+def find_damage(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows, which have a `ROW_ADDRESS`, that break a rule or repeat a valid earlier write, with that `reason`.
+
+    First writes are found from ids and addresses alone, and only those of repeated ids are joined back.
+    """
+    order = [*WRITE_ORDER, *ROW_ADDRESS]
+    firsts = first_per_key(valid_records(rows, rules).select(EVENT_ID, *order), [EVENT_ID], order, copies=F.count("*"))
+    repeated = firsts.where(F.col("copies") > 1).select(EVENT_ID, *(F.col(n).alias(f"first_{n}") for n in ROW_ADDRESS))
+    is_repeat = any_of(F.col(name) != F.col(f"first_{name}") for name in ROW_ADDRESS)
+    reason = F.when(is_rejected(), F.col("errors")).when(is_repeat, DUPLICATE)
+    compared = lookup(with_errors(rows, rules), repeated, [EVENT_ID], ROW_ADDRESS)
+    return compared.select(*rows.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+
+
 def repair(table: ParquetClaimsTable, quarantine: Location, rules: Rules) -> int:
     """Move invalid rows, and all but the first write of each event, to `quarantine`. Returns their number.
 
@@ -37,21 +52,16 @@ def repair(table: ParquetClaimsTable, quarantine: Location, rules: Rules) -> int
     """
     table.finish_replacements()
     rows = table.read_with_addresses()
-    valid, invalid = route(with_errors(rows, rules))
-    writes = Groups.by_sample(valid, [EVENT_ID], [*WRITE_ORDER, *ROW_ADDRESS], like=rows)
-    copies = writes.with_columns(copy=row_number()).rows
-    marked = copies.withColumn("reason", F.when(F.col("copy") > 1, DUPLICATE)).drop("copy")
-    sorted_out, count = materialize_counted(marked.unionByName(invalid.withColumnRenamed("errors", "reason")))
-
-    kept = F.isnull("reason")
-    per_day = sorted_out.groupBy(day_folder()).agg(F.count_if(kept), F.count("reason").alias("removed"))
-    damaged = per_day.where(F.col("removed") > 0).collect()
-    if damaged:
-        expected = {folder: rows_kept for folder, rows_kept, _ in damaged}
-        store_once(sorted_out.where(~kept), quarantine, ROW_ADDRESS)
-        survivors = sorted_out.where(kept & day_folder().isin(*expected))
-        table.replace_days(gather_days(survivors, EVENT_DAY, count), expected)
-    return sum(day.removed for day in damaged)
+    damage = materialize(find_damage(rows, rules))
+    losses = rows_per_folder(damage)
+    if losses:
+        store_once(damage, quarantine, ROW_ADDRESS)
+        damaged_days = rows.where(day_folder().isin(*losses))
+        sizes = rows_per_folder(damaged_days)
+        survivors = damaged_days.join(damage.select(*ROW_ADDRESS), list(ROW_ADDRESS), "left_anti")
+        arranged = gather_days(survivors, EVENT_DAY, "event_ts", sum(sizes.values()), like=damaged_days)
+        table.replace_days(arranged, {folder: sizes[folder] - lost for folder, lost in losses.items()})
+    return sum(losses.values())
 
 
 def repair_claims_table(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
@@ -76,9 +86,8 @@ def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) ->
     if not files_per_day:
         return 0
     rows = table.read_with_addresses().where(day_folder().isin(*files_per_day))
-    expected = dict(rows.groupBy(day_folder()).count().collect())
     # One task writes each new file, so a large day is spread over as many tasks as it has files.
-    table.replace_days(_spread(rows, day_folder(), files_per_day, ROW_ADDRESS), expected)
+    table.replace_days(_spread(rows, day_folder(), files_per_day, ROW_ADDRESS), rows_per_folder(rows))
     return len(files_per_day)
 
 

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, POSITION, TOPIC
 from claimgate.contracts.schema import Contract
 from claimgate.functions.columns import total
-from claimgate.functions.times import instant, whole_seconds_between
+from claimgate.functions.times import instant, micros, utc_hour, whole_seconds_between
 from claimgate.operators import gate
-from claimgate.operators.dedupe import narrow_to
-from claimgate.operators.groups import Groups, lookup, previous
+from claimgate.operators.groups import Groups, previous
+from claimgate.operators.joins import lookup, narrow_to
 from claimgate.operators.letters import parse_letters
-from claimgate.session import broadcast_if_small, materialize, materialize_measured
+from claimgate.scratch import materialize, materialize_measured
+from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.storage import collect_settings
+from claimgate.storage import collect_settings
 
 
 def find_gaps(messages: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _sunk_positions(stored: DataFrame, letter_positions: DataFrame) -> DataFrame
 
 def _with_read_offset(messages: DataFrame, sunk: DataFrame) -> DataFrame:
     marks = sunk.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("read_offset"))
-    return messages.join(broadcast_if_small(marks), "kafka_partition", "left")
+    return lookup(messages, marks, ["kafka_partition"], ["kafka_offset"])
 
 
 def _is_pending() -> Column:
@@ -63,9 +64,9 @@ def resume_offsets(
     messages: DataFrame, stored: DataFrame, dead_letters: DataFrame, topic: str = TOPIC
 ) -> dict[int, int]:
     """Where to start each partition when the checkpoint is lost: just past the last offset in either sink."""
-    firsts = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
+    firsts = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("kafka_offset"))
     marked = _with_read_offset(firsts, _sunk_positions(stored, _letter_positions(dead_letters, topic)))
-    starts = marked.select("kafka_partition", F.coalesce(F.col("read_offset") + 1, "first_offset"))
+    starts = marked.select("kafka_partition", F.coalesce(F.col("read_offset") + 1, "kafka_offset"))
     return dict(collect_settings(starts, "topic partitions"))
 
 
@@ -92,6 +93,44 @@ def consumer_lag(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) ->
     return measure_lag(extract.messages, extract.stored, extract.dead_letters, clock)
 
 
+def schedule_expiry(
+    messages: DataFrame,
+    stored: DataFrame,
+    dead_letters: DataFrame,
+    clock: datetime,
+    retention: timedelta,
+    topic: str = TOPIC,
+) -> DataFrame:
+    """The unread messages by the hour in which the topic will drop them, and the pace that still saves them.
+
+    `needed_rate` is the messages per second at which a job that starts at `clock`, oldest message first, is through
+    an hour's messages before the first of them expires. It is null where that moment has passed.
+    """
+    expires_at = F.timestamp_micros(F.unix_micros("kafka_ts") + micros(retention))
+    hours = (
+        _with_read_offset(messages, _sunk_positions(stored, _letter_positions(dead_letters, topic)))
+        .where(_is_pending())
+        .groupBy(utc_hour(expires_at).alias("expiry_hour"))
+        .agg(F.count("*").alias("messages"), F.min(expires_at).alias("first_expiry"))
+    )
+    # The window sees one row per hour of retention.
+    so_far = F.sum("messages").over(Window.orderBy("expiry_hour"))
+    seconds_left = whole_seconds_between(instant(clock), "first_expiry")
+    return hours.select(
+        "expiry_hour",
+        "messages",
+        so_far.alias("messages_by_then"),
+        seconds_left.alias("seconds_left"),
+        F.when(seconds_left > 0, so_far / seconds_left).alias("needed_rate"),
+    )
+
+
+def backlog_expiry(spark: SparkSession, data_dir: str, clock: datetime = AS_OF, retention_days: float = 7) -> DataFrame:
+    """When the topic's retention will drop unread messages, and how fast the job must run to lose none."""
+    extract = Extract(spark, data_dir)
+    return schedule_expiry(extract.messages, extract.stored, extract.dead_letters, clock, timedelta(retention_days))
+
+
 def reconcile(
     messages: DataFrame, stored: DataFrame, dead_letters: DataFrame, versions: Sequence[Contract], topic: str = TOPIC
 ) -> DataFrame:
@@ -128,3 +167,34 @@ def topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every retained message: stored, dead-lettered, dropped as a repeat, not yet read, or lost."""
     extract = Extract(spark, data_dir)
     return reconcile(extract.messages, extract.stored, extract.dead_letters, extract.registry.versions())
+
+
+def compare_with_messages(stored: DataFrame, messages: DataFrame, versions: Sequence[Contract]) -> DataFrame:
+    """Stored rows whose message is still in the topic, counted per partition by their `finding`.
+
+    A row is 'faithful' if it holds the message's values, 'altered' if it has `differing_fields`, and 'undecodable'
+    if the message is no record and should never have been stored. Messages past the table's last are not decoded.
+    """
+    fields = schemas.CLAIM.names
+    read = _with_read_offset(messages, stored).where(~_is_pending())
+    sent = gate.decode(read, versions).select(*POSITION, "decode_error", F.struct(*fields).alias("sent"))
+    oldest = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("oldest"))
+    retained = lookup(stored, oldest, ["kafka_partition"], ["kafka_offset"]).where("kafka_offset >= oldest")
+
+    differing = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col("sent")[name]), name) for name in fields))
+    finding = F.when(F.isnotnull("decode_error"), "undecodable").when(differing == "", "faithful").otherwise("altered")
+    return (
+        retained.groupBy(*POSITION, *fields)
+        .count()
+        .join(sent, list(POSITION))
+        .withColumn("finding", finding)
+        .withColumn("differing_fields", F.when(F.col("finding") == "altered", differing))
+        .groupBy("kafka_partition", "finding", "differing_fields")
+        .agg(F.sum("count").alias("row_count"), F.min("kafka_offset").alias("first_offset"))
+    )
+
+
+def stored_row_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stored rows hold what their messages said, which a match of positions alone doesn't prove."""
+    extract = Extract(spark, data_dir)
+    return compare_with_messages(extract.stored, extract.messages, extract.registry.versions())

@@ -15,7 +15,7 @@ from claimgate.operators.dedupe import first_per_key
 from claimgate.operators.groups import Groups, running_max
 from claimgate.operators.summaries import share_of
 from claimgate.plans.gate.checks import accepted_messages
-from claimgate.session import materialize_counted
+from claimgate.scratch import materialize_counted
 from claimgate.sources.extract import AS_OF, Extract
 
 # Each band of delay, with the number of seconds below which it applies.

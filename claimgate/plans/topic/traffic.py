@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import SUBJECT
-from claimgate.contracts.registry import TableRegistry
 from claimgate.functions.columns import total, translate
 from claimgate.functions.times import utc_hour
 from claimgate.functions.wire import frame_schema_id
 from claimgate.operators.summaries import share_of
 from claimgate.sources.extract import Extract
+from claimgate.sources.registry import Registry
 
 UNFRAMED = -1
 
@@ -45,7 +45,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_partitions(Extract(spark, data_dir).messages)
 
 
-def count_schema_ids(messages: DataFrame, registry: TableRegistry, subject: str = SUBJECT) -> DataFrame:
+def count_schema_ids(messages: DataFrame, registry: Registry, subject: str = SUBJECT) -> DataFrame:
     """Messages per hour of arrival and schema id, with the standing of that id. No body is decoded."""
     schema_id = F.col("schema_id")
     versions = {contract.schema_id: contract.version for contract in registry.versions(subject)}

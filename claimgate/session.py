@@ -1,21 +1,14 @@
-"""The Spark session for command-line runs, and shared scratch space for any session."""
+"""The Spark session for command-line runs, and ways to keep the cores of any session busy."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.sources.storage import Location, save_table
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
-
 _MIN_ROWS_PER_TASK = 5_000
 
 
@@ -27,53 +20,12 @@ def build_session(app_name: str = "claimgate") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Recording the call site of every expression takes a noticeable part of a small micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
 
-def scratch(spark: SparkSession, purpose: str) -> Location:
-    """A fresh place, reachable from every executor, under the folder that `spark.checkpoint.dir` names."""
-    return Location(spark, _shared_folder(spark)) / "claimgate" / f"{purpose}-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimgate-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space and read them back.
-
-    That cuts the lineage, survives the loss of any executor, and tells the planner the true size of the rows, so
-    that it broadcasts them only while they are small.
-    """
-    return save_table(rows, scratch(rows.sparkSession, "rows"))
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, also giving aggregates of the rows without a second pass over them."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, count=F.count("*"))
-    return stored, measured["count"]
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize narrow rows for a join, and have them broadcast if they turn out to be few."""
-    stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
-
-
 def spread_thin_scan(rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Repartition rows of a file scan that would leave most cores idle, ahead of costly work on every row.
 

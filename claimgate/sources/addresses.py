@@ -7,11 +7,11 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import SparkSession
 
 from claimgate.contracts.claims import DEAD_LETTER_TOPIC, TOPIC
-from claimgate.contracts.registry import Registry, ServiceRegistry, TableRegistry
 from claimgate.sources.catalog_table import CatalogClaimsTable, IcebergClaimsTable
 from claimgate.sources.claims_table import ClaimsTable
 from claimgate.sources.dead_letters import DeadLetters, FileDeadLetters, TopicDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
+from claimgate.sources.registry import Registry, ServiceRegistry, TableRegistry
 from claimgate.sources.topics import FileTopic, KafkaTopic, Topic
 
 _CATALOGS = {"catalog": CatalogClaimsTable, "iceberg": IcebergClaimsTable}

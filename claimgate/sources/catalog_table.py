@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimgate.contracts.schema import Field
-from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
 from claimgate.sources.day_folders import Days, gather_days
-from claimgate.sources.storage import empty_frame
+from claimgate.storage import empty_frame
 
 
 class CatalogClaimsTable(ClaimsTable):
@@ -56,12 +55,12 @@ class CatalogClaimsTable(ClaimsTable):
     def _within(self, rows: DataFrame, days: Days) -> DataFrame:
         return rows.where(days.hold_date(F.col(EVENT_DAY)))
 
-    def _arranged(self, rows: DataFrame, batch_rows: int | None) -> DataFrame:
-        return gather_days(rows.withColumn(EVENT_DAY, utc_date("event_ts")), EVENT_DAY, batch_rows)
+    def _arranged(self, rows: DataFrame, batch_rows: int | None, like: DataFrame | None) -> DataFrame:
+        return gather_days(rows, EVENT_DAY, "event_ts", batch_rows, like)
 
-    def append(self, rows: DataFrame, batch_rows: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch_rows: int | None = None, like: DataFrame | None = None) -> int:
         written = Observation()
-        arranged = self._arranged(rows.select(*self.schema.names), batch_rows)
+        arranged = self._arranged(rows.select(*self.schema.names), batch_rows, like)
         arranged.observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         return written.get["rows"]
 
@@ -78,7 +77,7 @@ class IcebergClaimsTable(CatalogClaimsTable):
     def _within(self, rows: DataFrame, days: Days) -> DataFrame:
         return rows.where(days.hold_time(F.col("event_ts")))
 
-    def _arranged(self, rows: DataFrame, batch_rows: int | None) -> DataFrame:
+    def _arranged(self, rows: DataFrame, batch_rows: int | None, like: DataFrame | None) -> DataFrame:
         return rows
 
     def commits(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimgate.contracts.claims import ARRIVAL_ORDER, EVENT_ID
-from claimgate.contracts.compatibility import require_backward_compatible
+from claimgate.contracts.compatibility import require_readable
 from claimgate.contracts.schema import Contract, ContractError, Field
 from claimgate.functions.times import instant, utc_date, utc_today
 from claimgate.operators.dedupe import first_absent
@@ -57,8 +57,12 @@ class ClaimsTable(ABC):
         """The rows as they are now, of all days or only of `days`."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, batch_rows: int | None = None) -> int:
-        """Add rows without any check, and return their number. `batch_rows`, if known, bounds that number."""
+    def append(self, rows: DataFrame, batch_rows: int | None = None, like: DataFrame | None = None) -> int:
+        """Add rows without any check, and return their number.
+
+        `batch_rows`, if known, bounds that number, and `like` is the batch that the rows were taken from. Both only
+        help to spread the write evenly.
+        """
 
     @abstractmethod
     def commits(self) -> DataFrame:
@@ -92,7 +96,7 @@ class ClaimsTable(ABC):
         self, events: DataFrame, clock: datetime, horizon: Horizon | None = None, batch_rows: int | None = None
     ) -> int:
         """Add what is `missing` and return the number of new rows. No row is ever updated: the first write wins."""
-        return self.append(self.missing(events, clock, horizon, batch_rows), batch_rows)
+        return self.append(self.missing(events, clock, horizon, batch_rows), batch_rows, like=events)
 
     def evolve(self, current: Contract, target: Contract) -> None:
         """Prepare a table of `current` rows for rows of `target`, or refuse and leave it untouched.
@@ -100,7 +104,7 @@ class ClaimsTable(ABC):
         New fields become columns with the contract's defaults, and dropped fields keep theirs. Renamed and retyped
         fields are refused even if compatible, because they need new files: `lift` the rows into a new table.
         """
-        require_backward_compatible(target.schema_text, current)
+        require_readable(target, current)
         types = {column.name: column.dataType for column in self.schema}
         for field in target.fields:
             stored_as = field.name_among(types)

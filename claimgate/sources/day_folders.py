@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimgate.functions.columns import any_of
-from claimgate.functions.times import SECONDS_PER_DAY
+from claimgate.contracts.claims import POSITION
+from claimgate.functions.columns import any_of, translate
+from claimgate.functions.times import SECONDS_PER_DAY, utc_date
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location, empty_frame, read_parquet
+from claimgate.storage import Location, empty_frame, read_parquet
+
+SMALL_BATCH_ROWS = 200_000
 
-_SMALL_BATCH_ROWS = 200_000
 _SMALL_BATCH_WRITERS = 16
+_SHARDS_PER_CORE = 4
 
 
 def day_number(day: date) -> int:
@@ -57,15 +60,29 @@ def read_days(folder: Location, schema: StructType, day_column: str, days: Days
     return rows.where(days.hold_date(F.col(day_column)))
 
 
-def gather_days(rows: DataFrame, day_column: str, batch_rows: int | None) -> DataFrame:
-    """Bring each day's rows together before a write, so that a day gets few files.
+def gather_days(
+    rows: DataFrame, day_column: str, time_column: str, batch_rows: int | None, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the UTC day of `time_column`, and arrange at most `batch_rows` rows so that a write gives each day few files.
 
-    Rebalancing splits a day that is too large for one task. It would also merge a whole small batch into one task,
-    whose time then goes into opening one file after another, so a batch known to be small is spread by day instead.
+    A small batch is spread by day, because its time goes into opening files. In a larger one, days that would hold
+    up the write are salted, and Spark splits whatever is still too large for a task. Those days are found in
+    `like`, if given: rows distributed like `rows` that are cheaper to scan.
     """
-    if batch_rows is None or batch_rows > _SMALL_BATCH_ROWS:
-        return rows.hint("rebalance", day_column)
-    return rows.repartition(_SMALL_BATCH_WRITERS, day_column)
+    dated = rows.withColumn(day_column, utc_date(time_column))
+    if batch_rows is None:
+        return dated.hint("rebalance", day_column)
+    if batch_rows <= SMALL_BATCH_ROWS:
+        return dated.repartition(_SMALL_BATCH_WRITERS, day_column)
+
+    writers = _SHARDS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    day_key = F.xxhash64(utc_date(time_column))
+    needed = F.ceil(F.count("*") / max(SMALL_BATCH_ROWS / 4, batch_rows / writers))
+    days = (rows if like is None else like).groupBy(day_key).agg(needed.alias("shards"))
+    # Fewer than `writers` days can each hold more than one writer's share.
+    busy_days = dict(days.where(F.col("shards") > 1).collect())
+    salted = dated.withColumn("_shard", F.pmod(F.xxhash64(*POSITION), translate(day_key, busy_days)))
+    return salted.hint("rebalance", 4 * writers, day_column, "_shard").drop("_shard")
 
 
 def _may_hold(days: Days, partition_value: str) -> bool:

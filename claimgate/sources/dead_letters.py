@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimgate.functions.times import utc_date
-from claimgate.operators.dedupe import narrow_to
 from claimgate.operators.groups import Groups, row_number
+from claimgate.operators.joins import narrow_to
 from claimgate.operators.letters import SOURCE, with_letters
 from claimgate.sources import schemas
 from claimgate.sources.day_folders import Days, gather_days, read_days
-from claimgate.sources.storage import Location, append_parquet
 from claimgate.sources.topics import Topic
+from claimgate.storage import Location, append_parquet
 
 _ARRIVAL_DAY = "arrival_day"
 _STORED = schemas.struct_of(
@@ -43,14 +43,13 @@ class FileDeadLetters:
         self.location = Location(spark, location)
 
     def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
-        arrived = rejected.withColumn(_ARRIVAL_DAY, utc_date("kafka_ts"))
-        count, first_day = arrived.agg(F.count("*"), F.unix_date(F.min(_ARRIVAL_DAY))).first()
+        count, first_day = rejected.agg(F.count("*"), F.unix_date(utc_date(F.min("kafka_ts")))).first()
         if not count:
             return 0
-        letters = with_letters(arrived, source_topic, clock).withColumn("dlq_ts", F.current_timestamp())
+        letters = with_letters(rejected, source_topic, clock).withColumn("dlq_ts", F.current_timestamp())
         known = narrow_to(self.stored(Days(first_day)), letters, SOURCE, count)
-        new = letters.select(*_STORED.names, _ARRIVAL_DAY).join(known, list(SOURCE), "left_anti")
-        return append_parquet(gather_days(new, _ARRIVAL_DAY, count), self.location, [_ARRIVAL_DAY])
+        new = gather_days(letters.join(known, list(SOURCE), "left_anti"), _ARRIVAL_DAY, "kafka_ts", count, rejected)
+        return append_parquet(new.select(*_STORED.names, _ARRIVAL_DAY), self.location, [_ARRIVAL_DAY])
 
     def stored(self, days: Days | None = None) -> DataFrame:
         """Each `letter` beside its source position, in no order. It is cheaper than `read`."""

@@ -1,7 +1,9 @@
-"""An extract: one folder with a deployment's topics, table, logs and registry as Parquet."""
+"""An extract: one folder that gives a deployment's topics, table, logs and registry to the jobs."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -9,76 +11,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimgate.contracts.claims import POSITION
-from claimgate.contracts.registry import TableRegistry
 from claimgate.session import spread_thin_scan
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location
+from claimgate.sources.addresses import open_dead_letters, open_registry, open_table, open_topic
+from claimgate.sources.progress_log import read_progress_lines
+from claimgate.sources.registry import Registry
 from claimgate.sources.topics import Archive
+from claimgate.storage import Location
 
 AS_OF = datetime(2026, 3, 10, 15, tzinfo=UTC)
 """The clock of jobs over an extract, unless they are given another. A fixed clock makes their results repeatable."""
 
+ADDRESS_FILE = "addresses.json"
+
+
+@dataclass(frozen=True)
+class Addresses:
+    """The inputs that are read from a running deployment, each with an address as the commands take it."""
+
+    registry: str | None = None
+    topic: str | None = None
+    table: str | None = None
+    dead_letters: str | None = None
+    progress_logs: str | None = None
+
 
 class Extract:
-    """Each table is `<folder>/<name>.parquet`, a file or a folder of files."""
+    """Each input is `<folder>/<name>.parquet`, a file or a folder of files, unless `ADDRESS_FILE` has its address."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        self.folder = Location(spark, folder)
+        listed = self.folder / ADDRESS_FILE
+        self.addresses = Addresses(**json.loads(listed.read_text())) if listed.exists() else Addresses()
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def _archive(self, name: str, schema: StructType) -> Archive:
+        return Archive(self.folder / f"{name}.parquet", schema)
 
     @cached_property
-    def registry(self) -> TableRegistry:
-        return TableRegistry(self.spark, self._path("contract_registry"))
+    def registry(self) -> Registry:
+        return open_registry(self.spark, self.addresses.registry or f"{self.folder}/contract_registry.parquet")
 
     @cached_property
     def topic(self) -> Archive:
         """The framed messages that the claims topic retains."""
-        return Archive(Location(self.spark, self._path("claim_messages")), schemas.MESSAGES)
+        if self.addresses.topic:
+            return open_topic(self.spark, self.addresses.topic).snapshot()
+        return self._archive("claim_messages", schemas.MESSAGES)
 
     @cached_property
     def intake_topic(self) -> Archive:
         """Typed but unchecked claim records from a second topic."""
-        return Archive(Location(self.spark, self._path("claim_intake")), schemas.INTAKE)
+        return self._archive("claim_intake", schemas.INTAKE)
 
-    @property
+    @cached_property
     def messages(self) -> DataFrame:
-        return self._read("claim_messages", schemas.MESSAGES)
+        return self.topic.read()
 
-    @property
+    @cached_property
     def messages_to_decode(self) -> DataFrame:
         """`messages`, in enough partitions to decode them on all cores."""
         return spread_thin_scan(self.messages, POSITION)
 
-    @property
+    @cached_property
     def intake(self) -> DataFrame:
-        return self._read("claim_intake", schemas.INTAKE)
+        return self.intake_topic.read()
 
-    @property
+    @cached_property
     def stored(self) -> DataFrame:
         """The rows of the claims table, with whatever repeats and nulls earlier runs left in it."""
-        return self._read("claim_events", schemas.CLAIMS_TABLE)
+        if self.addresses.table:
+            return open_table(self.spark, self.addresses.table).read().select(*schemas.CLAIMS_TABLE.names)
+        return self._archive("claim_events", schemas.CLAIMS_TABLE).read()
 
-    @property
+    @cached_property
+    def commits(self) -> DataFrame:
+        """The commit history of the claims table."""
+        if self.addresses.table:
+            return open_table(self.spark, self.addresses.table).commits()
+        return self._archive("table_commits", schemas.COMMITS).read()
+
+    @cached_property
     def dead_letters(self) -> DataFrame:
         """The dead-letter topic, in enough partitions to parse it on all cores."""
-        return spread_thin_scan(self._read("dead_letters", schemas.DEAD_LETTERS), ["dlq_offset"])
+        if self.addresses.dead_letters:
+            return open_dead_letters(self.spark, self.addresses.dead_letters).read()
+        return spread_thin_scan(self._archive("dead_letters", schemas.DEAD_LETTERS).read(), ["dlq_offset"])
 
-    @property
-    def commits(self) -> DataFrame:
-        return self._read("table_commits", schemas.COMMITS)
-
-    @property
+    @cached_property
     def progress_lines(self) -> DataFrame:
         """The lines of the progress logs, in enough partitions to parse them on all cores."""
-        return spread_thin_scan(self._read("progress_lines", schemas.PROGRESS_LINES), ["log_name", "line_no"])
+        if self.addresses.progress_logs:
+            return read_progress_lines(self.spark, self.addresses.progress_logs)
+        return spread_thin_scan(self._archive("progress_lines", schemas.PROGRESS_LINES).read(), ["log_name", "line_no"])
 
-    @property
+    @cached_property
     def proposals(self) -> DataFrame:
         """Drafts for the next version of the claims contract."""
-        return self._read("contract_proposals", schemas.PROPOSALS)
+        return self._archive("contract_proposals", schemas.PROPOSALS).read()

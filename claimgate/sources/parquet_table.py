@@ -18,12 +18,13 @@ from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
 from claimgate.sources.day_folders import Days, gather_days, read_days
-from claimgate.sources.storage import Location, append_parquet, empty_frame, read_parquet
+from claimgate.storage import Location, append_parquet, empty_frame, read_parquet
 
 ROW_ADDRESS = ("file_id", "row_index")
 """Columns that tell even exact copies apart: a hash of a row's file, and its place in that file."""
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_FILES = schemas.with_day(schemas.BINARY_FILES, EVENT_DAY)
 
 
 def day_folder() -> Column:
@@ -31,6 +32,11 @@ def day_folder() -> Column:
     return F.concat(F.lit(f"{EVENT_DAY}="), F.nvl(F.col(EVENT_DAY).cast("string"), F.lit(_NULL_DAY)))
 
 
+def rows_per_folder(rows: DataFrame) -> dict[str, int]:
+    """The number of rows in each `day_folder`."""
+    return dict(rows.groupBy(EVENT_DAY).count().select(day_folder(), "count").collect())
+
+
 def with_event_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn(EVENT_DAY, utc_date("event_ts"))
 
@@ -92,8 +98,8 @@ class ParquetClaimsTable(ClaimsTable):
 
     def day_sizes(self) -> DataFrame:
         """The `files` and `bytes` of each `event_day` as they are now. No file is opened."""
-        columns = f"path string, modificationTime timestamp_ltz, length bigint, content binary, {EVENT_DAY} date"
-        files = self.spark.read.format("binaryFile").schema(columns).load(self.location.path)
+        listing = self.spark.read.format("binaryFile").schema(_FILES)
+        files = listing.load(self.location.path) if self.location.holds_data() else empty_frame(self.spark, _FILES)
         return files.groupBy(EVENT_DAY).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def missing(self, *args, **settings) -> DataFrame:
@@ -101,8 +107,8 @@ class ParquetClaimsTable(ClaimsTable):
         self.finish_replacements()
         return super().missing(*args, **settings)
 
-    def append(self, rows: DataFrame, batch_rows: int | None = None) -> int:
-        return self.append_as_arranged(gather_days(with_event_day(rows), EVENT_DAY, batch_rows))
+    def append(self, rows: DataFrame, batch_rows: int | None = None, like: DataFrame | None = None) -> int:
+        return self.append_as_arranged(gather_days(rows, EVENT_DAY, "event_ts", batch_rows, like))
 
     def append_as_arranged(self, rows: DataFrame) -> int:
         """Add rows that carry their `event_day`, in one file per day and partition of `rows`."""
@@ -121,8 +127,7 @@ class ParquetClaimsTable(ClaimsTable):
         """
         work = self._notes / "replacements" / uuid.uuid4().hex
         rows.select(*self.schema.names, EVENT_DAY).write.partitionBy(EVENT_DAY).parquet((work / "new").path)
-        written = read_days(work / "new", self.schema, EVENT_DAY, None)
-        counted = dict(written.groupBy(day_folder()).count().collect())
+        counted = rows_per_folder(read_days(work / "new", self.schema, EVENT_DAY, None))
         if counted != {folder: count for folder, count in expected_rows.items() if count}:
             raise RuntimeError(f"the files in {work} don't hold the expected rows; the table was left as it is")
         (work / "pending.json").create_text(json.dumps(dict(expected_rows)))

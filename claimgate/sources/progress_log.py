@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from claimgate.functions.strict_text import json_integer, with_json_object
 from claimgate.operators.groups import Groups, row_number
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
 
 TOTAL_PHASE = "triggerExecution"
 """The phase that spans a whole micro-batch."""

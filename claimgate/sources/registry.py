@@ -14,27 +14,32 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import SUBJECT
-from claimgate.contracts.compatibility import is_record_schema, require_backward_compatible
+from claimgate.contracts.compatibility import DEFAULT_LEVEL, is_record_schema, require_compatible
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location, append_parquet, collect_settings, read_parquet
+from claimgate.storage import Location, append_parquet, collect_settings, read_parquet
 
 _TIMEOUT_SECONDS = 30
 
 
 class Registry(ABC):
-    """Versions of contracts under their subjects. A new version must be able to read the one before it."""
+    """Versions of contracts under their subjects. By default a new version must read the one before it."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @property
+    @abstractmethod
+    def contracts(self) -> list[Contract]:
+        """The contracts of all subjects."""
+
     @abstractmethod
     def _registered(self, subject: str) -> list[Contract]:
         """The subject's versions, oldest first; none if it is unknown."""
 
     @abstractmethod
-    def _add(self, draft: Contract) -> Contract:
-        """Store a checked draft, and return it with the schema id that it got."""
+    def _add(self, draft: Contract, level: str | None) -> Contract:
+        """Store a draft that was checked at `level`, and return it with the schema id that it got."""
 
     def versions(self, subject: str = SUBJECT) -> list[Contract]:
         """Every version of a subject, oldest first."""
@@ -52,10 +57,10 @@ class Registry(ABC):
                 return contract
         raise ContractError(f"subject {subject} has no version {number}")
 
-    def check(self, schema_text: str, subject: str = SUBJECT) -> Contract:
+    def check(self, schema_text: str, subject: str = SUBJECT, level: str | None = None) -> Contract:
         """The version that already has this schema, or else a draft of the next, whose schema id is still None.
 
-        Raises unless the schema can read the subject's latest version.
+        Raises unless the schema is compatible with the subject's versions at `level`, by default backward.
         """
         if not is_record_schema(self.spark, schema_text):
             raise ContractError("the text is not an Avro record schema")
@@ -63,17 +68,16 @@ class Registry(ABC):
         for contract in earlier:
             if json.loads(contract.schema_text) == json.loads(schema_text):
                 return contract
-        if earlier:
-            require_backward_compatible(schema_text, earlier[-1])
         draft = Contract(subject, earlier[-1].version + 1 if earlier else 1, None, schema_text)
+        require_compatible(draft, earlier, level or DEFAULT_LEVEL)
         if not draft.fields:
             raise ContractError("a contract needs at least one field")
         return draft
 
-    def register(self, schema_text: str, subject: str = SUBJECT) -> Contract:
+    def register(self, schema_text: str, subject: str = SUBJECT, level: str | None = None) -> Contract:
         """Add a schema that passes `check` as the subject's next version. A known schema is not added again."""
-        contract = self.check(schema_text, subject)
-        return self._add(contract) if contract.schema_id is None else contract
+        contract = self.check(schema_text, subject, level)
+        return self._add(contract, level) if contract.schema_id is None else contract
 
 
 class TableRegistry(Registry):
@@ -85,7 +89,6 @@ class TableRegistry(Registry):
 
     @cached_property
     def contracts(self) -> list[Contract]:
-        """The contracts of all subjects, read once."""
         rows = collect_settings(read_parquet(self.location, schemas.REGISTRY), "registry entries")
         entries = ((row.subject, row.schema_version, json.loads(row.entry)) for row in sorted(rows))
         return [Contract(subject, version, entry["id"], entry["schema"]) for subject, version, entry in entries]
@@ -93,7 +96,7 @@ class TableRegistry(Registry):
     def _registered(self, subject: str) -> list[Contract]:
         return [contract for contract in self.contracts if contract.subject == subject]
 
-    def _add(self, draft: Contract) -> Contract:
+    def _add(self, draft: Contract, level: str | None) -> Contract:
         added = replace(draft, schema_id=max((contract.schema_id for contract in self.contracts), default=0) + 1)
         entry = {"subject": added.subject, "version": added.version, "id": added.schema_id, "schema": added.schema_text}
         values = map(F.lit, (added.subject, added.version, json.dumps(entry)))
@@ -110,26 +113,35 @@ class ServiceRegistry(Registry):
         super().__init__(spark)
         self.url = url.rstrip("/")
 
-    def _ask(self, subject: str, version: int | None = None, body: dict | None = None):
-        url = f"{self.url}/subjects/{quote(subject, safe='')}/versions" + ("" if version is None else f"/{version}")
+    def _ask(self, *path: object, method: str = "GET", body: dict | None = None):
+        url = "/".join([self.url, *(quote(str(part), safe="") for part in path)])
         data = None if body is None else json.dumps(body).encode()
-        with urlopen(Request(url, data, {"Content-Type": "application/json"}), timeout=_TIMEOUT_SECONDS) as answer:
+        request = Request(url, data, {"Content-Type": "application/json"}, method=method)
+        with urlopen(request, timeout=_TIMEOUT_SECONDS) as answer:
             return json.load(answer)
 
+    @property
+    def contracts(self) -> list[Contract]:
+        return [contract for subject in self._ask("subjects") for contract in self._registered(subject)]
+
     def _registered(self, subject: str) -> list[Contract]:
         try:
-            numbers = self._ask(subject)
+            numbers = self._ask("subjects", subject, "versions")
         except HTTPError as error:
             if error.code != 404:
                 raise
             return []
-        entries = (self._ask(subject, number) for number in sorted(numbers))
+        entries = (self._ask("subjects", subject, "versions", number) for number in sorted(numbers))
         return [Contract(subject, entry["version"], entry["id"], entry["schema"]) for entry in entries]
 
-    def _add(self, draft: Contract) -> Contract:
+    def _add(self, draft: Contract, level: str | None) -> Contract:
+        if level:
+            # The service checks the draft again, at the level that it holds for the subject.
+            self._ask("config", draft.subject, method="PUT", body={"compatibility": level})
         try:
-            return replace(draft, schema_id=self._ask(draft.subject, body={"schema": draft.schema_text})["id"])
+            added = self._ask("subjects", draft.subject, "versions", method="POST", body={"schema": draft.schema_text})
         except HTTPError as error:
             if error.code not in (409, 422):
                 raise
             raise ContractError(f"the registry turned the schema down ({error.reason})") from error
+        return replace(draft, schema_id=added["id"])

@@ -42,3 +42,4 @@ COMMITS = struct_of(
 PROGRESS_LINES = struct_of(log_name=_TEXT, line_no=_LONG, line_text=_TEXT)
 REGISTRY = struct_of(subject=_TEXT, schema_version=_INT, entry=_TEXT)
 PROPOSALS = struct_of(proposal_id=_LONG, schema_text=_TEXT)
+BINARY_FILES = struct_of(path=_TEXT, modificationTime=_TIME, length=_LONG, content=T.BinaryType())

@@ -8,8 +8,10 @@ import re
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import batched
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,9 +20,10 @@ from pyspark.sql.types import StructType
 
 from claimgate.contracts.claims import ARRIVAL_ORDER, POSITION, TOPIC
 from claimgate.functions.columns import any_of
+from claimgate.scratch import scratch
 from claimgate.session import spread_thin_scan
 from claimgate.sources import schemas
-from claimgate.sources.storage import Location, append_parquet, collect_settings
+from claimgate.storage import Location, append_parquet, collect_settings, save_table
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 """Where a new stream begins. A mapping gives each partition's first offset."""
@@ -54,6 +57,9 @@ class Topic(Source, Protocol):
     def publish(self, messages: DataFrame) -> int:
         """Send each row's `msg_key` and `raw_value`, and return the number of messages."""
 
+    def snapshot(self) -> Archive:
+        """The retained messages as files, for a job that reads them more than once."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -92,6 +98,11 @@ class KafkaTopic:
         counted.write.save(format="kafka", mode="append", **self._options(topic=self.name))
         return sent.get["messages"]
 
+    def snapshot(self) -> Archive:
+        folder = scratch(self.spark, "topic")
+        save_table(self.read(), folder)
+        return Archive(folder, schemas.MESSAGES)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -178,6 +189,9 @@ class FileTopic:
         self.release(segments if count else [])
         return count
 
+    def snapshot(self) -> Archive:
+        return Archive(self.location, self.schema)
+
     def stage(self, records: DataFrame, count: int) -> list[Location]:
         """Cut `count` records that already have positions into segments, in arrival order and not yet visible."""
         if not count:
@@ -186,16 +200,25 @@ class FileTopic:
         ordered = records.select(*self.schema.names).repartitionByRange(segments, *ARRIVAL_ORDER)
         return self._write_segments(ordered.sortWithinPartitions(*ARRIVAL_ORDER))[0]
 
-    def release(self, segments: Sequence[Location]) -> None:
-        """Make staged segments visible to readers, in the given order."""
-        for segment in segments:
-            self._last_stamp = max(self._last_stamp + 1, time.time_ns() // 1_000_000)
-            visible = self.location / segment.name
-            segment.set_modified_ms(self._last_stamp)
-            segment.move_to(visible)
-            if visible.modified_ms() != self._last_stamp:
-                # Object stores stamp a file themselves, to the second, when it is moved.
-                time.sleep(1)
+    def release(self, segments: Sequence[Location], together: int = 1) -> None:
+        """Make staged segments visible to readers, in the given order.
+
+        While no stream is running, as many as one micro-batch will take can be moved `together`.
+        """
+        with ThreadPoolExecutor() as pool:
+            for group in batched(segments, together):
+                first = max(self._last_stamp + 1, time.time_ns() // 1_000_000)
+                stamps = list(range(first, first + len(group)))
+                self._last_stamp = stamps[-1]
+                if list(pool.map(self._move_in, group, stamps)) != stamps:
+                    # Object stores stamp a file themselves, to the second, when it is moved.
+                    time.sleep(1)
+
+    def _move_in(self, segment: Location, stamp: int) -> int:
+        visible = self.location / segment.name
+        segment.set_modified_ms(stamp)
+        segment.move_to(visible)
+        return visible.modified_ms()
 
     def _write_segments(self, records: DataFrame) -> tuple[list[Location], int]:
         staging = self.location / "_staged" / uuid.uuid4().hex

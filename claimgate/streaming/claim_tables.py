@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from claimgate.contracts.claims import ARRIVAL_ORDER, DECISIONS, DENIED, EVENT_ID, SUBMITTED
 from claimgate.functions.times import instant, micros, micros_between, utc_hour
 from claimgate.operators.dedupe import first_absent, last_per_key
-from claimgate.operators.groups import Groups, group_sum, running_min
+from claimgate.operators.groups import Groups, running_min
 from claimgate.operators.validation import is_rejected
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
 from claimgate.streaming.live_table import LiveTable, News, first_arrivals
 
 
@@ -21,7 +21,7 @@ class EventTable(LiveTable):
     """A live table that can be fed by a stream or by batch jobs, but not by both."""
 
     def news_of(self, checked: DataFrame) -> DataFrame:
-        return first_arrivals(checked.where(~is_rejected()), self.log.schema.names)
+        return first_arrivals(checked.where(~is_rejected()), [EVENT_ID], self.log.schema.names)
 
     def load(self, events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> int:
         """Apply the events that were not applied before, the first in `order` of each id. Returns the batch id."""
@@ -91,13 +91,13 @@ class ClaimState(EventTable):
 class DecisionMatches(EventTable):
     """Each submission with the first decision on its claim that happened within `deadline` after it.
 
-    A decision may arrive any time before or after its submission, so a batch rematches the claims that it touches.
+    A decision may arrive any time before or after its submission. So the table keeps the decisions too, and a
+    batch rematches the claims that it touches and writes the matches that changed.
     """
 
     NEWS = "claim_event_id string, claim_id string, claim_status string, event_ts timestamp"
-    COLUMNS = """submission_id string, claim_id string, submitted_at timestamp, decision_id string,
-        decided_at timestamp, decision string"""
-    KEYS = ("submission_id",)
+    COLUMNS = f"{NEWS}, match struct<event_ts: timestamp, claim_event_id: string, claim_status: string>"
+    KEYS = (EVENT_ID,)
 
     def __init__(self, location: Location, deadline: timedelta = timedelta(hours=24)):
         super().__init__(location)
@@ -105,23 +105,26 @@ class DecisionMatches(EventTable):
 
     def changes(self, news: News) -> DataFrame:
         status = F.col("claim_status")
-        earlier = news.narrow(self.log.read([n for n in self.log.batch_ids if n < news.batch_id]), "claim_id")
-        events = (
-            news.rows.withColumn("fresh", F.lit(1))
-            .unionByName(earlier.withColumn("fresh", F.lit(0)))
-            .where(status.isin(SUBMITTED, *DECISIONS))
-            .withColumns({"latest_first": -F.unix_micros("event_ts"), "is_submission": status == SUBMITTED})
-        )
+        fresh = news.rows.where(status.isin(SUBMITTED, *DECISIONS)).withColumn("match", F.lit(None))
+        order = {"latest_first": -F.unix_micros("event_ts"), "is_submission": status == SUBMITTED}
+        events = self.with_stored(fresh, news, "claim_id").withColumns(order)
         # Walking back in time, with decisions before simultaneous submissions, the least decision so far is the next.
-        claims = Groups.by_sample(events, ["claim_id"], ["latest_first", "is_submission", EVENT_ID]).with_columns(
-            next=running_min(F.when(status != SUBMITTED, F.struct("event_ts", EVENT_ID, "claim_status"))),
-            fresh_events=group_sum("fresh"),
+        claims = Groups.by_sample(events, ["claim_id"], [*order, EVENT_ID]).with_columns(
+            next=running_min(F.when(status != SUBMITTED, F.struct("event_ts", EVENT_ID, "claim_status")))
         )
-        match = F.when(micros_between("event_ts", "next.event_ts") <= micros(self.deadline), F.col("next"))
-        return (
-            claims.rows.where(F.col("is_submission") & (F.col("fresh_events") > 0))
-            .select(EVENT_ID, "claim_id", "event_ts", match[EVENT_ID], match["event_ts"], match["claim_status"])
-            .toDF(*self.table.schema.names)
+        in_time = micros_between("event_ts", "next.event_ts") <= micros(self.deadline)
+        match = F.when(F.col("is_submission") & in_time, F.col("next"))
+        return claims.rows.where(F.col("is_fresh") | ~match.eqNullSafe(F.col("match"))).withColumn("match", match)
+
+    def read(self) -> DataFrame:
+        submissions = self.table.read().where(F.col("claim_status") == SUBMITTED)
+        return submissions.select(
+            F.col(EVENT_ID).alias("submission_id"),
+            "claim_id",
+            F.col("event_ts").alias("submitted_at"),
+            F.col("match.claim_event_id").alias("decision_id"),
+            F.col("match.event_ts").alias("decided_at"),
+            F.col("match.claim_status").alias("decision"),
         )
 
     def outcomes(self, clock: datetime) -> DataFrame:

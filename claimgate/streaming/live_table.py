@@ -11,29 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimgate.contracts.claims import ARRIVAL_ORDER, EVENT_ID
-from claimgate.operators.dedupe import narrow_to
-from claimgate.sources.storage import Location
+from claimgate.contracts.claims import ARRIVAL_ORDER
+from claimgate.operators.joins import narrow_to
 from claimgate.sources.stores import BatchLog, KeyedTable
+from claimgate.storage import Location
 from claimgate.streaming.runner import StreamSettings, running
 
 
-def first_arrivals(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each event id's first arrival in a stream, emitted once, in update mode.
+def first_arrivals(records: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each key's first arrival in a stream, emitted once, in update mode.
 
-    `dropDuplicates` would keep an arbitrary one of the copies in a micro-batch, and copies can differ. An aggregate
-    picks the earliest instead, and an id is new exactly while all its copies came in the same micro-batch.
+    `dropDuplicates` would shuffle every copy and keep an arbitrary one of those in a micro-batch. An aggregate
+    collapses them before the shuffle and picks the earliest. A key is new exactly while all its copies came in the
+    same micro-batch.
     """
     batch_time = F.col("_batch_time")
     return (
-        events.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(EVENT_ID)
+        records.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
         .agg(
-            F.min_by(F.struct(*(c for c in columns if c != EVENT_ID)), F.struct(*ARRIVAL_ORDER)).alias("first"),
+            F.min_by(F.struct(*(c for c in columns if c not in keys)), F.struct(*ARRIVAL_ORDER)).alias("first"),
             (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
         )
         .where("is_new")
-        .select(EVENT_ID, "first.*")
+        .select(*keys, "first.*")
     )
 
 
@@ -45,10 +46,6 @@ class News:
     rows: DataFrame
     count: int
 
-    def narrow(self, stored: DataFrame, *keys: str) -> DataFrame:
-        """Drop, where that is cheap, stored rows whose keys the batch doesn't touch."""
-        return narrow_to(stored, self.rows, keys, self.count)
-
 
 class LiveTable(ABC):
     """Each batch's news is logged and then folded into a keyed table. Both steps happen once per batch id.

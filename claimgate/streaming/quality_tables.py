@@ -12,8 +12,8 @@ from claimgate.functions.columns import has_text, total
 from claimgate.functions.times import floor_div, micros, micros_between
 from claimgate.operators.gate import ENVELOPE_CODES
 from claimgate.operators.validation import is_rejected
-from claimgate.sources.storage import Location
-from claimgate.streaming.live_table import LiveTable, News
+from claimgate.storage import Location
+from claimgate.streaming.live_table import LiveTable, News, first_arrivals
 
 
 class RejectionAlerts(LiveTable):
@@ -71,7 +71,7 @@ class ProviderSessions(LiveTable):
 
     def news_of(self, checked: DataFrame) -> DataFrame:
         known = checked.where(has_text("provider_id")).withColumn("is_rejected", is_rejected())
-        return known.select(*self.log.schema.names, *POSITION).dropDuplicates(list(POSITION))
+        return first_arrivals(known, POSITION, self.log.schema.names)
 
     def changes(self, news: News) -> DataFrame:
         slot = floor_div(F.unix_micros("kafka_ts"), micros(self.gap))

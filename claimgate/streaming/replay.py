@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from claimgate.sources.storage import Location
 from claimgate.sources.topics import MAX_SEGMENT_ROWS, MIN_SEGMENT_ROWS, Archive, FileTopic, Source
+from claimgate.storage import Location
 from claimgate.streaming.runner import StreamSettings
 
 BatchLimit = Callable[[int], int]
@@ -85,7 +85,7 @@ class Replay:
     def release(self, segments: int | None = None) -> Replay:
         """Let the next segments arrive, by default all that are left."""
         due = self.waiting[:segments]
-        self.topic.release(due)
+        self.topic.release(due, together=self.settings.batch_limit // self.topic.segment_rows)
         del self.waiting[: len(due)]
         self.released += len(due)
         return self

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -11,15 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimgate.scratch import scratch_scope
 from claimgate.sources.progress_log import ProgressRecorder
-from claimgate.sources.storage import Location
 from claimgate.sources.topics import Source, Start
+from claimgate.storage import Location
 
 TRIGGER_SECONDS = 5
 BATCH_LIMIT = 50_000
 
 _LISTENER_TIMEOUT_SECONDS = 120
 
+# Streams start one at a time, because each changes the session's settings for that moment.
+_starting = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -44,13 +49,18 @@ def running(
     """Run the stream for the length of a `with` block. Afterwards it is stopped and its progress log is complete."""
     spark, name = stream.sparkSession, f"claimgate-{uuid.uuid4().hex}"
     pace = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.trigger_seconds:.3f} seconds"}
-    writer = stream.writeStream.queryName(name).outputMode("update").foreachBatch(handle_batch).trigger(**pace)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, batch_id)
+
+    writer = stream.writeStream.queryName(name).outputMode("update").foreachBatch(handle_and_tidy_up).trigger(**pace)
     with ExitStack() as cleanup:
         recorder = ProgressRecorder(settings.progress_log, name) if settings.progress_log else None
         if recorder:
             spark.streams.addListener(recorder)
             cleanup.callback(spark.streams.removeListener, recorder)
-        with _state_store_defaults(spark):
+        with _starting, _state_store_defaults(spark):
             query = writer.start(checkpointLocation=settings.checkpoint.path)
         try:
             yield query

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from claimgate.operators import groups
-from claimgate.sources.storage import Location
+from claimgate.storage import Location
 from tests import extracts
+from tests.running import tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "6g")
         # Thousands of tiny jobs never repay the optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -64,9 +65,9 @@ def awkward_files(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_blocks(monkeypatch) -> None:
-    """Make a few dozen rows count as a large group, so that small inputs take the paths meant for hot keys."""
-    monkeypatch.setattr(groups, "BLOCK_ROWS", 16)
+def small_blocks():
+    with tiny_limits():
+        yield
 
 
 @pytest.fixture

@@ -20,8 +20,8 @@ from claimgate.contracts.claims import STATUSES, SUBJECT, TOPIC
 from claimgate.contracts.schema import Contract
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF
-from claimgate.sources.storage import Location, save_table
 from claimgate.sources.topics import Archive
+from claimgate.storage import Location, save_table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 TABLES = {

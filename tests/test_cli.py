@@ -9,7 +9,7 @@ import pytest
 
 from claimgate.cli import COMMANDS, main
 from claimgate.plans import extract_jobs
-from claimgate.sources.extract import AS_OF
+from claimgate.sources.extract import ADDRESS_FILE, AS_OF
 from tests.compare import assert_same_rows, sql_rows, table_rows
 from tests.extracts import V1, V2, schema_text
 
@@ -62,6 +62,8 @@ def test_contracts_are_checked_before_they_are_registered(run, tmp_path):
     assert "claim_amount" in run("register-contract", tmp_path / "text", registry=registry, status=1)
     run("register-contract", tmp_path / "second", registry=registry)
     assert json.loads(run("latest-contract", registry=registry)) == {"id": 2, "version": 2}
+    assert json.loads(run("show-schema", registry=registry)) == json.loads(V2.schema_text)
+    assert json.loads(run("register-contract", registry=registry)) == {"id": 1, "version": 1}
 
 
 def test_ingest_then_report_then_compact(spark, run, site, awkward_files, tmp_path):
@@ -135,3 +137,30 @@ def test_every_job_is_listed_and_can_be_run_by_name(spark, run, awkward_files, t
     assert [line.split()[0] for line in run("jobs").splitlines()] == sorted(extract_jobs())
     run("run", "offset_gaps", data=awkward_files, output=tmp_path / "gaps")
     assert_same_rows(spark.read.parquet(str(tmp_path / "gaps")), sql_rows(awkward_files, "offset_gaps"))
+
+
+def test_a_job_takes_its_clock_and_settings_from_the_command_line(spark, run, awkward_files, tmp_path):
+    run("run", "validate_claims", data=awkward_files, clock=CLOCK, output=tmp_path / "errors")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "errors")), sql_rows(awkward_files, "validate_claims"))
+    run("run", "dead_letter_peek", data=awkward_files, set="count=7", output=tmp_path / "letters")
+    assert spark.read.parquet(str(tmp_path / "letters")).count() == 7
+    with pytest.raises(SystemExit, match="no setting called top"):
+        run("run", "dead_letter_peek", data=awkward_files, set="top=7")
+
+
+def test_reports_run_on_a_deployment_through_its_addresses(spark, run, site, awkward_files, tmp_path):
+    run("ingest", **site, **sinks(tmp_path), checkpoint=tmp_path / "checkpoint", drain=True)
+    addresses = {"topic": site["topic"], "registry": site["registry"], **sinks(tmp_path)}
+    addresses["progress_logs"] = tmp_path / "checkpoint" / "progress.jsonl"
+    (tmp_path / ADDRESS_FILE).write_text(json.dumps(addresses, default=str))
+
+    def report(name: str):
+        return extract_jobs()[name](spark, str(tmp_path))
+
+    rows, letters = (len(sql_rows(awkward_files, f"stream_ingest_{sink}")) for sink in ("claims", "dead_letters"))
+    outcomes = Counter(row.outcome for row in report("topic_reconciliation").collect())
+    assert (outcomes["stored"], outcomes["dead_lettered"], outcomes["lost"]) == (rows, letters, 0)
+    assert {row.finding for row in report("stored_row_fidelity").collect()} == {"faithful"}
+    assert report("commit_cadence").first().records == rows
+    assert report("progress_summary").first().total_rows == outcomes.total()
+    assert_same_rows(report("stream_ingest_claims"), sql_rows(awkward_files, "stream_ingest_claims"))

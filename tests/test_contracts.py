@@ -2,20 +2,22 @@
 
 import io
 import json
+from contextlib import suppress
 from urllib.error import HTTPError
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from claimgate.contracts.compatibility import conflicts, is_record_schema
-from claimgate.contracts.registry import TableRegistry
+from claimgate.contracts.claims import first_schema
+from claimgate.contracts.compatibility import LEVELS, conflicts, is_record_schema
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.operators.evolution import lift
 from claimgate.plans.gate.contract_change import assess_proposals, contract_change_impact
 from claimgate.sources import schemas
 from claimgate.sources.addresses import open_registry
 from claimgate.sources.extract import Extract
+from claimgate.sources.registry import TableRegistry
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.extracts import PLACE, STATUS_TYPE, V1, V2, claim, encode, entry, frame, message, schema_text
 
@@ -29,6 +31,7 @@ def renamed(**attributes) -> str:
 
 
 THREE_STATUSES = STATUS_TYPE | {"symbols": ["SUBMITTED", "APPROVED", "DENIED"]}
+RENAMED_STATUS = STATUS_TYPE | {"name": "State"}
 DRAFTS = {
     "unchanged": (draft(), True),
     "reordered": (renamed(fields=json.loads(draft())["fields"][::-1]), True),
@@ -53,12 +56,12 @@ DRAFTS = {
     "symbol lost with default": (draft(claim_status={"type": THREE_STATUSES | {"default": "DENIED"}}), True),
     "symbol lost inside a union": (draft(claim_status={"type": ["null", THREE_STATUSES]}), False),
     "enum as text": (draft(claim_status={"type": "string"}), False),
-    "enum renamed with alias": (draft(claim_status={"type": STATUS_TYPE | {"name": "State", "aliases": ["Status"]}}), True),
+    "enum renamed with alias": (draft(claim_status={"type": RENAMED_STATUS | {"aliases": ["Status"]}}), True),
     "record renamed with alias": (renamed(name="Bill", aliases=["Claim"]), True),
 }
 # Avro's specification demands matching names, although the Java reader is lenient about it.
 NAME_CLASHES = {
-    "enum renamed": (draft(claim_status={"type": STATUS_TYPE | {"name": "State"}}), False),
+    "enum renamed": (draft(claim_status={"type": RENAMED_STATUS}), False),
     "record renamed": (renamed(name="Bill"), False),
 }
 
@@ -155,29 +158,55 @@ def test_registry_accepts_only_backward_compatible_versions(spark, folder):
     assert [(c.version, c.schema_id) for c in (first, second, other)] == [(1, 1), (2, 2), (1, 3)]
 
 
+@pytest.mark.parametrize(
+    ("case", "accepted_at"),
+    [
+        ("new field with default", set(LEVELS)),
+        ("dropped field", {"BACKWARD", "BACKWARD_TRANSITIVE", "NONE"}),
+        ("new field without default", {"FORWARD", "FORWARD_TRANSITIVE", "NONE"}),
+        ("default removed", {"BACKWARD", "FORWARD", "FORWARD_TRANSITIVE", "FULL", "NONE"}),
+        ("amount as text", {"NONE"}),
+    ],
+)
+def test_each_compatibility_level_accepts_its_own_changes(spark, empty, case, accepted_at):
+    registry, accepted = Extract(spark, empty).registry, set()
+    for level in LEVELS:
+        with suppress(ContractError):
+            registry.check(DRAFTS[case][0], level=level)
+            accepted.add(level)
+    assert accepted == accepted_at
+
+
+def test_the_built_in_schema_is_version_one():
+    assert json.loads(first_schema()) == json.loads(V1.schema_text)
+
+
 @pytest.fixture
 def service(monkeypatch):
     """Answers in place of a registry service that holds version 1, and lists the bodies that were posted to it."""
     base, posted = f"https://registry.example/subjects/{V1.subject}/versions", []
-    answers = {base: "[1]", f"{base}/1": entry(V1)}
+    answers = {base: "[1]", f"{base}/1": entry(V1), "https://registry.example/subjects": json.dumps([V1.subject])}
 
     def answer(request, timeout):
+        if (request.method, request.full_url) == ("PUT", f"https://registry.example/config/{V1.subject}"):
+            posted.append(json.loads(request.data))
+            return io.StringIO("{}")
         if request.full_url not in answers:
             raise HTTPError(request.full_url, 404, "Not Found", None, None)
         if not request.data:
             return io.StringIO(answers[request.full_url])
         posted.append(json.loads(request.data))
-        if len(posted) > 1:
+        if sum("schema" in body for body in posted) > 1:
             raise HTTPError(request.full_url, 409, "Conflict", None, None)
         return io.StringIO(json.dumps({"id": V2.schema_id}))
 
-    monkeypatch.setattr("claimgate.contracts.registry.urlopen", answer)
+    monkeypatch.setattr("claimgate.sources.registry.urlopen", answer)
     return posted
 
 
 def test_a_registry_service_is_read_and_gets_only_compatible_versions(spark, service):
     registry = open_registry(spark, "https://registry.example/")
-    assert registry.versions() == [V1]
+    assert registry.versions() == registry.contracts == [V1]
     with pytest.raises(ContractError, match="not registered"):
         registry.latest("other-subject")
     with pytest.raises(ContractError, match="claim_amount"):
@@ -189,6 +218,11 @@ def test_a_registry_service_is_read_and_gets_only_compatible_versions(spark, ser
         registry.register(V2.schema_text)
 
 
+def test_a_chosen_level_is_set_at_the_service_before_the_schema_is_sent(spark, service):
+    open_registry(spark, "https://registry.example").register(V2.schema_text, level="FULL")
+    assert service == [{"compatibility": "FULL"}, {"schema": V2.schema_text}]
+
+
 def test_lift_fills_defaults_and_keeps_other_columns(spark):
     columns = schemas.struct_of(V1.spark_schema, schemas.POSITION)
     rows = frame(spark, [claim(kafka_partition=3, kafka_offset=4)], columns)

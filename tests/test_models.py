@@ -121,6 +121,10 @@ def test_models_give_sound_values_on_little_or_no_history(spark, request, data,
     assert all(0 < row.expected_amount < math.inf for row in amounts)
 
 
+def lag_days(event: dict) -> float:
+    return (event["event_ts"].date() - event["service_date"]) / timedelta(days=1)
+
+
 def spread_of(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((points[labels == label] - points[labels == label].mean(0)) ** 2).sum() for label in set(labels))
 
@@ -146,7 +150,7 @@ def test_provider_segments_are_nearly_as_tight_as_the_best_split(spark, request,
             "provider_id": provider,
             "mean_log_amount": statistics.mean(math.log(event["claim_amount"]) for event in events),
             "denied_share": statistics.fmean(event["claim_status"] == DENIED for event in events),
-            "median_lag_days": statistics.median((e["event_ts"].date() - e["service_date"]).days for e in events),
+            "median_lag_days": statistics.median(map(lag_days, events)),
         }
         for provider, events in grouped(sql_rows(data_dir, "clean_events"), "provider_id").items()
         if len(events) >= 20

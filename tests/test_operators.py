@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimgate.operators import dedupe, groups, quantiles
+from claimgate.operators import dedupe, groups, joins, quantiles
 from claimgate.operators.graphs import Forest, connected_components
 from claimgate.operators.groups import Groups
 from claimgate.operators.membership import SeenFilter
@@ -62,9 +62,11 @@ def test_sampling_cuts_a_hot_group_evenly_and_leaves_the_others_whole(spark, mon
     assert max(block["count"] for block in cut) < 2000
 
 
-def test_lookup_equals_a_left_join(spark, skewed):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_lookup_equals_a_left_join(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table = skewed.where("key NOT LIKE '%1' OR key IS NULL").groupBy("key").agg(F.max("place").alias("last"))
-    assert_same_rows(groups.lookup(skewed, table, ["key"], ["place"]), rows_of(skewed.join(table, "key", "left")))
+    assert_same_rows(joins.lookup(skewed, table, ["key"], ["place"]), rows_of(skewed.join(table, "key", "left")))
 
 
 def test_order_statistics_equal_those_of_the_standard_library(spark):
@@ -92,7 +94,7 @@ def test_order_statistics_equal_those_of_the_standard_library(spark):
     assert_same_rows(measured, [*expected, {"size": 0, "median": None, "p95": None, "p90": None}])
 
 
-@pytest.mark.parametrize("batch_rows", [None, 5, dedupe.MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("batch_rows", [None, 5, joins.MAX_BROADCAST_KEYS + 1])
 def test_first_absent_is_the_same_with_and_without_a_broadcast(spark, batch_rows):
     batch = spark.createDataFrame([("a", 2), ("a", 1), ("A", 3), ("b", 4), ("b ", 5)], "key string, place int")
     stored = spark.createDataFrame([("b",), ("b",), (None,)], "key string")

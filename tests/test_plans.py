@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from claimgate.operators import dedupe
+from claimgate.operators import dedupe, joins
 from claimgate.plans import extract_jobs
 from claimgate.plans.claims.events import clean_events
-from claimgate.session import materialize, scratch, spread_thin_scan
+from claimgate.scratch import materialize
+from claimgate.session import spread_thin_scan
 from claimgate.sources.extract import Extract
 
 JOBS = extract_jobs()
@@ -50,10 +51,10 @@ def test_copies_are_collapsed_before_they_are_shuffled(spark, awkward, plan_of):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize(("batch_rows", "broadcasts"), [(100, 1), (dedupe.MAX_BROADCAST_KEYS + 1, 0), (None, 0)])
+@pytest.mark.parametrize(("batch_rows", "broadcasts"), [(100, 1), (joins.MAX_BROADCAST_KEYS + 1, 0), (None, 0)])
 def test_a_batch_is_broadcast_only_while_it_is_known_to_be_small(spark, awkward, plan_of, batch_rows, broadcasts):
     extract = Extract(spark, awkward)
-    narrowed = dedupe.narrow_to(extract.stored, extract.intake, ["claim_event_id"], batch_rows)
+    narrowed = joins.narrow_to(extract.stored, extract.intake, ["claim_event_id"], batch_rows)
     assert plan_of(narrowed).count("BroadcastExchange") == broadcasts
 
 
@@ -63,5 +64,8 @@ def test_only_a_large_scan_in_few_tasks_is_spread(spark, plan_of, rows, files, s
     assert plan_of(spread_thin_scan(scan, ["id"])).count("Exchange") == shuffles
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert scratch(spark, "test").path.startswith(spark.conf.get("spark.checkpoint.dir"))
+@pytest.mark.parametrize(("text_bytes", "broadcasts"), [(10, 1), (joins.MAX_BROADCAST_BYTES // 64, 0)])
+def test_a_lookup_table_is_broadcast_by_its_size_in_memory(spark, plan_of, session_settings, text_bytes, broadcasts):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = spark.range(64).selectExpr("id", f"repeat(CAST(id % 10 AS STRING), {text_bytes}) AS text")
+    assert plan_of(joins.lookup(spark.range(100), table, ["id"], ["id"])).count("BroadcastExchange") == broadcasts

@@ -74,4 +74,5 @@ def test_every_record_goes_exactly_one_way(records):
 
 def test_today_is_the_clocks_utc_date(records, errors):
     already_tomorrow = AS_OF.astimezone(timezone(timedelta(hours=13)))
-    assert dict(with_errors(records, claim_rules(already_tomorrow)).select("kafka_offset", "errors").collect()) == errors
+    checked = with_errors(records, claim_rules(already_tomorrow))
+    assert dict(checked.select("kafka_offset", "errors").collect()) == errors

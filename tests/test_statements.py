@@ -1,14 +1,23 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from claimgate.plans import extract_jobs
 from claimgate.plans.statements import has_statement
 from tests.compare import assert_same_rows, sql_rows
+from tests.running import run_selected_jobs, tiny_limits
+
 
-JOBS = extract_jobs()
+@pytest.fixture(scope="module", params=["sample", "awkward_files", "empty"])
+def extract_and_runs(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    with tiny_limits() if request.param == "awkward_files" else nullcontext():
+        return data_dir, run_selected_jobs(request, spark, data_dir)
 
 
-@pytest.mark.parametrize("name", sorted(filter(has_statement, JOBS)))
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, name))
+@pytest.mark.parametrize("name", sorted(filter(has_statement, extract_jobs())))
+def test_job_matches_its_statement(extract_and_runs, name):
+    data_dir, runs = extract_and_runs
+    assert_same_rows(runs[name].result().rows, sql_rows(data_dir, name))

@@ -3,7 +3,6 @@
 import json
 import math
 from dataclasses import replace
-from datetime import timedelta
 from unittest.mock import MagicMock
 
 import pytest
@@ -12,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from claimgate.contracts.claims import claim_rules
 from claimgate.operators.letters import distinct_letters, parse_letters
 from claimgate.operators.validation import valid_records, with_errors
-from claimgate.plans import extract_jobs
 from claimgate.plans.ingestion.drills import CrashingLetters, ingest_load_test
 from claimgate.plans.ingestion.sandbox import Sandbox
 from claimgate.plans.ingestion.streams import stream_progress_log
@@ -29,6 +27,7 @@ from claimgate.streaming.replay import Replay, as_backlog, play_back
 from claimgate.streaming.runner import running
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.extracts import V2, archive, claim, encode, frame, message
+from tests.running import run_selected_jobs, tiny_limits
 
 
 def in_four_batches(records: int) -> int:
@@ -56,6 +55,12 @@ def batches_of(replay: Replay) -> list[list[tuple]]:
     return batches
 
 
+@pytest.fixture(scope="module")
+def runs_in_small_batches(request, spark, awkward_files):
+    with tiny_limits():
+        return run_selected_jobs(request, spark, awkward_files, batch_limit=in_four_batches)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -70,9 +75,8 @@ def batches_of(replay: Replay) -> list[list[tuple]]:
         "stream_rejection_alerts",
     ],
 )
-def test_batch_boundaries_do_not_matter(spark, awkward, name):
-    result = extract_jobs()[name](spark, awkward, batch_limit=in_four_batches)
-    assert_same_rows(result, sql_rows(awkward, name))
+def test_batch_boundaries_do_not_matter(runs_in_small_batches, awkward_files, name):
+    assert_same_rows(runs_in_small_batches[name].result().rows, sql_rows(awkward_files, name))
 
 
 def test_a_replay_keeps_arrival_order_and_the_batch_limit(spark, folder):

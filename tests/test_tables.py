@@ -14,11 +14,11 @@ from claimgate.plans.table.upkeep import DUPLICATE, compact, compact_claims_tabl
 from claimgate.sources import schemas
 from claimgate.sources.catalog_table import CatalogClaimsTable
 from claimgate.sources.claims_table import Horizon
-from claimgate.sources.day_folders import Days, day_number
+from claimgate.sources.day_folders import Days, day_number, gather_days
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.parquet_table import ParquetClaimsTable, with_event_day
-from claimgate.sources.storage import Location, append_parquet
 from claimgate.sources.stores import BatchLog, KeyedTable
+from claimgate.storage import Location, append_parquet
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.extracts import V1, V2, claim, frame, schema_text
 
@@ -103,7 +103,7 @@ def test_commit_history_continues_across_writers(spark, parquet_table):
     parquet_table.insert_absent(events(spark, a=0, b=1), AS_OF)
     ParquetClaimsTable(spark, parquet_table.location).insert_absent(events(spark, a=0), AS_OF)
     history = parquet_table.commits().where("committed_at IS NOT NULL").drop("committed_at").collect()
-    assert [tuple(row) for row in history] == [(1, None, "append", 2, 2), (2, 1, "append", None, None)]
+    assert sorted(map(tuple, history)) == [(1, None, "append", 2, 2), (2, 1, "append", None, None)]
 
 
 def test_a_missing_table_is_an_error(spark, folder):
@@ -144,6 +144,18 @@ def test_an_append_ignores_the_task_output_that_a_crashed_job_left_behind(spark,
     assert spark.read.parquet(folder.path).count() == 2
 
 
+@pytest.mark.parametrize("hot_time", [AS_OF, None])
+def test_a_hot_day_is_shared_among_writers_and_quiet_days_are_kept_whole(spark, session_settings, hot_time):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    number = F.col("id")
+    time = F.when(number % 3 == 0, F.lit(hot_time)).otherwise(F.timestamp_seconds(number % 100 * 86400))
+    rows = spark.range(900_000).withColumns({"kafka_partition": F.lit(0), "kafka_offset": number, "event_ts": time})
+    arranged = gather_days(rows, "day", "event_ts", 900_000).select("day", F.spark_partition_id().alias("writer"))
+    writers = dict(arranged.groupBy("day").agg(F.count_distinct("writer")).collect())
+    assert writers.pop(hot_time and hot_time.date()) >= 4
+    assert list(writers.values()) == [1] * 100
+
+
 def test_each_append_can_be_read_on_its_own(spark, parquet_table):
     parquet_table.insert_absent(events(spark, a=0, b=1), AS_OF)
     parquet_table.insert_absent(events(spark, b=1, c=0), AS_OF)
