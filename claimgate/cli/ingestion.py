@@ -68,7 +68,7 @@ def publish_records(spark: SparkSession, args: Namespace) -> None:
     if isinstance(topic, FileTopic):
         topic.create(segment_rows=args.segment_rows)
     faults = Faults(args.fault_ratio, args.fault_kinds, args.seed) if args.fault_ratio else None
-    print_summary(**asdict(publish(records, contract, topic, Location(spark, args.quarantine), faults)))
+    print_summary(**asdict(publish(records, contract, topic, Location(spark, args.quarantine), faults, args.rate)))
 
 
 def import_topic(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +124,7 @@ COMMANDS = (
     Command(
         "publish",
         publish_records,
-        ("--records", "--registry", "--subject", "--topic", "--quarantine", "--segment-rows", *_FAULTS),
+        ("--records", "--registry", "--subject", "--topic", "--quarantine", "--segment-rows", "--rate", *_FAULTS),
     ),
     Command("import-topic", import_topic, ("--messages", "--topic", "--segment-rows")),
     Command("ingest", ingest, ("--topic", *_GATE, *_SINKS, "--checkpoint", "--start", *_PACE)),

@@ -32,17 +32,20 @@ FROM_SINKS = "sinks"
 
 
 def moment(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it has an offset."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def start(text: str) -> str | dict[int, int]:
+    """A named starting point, or PARTITION=OFFSET pairs separated by commas."""
     if text in ("earliest", "latest", FROM_SINKS):
         return text
     return {int(partition): int(offset) for partition, offset in (pair.split("=") for pair in text.split(","))}
 
 
 def setting(text: str) -> tuple[str, str]:
+    """A NAME=VALUE pair."""
     name, value = text.split("=", 1)
     return name, value
 
@@ -103,6 +106,7 @@ OPTIONS = {
     },
     "--strict": _flag("fail on a malformed line instead of counting it"),
     # Drills and upkeep
+    "--rate": {"type": float, "help": "most messages to send per second (default: no limit)"},
     "--fault-ratio": _default(0.0, "share of messages to corrupt, for a drill"),
     "--fault-kinds": {"nargs": "+", "choices": FAULT_KINDS, "default": FAULT_KINDS, "help": "default: all"},
     "--seed": _default(0, "chooses the corrupted messages"),
@@ -130,6 +134,7 @@ class Command:
 
 
 def print_summary(**figures: object) -> None:
+    """Print a command's figures as one line of JSON."""
     print(json.dumps(figures))
 
 

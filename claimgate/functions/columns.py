@@ -22,10 +22,12 @@ def total(value: Column | str) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of any number of conditions; true for none."""
     return _combine(list(conditions) or [F.lit(True)], and_)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of any number of conditions; false for none."""
     return _combine(list(conditions) or [F.lit(False)], or_)
 
 

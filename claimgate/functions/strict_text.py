@@ -53,6 +53,7 @@ def iso_instant(text: Column) -> Column:
 
 
 def without_line_breaks(text: Column | str) -> Column:
+    """The text without any CR or LF, which some encoders put into base64."""
     return F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
 
 

@@ -15,6 +15,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def micros(span: timedelta) -> int:
+    """A span in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -24,10 +25,12 @@ def instant(moment: datetime | Column) -> Column:
 
 
 def from_unix_micros(value: int) -> datetime:
+    """Microseconds since 1970 as a UTC `datetime`."""
     return _EPOCH + timedelta(microseconds=value)
 
 
 def utc_today(clock: datetime) -> date:
+    """The clock's date in UTC."""
     return clock.astimezone(UTC).date()
 
 
@@ -37,22 +40,27 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
+    """The UTC date of a time."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: Column | str) -> Column:
+    """The time at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
 def utc_hour(ts: Column | str) -> Column:
+    """The start of the UTC hour that holds a time."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
 def monday_of(day: Column | str) -> Column:
+    """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The exact difference in microseconds; negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -62,6 +70,7 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The difference in hours, with fractions."""
     return micros_between(start, end) / (SECONDS_PER_HOUR * MICROS_PER_SECOND)
 
 

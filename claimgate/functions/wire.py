@@ -20,6 +20,7 @@ _FLAW = T.StructType([T.StructField("field_name", T.StringType()), T.StructField
 
 
 def header(schema_id: int) -> bytes:
+    """The five bytes that precede a record of this schema."""
     return MAGIC + schema_id.to_bytes(4, "big")
 
 
@@ -38,6 +39,7 @@ def frame_schema_id(message: Column) -> Column:
 
 
 def is_written_with(message: Column, contract: Contract) -> Column:
+    """Whether a message is framed with the contract's schema id."""
     return _starts_with(message, header(contract.schema_id))
 
 

@@ -99,22 +99,27 @@ def running_sum(value: Column | str) -> Scan:
 
 
 def running_max(value: Column | str) -> Scan:
+    """The greatest value up to and including the row."""
     return _running(F.max, value, F.greatest)
 
 
 def running_min(value: Column | str) -> Scan:
+    """The least value up to and including the row."""
     return _running(F.min, value, F.least)
 
 
 def row_number() -> Scan:
+    """The row's place in its group, from 1."""
     return running_sum(F.lit(1))
 
 
 def group_sum(value: Column | str) -> Scan:
+    """The sum over the row's whole group."""
     return _overall(F.sum, value)
 
 
 def group_min(value: Column | str) -> Scan:
+    """The least value in the row's whole group."""
     return _overall(F.min, value)
 
 

@@ -87,4 +87,5 @@ def distinct_letters(parsed: DataFrame, *columns: str) -> DataFrame:
 
 
 def unreadable_letters(parsed: DataFrame) -> DataFrame:
+    """The letters that `parse_letters` could not read, unchanged, for a quarantine."""
     return parsed.where(~F.col("readable")).select("dlq_offset", "letter")

@@ -22,6 +22,8 @@ _BITS_PER_KEY = 5
 
 @dataclass(frozen=True)
 class SeenFilter:
+    """The stored summary of a set of keys. It never misses a key of the set, and admits about 1% of the others."""
+
     location: Location
 
     def build(self, rows: DataFrame, key: str) -> SeenFilter:

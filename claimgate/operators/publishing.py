@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from claimgate.functions.times import utc_today
 NO_FAULT = "none"
 _IDENTITY = (EVENT_ID, *POSITION)
 
+_RATE_PER_SENDER = 20_000
+_BURST_SECONDS = 0.1
+
 # The kinds of fault, and the values that they plant.
 FAULT_KINDS = (
     "negative_amount",
@@ -40,6 +46,29 @@ def to_messages(records: DataFrame, contract: Contract) -> DataFrame:
     return records.withColumns({"msg_key": F.col("member_id"), "raw_value": wire.encode_message(contract)})
 
 
+def paced(messages: DataFrame, rate: float) -> DataFrame:
+    """Let `msg_key` and `raw_value` reach a sink at no more than `rate` messages per second, for a load test.
+
+    As many tasks as the rate calls for each pass on their share in short bursts.
+    """
+    if rate <= 0:
+        raise ValueError(f"the rate must be positive, not {rate}")
+    senders = math.ceil(rate / _RATE_PER_SENDER)
+    burst_rows = math.ceil(_BURST_SECONDS * rate / senders)
+
+    def hold_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = time.monotonic()
+        for batch in batches:
+            for first in range(0, len(batch), burst_rows):
+                burst = batch.slice(first, burst_rows)
+                due = max(due + len(burst) * senders / rate, time.monotonic())
+                time.sleep(max(0.0, due - time.monotonic()))
+                yield burst
+
+    shared = messages.select("msg_key", "raw_value").repartition(senders)
+    return shared.mapInArrow(hold_back, shared.schema)
+
+
 @dataclass(frozen=True)
 class Faults:
     """Corrupt each record with probability `ratio`, by one of `kinds`, all equally likely."""

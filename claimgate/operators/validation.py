@@ -15,6 +15,7 @@ def broken_rules(rules: Rules) -> Column:
 
 
 def with_errors(records: DataFrame, rules: Rules) -> DataFrame:
+    """Add `errors`: the `broken_rules` of each record."""
     return records.withColumn("errors", broken_rules(rules))
 
 
@@ -24,10 +25,12 @@ def valid_records(records: DataFrame, rules: Rules) -> DataFrame:
 
 
 def is_rejected() -> Column:
+    """Whether a checked record's `errors` holds any code."""
     return F.col("errors") != ""
 
 
 def has_error(code: str) -> Column:
+    """Whether a checked record's `errors` holds this code."""
     return F.find_in_set(F.lit(code), "errors") > 0
 
 

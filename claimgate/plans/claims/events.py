@@ -12,6 +12,7 @@ from claimgate.sources import schemas
 
 
 def has_status(*statuses: str) -> Column:
+    """Whether an event has one of the statuses."""
     return F.col("claim_status").isin(*statuses)
 
 

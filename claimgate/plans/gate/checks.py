@@ -16,10 +16,12 @@ from claimgate.sources.extract import AS_OF, Extract
 
 
 def checked_intake(extract: Extract, clock: datetime) -> DataFrame:
+    """Every intake record with its `errors`."""
     return with_errors(extract.intake, claim_rules(clock))
 
 
 def valid_intake(extract: Extract, clock: datetime) -> DataFrame:
+    """The intake records that break no rule, repeats included."""
     return valid_records(extract.intake, claim_rules(clock))
 
 
@@ -34,6 +36,7 @@ def checked_messages(extract: Extract, clock: datetime) -> DataFrame:
 
 
 def accepted_messages(extract: Extract, clock: datetime) -> DataFrame:
+    """The decoded messages that the ingest job accepts, repeats included."""
     return checked_messages(extract, clock).where(~is_rejected())
 
 

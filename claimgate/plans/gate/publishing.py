@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimgate.contracts.claims import POSITION, SUBJECT
 from claimgate.contracts.schema import Contract
 from claimgate.functions.wire import fits_contract
-from claimgate.operators.publishing import Faults, to_messages
+from claimgate.operators.publishing import Faults, paced, to_messages
 from claimgate.plans.gate.checks import valid_intake
 from claimgate.scratch import scratch
 from claimgate.sources.extract import AS_OF, Extract
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Published:
+    """How many records were sent and set aside, and how fast."""
+
     produced: int
     failed: int
     seconds: float
@@ -32,16 +34,21 @@ class Published:
 
 
 def publish(
-    records: DataFrame, contract: Contract, topic: Topic, set_aside: Location, faults: Faults | None = None
+    records: DataFrame,
+    contract: Contract,
+    topic: Topic,
+    set_aside: Location,
+    faults: Faults | None = None,
+    rate: float | None = None,
 ) -> Published:
-    """Send every record that the contract can carry, and write the others to `set_aside`.
+    """Send every record that the contract can carry, at most `rate` per second, and write the others to `set_aside`.
 
     Business rules are the consumer's affair, so a record that breaks them is sent like any other.
     """
     started = time.monotonic()
     fitting = records.where(fits_contract(contract))
     messages = faults.to_messages(fitting, contract, datetime.now(UTC)) if faults else to_messages(fitting, contract)
-    produced = topic.publish(messages)
+    produced = topic.publish(paced(messages, rate) if rate else messages)
     failed = append_parquet(records.where(~fits_contract(contract)).hint("rebalance"), set_aside)
     seconds = time.monotonic() - started
     published = Published(produced, failed, round(seconds, 1), round(produced / seconds, 1))

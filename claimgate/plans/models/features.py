@@ -31,10 +31,12 @@ _SLOTS_PER_LEVEL = 8
 
 
 def billing_delay_days() -> Column:
+    """The days from the service to the UTC date of the event."""
     return F.datediff(utc_date("event_ts"), "service_date")
 
 
 def with_features(submissions: DataFrame) -> DataFrame:
+    """Add `diagnosis_letter`, `log_amount`, and the billing delay as `delay_weeks`."""
     delay = F.least(F.greatest(billing_delay_days(), F.lit(0)), F.lit(_MAX_DELAY_DAYS))
     return submissions.withColumns(
         {"diagnosis_letter": diagnosis_letter(), "log_amount": F.ln("claim_amount"), "delay_weeks": delay / 7}

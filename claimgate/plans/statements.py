@@ -18,8 +18,10 @@ def _texts() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can state this job's result."""
     return name in _texts()
 
 
 def statement(name: str) -> str:
+    """The full text of a statement, with the parts that it names filled in."""
     return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])}\n)", _texts()[name])

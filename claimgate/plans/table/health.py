@@ -41,6 +41,7 @@ def estimate_latency(stored: DataFrame) -> DataFrame:
 
 
 def count_commits(commits: DataFrame) -> DataFrame:
+    """The length of the commit history, to which each micro-batch adds one."""
     return commits.agg(F.count("*").alias("snapshots"))
 
 

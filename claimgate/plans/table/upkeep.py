@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER, Rules, claim_rules
-from claimgate.functions.columns import any_of, translate
+from claimgate.functions.columns import any_of, total
 from claimgate.functions.times import utc_date
 from claimgate.operators.dedupe import first_per_key
 from claimgate.operators.joins import lookup
+from claimgate.operators.summaries import side_by_side
 from claimgate.operators.validation import is_rejected, valid_records, with_errors
 from claimgate.plans.ingestion.sandbox import Sandbox
-from claimgate.scratch import materialize
+from claimgate.scratch import materialize, materialize_measured
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.day_folders import gather_days
 from claimgate.sources.extract import AS_OF, Extract
@@ -71,49 +71,50 @@ def repair_claims_table(spark: SparkSession, data_dir: str, clock: datetime = AS
     return sandbox.table.read()
 
 
-def _spread(rows: DataFrame, group: Column, parts: Mapping[object, int], by: Sequence[str]) -> DataFrame:
-    """Give each value of `group` its number of partitions, shared with no other, and fill them by a hash of `by`."""
-    first_part = dict(zip(parts, accumulate(parts.values(), initial=0)))
-    part = translate(group, first_part) + F.pmod(F.xxhash64(*by), translate(group, parts))
-    return rows.repartitionById(max(1, sum(parts.values())), part.cast("int"))
+def _assign_writers(rows: DataFrame, needs: DataFrame, spread: Sequence[str]) -> DataFrame:
+    """Give each `group` in `needs` its number of `writers`: partitions shared with no other, filled by `spread`.
+
+    Rows of other groups are dropped. The groups are days, so the calendar bounds their number.
+    """
+    planned = needs.withColumn("first_writer", F.sum("writers").over(Window.orderBy("group")) - F.col("writers"))
+    planned, measured = materialize_measured(planned, writers=total("writers"))
+    writer = F.col("first_writer") + F.pmod(F.xxhash64(*spread), F.col("writers"))
+    return rows.join(F.broadcast(planned), "group").repartitionById(max(1, measured["writers"]), writer.cast("int"))
 
 
 def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each day that has more files than its size calls for, and return the number of such days."""
     table.finish_replacements()
     needed = F.ceil(F.col("bytes") / target_bytes)
-    files_per_day = dict(table.day_sizes().where(F.col("files") > needed).select(day_folder(), needed).collect())
-    if not files_per_day:
-        return 0
-    rows = table.read_with_addresses().where(day_folder().isin(*files_per_day))
-    # One task writes each new file, so a large day is spread over as many tasks as it has files.
-    table.replace_days(_spread(rows, day_folder(), files_per_day, ROW_ADDRESS), rows_per_folder(rows))
-    return len(files_per_day)
-
-
-def _restore_as_committed(table: ParquetClaimsTable, extract: Extract) -> None:
+    fragmented = table.day_sizes().where(F.col("files") > needed)
+    needs = materialize(fragmented.select(day_folder().alias("group"), needed.alias("writers")))
+    folders = [day.group for day in needs.collect()]
+    if folders:
+        rows = table.read_with_addresses().where(day_folder().isin(folders))
+        # One task writes each new file, so a large day is spread over as many tasks as it has files.
+        arranged = _assign_writers(rows.withColumn("group", day_folder()), needs, ROW_ADDRESS)
+        table.replace_days(arranged, rows_per_folder(rows))
+    return len(folders)
+
+
+def _restore_as_committed(table: ParquetClaimsTable, stored: DataFrame) -> None:
     """Load rows in the files that daily commits would have left: rows ingested on different days never share one."""
-    ingest_day = F.unix_date(utc_date("ingested_at"))
-    writers = dict(extract.stored.groupBy(ingest_day).agg(F.ceil(F.count("*") / _ROWS_PER_WRITER)).collect())
-    rows = with_event_day(extract.stored.select("*", "_metadata.row_index"))
-    table.append_as_arranged(_spread(rows, ingest_day, writers, ["row_index"]))
+    rows = with_event_day(stored.select("*", "_metadata.row_index", utc_date("ingested_at").alias("group")))
+    needs = rows.groupBy("group").agg(F.ceil(F.count("*") / _ROWS_PER_WRITER).alias("writers"))
+    table.append_as_arranged(_assign_writers(rows, needs, ["row_index"]))
 
 
 def compact_claims_table(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Restore the table with the small files of its daily commits, compact it, and describe each day."""
     table = Sandbox(spark).table
-    _restore_as_committed(table, Extract(spark, data_dir))
-
-    def count_files() -> Column:
-        return translate(day_folder(), dict(table.day_sizes().select(day_folder(), "files").collect())).cast("bigint")
-
-    files_before = count_files()
+    _restore_as_committed(table, Extract(spark, data_dir).stored)
+    before = materialize(table.day_sizes().select(EVENT_DAY, F.col("files").alias("files_before")))
     compact(table, target_bytes)
+    after = table.day_sizes().select(EVENT_DAY, F.col("files").alias("files_after"))
     days = with_event_day(table.read()).groupBy(EVENT_DAY)
-    return days.agg(
+    contents = days.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(EVENT_ID).alias("distinct_events"),
         F.max("ingested_at").alias("last_ingested_at"),
-        files_before.alias("files_before"),
-        count_files().alias("files_after"),
     )
+    return side_by_side(contents, before, after, keys=[EVENT_DAY])

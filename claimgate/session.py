@@ -9,21 +9,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every expression takes a noticeable part of a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+"""Recommended for any session that runs the jobs. No result depends on them."""
+
 _MIN_ROWS_PER_TASK = 5_000
 
 
 def build_session(app_name: str = "claimgate") -> SparkSession:
     """A session for the command line. Master, memory and shuffle width are left to `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        # Recording the call site of every expression takes a noticeable part of a small micro-batch.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def spread_thin_scan(rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ _SHARDS_PER_CORE = 4
 
 
 def day_number(day: date) -> int:
+    """Days since 1970."""
     return (day - date(1970, 1, 1)).days
 
 
@@ -72,10 +73,11 @@ def gather_days(
     dated = rows.withColumn(day_column, utc_date(time_column))
     if batch_rows is None:
         return dated.hint("rebalance", day_column)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if batch_rows <= SMALL_BATCH_ROWS:
-        return dated.repartition(_SMALL_BATCH_WRITERS, day_column)
+        return dated.repartition(min(cores, _SMALL_BATCH_WRITERS), day_column)
 
-    writers = _SHARDS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    writers = _SHARDS_PER_CORE * cores
     day_key = F.xxhash64(utc_date(time_column))
     needed = F.ceil(F.count("*") / max(SMALL_BATCH_ROWS / 4, batch_rows / writers))
     days = (rows if like is None else like).groupBy(day_key).agg(needed.alias("shards"))

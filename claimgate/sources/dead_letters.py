@@ -26,6 +26,8 @@ _STORED = schemas.struct_of(
 
 
 class DeadLetters(Protocol):
+    """A sink for rejected messages that can be read back."""
+
     def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
         """Write a letter for each rejected message, and return the number written."""
 

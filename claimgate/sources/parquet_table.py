@@ -38,6 +38,7 @@ def rows_per_folder(rows: DataFrame) -> dict[str, int]:
 
 
 def with_event_day(rows: DataFrame) -> DataFrame:
+    """Add the table's partition column."""
     return rows.withColumn(EVENT_DAY, utc_date("event_ts"))
 
 

@@ -37,9 +37,14 @@ class ProgressRecorder(StreamingQueryListener):
         self._log = log
         self._query_name = query_name
         self._run_id = None
+        self._counts: dict[int, int] = {}
         self.finished = threading.Event()
         """Set when the query has ended. Events come in order, so its last line has been written by then."""
 
+    def note_count(self, batch_id: int, rows: int) -> None:
+        """Log this size for a batch. Spark's own figure counts rows again when a lost executor's share is reread."""
+        self._counts[batch_id] = rows
+
     def onQueryStarted(self, event) -> None:
         if event.name == self._query_name:
             self._run_id = event.runId
@@ -49,8 +54,12 @@ class ProgressRecorder(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         batch = event.progress
         if batch.runId == self._run_id and "addBatch" in batch.durationMs:
-            rates = (r if math.isfinite(r) else None for r in (batch.inputRowsPerSecond, batch.processedRowsPerSecond))
-            values = (time.time(), batch.batchId, batch.numInputRows, *rates, batch.durationMs)
+            rows = self._counts.pop(batch.batchId, batch.numInputRows)
+            rates = (
+                rate * rows / max(1, batch.numInputRows) if math.isfinite(rate) else None
+                for rate in (batch.inputRowsPerSecond, batch.processedRowsPerSecond)
+            )
+            values = (time.time(), batch.batchId, rows, *rates, batch.durationMs)
             self._log.append_line(json.dumps(dict(zip(_LINE.names, values, strict=True))))
 
     def onQueryTerminated(self, event) -> None:

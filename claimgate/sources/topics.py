@@ -52,6 +52,8 @@ class Source(Protocol):
 
 
 class Topic(Source, Protocol):
+    """A named source of messages that can also be written to."""
+
     name: str
 
     def publish(self, messages: DataFrame) -> int:

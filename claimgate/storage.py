@@ -1,4 +1,4 @@
-"""Paths on any file system that Spark can reach, and Parquet folders on them. Nothing here deletes a file."""
+"""Paths on any file system that Spark can reach, and Parquet folders on them."""
 
 from __future__ import annotations
 

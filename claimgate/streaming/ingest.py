@@ -90,7 +90,8 @@ class Ingestion:
 
     def streaming(self, topic: Source, settings: StreamSettings) -> AbstractContextManager[StreamingQuery]:
         """Ingest the topic in the background for the length of a `with` block."""
-        return running(self.check(settings.read(topic)), lambda batch, _: self.store(batch), settings)
+        log.info("accepting schema ids %s", [contract.schema_id for contract in self.contracts])
+        return running(self.check(settings.read(topic)), lambda batch, _: self.store(batch).messages, settings)
 
     def run(self, topic: Source, settings: StreamSettings) -> None:
         """Ingest the topic until it is drained, if the settings say so, or else until the job is stopped."""

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StreamSettings:
+    """Where a stream keeps its place and its log, where it begins, and at what pace it reads."""
+
     checkpoint: Location
     progress_log: Location | None = None
     start: Start = "earliest"
@@ -44,19 +46,24 @@ class StreamSettings:
 
 @contextmanager
 def running(
-    stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], settings: StreamSettings
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], int | None], settings: StreamSettings
 ) -> Iterator[StreamingQuery]:
-    """Run the stream for the length of a `with` block. Afterwards it is stopped and its progress log is complete."""
+    """Run the stream for the length of a `with` block. Afterwards it is stopped and its progress log is complete.
+
+    `handle_batch` gets each micro-batch and its id. If it has counted the batch's input, it returns that number.
+    """
     spark, name = stream.sparkSession, f"claimgate-{uuid.uuid4().hex}"
-    pace = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.trigger_seconds:.3f} seconds"}
+    recorder = ProgressRecorder(settings.progress_log, name) if settings.progress_log else None
 
-    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            handle_batch(batch, batch_id)
+            rows = handle_batch(batch, batch_id)
+        if recorder and rows is not None:
+            recorder.note_count(batch_id, rows)
 
-    writer = stream.writeStream.queryName(name).outputMode("update").foreachBatch(handle_and_tidy_up).trigger(**pace)
+    pace = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.trigger_seconds:.3f} seconds"}
+    writer = stream.writeStream.queryName(name).outputMode("update").foreachBatch(take_batch).trigger(**pace)
     with ExitStack() as cleanup:
-        recorder = ProgressRecorder(settings.progress_log, name) if settings.progress_log else None
         if recorder:
             spark.streams.addListener(recorder)
             cleanup.callback(spark.streams.removeListener, recorder)

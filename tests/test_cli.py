@@ -164,3 +164,8 @@ def test_reports_run_on_a_deployment_through_its_addresses(spark, run, site, awk
     assert report("commit_cadence").first().records == rows
     assert report("progress_summary").first().total_rows == outcomes.total()
     assert_same_rows(report("stream_ingest_claims"), sql_rows(awkward_files, "stream_ingest_claims"))
+
+
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in extract_jobs() if f"`{name}`" not in page] == []

@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from collections import Counter
 from datetime import date
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import POSITION, STATUSES
-from claimgate.operators.publishing import FAULT_KINDS, NO_FAULT, Faults
+from claimgate.operators.publishing import FAULT_KINDS, NO_FAULT, Faults, paced
 from claimgate.plans.gate.publishing import inject_faults, publish, publish_claims
 from claimgate.plans.ingestion.drills import bad_data_drill
 from claimgate.sources import schemas
@@ -115,3 +116,11 @@ def test_exactly_the_faulty_messages_reach_the_dead_letters(spark, data_dir):
     for kind, row in kinds.items():
         lettered = 0 if kind == NO_FAULT else row.messages
         assert (row.dead_lettered, row.misrouted, row.errors) == (lettered, 0, CODES[kind] if lettered else None)
+
+
+def test_pacing_keeps_every_message_and_holds_the_rate(spark):
+    messages = spark.range(60_000).selectExpr("'key' AS msg_key", "CAST(CAST(id AS STRING) AS BINARY) AS raw_value")
+    started = time.monotonic()
+    sent = paced(messages, rate=30_000).agg(F.count("*"), F.count_distinct("raw_value")).first()
+    assert sent == (60_000, 60_000)
+    assert time.monotonic() - started >= 2

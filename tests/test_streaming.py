@@ -16,7 +16,7 @@ from claimgate.plans.ingestion.sandbox import Sandbox
 from claimgate.plans.ingestion.streams import stream_progress_log
 from claimgate.sources import schemas
 from claimgate.sources.addresses import open_topic
-from claimgate.sources.dead_letters import TopicDeadLetters
+from claimgate.sources.dead_letters import FileDeadLetters, TopicDeadLetters
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.stores import KeyedTable
 from claimgate.sources.topics import FileTopic
@@ -131,6 +131,19 @@ def test_a_crashed_batch_is_retried_with_its_own_clock_and_nothing_earlier_is_re
     assert all(line["duration_ms"]["triggerExecution"] > 0 and line["processed_rows_per_sec"] > 0 for line in lines)
 
 
+def test_losing_the_cached_batch_changes_neither_the_sinks_nor_the_progress_log(spark, monkeypatch):
+    sandbox, send = Sandbox(spark), FileDeadLetters.send
+
+    def send_after_losing_the_cache(*arguments) -> int:
+        spark.catalog.clearCache()
+        return send(*arguments)
+
+    monkeypatch.setattr(FileDeadLetters, "send", send_after_losing_the_cache)
+    settings = sandbox.ingest(archive(sandbox.folder, alternating(spark, range(4))), [V2], AS_OF)
+    assert (offsets_in(sandbox.table.read()), offsets_in(sandbox.dead_letters.stored())) == ([0, 2], [1, 3])
+    assert json.loads(settings.progress_log.read_text())["num_input_rows"] == 4
+
+
 def test_a_second_backfill_adds_nothing(spark, awkward):
     job, messages = Sandbox(spark).ingestion([V2], AS_OF), Extract(spark, awkward).messages
     stored, rejected = (len(sql_rows(awkward, f"stream_ingest_{sink}")) for sink in ("claims", "dead_letters"))
