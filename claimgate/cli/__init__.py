@@ -18,7 +18,7 @@ COMMANDS = (*contracts.COMMANDS, *ingestion.COMMANDS, *reports.COMMANDS, *upkeep
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a contract was refused."""
+    """Run one command and return its exit status, which is 1 if a contract was refused or an input is missing."""
     parser = argparse.ArgumentParser(
         prog="claimgate", fromfile_prefix_chars="@", epilog="@FILE reads further arguments, one per line."
     )
@@ -35,4 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ContractError as error:
         print(f"refused: {error}", file=sys.stderr)
         return 1
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return 1
     return 0

@@ -28,7 +28,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     commits = spark.read.schema(schemas.COMMITS).parquet(args.commits) if args.commits else table.commits()
     sections = {
         "Rows and distinct events": health.count_rows(stored),
-        "Events and amounts per status": health.sum_by_status(stored).orderBy("report_row").drop("report_row"),
+        "Events and amounts per status": health.sum_by_status(stored),
         "Seconds from event to table": health.estimate_latency(stored),
         "Commits": health.count_commits(commits),
     }

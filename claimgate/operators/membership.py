@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.storage import Location
+from claimgate.storage import Location, save_table
 
 # At most 3.2 bytes per key before compression, for about 1% false positives.
 _KEYS_PER_WORD = 5
@@ -31,7 +31,7 @@ class SeenFilter:
         words = max(1, math.ceil(rows.count() / _KEYS_PER_WORD))
         keys = rows.where(F.isnotnull(key))
         filled = keys.groupBy(_word(key, words).alias("_word")).agg(F.bit_or(_mask(key)).alias("_bits"))
-        filled.write.parquet((self.location / "words").path)
+        save_table(filled, self.location / "words")
         (self.location / "word-count.txt").create_text(str(words))
         return self
 

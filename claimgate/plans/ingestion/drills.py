@@ -21,13 +21,15 @@ from claimgate.operators.summaries import side_by_side
 from claimgate.plans.gate.publishing import faulty_messages
 from claimgate.plans.ingestion.sandbox import Sandbox
 from claimgate.plans.table.commits import with_visible_at
+from claimgate.scratch import scratch_scope
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.progress_log import TOTAL_PHASE, parse_progress, read_progress_lines
 from claimgate.sources.topics import Archive
-from claimgate.storage import constant_frame, save_table
-from claimgate.streaming.replay import Replay
+from claimgate.storage import Location, constant_frame, save_table
+from claimgate.streaming.ingest import Ingestion
+from claimgate.streaming.replay import Replay, as_backlog, draining
 from claimgate.streaming.runner import BATCH_LIMIT
 
 MIN_LOAD_RATE = 5_000
@@ -58,18 +60,15 @@ class CrashingLetters:
         raise PlannedCrash("stopped for a restart drill")
 
 
-def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
-    """Crash the ingest job twice in mid-batch, let it finish, replay the whole topic, and list both sinks.
+@scratch_scope()
+def crash_and_recover(job: Ingestion, messages: Archive, folder: Location) -> None:
+    """Ingest the messages with two crashes on the way, and then once more from a new checkpoint under `folder`.
 
     The first crash comes between a batch's two writes. The job then retries that batch and crashes in the next,
-    after both writes but before the checkpoint records them. Nothing may be lost or doubled.
+    after both writes but before the checkpoint records them.
     """
-    extract = Extract(spark, data_dir)
-    sandbox = Sandbox(spark, holding=extract.stored)
-    job = sandbox.ingestion([extract.registry.latest()], clock)
     # Less than half of the topic per micro-batch makes at least three of them.
-    replay = Replay.stage(extract.topic, sandbox.folder, lambda count: (count - 1) // 2).release()
-
+    replay = Replay.stage(messages, folder, lambda count: (count - 1) // 2).release()
     for in_batch, after_write in ((1, False), (2, True)):
         crashing = replace(job, dead_letters=CrashingLetters(job.dead_letters, in_batch, after_write))
         try:
@@ -78,10 +77,14 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime =
             if PlannedCrash.__name__ not in str(error):
                 raise
     job.run(replay.topic, replay.settings)
-    whole_topic = max(1, replay.released) * replay.topic.segment_rows
-    anew = replace(replay.settings, checkpoint=sandbox.folder / "new-checkpoint", batch_limit=whole_topic)
-    job.run(replay.topic, anew)
+    job.run(replay.topic, draining(folder / "replay", as_backlog(messages.count)))
 
+
+def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
+    """Both sinks after two crashes in mid-batch and a replay of the whole topic. Nothing may be lost or doubled."""
+    extract = Extract(spark, data_dir)
+    sandbox = Sandbox(spark, holding=extract.stored)
+    crash_and_recover(sandbox.ingestion([extract.registry.latest()], clock), extract.topic, sandbox.folder)
     rows = sandbox.table.read().select(F.lit("table").alias("sink"), *POSITION, EVENT_ID)
     return rows.union(sandbox.dead_letters.stored().select(F.lit("dead_letter"), *POSITION, F.lit(None)))
 

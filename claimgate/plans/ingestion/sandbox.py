@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimgate.contracts.schema import Contract
-from claimgate.scratch import scratch
+from claimgate.scratch import scratch, scratch_scope
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
@@ -35,6 +35,7 @@ class Sandbox:
     def ingestion(self, contracts: Sequence[Contract], clock: datetime | None) -> Ingestion:
         return Ingestion(contracts, self.table, self.dead_letters, clock=clock)
 
+    @scratch_scope()
     def ingest(
         self,
         messages: Archive,

@@ -12,7 +12,7 @@ from claimgate.operators import gate
 from claimgate.operators.validation import with_errors
 from claimgate.plans.claims.events import usable_rows
 from claimgate.plans.gate.checks import valid_intake
-from claimgate.scratch import scratch
+from claimgate.scratch import scratch, scratch_scope
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.streaming.claim_tables import ClaimState, DecisionMatches, StatusTotals
 from claimgate.streaming.live_table import LiveTable
@@ -20,6 +20,7 @@ from claimgate.streaming.quality_tables import ProviderSessions, RejectionAlerts
 from claimgate.streaming.replay import BatchLimit, Replay, in_several_batches, play_back
 
 
+@scratch_scope()
 def _follow_intake(table: LiveTable, extract: Extract, clock: datetime, batch_limit: BatchLimit) -> None:
     source, settings = play_back(extract.intake_topic, table.location, batch_limit)
     table.follow(with_errors(settings.read(source), claim_rules(clock)), settings)
@@ -44,10 +45,11 @@ def stream_claim_state(
 ) -> DataFrame:
     """Follow each claim's current status from the topic, with a stop and restart halfway."""
     extract, folder = Extract(spark, data_dir), scratch(spark, "claim-state")
-    replay = Replay.stage(extract.topic, folder, batch_limit)
-    checked = gate.check(replay.stream(), [extract.registry.latest()], claim_rules(clock))
-    for segments in (len(replay.waiting) // 2, None):
-        ClaimState(folder).follow(checked, replay.release(segments).settings)
+    with scratch_scope():
+        replay = Replay.stage(extract.topic, folder, batch_limit)
+        checked = gate.check(replay.stream(), [extract.registry.latest()], claim_rules(clock))
+        for segments in (len(replay.waiting) // 2, None):
+            ClaimState(folder).follow(checked, replay.release(segments).settings)
     unreported = ("member_id", "provider_id", "first_event_ts", "inserted_in", "updated_in")
     return ClaimState(folder).read().drop(*unreported)
 
@@ -90,6 +92,7 @@ def stream_rejection_alerts(
     """The gate's rejection share over sliding hours, with an alert wherever bad data surges."""
     extract = Extract(spark, data_dir)
     alerts = RejectionAlerts(scratch(spark, "rejection-alerts"), min_messages, max_share)
-    source, settings = play_back(extract.topic, alerts.location, batch_limit)
-    alerts.follow(gate.check(settings.read(source), [extract.registry.latest()], claim_rules(clock)), settings)
+    with scratch_scope():
+        source, settings = play_back(extract.topic, alerts.location, batch_limit)
+        alerts.follow(gate.check(settings.read(source), [extract.registry.latest()], claim_rules(clock)), settings)
     return alerts.read()

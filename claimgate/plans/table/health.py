@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER
@@ -22,13 +22,16 @@ def count_rows(stored: DataFrame) -> DataFrame:
     return stored.agg(F.count("*").alias("claims"), F.count_distinct(EVENT_ID).alias("distinct_events"))
 
 
+def _most_frequent_first() -> list[Column]:
+    return [F.desc("claims"), F.asc_nulls_last("claim_status")]
+
+
 def sum_by_status(stored: DataFrame) -> DataFrame:
-    """Rows and money per status, numbered from the most frequent. `claims` counts events, not claim ids."""
+    """Rows and money per status, the most frequent first. `claims` counts events, not claim ids."""
     statuses = stored.groupBy("claim_status").agg(
         F.count("*").alias("claims"), F.round(F.sum("claim_amount"), 2).alias("total_amount")
     )
-    place = F.row_number().over(Window.orderBy(F.desc("claims"), F.asc_nulls_last("claim_status")))
-    return statuses.select(place.alias("report_row"), "*")
+    return statuses.orderBy(_most_frequent_first())
 
 
 def estimate_latency(stored: DataFrame) -> DataFrame:
@@ -48,7 +51,9 @@ def count_commits(commits: DataFrame) -> DataFrame:
 def report_health(stored: DataFrame, commits: DataFrame) -> DataFrame:
     """Row 0 describes the whole table, and each further row a status."""
     overall = side_by_side(count_rows(stored), estimate_latency(stored), count_commits(commits))
-    return sum_by_status(stored).unionByName(overall.withColumn("report_row", F.lit(0)), allowMissingColumns=True)
+    place = F.row_number().over(Window.orderBy(_most_frequent_first()))
+    statuses = sum_by_status(stored).select(place.alias("report_row"), "*")
+    return statuses.unionByName(overall.withColumn("report_row", F.lit(0)), allowMissingColumns=True)
 
 
 def table_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from claimgate.operators.joins import lookup
 from claimgate.operators.summaries import side_by_side
 from claimgate.operators.validation import is_rejected, valid_records, with_errors
 from claimgate.plans.ingestion.sandbox import Sandbox
-from claimgate.scratch import materialize, materialize_measured
+from claimgate.scratch import materialize, materialize_measured, scratch_scope
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.day_folders import gather_days
 from claimgate.sources.extract import AS_OF, Extract
@@ -44,6 +44,7 @@ def find_damage(rows: DataFrame, rules: Rules) -> DataFrame:
     return compared.select(*rows.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+@scratch_scope()
 def repair(table: ParquetClaimsTable, quarantine: Location, rules: Rules) -> int:
     """Move invalid rows, and all but the first write of each event, to `quarantine`. Returns their number.
 
@@ -82,6 +83,7 @@ def _assign_writers(rows: DataFrame, needs: DataFrame, spread: Sequence[str]) ->
     return rows.join(F.broadcast(planned), "group").repartitionById(max(1, measured["writers"]), writer.cast("int"))
 
 
+@scratch_scope()
 def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each day that has more files than its size calls for, and return the number of such days."""
     table.finish_replacements()
@@ -97,6 +99,7 @@ def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) ->
     return len(folders)
 
 
+@scratch_scope()
 def _restore_as_committed(table: ParquetClaimsTable, stored: DataFrame) -> None:
     """Load rows in the files that daily commits would have left: rows ingested on different days never share one."""
     rows = with_event_day(stored.select("*", "_metadata.row_index", utc_date("ingested_at").alias("group")))

@@ -16,7 +16,7 @@ from claimgate.operators import gate
 from claimgate.operators.groups import Groups, previous
 from claimgate.operators.joins import lookup, narrow_to
 from claimgate.operators.letters import parse_letters
-from claimgate.scratch import materialize, materialize_measured
+from claimgate.scratch import materialize, materialize_measured, scratch_scope
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.storage import collect_settings
@@ -60,6 +60,7 @@ def _is_pending() -> Column:
     return F.isnull("read_offset") | (F.col("kafka_offset") > F.col("read_offset"))
 
 
+@scratch_scope()
 def resume_offsets(
     messages: DataFrame, stored: DataFrame, dead_letters: DataFrame, topic: str = TOPIC
 ) -> dict[int, int]:

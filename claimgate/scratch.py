@@ -38,7 +38,10 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread takes within a `with` block. Use all results before it ends."""
+    """Remove the scratch folders that this thread takes within a `with` block or a decorated function.
+
+    No DataFrame that reads them may outlive it.
+    """
     folders: list[_ScratchFolder] = []
     outer_scope = _taken_in_scope.set(folders)
     try:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from claimgate.contracts.claims import EVENT_ID
 from claimgate.contracts.schema import Field
 from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
@@ -24,6 +25,7 @@ ROW_ADDRESS = ("file_id", "row_index")
 """Columns that tell even exact copies apart: a hash of a row's file, and its place in that file."""
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_RARELY_REPEATED = (EVENT_ID, "claim_id", "member_id", "claim_amount", "event_ts", "kafka_offset")
 _FILES = schemas.with_day(schemas.BINARY_FILES, EVENT_DAY)
 
 
@@ -68,6 +70,10 @@ class ParquetClaimsTable(ClaimsTable):
             raise FileNotFoundError(f"there is no claims table at {self.location}")
         return schemas.CLAIMS_TABLE
 
+    @property
+    def _repeating_columns(self) -> list[str]:
+        return [name for name in self.schema.names if name not in _RARELY_REPEATED]
+
     def _declare(self, schema: StructType) -> None:
         version = self._notes.count("columns-*.json") + 1
         (self._notes / f"columns-{version:06d}.json").create_text(schema.json())
@@ -116,7 +122,8 @@ class ParquetClaimsTable(ClaimsTable):
         written, file_id = Observation(), F.xxhash64(F.spark_partition_id(), EVENT_DAY)
         observed = rows.withColumn("file_id", file_id).observe(written, F.collect_set("file_id").alias("files"))
         naming = {"mapreduce.output.basename": _file_prefix(self.last_snapshot_id + 1)}
-        count = append_parquet(observed.select(*self.schema.names, EVENT_DAY), self.location, [EVENT_DAY], **naming)
+        columns = observed.select(*self.schema.names, EVENT_DAY)
+        count = append_parquet(columns, self.location, [EVENT_DAY], self._repeating_columns, **naming)
         self._record_commit("append", count, len(written.get["files"]))
         return count
 
@@ -127,7 +134,7 @@ class ParquetClaimsTable(ClaimsTable):
         but kept under `_table/replacements`, for the owner of the table to expire.
         """
         work = self._notes / "replacements" / uuid.uuid4().hex
-        rows.select(*self.schema.names, EVENT_DAY).write.partitionBy(EVENT_DAY).parquet((work / "new").path)
+        append_parquet(rows.select(*self.schema.names, EVENT_DAY), work / "new", [EVENT_DAY], self._repeating_columns)
         counted = rows_per_folder(read_days(work / "new", self.schema, EVENT_DAY, None))
         if counted != {folder: count for folder, count in expected_rows.items() if count}:
             raise RuntimeError(f"the files in {work} don't hold the expected rows; the table was left as it is")

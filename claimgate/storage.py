@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_SETTINGS_ROWS = 100_000
 
+_DICTIONARY = "parquet.enable.dictionary"
+
 
 class _FileSystem:
     """A Hadoop file system, with the class of its paths looked up once."""
@@ -145,17 +147,32 @@ def read_parquet(folder: Location, schema: StructType, **options: str) -> DataFr
     return folder.spark.read.schema(schema).options(**options).parquet(folder.path)
 
 
+def parquet_writer(rows: DataFrame, repeating: Iterable[str] = ()) -> DataFrameWriter:
+    """A writer that builds dictionaries only for the `repeating` columns.
+
+    For ids, times and amounts, Parquet would spend a third of the write on a dictionary that it then gives up.
+    """
+    options = {_DICTIONARY: "false"} | {f"{_DICTIONARY}#{name}": "true" for name in repeating}
+    return rows.write.format("parquet").options(**options)
+
+
 def save_table(rows: DataFrame, folder: Location) -> DataFrame:
     """Write a new folder and read it back."""
-    rows.write.parquet(folder.path)
+    parquet_writer(rows).save(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def append_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **options: object) -> int:
+def append_parquet(
+    rows: DataFrame,
+    folder: Location,
+    partition_by: Sequence[str] = (),
+    repeating: Iterable[str] = (),
+    **options: object,
+) -> int:
     """Add rows to a folder and return their number."""
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
+    writer = parquet_writer(rows.observe(written, F.count("*").alias("rows")), repeating).options(**options)
     # With the usual attempt number, 0, a retry would also commit the task output that a crashed job left behind.
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-    writer.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    writer.mode("append").partitionBy(*partition_by).save(folder.path)
     return written.get["rows"]

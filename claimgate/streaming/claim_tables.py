@@ -13,6 +13,7 @@ from claimgate.functions.times import instant, micros, micros_between, utc_hour
 from claimgate.operators.dedupe import first_absent, last_per_key
 from claimgate.operators.groups import Groups, running_min
 from claimgate.operators.validation import is_rejected
+from claimgate.scratch import materialize_counted
 from claimgate.storage import Location
 from claimgate.streaming.live_table import LiveTable, News, first_arrivals
 
@@ -107,9 +108,9 @@ class DecisionMatches(EventTable):
         status = F.col("claim_status")
         fresh = news.rows.where(status.isin(SUBMITTED, *DECISIONS)).withColumn("match", F.lit(None))
         order = {"latest_first": -F.unix_micros("event_ts"), "is_submission": status == SUBMITTED}
-        events = self.with_stored(fresh, news, "claim_id").withColumns(order)
+        events, count = materialize_counted(self.with_stored(fresh, news, "claim_id").withColumns(order))
         # Walking back in time, with decisions before simultaneous submissions, the least decision so far is the next.
-        claims = Groups.by_sample(events, ["claim_id"], [*order, EVENT_ID]).with_columns(
+        claims = Groups.by_sample(events, ["claim_id"], [*order, EVENT_ID], count=count).with_columns(
             next=running_min(F.when(status != SUBMITTED, F.struct("event_ts", EVENT_ID, "claim_status")))
         )
         in_time = micros_between("event_ts", "next.event_ts") <= micros(self.deadline)

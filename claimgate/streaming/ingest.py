@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -17,11 +17,15 @@ from claimgate.contracts.schema import Contract
 from claimgate.functions.times import from_unix_micros, instant
 from claimgate.operators import gate
 from claimgate.operators.validation import is_rejected, route
+from claimgate.session import default_settings
 from claimgate.sources.claims_table import ClaimsTable, Horizon
 from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.topics import Source
 from claimgate.streaming.runner import StreamSettings, running
 
+# A batch is cached for seconds and is mostly unique ids. Trying to compress it takes longer than decoding it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 log = logging.getLogger(__name__)
 
 
@@ -71,16 +75,12 @@ class Ingestion:
         The table comes first. The letters then never run ahead of it, and a start offset that is taken from them
         can't skip a valid event.
         """
-        # Both sinks read one decode. The cache keeps its lineage, so a lost executor only costs a recomputation.
-        checked.persist()
-        try:
+        with _cached(checked):
             count, checked_at = checked.selectExpr("count(*)", "max(checked_at)").first()
             clock = from_unix_micros(checked_at) if count else datetime.now(UTC)
             accepted, rejected = route(checked)
             inserted = self.table.insert_absent(accepted, clock, self.horizon, count)
             loaded = Loaded(count, inserted, self.dead_letters.send(rejected, self.source_topic, clock))
-        finally:
-            checked.unpersist()
         log.info("%s", loaded)
         return loaded
 
@@ -97,3 +97,14 @@ class Ingestion:
         """Ingest the topic until it is drained, if the settings say so, or else until the job is stopped."""
         with self.streaming(topic, settings) as query:
             query.awaitTermination()
+
+
+@contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
+    """Let both sinks read one decode. The cache keeps its lineage, so a lost executor only costs a recomputation."""
+    with default_settings(batch.sparkSession, _PLAIN_CACHE):
+        batch.persist()
+        try:
+            yield
+        finally:
+            batch.unpersist()

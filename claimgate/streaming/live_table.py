@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from claimgate.contracts.claims import ARRIVAL_ORDER
 from claimgate.operators.joins import narrow_to
+from claimgate.scratch import scratch_scope
 from claimgate.sources.stores import BatchLog, KeyedTable
 from claimgate.storage import Location
 from claimgate.streaming.runner import StreamSettings, running
@@ -85,6 +86,7 @@ class LiveTable(ABC):
             rows.write.save(format="noop", mode="append")
         self.apply(batch_id, rows)
 
+    @scratch_scope()
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         """Log a batch and fold it into the table, skipping whichever step an earlier attempt finished."""
         count = self.log.write(batch_id, rows)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from claimgate.scratch import scratch
 from claimgate.sources.topics import MAX_SEGMENT_ROWS, MIN_SEGMENT_ROWS, Archive, FileTopic, Source
 from claimgate.storage import Location
 from claimgate.streaming.runner import StreamSettings
@@ -57,17 +58,16 @@ class Replay:
     topic: FileTopic
     settings: StreamSettings
     waiting: list[Location] = field(default_factory=list)
-    released: int = 0
 
     @classmethod
     def prepare(cls, archive: Archive, folder: Location, batch_limit: BatchLimit) -> Replay:
-        """An empty topic under `folder` that suits the archive, with settings that drain it from a new checkpoint."""
+        """An empty topic in scratch space that suits the archive, and settings that drain it, kept under `folder`."""
         limit = max(1, batch_limit(archive.count))
         batch_rows = max(1, min(limit, archive.count))
         busy_cores = min(folder.spark.sparkContext.defaultParallelism, batch_rows // MIN_SEGMENT_ROWS)
         segments_per_batch = max(busy_cores, math.ceil(batch_rows / MAX_SEGMENT_ROWS))
-        topic = FileTopic(folder.spark, folder / "topic").create(archive.schema, batch_rows // segments_per_batch)
-        return cls(topic, draining(folder, limit))
+        topic = FileTopic(folder.spark, scratch(folder.spark, "replay"))
+        return cls(topic.create(archive.schema, batch_rows // segments_per_batch), draining(folder, limit))
 
     @classmethod
     def stage(cls, archive: Archive, folder: Location, batch_limit: BatchLimit) -> Replay:
@@ -87,7 +87,6 @@ class Replay:
         due = self.waiting[:segments]
         self.topic.release(due, together=self.settings.batch_limit // self.topic.segment_rows)
         del self.waiting[: len(due)]
-        self.released += len(due)
         return self
 
     def release_steadily(self, seconds: float) -> None:

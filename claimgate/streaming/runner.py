@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimgate.scratch import scratch_scope
+from claimgate.session import default_settings
 from claimgate.sources.progress_log import ProgressRecorder
 from claimgate.sources.topics import Source, Start
 from claimgate.storage import Location
@@ -22,7 +23,15 @@ BATCH_LIMIT = 50_000
 
 _LISTENER_TIMEOUT_SECONDS = 120
 
-# Streams start one at a time, because each changes the session's settings for that moment.
+# No key of a stream's state ever expires, so the state must not live on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A stream copies the session's settings when it starts. They are changed for that moment, so starts take turns.
 _starting = threading.Lock()
 
 log = logging.getLogger(__name__)
@@ -67,7 +76,7 @@ def running(
         if recorder:
             spark.streams.addListener(recorder)
             cleanup.callback(spark.streams.removeListener, recorder)
-        with _starting, _state_store_defaults(spark):
+        with _starting, default_settings(spark, _STATE_ON_DISK):
             query = writer.start(checkpointLocation=settings.checkpoint.path)
         try:
             yield query
@@ -75,26 +84,3 @@ def running(
             query.stop()
             if recorder and not recorder.finished.wait(_LISTENER_TIMEOUT_SECONDS):
                 log.warning("%s may lack its last lines", settings.progress_log)
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep stream state on disk, since no key ever expires, unless the session has chosen otherwise.
-
-    A query copies the session's settings when it starts, so they needn't outlive that moment.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

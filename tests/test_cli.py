@@ -129,8 +129,7 @@ def test_an_exported_table_can_be_reported_on(run, awkward_files):
 
 
 def test_a_mistyped_topic_is_an_error(run, site, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no topic"):
-        run("backfill", **site | {"topic": tmp_path / "typo"}, **sinks(tmp_path))
+    assert "no topic" in run("backfill", **site | {"topic": tmp_path / "typo"}, **sinks(tmp_path), status=1)
 
 
 def test_every_job_is_listed_and_can_be_run_by_name(spark, run, awkward_files, tmp_path):

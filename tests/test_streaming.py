@@ -161,6 +161,15 @@ def test_letters_that_a_retry_sends_to_a_topic_again_are_dropped_on_reading(spar
     assert sorted(letters.select("kafka_offset", "raw_value", "copies").collect()) == [(1, b"junk", 2), (3, b"junk", 2)]
 
 
+def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, folder):
+    source, settings = play_back(archive(folder, alternating(spark, [0])), folder, as_backlog)
+    provider, seen = "spark.sql.streaming.stateStore.providerClass", []
+    with running(settings.read(source), lambda rows, _: seen.append(rows.sparkSession), settings) as query:
+        query.awaitTermination()
+    assert "RocksDB" in seen[0].conf.get(provider)
+    assert spark.conf.get(provider, None) is None
+
+
 def test_kafka_settings_become_source_options(spark, folder):
     session = MagicMock()
     session.readStream.load.return_value = spark.sql(
