@@ -13,7 +13,9 @@ WITH compared AS (
     FROM claim_events e JOIN $decoded_messages m USING (kafka_partition, kafka_offset)
 )
 SELECT kafka_partition,
-    CASE WHEN decode_error IS NOT NULL THEN 'undecodable' WHEN differing = '' THEN 'faithful' ELSE 'altered' END AS finding,
+    CASE WHEN decode_error IS NOT NULL THEN 'undecodable'
+        WHEN differing = '' THEN 'faithful'
+        ELSE 'altered' END AS finding,
     if(decode_error IS NULL, nullif(differing, ''), NULL) AS differing_fields,
     count(*) AS row_count, min(kafka_offset) AS first_offset
 FROM compared
