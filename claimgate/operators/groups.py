@@ -144,6 +144,11 @@ class Groups:
             return cls(rows, keys, [order])
         return cls(rows.withColumn(_BLOCK, floor_div(F.col(order), width or BLOCK_ROWS)), keys, [order])
 
+    @classmethod
+    def by_block(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Groups:
+        """Cut where the caller's `block` number changes. It must not be null, and never fall along the order."""
+        return cls(rows.withColumn(_BLOCK, block), keys, order)
+
     @classmethod
     def by_salt(cls, rows: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> Groups:
         """Scatter groups by a hash of the `spread` columns. That keeps no order, so it suits `group_*` scans only."""

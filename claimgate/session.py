@@ -41,7 +41,9 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def spread_thin_scan(rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def spread_thin_scan(
+    rows: DataFrame, by: Sequence[str], like: DataFrame | None = None, rows_per_task: int = _MIN_ROWS_PER_TASK
+) -> DataFrame:
     """Repartition rows of a file scan that would leave most cores idle, ahead of costly work on every row.
 
     A Parquet row group goes to a single task, so that happens to a table of one or two. A table of many files is
@@ -51,7 +53,7 @@ def spread_thin_scan(rows: DataFrame, by: Sequence[str], like: DataFrame | None
     if len(scan.inputFiles()) >= cores:
         return rows
     sizes = [task["count"] for task in scan.groupBy(F.spark_partition_id()).count().collect()]
-    tasks = min(cores, sum(sizes) // _MIN_ROWS_PER_TASK)
+    tasks = min(cores, sum(sizes) // rows_per_task)
     return rows.repartition(tasks, *by) if tasks > 2 * len(sizes) else rows
 
 
