@@ -56,6 +56,11 @@ def uniform(seed: int, *identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_UNIFORM_STEPS)) / _UNIFORM_STEPS
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once. A lambda that mentioned it would recompute it for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
     """`withColumns` for costly expressions, such as a parse.
 

@@ -49,6 +49,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rpartition("/")[0] or ".", self._hadoop)
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     @cached_property
     def _hadoop_path(self):
         return self._hadoop.path_of(self.path)
