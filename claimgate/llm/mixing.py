@@ -118,7 +118,8 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Add each `target`: the source's weight times a common level, or its limit if that is less."""
     weight, limit = F.col("weight"), F.col("source_size") * float(mixture.max_copies)
     weighted = _with_weights(sources, mixture.weights).withColumn("full_at", F.try_divide(limit, weight))
-    weighted, whole = materialize_measured(weighted, count=F.count("*"), size=total("source_size"), weight=total(weight))
+    measures = {"count": F.count("*"), "size": total("source_size"), "weight": total(weight)}
+    weighted, whole = materialize_measured(weighted, **measures)
 
     # Sources fill up in the order of `full_at`. Each guess at how many do gives a level, and the highest is right.
     in_order = Groups.by_sample(weighted.where(weight > 0), [], ["full_at", "source_key"], count=whole["count"])

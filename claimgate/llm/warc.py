@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -48,9 +49,9 @@ _RECORD = pa.schema(
 )
 
 
-def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's file system and path for an address in Hadoop's notation."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+def file_system(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system and path for a qualified path in Hadoop's notation."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="/:@"))
 
 
 def write_archive(pages: DataFrame, folder: str, captured_at: datetime) -> int:
@@ -63,13 +64,13 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime) -> int:
     if location.holds_data():
         raise FileExistsError(folder)
     location.make_folder()
-    uri = location.uri
+    address = location.qualified
 
     def write_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (batch for batch in batches if len(batch))
         if (first := next(batches, None)) is None:
             return
-        files, root = file_system(uri)
+        files, root = file_system(address)
         draft, count = f"{root}/.{uuid.uuid4().hex}", 0
         with files.open_output_stream(draft, buffer_size=CHUNK_BYTES) as stream:
             for batch in chain([first], batches):
@@ -114,12 +115,12 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     behind it, and every byte of a file belongs to exactly one row. Bytes before the first record get a row without
     an id. A record whose beginning is destroyed counts as part of the one before it.
     """
-    uri, split_bytes = Location(spark, folder).uri, SPLIT_BYTES
+    address, split_bytes = Location(spark, folder).qualified, SPLIT_BYTES
 
     def scan_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             files, path = file_system(split["path"])
-            name = posixpath.relpath(path, file_system(uri)[1])
+            name = posixpath.relpath(path, file_system(address)[1])
             with files.open_input_file(path) as file:
                 found = _hash_records(file, path.endswith(".gz"), split["start"], split["start"] + split_bytes)
                 for some in batched(found, _ROWS_PER_BATCH):
