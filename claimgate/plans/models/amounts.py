@@ -5,22 +5,12 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.functions.times import instant
 from claimgate.plans.claims.events import submissions
-from claimgate.plans.models.features import (
-    CATEGORIES,
-    CUTOFF,
-    PRIOR_CLAIMS,
-    SOURCE_COLUMNS,
-    count_levels,
-    hasher,
-    with_features,
-    with_linear_score,
-)
+from claimgate.plans.models.features import CATEGORIES, CUTOFF, PRIOR_CLAIMS, SOURCE_COLUMNS, add_effect, with_features
 from claimgate.scratch import materialize_measured
 from claimgate.sources.extract import Extract
 
@@ -30,29 +20,17 @@ log = logging.getLogger(__name__)
 def predict_amounts(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """The `expected_amount` of each submission from `cutoff` on, and the `excess_ratio` of its amount over that.
 
-    Prices multiply, so a ridge regression on the earlier submissions explains the logarithm of the amount as a sum
-    of effects of the diagnosis letter, the diagnosis code and the provider.
+    Prices multiply, so the logarithm of the amount is explained as a sum of effects of the diagnosis letter, the
+    diagnosis code and the provider. Each is fitted to what those before it leave over in the earlier submissions.
     """
     is_past = F.col("event_ts") < instant(cutoff)
-    past_amount = F.when(is_past, F.col("log_amount"))
     claims, past = materialize_measured(
-        with_features(submissions(stored, *SOURCE_COLUMNS)),
-        claims=F.count(past_amount),
-        mean=F.avg(past_amount),
-        spread=F.stddev_pop(past_amount),
-        levels=count_levels(is_past),
+        with_features(submissions(stored, *SOURCE_COLUMNS)), mean=F.avg(F.when(is_past, F.col("log_amount")))
     )
+    claims = claims.withColumn("score", F.lit(past["mean"] or 0.0))
+    for key in CATEGORIES:
+        claims = add_effect(claims, "score", key, is_past, F.col("log_amount") - F.col("score"), F.lit(1), PRIOR_CLAIMS)
     later = claims.where(~is_past)
-    if past["spread"]:
-        features = hasher(CATEGORIES, past["levels"])
-        # Spark divides the penalty by the label's standard deviation.
-        penalty = PRIOR_CLAIMS * past["spread"] / past["claims"]
-        learner = LinearRegression(
-            labelCol="log_amount", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4
-        )
-        later = with_linear_score(features.transform(later), learner.fit(features.transform(claims.where(is_past))))
-    else:
-        later = later.withColumn("score", F.lit(past["mean"] or 0.0))
     expected = F.exp("score")
     excess = F.col("claim_amount") / expected
     return later.select("claim_id", "claim_amount", expected.alias("expected_amount"), excess.alias("excess_ratio"))

@@ -6,28 +6,21 @@ import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import DECISIONS, DENIED, EVENT_ORDER, SUBMITTED
 from claimgate.functions.times import instant
 from claimgate.plans.claims.events import clean_events, has_status
-from claimgate.plans.models.features import (
-    CATEGORIES,
-    CUTOFF,
-    SOURCE_COLUMNS,
-    count_levels,
-    hasher,
-    with_features,
-    with_linear_score,
-    with_price_level,
-)
+from claimgate.plans.models.features import CATEGORIES, CUTOFF, PRIOR_CLAIMS, SOURCE_COLUMNS, add_effect, with_features
 from claimgate.scratch import materialize, materialize_measured
 from claimgate.sources.extract import Extract
 
 # The penalty equals a normal prior with this standard deviation on each effect, in log odds.
 _PRIOR_SPREAD = 0.35
 _SCORE_STEPS = 10_000
+_MEASURES = ["log_amount", "log_delay", "price_level"]
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +28,9 @@ log = logging.getLogger(__name__)
 def predict_denials(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """The `denial_probability` of each claim submitted from `cutoff` on, and whether it was `denied`, if known.
 
-    A logistic regression on provider, its price level, diagnosis, amount and billing delay learns from the claims
-    that were both submitted and decided before the cutoff.
+    It learns from the claims that were both submitted and decided before the cutoff: first a logistic regression on
+    amount, billing delay and the provider's price level, then an effect per diagnosis and provider, by a Newton step.
+    A few amounts tell more about a provider than a few decisions do, so small providers borrow from their likes.
     """
     submission = F.min(F.when(has_status(SUBMITTED), F.struct(*EVENT_ORDER, *SOURCE_COLUMNS)))
     decision = F.min(F.when(has_status(*DECISIONS), F.struct(*EVENT_ORDER, "claim_status")))
@@ -55,22 +49,30 @@ def predict_denials(stored: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
         claims=F.count_if(is_past),
         denied=F.count_if(is_past & (F.col("denied") == 1)),
         mean=F.avg(F.when(is_past, F.col("log_amount"))),
-        levels=count_levels(is_past),
     )
     is_later = F.col("event_ts") >= instant(cutoff)
     if 0 < past["denied"] < past["claims"]:
-        features = hasher([*CATEGORIES, "log_amount", "delay_weeks", "price_level"], past["levels"])
-        claims = features.transform(with_price_level(claims, is_past, past["mean"]))
-        penalty = 1 / (_PRIOR_SPREAD**2 * past["claims"])
-        learner = LogisticRegression(labelCol="denied", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
-        claims = with_linear_score(claims, learner.fit(claims.where(is_past)))
-        probability = 1 / (1 + F.exp(-F.col("score")))
+        claims, above_mean = claims.withColumn("price_level", F.lit(0.0)), F.col("log_amount") - past["mean"]
+        claims = add_effect(claims, "price_level", "provider_id", is_past, above_mean, F.lit(1), PRIOR_CLAIMS)
+        claims = claims.withColumn("log_odds", _fit_log_odds(claims.where(is_past), past["claims"]))
+        probability = 1 / (1 + F.exp(-F.col("log_odds")))
+        surprise, variance = F.col("denied") - probability, probability * (1 - probability)
+        for key in CATEGORIES:
+            claims = add_effect(claims, "log_odds", key, is_past, surprise, variance, _PRIOR_SPREAD**-2)
     else:
         # With one outcome or none there is nothing to tell claims apart by.
         probability = F.lit((past["denied"] + 1) / (past["claims"] + 2))
     return claims.where(is_later).select("claim_id", "provider_id", probability.alias("denial_probability"), "denied")
 
 
+def _fit_log_odds(training: DataFrame, count: int) -> Column:
+    penalty = 1 / (_PRIOR_SPREAD**2 * count)
+    learner = LogisticRegression(labelCol="denied", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
+    model = learner.fit(VectorAssembler(inputCols=_MEASURES, outputCol="features").transform(training))
+    terms = (F.col(name) * float(slope) for name, slope in zip(_MEASURES, model.coefficients.toArray(), strict=True))
+    return sum(terms, F.lit(model.intercept))
+
+
 def rate_predictions(predicted: DataFrame) -> DataFrame:
     """One row on the decided claims: their denial rate, their mean probability, and the area under the ROC curve.
 

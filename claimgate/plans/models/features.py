@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgate.functions.times import utc_date
 from claimgate.operators.joins import lookup
 from claimgate.plans.claims.events import diagnosis_letter
+from claimgate.scratch import materialize
 
 CUTOFF = datetime(2026, 2, 23, tzinfo=UTC)
 """By default, models learn from what happened before this time and are tried on what came after."""
 
 SOURCE_COLUMNS = ("provider_id", "diagnosis_code", "service_date", "claim_amount")
-CATEGORIES = ("provider_id", "diagnosis_code", "diagnosis_letter")
+CATEGORIES = ("diagnosis_letter", "diagnosis_code", "provider_id")
 
 PRIOR_CLAIMS = 3
 """An effect on the price is pulled towards zero as if this many ordinary claims had been seen as well."""
 
-# Longer delays are mostly wrong dates, which must not dominate a linear term.
-_MAX_DELAY_DAYS = 90
-_MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
-_SLOTS_PER_LEVEL = 8
-
 
 def billing_delay_days() -> Column:
     """The days from the service to the UTC date of the event."""
@@ -36,44 +28,21 @@ def billing_delay_days() -> Column:
 
 
 def with_features(submissions: DataFrame) -> DataFrame:
-    """Add `diagnosis_letter`, `log_amount`, and the billing delay as `delay_weeks`."""
-    delay = F.least(F.greatest(billing_delay_days(), F.lit(0)), F.lit(_MAX_DELAY_DAYS))
+    """Add `diagnosis_letter`, `log_amount` and `log_delay`, which is negative for a claim billed ahead of time."""
+    delay = billing_delay_days()
+    log_delay = F.signum(delay) * F.log1p(F.abs(delay))
     return submissions.withColumns(
-        {"diagnosis_letter": diagnosis_letter(), "log_amount": F.ln("claim_amount"), "delay_weeks": delay / 7}
+        {"diagnosis_letter": diagnosis_letter(), "log_amount": F.ln("claim_amount"), "log_delay": log_delay}
     )
 
 
-def with_price_level(claims: DataFrame, is_training: Column, mean_log_amount: float) -> DataFrame:
-    """Add `price_level`: how far the provider's training claims lie above the mean log amount; 0 if it has none.
-
-    A few amounts tell more about a provider than a few decisions do, so small providers can borrow from their likes.
-    """
-    level = F.sum(F.col("log_amount") - mean_log_amount) / (F.count("*") + PRIOR_CLAIMS)
-    providers = claims.where(is_training).groupBy("provider_id").agg(level.alias("price_level"))
-    return lookup(claims, providers, ["provider_id"], ["claim_id"]).fillna({"price_level": 0.0})
-
-
-def count_levels(is_training: Column) -> Column:
-    """Aggregate: about how many different providers and diagnoses the training rows have."""
-    return sum(F.approx_count_distinct(F.when(is_training, F.col(name))) for name in CATEGORIES)
-
-
-def hasher(columns: Sequence[str], levels: int) -> FeatureHasher:
-    """Hashed one-hot features, with room for few collisions among `levels` categories.
-
-    The model's size is then bounded however many providers there are, scoring needs no join, and an unseen provider
-    or code simply has no effect.
-    """
-    bits = min(max((_SLOTS_PER_LEVEL * levels).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**bits)
-
-
-def with_linear_score(hashed: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:
-    """Add the model's `score`, its intercept plus the effects of a row's features.
+def add_effect(
+    claims: DataFrame, to: str, key: str, is_training: Column, residual: Column, weight: Column, prior: float
+) -> DataFrame:
+    """Add to a column its key's effect: the key's training residuals over their weight, shrunk by a `prior` weight.
 
-    Only the coefficients travel to the executors. A fitted model's own `transform` would also ship its training
-    summary and with it the session, which Spark 4.1 can't serialise once it has observed a metric.
+    Every provider or code has an effect of its own, however many there are, and one that is unseen has none.
     """
-    effects = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="effects")
-    score = F.aggregate(F.unwrap_udt("effects")["values"], F.lit(model.intercept), lambda so_far, term: so_far + term)
-    return effects.transform(hashed).withColumn("score", score)
+    effect = F.sum(residual) / (F.sum(weight) + prior)
+    joined = lookup(claims, claims.where(is_training).groupBy(key).agg(effect.alias("effect")), [key], ["claim_id"])
+    return materialize(joined.withColumn(to, F.col(to) + F.nvl("effect", F.lit(0.0))).drop("effect"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ORDER, claim_rules
 from claimgate.functions.columns import total
 from claimgate.operators.dedupe import first_per_key
+from claimgate.operators.groups import Groups, row_number
+from claimgate.operators.joins import lookup
 from claimgate.operators.validation import valid_records
 from claimgate.plans.claims.events import clean_events
 from claimgate.plans.models.features import SOURCE_COLUMNS, with_features
@@ -37,7 +39,6 @@ def compare_with_peers(claims: DataFrame, name: str, peers: str, value: str) ->
     """
     own = F.col(value)
     sums = {"_count": F.lit(1), "_sum": own, "_squares": own * own}
-    # Written out, the sums are broadcast while they are small, and otherwise Spark can split a hot key's join.
     groups, overall = materialize_measured(
         claims.groupBy(peers).agg(*(F.sum(term).alias(key) for key, term in sums.items())),
         **{key: total(key) for key in sums},
@@ -46,8 +47,8 @@ def compare_with_peers(claims: DataFrame, name: str, peers: str, value: str) ->
     count, summed, squares = (F.col(key) - term + prior * overall[key] for key, term in sums.items())
     mean = summed / count
     spread = F.sqrt(F.greatest(squares / count - mean * mean, F.lit(_MIN_VARIANCE)))
-    compared = claims.join(groups, peers).withColumns({f"{name}_excess": own - mean, name: (own - mean) / spread})
-    return compared.drop(*sums)
+    deviations = {f"{name}_excess": own - mean, name: (own - mean) / spread}
+    return materialize(lookup(claims, groups, [peers], ["claim_id"]).withColumns(deviations).drop(*sums))
 
 
 def score_claims(stored: DataFrame, clock: datetime) -> DataFrame:
@@ -57,8 +58,7 @@ def score_claims(stored: DataFrame, clock: datetime) -> DataFrame:
     """
     valid = valid_records(stored, claim_rules(clock))
     events = clean_events(valid, "claim_id", "member_id", "event_ts", *SOURCE_COLUMNS)
-    billed = with_features(first_per_key(events, ["claim_id"], EVENT_ORDER))
-    claims = materialize(billed.withColumn("log_delay", F.log1p(F.col("delay_weeks") * 7)))
+    claims = materialize(with_features(first_per_key(events, ["claim_id"], EVENT_ORDER)))
     for name, (peers, value) in COMPARISONS.items():
         claims = compare_with_peers(claims, name, peers, value)
     strongest = F.greatest(*(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in COMPARISONS))
@@ -73,8 +73,9 @@ def score_claims(stored: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def unusual_claims(spark: SparkSession, data_dir: str, clock: datetime = AS_OF, leads: int = 200) -> DataFrame:
-    """The claims that pass every rule but look most unusual for their diagnosis, provider and member."""
-    order = (F.desc("score"), "claim_id")
-    top = score_claims(Extract(spark, data_dir).stored, clock).orderBy(*order).limit(leads)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("lead_rank"), "*")
+def unusual_claims(spark: SparkSession, data_dir: str, clock: datetime = AS_OF, min_score: float = 3) -> DataFrame:
+    """Every valid claim, ranked by how unusual it is for its diagnosis, provider and member, and flagged if very."""
+    scored = score_claims(Extract(spark, data_dir).stored, clock)
+    in_order = Groups.by_sample(scored.withColumn("usualness", -F.col("score")), [], ["usualness", "claim_id"])
+    ranked = in_order.with_columns(lead_rank=row_number()).rows
+    return ranked.select("lead_rank", *scored.columns, (F.col("score") > min_score).alias("is_unusual"))

@@ -19,7 +19,8 @@ from claimgate.sources.extract import AS_OF, Extract
 from tests import extracts
 from tests.compare import assert_same_rows, grouped, rows_of, sql_rows
 
-OVERPRICED, BILLED_LATE = "c10", "c20"
+OVERPRICED = "c10"
+DAYS_LATE = {"c20": 100, "c2999": 400}
 
 
 def made_up_events() -> list[dict]:
@@ -30,7 +31,7 @@ def made_up_events() -> list[dict]:
         claim_id, provider, code = f"c{number}", draw.randrange(60), draw.randrange(20)
         submitted = CUTOFF + timedelta(hours=draw.randrange(-900, 300))
         log_amount = 5 + providers[provider] + codes[code] + draw.gauss(0, 0.3) + 4 * (claim_id == OVERPRICED)
-        delay = 90 if claim_id == BILLED_LATE else draw.randrange(1, 4)
+        delay = DAYS_LATE.get(claim_id) or draw.randrange(1, 4)
         denied = draw.random() < 1 / (1 + math.exp(1 - 2 * providers[provider]))
         shared = {
             "claim_id": claim_id,
@@ -164,15 +165,29 @@ def test_provider_segments_are_nearly_as_tight_as_the_best_split(spark, request,
 
 
 def test_planted_outliers_lead_the_unusual_claims(spark, made_up):
-    leads = sorted(unusual_claims(spark, made_up, leads=10).collect())
-    assert [lead.lead_rank for lead in leads] == list(range(1, 11))
-    assert {lead.claim_id: lead.reason[:5] for lead in leads[:2]} == {OVERPRICED: "price", BILLED_LATE: "delay"}
+    leads = sorted(unusual_claims(spark, made_up).collect())
+    assert [lead.lead_rank for lead in leads] == list(range(1, 3001))
+    reasons = {lead.claim_id: lead.reason[:5] for lead in leads[:3]}
+    assert reasons == {OVERPRICED: "price"} | dict.fromkeys(DAYS_LATE, "delay")
+    assert [DAYS_LATE[claim_id] for claim_id in reasons if claim_id in DAYS_LATE] == [400, 100]
+    assert 3 <= sum(lead.is_unusual for lead in leads) < 300
+
+
+@pytest.mark.parametrize(
+    ("model", "prediction"), [(denial_risk_model, "denial_probability"), (claim_amount_model, "expected_amount")]
+)
+def test_unseen_providers_all_get_the_same_prediction(spark, tmp_path, model, prediction):
+    events = made_up_events()
+    later = events[0] | {"event_ts": CUTOFF, "service_date": CUTOFF.date()}
+    events += [later | dict.fromkeys([EVENT_ID, "claim_id", "provider_id"], f"new{number}") for number in range(500)]
+    predicted = model(spark, extracts.write(tmp_path, claim_events=events)).where("claim_id LIKE 'new%'")
+    assert [row["count"] for row in predicted.groupBy(prediction).count().collect()] == [500]
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_every_valid_claim_gets_a_finite_score(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    leads = unusual_claims(spark, data_dir, leads=10_000).collect()
+    leads = unusual_claims(spark, data_dir).collect()
     valid_claims = {row["claim_id"] for row in sql_rows(data_dir, "repair_claims_table")}
     assert sorted(lead.claim_id for lead in leads) == sorted(valid_claims)
     assert all(0 <= lead.score < math.inf for lead in leads)
