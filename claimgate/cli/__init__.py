@@ -13,12 +13,13 @@ from claimgate.cli import contracts, ingestion, reports, upkeep
 from claimgate.contracts.schema import ContractError
 from claimgate.scratch import scratch_scope
 from claimgate.session import build_session
+from claimgate.streaming.runner import CheckpointMismatch
 
 COMMANDS = (*contracts.COMMANDS, *ingestion.COMMANDS, *reports.COMMANDS, *upkeep.COMMANDS)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a contract was refused or an input is missing."""
+    """Run one command and return its exit status, which is 1 if an input was refused or is missing."""
     parser = argparse.ArgumentParser(
         prog="claimgate", fromfile_prefix_chars="@", epilog="@FILE reads further arguments, one per line."
     )
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope():
             args.run(spark or build_session(), args)
-    except ContractError as error:
+    except (ContractError, CheckpointMismatch) as error:
         print(f"refused: {error}", file=sys.stderr)
         return 1
     except FileNotFoundError as error:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from claimgate.cli.options import Command, print_summary
 from claimgate.contracts.claims import first_schema
 from claimgate.sources.addresses import open_registry
+from claimgate.sources.registry import TableRegistry
 from claimgate.storage import Location
 
 
@@ -35,8 +36,11 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Register a compatible schema as the next contract version."""
-    contract = open_registry(spark, args.registry).register(_schema_text(spark, args), args.subject, args.compatibility)
+    """Register a compatible schema as the next contract version, in a registry folder."""
+    registry = open_registry(spark, args.registry)
+    if not isinstance(registry, TableRegistry):
+        raise SystemExit("register with the service's own tools; check-contract can try a schema against it first")
+    contract = registry.register(_schema_text(spark, args), args.subject, args.compatibility)
     print_summary(id=contract.schema_id, version=contract.version)
 
 

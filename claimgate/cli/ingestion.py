@@ -21,7 +21,7 @@ from claimgate.plans.topic.completeness import resume_offsets
 from claimgate.sources import schemas
 from claimgate.sources.addresses import open_dead_letters, open_registry, open_table, open_topic
 from claimgate.sources.claims_table import Horizon
-from claimgate.sources.topics import Archive, FileTopic
+from claimgate.sources.topics import FileTopic
 from claimgate.storage import Location
 from claimgate.streaming.ingest import Ingestion
 from claimgate.streaming.runner import StreamSettings
@@ -36,18 +36,14 @@ def _horizon(args: Namespace) -> Horizon | None:
     return None if args.horizon_days is None else Horizon(args.horizon_days)
 
 
-def _accepted(versions: list[Contract], args: Namespace) -> list[Contract]:
-    return versions if args.all_versions else versions[-1:]
+def _contracts(spark: SparkSession, args: Namespace) -> list[Contract]:
+    return open_registry(spark, args.registry).accepted(args.all_versions, args.subject)
 
 
 def _ingestion(spark: SparkSession, args: Namespace, source_topic: str) -> Ingestion:
-    """Pin the contracts, and create the table or bring its columns up to the latest of them."""
-    versions = open_registry(spark, args.registry).versions(args.subject)
-    latest, previous = versions[-1], versions[max(0, len(versions) - 2)]
-    table = open_table(spark, args.table).create(schemas.struct_of(latest.spark_schema, schemas.LINEAGE))
-    table.evolve(previous, latest)
-    letters = open_dead_letters(spark, args.dead_letters)
-    return Ingestion(_accepted(versions, args), table, letters, source_topic, args.clock, _horizon(args))
+    sinks = (open_table(spark, args.table), open_dead_letters(spark, args.dead_letters))
+    settings = {"source_topic": source_topic, "clock": args.clock, "horizon": _horizon(args)}
+    return Ingestion.start_up(_contracts(spark, args), *sinks, **settings)
 
 
 def _settings(args: Namespace, checkpoint: Location) -> StreamSettings:
@@ -71,14 +67,6 @@ def publish_records(spark: SparkSession, args: Namespace) -> None:
     print_summary(**asdict(publish(records, contract, topic, Location(spark, args.quarantine), faults, args.rate)))
 
 
-def import_topic(spark: SparkSession, args: Namespace) -> None:
-    """Sort archived messages into a topic folder, keeping their positions and their order of arrival."""
-    archive = Archive(Location(spark, args.messages), schemas.MESSAGES)
-    topic = FileTopic(spark, args.topic).create(segment_rows=args.segment_rows)
-    topic.release(topic.stage(archive.read(), archive.count))
-    print_summary(messages=archive.count)
-
-
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the claims table and the dead letters."""
     topic = open_topic(spark, args.topic)
@@ -89,7 +77,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Ingest everything that the topic retains, in one batch."""
+    """Ingest everything that a topic, or a Parquet export of one, holds, in one batch."""
     topic = open_topic(spark, args.topic)
     print_summary(**asdict(_ingestion(spark, args, topic.name).load(topic.read())))
 
@@ -115,7 +103,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from the topic."""
     table = LIVE_TABLES[args.live_table](Location(spark, args.folder))
     settings = _settings(args, table.location / "checkpoint")
-    contracts = _accepted(open_registry(spark, args.registry).versions(args.subject), args)
+    contracts = _contracts(spark, args)
     rules = claim_rules(args.clock or F.current_timestamp())
     table.follow(gate.check(settings.read(open_topic(spark, args.topic)), contracts, rules), settings)
 
@@ -126,7 +114,6 @@ COMMANDS = (
         publish_records,
         ("--records", "--registry", "--subject", "--topic", "--quarantine", "--segment-rows", "--rate", *_FAULTS),
     ),
-    Command("import-topic", import_topic, ("--messages", "--topic", "--segment-rows")),
     Command("ingest", ingest, ("--topic", *_GATE, *_SINKS, "--checkpoint", "--start", *_PACE)),
     Command("backfill", backfill, ("--topic", *_GATE, *_SINKS)),
     Command("load", load, ("--records", "--table", "--quarantine", "--horizon-days", "--clock")),

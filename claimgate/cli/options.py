@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimgate.contracts.claims import SUBJECT, TOPIC
 from claimgate.contracts.compatibility import DEFAULT_LEVEL, LEVELS
 from claimgate.operators.publishing import FAULT_KINDS
+from claimgate.plans.table.archiving import RETENTION_DAYS
 from claimgate.plans.table.upkeep import TARGET_FILE_BYTES
-from claimgate.sources.topics import MIN_SEGMENT_ROWS
+from claimgate.sources.topics import SEGMENT_ROWS
 from claimgate.streaming.claim_tables import ClaimState, DecisionMatches, StatusTotals
 from claimgate.streaming.quality_tables import ProviderSessions, RejectionAlerts
 from claimgate.streaming.runner import BATCH_LIMIT, TRIGGER_SECONDS
@@ -75,7 +76,6 @@ OPTIONS = {
     "--dead-letters": _required("a folder, or kafka://SERVERS/NAME?OPTION=VALUE"),
     "--letters": _required("the dead letters to replay; those that still fail go to --dead-letters"),
     "--source-topic": _default(TOPIC, "replay the letters about this topic"),
-    "--messages": _required("archived messages in Parquet"),
     "--records": _required("typed claim records in Parquet"),
     "--quarantine": _required("folder for the rows that are set aside"),
     "--commits": {"help": "an exported commit history in Parquet, to use instead of the table's own"},
@@ -97,7 +97,7 @@ OPTIONS = {
     "--trigger-seconds": _default(TRIGGER_SECONDS, "micro-batch interval", type=float),
     "--batch-limit": _default(BATCH_LIMIT, "most messages per micro-batch"),
     "--drain": _flag("stop when the topic's present messages are read"),
-    "--segment-rows": _default(MIN_SEGMENT_ROWS, "messages per file of a new topic folder"),
+    "--segment-rows": _default(SEGMENT_ROWS, "messages per file of a new topic folder"),
     # Checks
     "--clock": {"type": moment, "help": "an ISO 8601 time to use instead of now"},
     "--horizon-days": {
@@ -112,6 +112,9 @@ OPTIONS = {
     "--seed": _default(0, "chooses the corrupted messages"),
     "--count": _default(5, "number of letters"),
     "--target-mb": _default(TARGET_FILE_BYTES >> 20, "file size to aim for"),
+    "--archive": _required("folder of the table that takes the old rows"),
+    "--retention-days": _default(RETENTION_DAYS, "days before the clock's date that stay in the table"),
+    "--members": {"nargs": "+", "metavar": "ID", **_required("the member ids to erase; @FILE reads a long list")},
     "job": {"help": "a name that the jobs command lists"},
     "--set": {"type": setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job's setting"},
 }

@@ -22,15 +22,17 @@ from claimgate.storage import Location
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Print the health report of the claims table."""
+    """Print or export the health report of the claims table."""
     table = open_table(spark, args.table)
     stored = table.read()
     commits = spark.read.schema(schemas.COMMITS).parquet(args.commits) if args.commits else table.commits()
+    if args.output:
+        return deliver(health.report_health(stored, commits), args)
     sections = {
         "Rows and distinct events": health.count_rows(stored),
         "Events and amounts per status": health.sum_by_status(stored),
         "Seconds from event to table": health.estimate_latency(stored),
-        "Commits": health.count_commits(commits),
+        "Commits": health.count_commits(spark, commits),
     }
     for title, section in sections.items():
         print(title)
@@ -56,7 +58,7 @@ def show_live_table(spark: SparkSession, args: Namespace) -> None:
 def _settings_of(job: Callable) -> dict[str, object]:
     """The parameters of a job that can be given as text, with their defaults."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    return {name: value for name, value in defaults.items() if isinstance(value, int | float | str | datetime | None)}
+    return {name: value for name, value in defaults.items() if isinstance(value, int | float | str | datetime | tuple)}
 
 
 def _parse_like(default: object, text: str) -> object:
@@ -87,7 +89,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = (
-    Command("report", report, ("--table", "--commits", "--rows")),
+    Command("report", report, ("--table", "--commits", *RESULT)),
     Command("throughput", throughput, ("--logs", "--strict", *RESULT)),
     Command("peek", peek_at_letters, ("--dead-letters", "--count")),
     Command("show", show_live_table, ("live_table", "--folder", *RESULT)),

@@ -1,4 +1,4 @@
-"""Commands that rewrite days of a table folder. Stop the ingest job first."""
+"""Commands that rewrite days of a table folder. A running ingest job waits for them."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from claimgate.cli.options import Command, print_summary
+from claimgate.cli.options import LIVE_TABLES, RESULT, Command, deliver, print_summary
 from claimgate.contracts.claims import claim_rules
 from claimgate.plans.table import upkeep
+from claimgate.plans.table.archiving import move_old_days
+from claimgate.plans.table.erasure import erase_members
+from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
 from claimgate.storage import Location
 
@@ -25,7 +28,31 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print_summary(rewritten_days=upkeep.compact(ParquetClaimsTable(spark, args.table), args.target_mb << 20))
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old days from a table folder to its archive, whose ids still count as stored."""
+    table = ParquetClaimsTable(spark, args.table)
+    target, clock = table.open_archive(Location(spark, args.archive)), args.clock or datetime.now(UTC)
+    print_summary(moved_rows=move_old_days(table, target, clock, args.retention_days))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase members from a table folder, its archive and a dead-letter folder. You then delete what it names."""
+    table, letters = ParquetClaimsTable(spark, args.table), FileDeadLetters(spark, args.dead_letters).days
+    if not letters.location.exists():
+        raise FileNotFoundError(f"there are no dead letters at {letters.location}")
+    deliver(erase_members(table, letters, args.members), args)
+    print_summary(to_delete=[str(store.replaced) for store in (*(tier.days for tier in table.tiers.values()), letters)])
+
+
+def compact_live_table(spark: SparkSession, args: Namespace) -> None:
+    """Write out a live table's present rows, so that reading it no longer merges all its changes."""
+    print_summary(rows=LIVE_TABLES[args.live_table](Location(spark, args.folder)).sink.compact())
+
+
 COMMANDS = (
     Command("repair", repair, ("--table", "--quarantine", "--clock")),
     Command("compact", compact, ("--table", "--target-mb")),
+    Command("archive", archive, ("--table", "--archive", "--retention-days", "--clock")),
+    Command("erase", erase, ("--table", "--dead-letters", "--members", *RESULT)),
+    Command("compact-live", compact_live_table, ("live_table", "--folder")),
 )

@@ -4,6 +4,7 @@ It stands in for `from_avro` and `to_avro`, which need a package that Spark does
 and impossible dates through. The module imports nothing of this package, so that it can travel inside a UDF.
 """
 
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -93,6 +94,8 @@ class _Reader:
 
     def texts(self, wanted: np.ndarray) -> pa.Array:
         raw = self.byte_strings(wanted)
+        with suppress(pa.ArrowInvalid):
+            return raw.cast(pa.string())
         beyond_ascii = np.flatnonzero(pc.invert(pc.string_is_ascii(raw.view(pa.string()))).fill_null(False))
         invalid = beyond_ascii[[not _is_utf8(value) for value in raw.take(beyond_ascii).to_pylist()]]
         self.reject(invalid, INVALID_UTF8)

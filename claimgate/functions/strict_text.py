@@ -13,18 +13,18 @@ _ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+)
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, schema: T.StructType) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: str, schema: T.StructType, allow_nan: bool = False) -> DataFrame:
     """Add the struct `name`, parsed from the column `text`; it is null unless that is one whole JSON object.
 
     `from_json` stops at the first closing brace and ignores whatever follows. So the text is parsed as the first
     of two array elements, and the second, which holds the text's hash, is only reached if nothing was left over.
+    A bare NaN or Infinity isn't JSON, but `allow_nan` accepts them for writers that emit them.
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
     element = T.StructType([*schema, T.StructField(_END_MARK, T.LongType())])
-    pair = F.from_json(
-        F.when(F.col(text).rlike(r"\A\s*\{"), wrapped), T.ArrayType(element), {"allowSingleQuotes": "false"}
-    )
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    pair = F.from_json(F.when(F.col(text).rlike(r"\A\s*\{"), wrapped), T.ArrayType(element), options)
     whole = (F.size(name) == 2) & (F.get(name, 1)[_END_MARK] == mark)
     return with_columns_once(rows, **{name: pair}).withColumn(name, F.when(whole, F.get(name, 0)))
 

@@ -11,8 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgate.operators.joins import narrow_to
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes first in `order`, plus any `aggregates` over all the key's rows."""
@@ -38,14 +36,12 @@ def _aggregated(
     return grouped.select(*(name if name in keys else f"_row.{name}" for name in kept), *aggregates)
 
 
-def first_absent(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], batch_rows: int | None = None
-) -> DataFrame:
+def first_absent(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the first row of each key in `batch` that no stored row has.
 
     Stored keys compete with the batch's rows and always come first. That does the work of a deduplication and an
     anti-join in one shuffle, before which both sides have shed their copies.
     """
-    known = narrow_to(stored.select(*keys), batch, keys, batch_rows).withColumn("_is_new", F.lit(False))
+    known = stored.select(*keys).withColumn("_is_new", F.lit(False))
     rivals = batch.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     return first_per_key(rivals, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")

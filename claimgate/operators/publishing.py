@@ -21,7 +21,6 @@ from claimgate.functions.times import utc_today
 NO_FAULT = "none"
 _IDENTITY = (EVENT_ID, *POSITION)
 
-_RATE_PER_SENDER = 20_000
 _BURST_SECONDS = 0.1
 
 # The kinds of fault, and the values that they plant.
@@ -49,11 +48,11 @@ def to_messages(records: DataFrame, contract: Contract) -> DataFrame:
 def paced(messages: DataFrame, rate: float) -> DataFrame:
     """Let `msg_key` and `raw_value` reach a sink at no more than `rate` messages per second, for a load test.
 
-    As many tasks as the rate calls for each pass on their share in short bursts.
+    One task per core passes on its share in short bursts.
     """
     if rate <= 0:
         raise ValueError(f"the rate must be positive, not {rate}")
-    senders = math.ceil(rate / _RATE_PER_SENDER)
+    senders = messages.sparkSession.sparkContext.defaultParallelism
     burst_rows = math.ceil(_BURST_SECONDS * rate / senders)
 
     def hold_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,8 +17,9 @@ from claimgate.operators.publishing import Faults, paced, to_messages
 from claimgate.plans.gate.checks import valid_intake
 from claimgate.scratch import scratch
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.topics import MAX_SEGMENT_ROWS, FileTopic, Topic
+from claimgate.sources.topics import FileTopic, Topic
 from claimgate.storage import Location, append_parquet
+from claimgate.streaming.runner import BATCH_LIMIT
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def publish(
 def publish_claims(spark: SparkSession, data_dir: str, subject: str = SUBJECT) -> DataFrame:
     """Publish the intake under the latest contract, keyed by member, and read the messages back."""
     extract, folder = Extract(spark, data_dir), scratch(spark, "publish")
-    topic = FileTopic(spark, folder / "topic").create(segment_rows=MAX_SEGMENT_ROWS)
+    topic = FileTopic(spark, folder / "topic").create(segment_rows=BATCH_LIMIT)
     publish(extract.intake, extract.registry.latest(subject), topic, folder / "set-aside")
     return topic.read().select("msg_key", F.hex("raw_value").alias("value_hex"))
 

@@ -1,10 +1,8 @@
-"""Drills that put the ingest job under crashes, bad data and load, and report how it fared."""
+"""Drills that put the ingest job under crashes and bad data, and report how it fared."""
 
 from __future__ import annotations
 
 import logging
-import math
-import time
 from dataclasses import replace
 from datetime import datetime
 
@@ -12,28 +10,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.contracts.claims import EVENT_ID, POSITION, claim_rules
-from claimgate.functions.columns import total
-from claimgate.functions.times import MICROS_PER_SECOND, micros_between
+from claimgate.contracts.claims import EVENT_ID, POSITION
 from claimgate.operators.letters import letter_fields
 from claimgate.operators.publishing import NO_FAULT, Faults
-from claimgate.operators.summaries import side_by_side
 from claimgate.plans.gate.publishing import faulty_messages
-from claimgate.plans.ingestion.sandbox import Sandbox
-from claimgate.plans.table.commits import with_visible_at
+from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.scratch import scratch_scope
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.progress_log import TOTAL_PHASE, parse_progress, read_progress_lines
-from claimgate.sources.topics import Archive
 from claimgate.storage import Location, constant_frame, save_table
 from claimgate.streaming.ingest import Ingestion
-from claimgate.streaming.replay import Replay, as_backlog, draining
-from claimgate.streaming.runner import BATCH_LIMIT
-
-MIN_LOAD_RATE = 5_000
-LOAD_SECONDS = 5
+from claimgate.streaming.replay import BACKLOG_BATCH_ROWS, Replay
 
 log = logging.getLogger(__name__)
 
@@ -61,30 +49,33 @@ class CrashingLetters:
 
 
 @scratch_scope()
-def crash_and_recover(job: Ingestion, messages: Archive, folder: Location) -> None:
+def crash_and_recover(job: Ingestion, messages: DataFrame, folder: Location) -> None:
     """Ingest the messages with two crashes on the way, and then once more from a new checkpoint under `folder`.
 
     The first crash comes between a batch's two writes. The job then retries that batch and crashes in the next,
     after both writes but before the checkpoint records them.
     """
-    # Less than half of the topic per micro-batch makes at least three of them.
-    replay = Replay.stage(messages, folder, lambda count: (count - 1) // 2).release()
+    count, crashes = messages.count(), 0
+    # Less than half of the topic per micro-batch makes at least the three of them that the drill needs.
+    replay = Replay(folder, min(BACKLOG_BATCH_ROWS, (count - 1) // 2)).add(messages)
     for in_batch, after_write in ((1, False), (2, True)):
-        crashing = replace(job, dead_letters=CrashingLetters(job.dead_letters, in_batch, after_write))
         try:
-            crashing.run(replay.topic, replay.settings)
+            drain(replace(job, dead_letters=CrashingLetters(job.dead_letters, in_batch, after_write)), replay)
         except StreamingQueryException as error:
             if PlannedCrash.__name__ not in str(error):
                 raise
-    job.run(replay.topic, replay.settings)
-    job.run(replay.topic, draining(folder / "replay", as_backlog(messages.count)))
+            crashes += 1
+    if crashes != min(2, count):
+        raise RuntimeError(f"only {crashes} of the planned crashes happened, so the drill proves nothing")
+    drain(job, replay)
+    drain(job, replay.rewind(folder / "second-run"))
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Both sinks after two crashes in mid-batch and a replay of the whole topic. Nothing may be lost or doubled."""
     extract = Extract(spark, data_dir)
     sandbox = Sandbox(spark, holding=extract.stored)
-    crash_and_recover(sandbox.ingestion([extract.registry.latest()], clock), extract.topic, sandbox.folder)
+    crash_and_recover(sandbox.ingestion([extract.registry.latest()], clock), extract.messages, sandbox.folder)
     rows = sandbox.table.read().select(F.lit("table").alias("sink"), *POSITION, EVENT_ID)
     return rows.union(sandbox.dead_letters.stored().select(F.lit("dead_letter"), *POSITION, F.lit(None)))
 
@@ -96,11 +87,9 @@ def bad_data_drill(
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
     messages = faulty_messages(extract, faults, clock).select(*schemas.MESSAGES.names, "fault_kind")
     sent = save_table(messages, sandbox.folder / "sent")
-    # The job reads the folder with the columns of a message only, so it can't see which were corrupted.
-    topic = Archive(sandbox.folder / "sent", schemas.MESSAGES)
-    sandbox.ingest(topic, [extract.registry.latest()], clock)
-    letters = sandbox.dead_letters.stored()
-    log.info("dead-letter share: %.4f of %d messages", letters.count() / max(1, topic.count), topic.count)
+    sandbox.ingest(sent.drop("fault_kind"), [extract.registry.latest()], clock)
+    letters, count = sandbox.dead_letters.stored(), sent.count()
+    log.info("dead-letter share: %.4f of %d messages", letters.count() / max(1, count), count)
 
     outcomes = sent.join(letter_fields(letters), list(POSITION), "left").select(
         "fault_kind", "errors", (F.isnull("errors") != (F.col("fault_kind") == NO_FAULT)).alias("is_misrouted")
@@ -115,49 +104,3 @@ def bad_data_drill(
             F.nullif(F.array_join(F.sort_array(F.collect_set("errors")), ";"), F.lit("")).alias("errors"),
         )
     )
-
-
-def ingest_load_test(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, rate: int | None = None, trigger_seconds: float = 1
-) -> DataFrame:
-    """Release the topic at a steady rate while the job runs, and measure throughput and publish-to-commit latency.
-
-    `rate` is in messages per second; by default the topic is released within `LOAD_SECONDS`, but no slower than
-    `MIN_LOAD_RATE`. Times are real, and only the rules use `clock`.
-    """
-    extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    rate = rate or max(MIN_LOAD_RATE, math.ceil(extract.topic.count / LOAD_SECONDS))
-    # Segments hold at most a second of traffic, while a micro-batch may take in ten to catch up.
-    replay = Replay.stage(extract.topic, sandbox.folder, lambda _: rate)
-    batch_limit = max(BATCH_LIMIT, 10 * rate)
-    live = replace(replay.settings, drain=False, trigger_seconds=trigger_seconds, batch_limit=batch_limit)
-    job = replace(sandbox.ingestion([extract.registry.latest()], clock=None), rules=lambda _: claim_rules(clock))
-
-    with job.streaming(replay.topic, live) as query:
-        started = time.monotonic()
-        replay.release_steadily(extract.topic.count / rate)
-        publish_seconds = time.monotonic() - started
-        query.processAllAvailable()
-        total_seconds = time.monotonic() - started
-
-    rows, busy_ms = total("num_input_rows"), F.sum(F.col("duration_ms")[TOTAL_PHASE])
-    throughput = parse_progress(read_progress_lines(spark, live.progress_log)).agg(
-        rows.alias("messages"),
-        F.count("*").alias("batches"),
-        F.lit(float(rate)).alias("target_rate"),
-        (rows / publish_seconds).alias("publish_rate"),
-        (rows / total_seconds).alias("sustained_rate"),
-        F.try_divide(rows * 1000, busy_ms).alias("processing_rate"),
-        F.lit(total_seconds - publish_seconds).alias("catch_up_s"),
-    )
-    published = replay.topic.read().select(*POSITION, F.col("_metadata.file_modification_time").alias("published_at"))
-    stored = with_visible_at(sandbox.table.read(), sandbox.table.commits()).join(published, list(POSITION))
-    latency = micros_between("published_at", "visible_at") / MICROS_PER_SECOND
-    percentiles = F.percentile_approx(latency, [0.5, 0.95])
-    latencies = stored.agg(
-        F.count("*").alias("stored_rows"),
-        percentiles[0].alias("latency_p50_s"),
-        percentiles[1].alias("latency_p95_s"),
-        F.max(latency).alias("latency_max_s"),
-    )
-    return side_by_side(throughput, latencies, sandbox.dead_letters.stored().agg(F.count("*").alias("dead_letters")))

@@ -14,12 +14,18 @@ from claimgate.scratch import scratch, scratch_scope
 from claimgate.sources import schemas
 from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
-from claimgate.sources.topics import Archive, Start
+from claimgate.sources.topics import Start
 from claimgate.streaming.ingest import Ingestion
-from claimgate.streaming.replay import BatchLimit, as_backlog, play_back
+from claimgate.streaming.replay import BACKLOG_BATCH_ROWS, Replay
 from claimgate.streaming.runner import StreamSettings
 
 
+def drain(job: Ingestion, replay: Replay, start: Start = "earliest") -> None:
+    """Run the job, from the replay's checkpoint, until no message is left."""
+    with job.streaming(replay, replace(replay.settings, start=start)) as query:
+        replay.feed(query)
+
+
 class Sandbox:
     """A claims table, empty or `holding` some rows, and empty dead letters."""
 
@@ -38,13 +44,13 @@ class Sandbox:
     @scratch_scope()
     def ingest(
         self,
-        messages: Archive,
+        messages: DataFrame,
         contracts: Sequence[Contract],
         clock: datetime,
-        batch_limit: BatchLimit = as_backlog,
+        batch_limit: int = BACKLOG_BATCH_ROWS,
         start: Start = "earliest",
     ) -> StreamSettings:
         """Stream messages into the sinks, in arrival order, until none is left. Returns the stream's settings."""
-        source, settings = play_back(messages, self.folder, batch_limit)
-        self.ingestion(contracts, clock).run(source, replace(settings, start=start))
-        return settings
+        replay = Replay(self.folder, batch_limit).add(messages)
+        drain(self.ingestion(contracts, clock), replay, start)
+        return replay.settings

@@ -12,52 +12,52 @@ from pyspark.sql.types import IntegerType
 from claimgate.functions.columns import total, translate
 from claimgate.functions.times import instant
 from claimgate.operators.letters import letter_fields
-from claimgate.plans.ingestion.sandbox import Sandbox
+from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.plans.topic.completeness import resume_offsets
 from claimgate.scratch import scratch_scope
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.progress_log import parse_progress, read_progress_lines
-from claimgate.streaming.replay import BatchLimit, Replay, as_backlog
+from claimgate.streaming.replay import BACKLOG_BATCH_ROWS, Replay
 
 UPGRADE_AT = datetime(2026, 3, 5, tzinfo=UTC)
 
 
 def stream_ingest_claims(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Stream the topic into an empty claims table under the latest contract, and read the table back."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    sandbox.ingest(extract.topic, [extract.registry.latest()], clock, batch_limit)
+    sandbox.ingest(extract.messages, [extract.registry.latest()], clock, batch_limit)
     return sandbox.table.read()
 
 
 def stream_ingest_dead_letters(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Run the ingest job and parse back the dead letters that it wrote."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    sandbox.ingest(extract.topic, [extract.registry.latest()], clock, batch_limit)
+    sandbox.ingest(extract.messages, [extract.registry.latest()], clock, batch_limit)
     return letter_fields(sandbox.dead_letters.stored())
 
 
 def stream_ingest_all_versions(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Ingest every registered contract version in one stream, so that senders can upgrade at their own pace."""
     extract = Extract(spark, data_dir)
     versions = extract.registry.versions()
     columns = schemas.struct_of(versions[-1].spark_schema, schemas.LINEAGE, schema_version=IntegerType())
     sandbox = Sandbox(spark, schema=columns)
-    sandbox.ingest(extract.topic, versions, clock, batch_limit)
+    sandbox.ingest(extract.messages, versions, clock, batch_limit)
     return sandbox.table.read()
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Ingest at most a third of the topic per micro-batch, and sum up the progress log that the job wrote."""
     extract, sandbox = Extract(spark, data_dir), Sandbox(spark)
-    limit = math.ceil(extract.topic.count / 3)
-    settings = sandbox.ingest(extract.topic, [extract.registry.latest()], clock, lambda _: limit)
+    limit = math.ceil(extract.messages.count() / 3)
+    settings = sandbox.ingest(extract.messages, [extract.registry.latest()], clock, limit)
     return parse_progress(read_progress_lines(spark, settings.progress_log), strict=True).agg(
         F.lit(limit).cast("bigint").alias("batch_limit"),
         total("num_input_rows").alias("total_rows"),
@@ -78,23 +78,21 @@ def stream_contract_upgrade(
     before_upgrade = F.col("kafka_ts") < instant(upgrade_at)
 
     with scratch_scope():
-        replay = Replay.prepare(extract.topic, sandbox.folder, as_backlog)
-        replay.add(extract.messages.where(before_upgrade)).release()
-        sandbox.ingestion([old], clock).run(replay.topic, replay.settings)
+        replay = Replay(sandbox.folder)
+        drain(sandbox.ingestion([old], clock), replay.add(extract.messages.where(before_upgrade)))
         sandbox.table.evolve(old, new)
-        replay.add(extract.messages.where(~before_upgrade)).release()
-        sandbox.ingestion([new], clock).run(replay.topic, replay.settings)
+        drain(sandbox.ingestion([new], clock), replay.add(extract.messages.where(~before_upgrade)))
     return sandbox.table.read()
 
 
 def stream_resume_from_sinks(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = as_backlog
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Resume after a lost checkpoint, from offsets found in the sinks, and account for each partition's backlog."""
     extract = Extract(spark, data_dir)
     sandbox = Sandbox(spark, holding=extract.stored)
     offsets = resume_offsets(extract.messages, sandbox.table.read(), extract.dead_letters)
-    sandbox.ingest(extract.topic, [extract.registry.latest()], clock, batch_limit, start=offsets)
+    sandbox.ingest(extract.messages, [extract.registry.latest()], clock, batch_limit, start=offsets)
 
     start = translate(F.col("kafka_partition"), offsets).cast("bigint")
 

@@ -146,4 +146,4 @@ def preview_load(valid: DataFrame, stored: DataFrame, batch_rows: int | None = N
 def intake_load_preview(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """What loading the intake would add to the table, and which corrections of stored events it would drop."""
     extract = Extract(spark, data_dir)
-    return preview_load(valid_intake(extract, clock), extract.stored, extract.intake_topic.count)
+    return preview_load(valid_intake(extract, clock), extract.stored, extract.intake.count())

@@ -2,60 +2,72 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.contracts.claims import WRITE_ORDER, claim_rules
+from claimgate.contracts.claims import claim_rules
+from claimgate.functions.times import instant
 from claimgate.operators import gate
 from claimgate.operators.validation import with_errors
 from claimgate.plans.claims.events import usable_rows
 from claimgate.plans.gate.checks import valid_intake
 from claimgate.scratch import scratch, scratch_scope
+from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF, Extract
+from claimgate.storage import save_table
 from claimgate.streaming.claim_tables import ClaimState, DecisionMatches, StatusTotals
 from claimgate.streaming.live_table import LiveTable
 from claimgate.streaming.quality_tables import ProviderSessions, RejectionAlerts
-from claimgate.streaming.replay import BatchLimit, Replay, in_several_batches, play_back
+from claimgate.streaming.replay import BACKLOG_BATCH_ROWS, Replay
 
 
 @scratch_scope()
-def _follow_intake(table: LiveTable, extract: Extract, clock: datetime, batch_limit: BatchLimit) -> None:
-    source, settings = play_back(extract.intake_topic, table.location, batch_limit)
-    table.follow(with_errors(settings.read(source), claim_rules(clock)), settings)
+def _follow_intake(table: LiveTable, extract: Extract, clock: datetime, batch_limit: int) -> None:
+    replay = Replay(table.location, batch_limit, schemas.INTAKE).add(extract.intake)
+    with table.following(with_errors(replay.settings.read(replay), claim_rules(clock)), replay.settings) as query:
+        replay.feed(query)
+
+
+def _follow_topic(table: LiveTable, replay: Replay, extract: Extract, clock: datetime) -> None:
+    checked = gate.check(replay.settings.read(replay), [extract.registry.latest()], claim_rules(clock))
+    with table.following(checked, replay.settings) as query:
+        replay.feed(query)
 
 
 def claim_state_upsert(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Build each claim's current state from the stored events, upsert the intake, and tell what that changed."""
     extract, state = Extract(spark, data_dir), ClaimState(scratch(spark, "claim-state"))
-    state.load(usable_rows(extract.stored), WRITE_ORDER)
-    batch_id = state.load(valid_intake(extract, clock))
+    state.load(usable_rows(extract.stored).withColumnRenamed("ingested_at", "kafka_ts"))
+    built_at = instant(datetime.now(UTC))
+    state.load(valid_intake(extract, clock))
     change = (
-        F.when(F.col("inserted_in") == batch_id, "inserted")
-        .when(F.col("updated_in") == batch_id, "updated")
+        F.when(F.col("inserted_at") > built_at, "inserted")
+        .when(F.col("updated_at") > built_at, "updated")
         .otherwise("unchanged")
     )
-    unreported = ("ever_denied", "submitted_at", "inserted_in", "updated_in")
+    unreported = ("ever_denied", "submitted_at", "inserted_at", "updated_at")
     return state.read().withColumn("change_kind", change).drop(*unreported)
 
 
 def stream_claim_state(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
-    """Follow each claim's current status from the topic, with a stop and restart halfway."""
+    """Follow each claim's current status from the topic, with a stop and restart about halfway."""
     extract, folder = Extract(spark, data_dir), scratch(spark, "claim-state")
+    arrival = F.unix_micros("kafka_ts")
+    is_early = arrival < extract.messages.agg(F.percentile_approx(arrival, 0.5)).first()[0]
     with scratch_scope():
-        replay = Replay.stage(extract.topic, folder, batch_limit)
-        checked = gate.check(replay.stream(), [extract.registry.latest()], claim_rules(clock))
-        for segments in (len(replay.waiting) // 2, None):
-            ClaimState(folder).follow(checked, replay.release(segments).settings)
-    unreported = ("member_id", "provider_id", "first_event_ts", "inserted_in", "updated_in")
+        replay = Replay(folder, batch_limit)
+        for is_due in (is_early, ~is_early):
+            _follow_topic(ClaimState(folder), replay.add(extract.messages.where(is_due)), extract, clock)
+    unreported = ("member_id", "provider_id", "first_event_ts", "inserted_at", "updated_at")
     return ClaimState(folder).read().drop(*unreported)
 
 
 def stream_status_totals(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Hourly event counts and amounts per status from a stream, counting each event once, however late."""
     totals = StatusTotals(scratch(spark, "status-totals"))
@@ -64,7 +76,7 @@ def stream_status_totals(
 
 
 def stream_decision_match(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Each submission in the stream with the decision that follows it within a day, or its lack."""
     matches = DecisionMatches(scratch(spark, "decision-matches"))
@@ -73,19 +85,19 @@ def stream_decision_match(
 
 
 def stream_provider_sessions(
-    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: BatchLimit = in_several_batches
+    spark: SparkSession, data_dir: str, clock: datetime = AS_OF, batch_limit: int = BACKLOG_BATCH_ROWS
 ) -> DataFrame:
     """Each provider's upload sessions, to trace a burst of bad records to one upload."""
     sessions = ProviderSessions(scratch(spark, "provider-sessions"))
     _follow_intake(sessions, Extract(spark, data_dir), clock, batch_limit)
-    return sessions.read()
+    return save_table(sessions.read(), sessions.location / "sessions")
 
 
 def stream_rejection_alerts(
     spark: SparkSession,
     data_dir: str,
     clock: datetime = AS_OF,
-    batch_limit: BatchLimit = in_several_batches,
+    batch_limit: int = BACKLOG_BATCH_ROWS,
     min_messages: int = 20,
     max_share: float = 0.1,
 ) -> DataFrame:
@@ -93,6 +105,5 @@ def stream_rejection_alerts(
     extract = Extract(spark, data_dir)
     alerts = RejectionAlerts(scratch(spark, "rejection-alerts"), min_messages, max_share)
     with scratch_scope():
-        source, settings = play_back(extract.topic, alerts.location, batch_limit)
-        alerts.follow(gate.check(settings.read(source), [extract.registry.latest()], claim_rules(clock)), settings)
+        _follow_topic(alerts, Replay(alerts.location, batch_limit).add(extract.messages), extract, clock)
     return alerts.read()

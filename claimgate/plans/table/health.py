@@ -2,36 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import EVENT_ID, WRITE_ORDER
 from claimgate.functions.times import hours_between, latency_seconds, utc_date, utc_hour
+from claimgate.operators.groups import Groups, row_number
 from claimgate.operators.quantiles import nearest_rank, rank_values, value_count
 from claimgate.operators.summaries import side_by_side
 from claimgate.plans.claims.events import clean_events
-from claimgate.scratch import materialize_measured
+from claimgate.scratch import materialize_counted, materialize_measured
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.extract import Extract
 
 LATENCY_TARGET_SECONDS = 30
 
+_STATUS_COLUMNS = ("claim_status", "claims", "total_amount")
+_MOST_FREQUENT_FIRST = ("rarity", "is_unnamed", "claim_status")
+
 
 def count_rows(stored: DataFrame) -> DataFrame:
     """Rows against distinct event ids. The two are equal in a healthy table."""
     return stored.agg(F.count("*").alias("claims"), F.count_distinct(EVENT_ID).alias("distinct_events"))
 
 
-def _most_frequent_first() -> list[Column]:
-    return [F.desc("claims"), F.asc_nulls_last("claim_status")]
+def _status_sums(stored: DataFrame) -> DataFrame:
+    statuses = stored.groupBy("claim_status").agg(
+        F.count("*").alias("claims"), F.round(F.sum("claim_amount"), 2).alias("total_amount")
+    )
+    return statuses.withColumns({"rarity": -F.col("claims"), "is_unnamed": F.isnull("claim_status")})
 
 
 def sum_by_status(stored: DataFrame) -> DataFrame:
     """Rows and money per status, the most frequent first. `claims` counts events, not claim ids."""
-    statuses = stored.groupBy("claim_status").agg(
-        F.count("*").alias("claims"), F.round(F.sum("claim_amount"), 2).alias("total_amount")
-    )
-    return statuses.orderBy(_most_frequent_first())
+    return _status_sums(stored).orderBy(*_MOST_FREQUENT_FIRST).select(*_STATUS_COLUMNS)
 
 
 def estimate_latency(stored: DataFrame) -> DataFrame:
@@ -43,23 +47,27 @@ def estimate_latency(stored: DataFrame) -> DataFrame:
     return stored.agg(percentiles[0].alias("p50"), percentiles[1].alias("p95"))
 
 
-def count_commits(commits: DataFrame) -> DataFrame:
-    """The length of the commit history, to which each micro-batch adds one."""
+def count_commits(spark: SparkSession, commits: DataFrame | None) -> DataFrame:
+    """The length of the commit history, to which each micro-batch adds one. It is null if the table keeps none."""
+    if commits is None:
+        return spark.sql("SELECT CAST(NULL AS BIGINT) AS snapshots")
     return commits.agg(F.count("*").alias("snapshots"))
 
 
-def report_health(stored: DataFrame, commits: DataFrame) -> DataFrame:
+def report_health(stored: DataFrame, commits: DataFrame | None) -> DataFrame:
     """Row 0 describes the whole table, and each further row a status."""
-    overall = side_by_side(count_rows(stored), estimate_latency(stored), count_commits(commits))
-    place = F.row_number().over(Window.orderBy(_most_frequent_first()))
-    statuses = sum_by_status(stored).select(place.alias("report_row"), "*")
+    overall = side_by_side(count_rows(stored), estimate_latency(stored), count_commits(stored.sparkSession, commits))
+    # The table enforces no rule, so nothing bounds the number of statuses.
+    sums, count = materialize_counted(_status_sums(stored))
+    ranked = Groups.by_sample(sums, [], _MOST_FREQUENT_FIRST, count=count).with_columns(place=row_number()).rows
+    statuses = ranked.select(F.col("place").cast("int").alias("report_row"), *_STATUS_COLUMNS)
     return statuses.unionByName(overall.withColumn("report_row", F.lit(0)), allowMissingColumns=True)
 
 
 def table_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct events, counts and amounts by status, latency percentiles and the number of commits."""
     extract = Extract(spark, data_dir)
-    return report_health(extract.stored, extract.commits)
+    return report_health(extract.stored, extract.history)
 
 
 def audit_days(stored: DataFrame, horizon_days: int = 3) -> DataFrame:
@@ -117,6 +125,7 @@ def latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_silent_providers(stored: DataFrame, min_events: int = 10, min_missed: float = 5) -> DataFrame:
     """The providers that would have sent `min_missed` events since their last, had they kept their usual pace.
 
+    A provider with fewer than `min_events` has no usual pace yet.
     Silence is measured up to the table's latest ingestion, so that a stopped job doesn't make everyone look silent.
     """
     active_hours = hours_between(F.min("ingested_at"), F.max("ingested_at"))
@@ -138,6 +147,6 @@ def find_silent_providers(stored: DataFrame, min_events: int = 10, min_missed: f
     )
 
 
-def silent_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_providers(spark: SparkSession, data_dir: str, min_events: int = 10, min_missed: float = 5) -> DataFrame:
     """Providers whose feed seems to have stopped, which no check of the records that do arrive can notice."""
-    return find_silent_providers(Extract(spark, data_dir).stored)
+    return find_silent_providers(Extract(spark, data_dir).stored, min_events, min_missed)

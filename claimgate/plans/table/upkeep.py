@@ -1,4 +1,4 @@
-"""Rewrite days of a Parquet claims table. Stop the ingest job first: the table takes one writer at a time."""
+"""Rewrite days of a Parquet claims table. A running ingest job waits meanwhile."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from claimgate.scratch import materialize, materialize_measured, scratch_scope
 from claimgate.sources.claims_table import EVENT_DAY
 from claimgate.sources.day_folders import gather_days
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.parquet_table import ROW_ADDRESS, ParquetClaimsTable, day_folder, rows_per_folder, with_event_day
+from claimgate.sources.parquet_table import ROW_ADDRESS, ParquetClaimsTable, with_event_day
 from claimgate.sources.stores import store_once
 from claimgate.storage import Location
 
@@ -51,17 +51,18 @@ def repair(table: ParquetClaimsTable, quarantine: Location, rules: Rules) -> int
     Only days that lose rows are rewritten, and only once those rows are quarantined. A repair that was stopped at
     any point can simply be run again.
     """
-    table.finish_replacements()
-    rows = table.read_with_addresses()
-    damage = materialize(find_damage(rows, rules))
-    losses = rows_per_folder(damage)
-    if losses:
-        store_once(damage, quarantine, ROW_ADDRESS)
-        damaged_days = rows.where(day_folder().isin(*losses))
-        sizes = rows_per_folder(damaged_days)
-        survivors = damaged_days.join(damage.select(*ROW_ADDRESS), list(ROW_ADDRESS), "left_anti")
-        arranged = gather_days(survivors, EVENT_DAY, "event_ts", sum(sizes.values()), like=damaged_days)
-        table.replace_days(arranged, {folder: sizes[folder] - lost for folder, lost in losses.items()})
+    with table.writing():
+        rows = table.read_with_addresses()
+        damage = materialize(find_damage(rows, rules))
+        losses = table.days.count(damage)
+        if losses:
+            store_once(damage, quarantine, ROW_ADDRESS)
+            table.withdraw_ids(damage.where(F.col("reason") != DUPLICATE))
+            damaged_days = rows.where(table.days.folder_name.isin(*losses))
+            sizes = table.days.count(damaged_days)
+            survivors = damaged_days.join(damage.select(*ROW_ADDRESS), list(ROW_ADDRESS), "left_anti")
+            arranged = gather_days(survivors, EVENT_DAY, "event_ts", sum(sizes.values()), like=damaged_days)
+            table.replace_days(arranged, {folder: sizes[folder] - lost for folder, lost in losses.items()})
     return sum(losses.values())
 
 
@@ -86,16 +87,16 @@ def _assign_writers(rows: DataFrame, needs: DataFrame, spread: Sequence[str]) ->
 @scratch_scope()
 def compact(table: ParquetClaimsTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each day that has more files than its size calls for, and return the number of such days."""
-    table.finish_replacements()
-    needed = F.ceil(F.col("bytes") / target_bytes)
-    fragmented = table.day_sizes().where(F.col("files") > needed)
-    needs = materialize(fragmented.select(day_folder().alias("group"), needed.alias("writers")))
-    folders = [day.group for day in needs.collect()]
-    if folders:
-        rows = table.read_with_addresses().where(day_folder().isin(folders))
-        # One task writes each new file, so a large day is spread over as many tasks as it has files.
-        arranged = _assign_writers(rows.withColumn("group", day_folder()), needs, ROW_ADDRESS)
-        table.replace_days(arranged, rows_per_folder(rows))
+    needed, day_folder = F.ceil(F.col("bytes") / target_bytes), table.days.folder_name
+    with table.writing():
+        fragmented = table.day_sizes().where(F.col("files") > needed)
+        needs = materialize(fragmented.select(day_folder.alias("group"), needed.alias("writers")))
+        folders = [day.group for day in needs.collect()]
+        if folders:
+            rows = table.read_with_addresses().where(day_folder.isin(folders))
+            # One task writes each new file, so a large day is spread over as many tasks as it has files.
+            arranged = _assign_writers(rows.withColumn("group", day_folder), needs, ROW_ADDRESS)
+            table.replace_days(arranged, table.days.count(rows))
     return len(folders)
 
 

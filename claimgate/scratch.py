@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from claimgate.storage import Location, save_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-class _ScratchFolder(Location):
+class ScratchFolder(Location):
     """A folder whose name this run has just made up. It is the only kind of path that the library removes."""
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -25,13 +26,19 @@ class _ScratchFolder(Location):
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_inside(self, made_here: Location) -> None:
+        """Remove something that this run has written into the folder."""
+        if not made_here.qualified.startswith(f"{self.qualified}/"):
+            raise ValueError(f"{made_here} is not inside {self}")
+        self._file_system.delete(made_here._hadoop_path, True)
 
-_taken_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("scratch_folders")
+
+_taken_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
 
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
     """A fresh folder that every executor can reach. Outside a `scratch_scope` it stays, for lazy results to read."""
-    folder = _ScratchFolder(spark, purpose)
+    folder = ScratchFolder(spark, purpose)
     _taken_in_scope.get([]).append(folder)
     return folder
 
@@ -42,7 +49,7 @@ def scratch_scope() -> Iterator[None]:
 
     No DataFrame that reads them may outlive it.
     """
-    folders: list[_ScratchFolder] = []
+    folders: list[ScratchFolder] = []
     outer_scope = _taken_in_scope.set(folders)
     try:
         yield
@@ -81,5 +88,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimgate-"))
-    return context.getCheckpointDir()
+    return _folder_for_local_runs().name
+
+
+@cache
+def _folder_for_local_runs() -> tempfile.TemporaryDirectory:
+    """It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="claimgate-", ignore_cleanup_errors=True)

@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
 
 _MIN_ROWS_PER_TASK = 5_000
 
+# A batch is cached for seconds and is mostly unique ids. Trying to compress it takes longer than decoding it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def build_session(app_name: str = "claimgate") -> SparkSession:
     """A session for the command line. Master, memory and shuffle width are left to `spark-submit`."""
@@ -41,6 +44,17 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a bounded batch once within a `with` block. A lost executor only costs a recomputation."""
+    with default_settings(batch.sparkSession, _PLAIN_CACHE):
+        batch.persist()
+        try:
+            yield
+        finally:
+            batch.unpersist()
+
+
 def spread_thin_scan(
     rows: DataFrame, by: Sequence[str], like: DataFrame | None = None, rows_per_task: int = _MIN_ROWS_PER_TASK
 ) -> DataFrame:

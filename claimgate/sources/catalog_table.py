@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimgate.contracts.claims import EVENT_ID
 from claimgate.contracts.schema import Field
 from claimgate.sources import schemas
-from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
+from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable, Horizon
 from claimgate.sources.day_folders import Days, gather_days
-from claimgate.storage import empty_frame
+from claimgate.sources.locks import exclusively
+from claimgate.storage import Location
 
 
 class CatalogClaimsTable(ClaimsTable):
@@ -22,8 +26,8 @@ class CatalogClaimsTable(ClaimsTable):
         self.spark = spark
         self.name = name
 
-    def _sql(self, statement: str, name: str | None = None) -> None:
-        self.spark.sql(statement, args={"name": name or self.name})
+    def _sql(self, statement: str, name: str | None = None) -> DataFrame:
+        return self.spark.sql(statement, args={"name": name or self.name})
 
     def _definition(self, columns: str) -> str:
         return f"({columns}, {EVENT_DAY} DATE) USING parquet PARTITIONED BY ({EVENT_DAY})"
@@ -35,6 +39,10 @@ class CatalogClaimsTable(ClaimsTable):
         self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {self._definition(schema.toDDL())}")
         return self
 
+    def writing(self) -> AbstractContextManager[None]:
+        details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").where("col_name = 'Location'")
+        return exclusively(Location(self.spark, details.first()["data_type"]))
+
     @property
     def schema(self) -> StructType:
         return self.spark.table(self.name).drop(EVENT_DAY).schema
@@ -64,8 +72,8 @@ class CatalogClaimsTable(ClaimsTable):
         arranged.observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
         return written.get["rows"]
 
-    def commits(self) -> DataFrame:
-        return empty_frame(self.spark, schemas.COMMITS)
+    def commits(self) -> DataFrame | None:
+        return None
 
 
 class IcebergClaimsTable(CatalogClaimsTable):
@@ -80,6 +88,27 @@ class IcebergClaimsTable(CatalogClaimsTable):
     def _arranged(self, rows: DataFrame, batch_rows: int | None, like: DataFrame | None) -> DataFrame:
         return rows
 
+    def writing(self) -> AbstractContextManager[None]:
+        """Nobody waits. Iceberg refuses a merge if another writer has added rows that it should have seen."""
+        return nullcontext()
+
+    def insert(self, new_rows: DataFrame, batch_rows: int | None = None, like: DataFrame | None = None) -> int:
+        return self._merge(new_rows, F.lit(True))
+
+    def insert_absent(
+        self, events: DataFrame, clock: datetime, horizon: Horizon | None = None, batch_rows: int | None = None
+    ) -> int:
+        stored_time = F.col(f"{self.name}.event_ts")
+        searched = horizon.days_to_search(events, clock).hold_time(stored_time) if horizon else F.lit(True)
+        return self._merge(self.new_rows(events, events.limit(0), clock), searched)
+
+    def _merge(self, rows: DataFrame, searched: Column) -> int:
+        """Check and insert in one statement. The count includes what other writers add in the same moment."""
+        before = self.read().count()
+        is_stored = (F.col(f"incoming.{EVENT_ID}") == F.col(f"{self.name}.{EVENT_ID}")) & searched
+        rows.alias("incoming").mergeInto(self.name, is_stored).whenNotMatched().insertAll().merge()
+        return self.read().count() - before
+
     def commits(self) -> DataFrame:
         added = [F.col("summary")[f"added-{what}"].try_cast("bigint") for what in ("records", "data-files")]
         snapshots = self.spark.table(f"{self.name}.snapshots")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -17,6 +18,7 @@ from claimgate.contracts.compatibility import require_readable
 from claimgate.contracts.schema import Contract, ContractError, Field
 from claimgate.functions.times import instant, utc_date, utc_today
 from claimgate.operators.dedupe import first_absent
+from claimgate.operators.joins import narrow_to
 from claimgate.sources import schemas
 from claimgate.sources.day_folders import Days, day_number
 
@@ -25,7 +27,7 @@ EVENT_DAY = "event_day"
 
 @dataclass(frozen=True)
 class Horizon:
-    """Limits the search for duplicates to recent events, so that a batch's cost doesn't grow with the table."""
+    """Limits the search for duplicates to recent events. That is cheap for any table, but no longer exact."""
 
     days: int
     """Search the events since midnight UTC this many days before the clock's date."""
@@ -41,7 +43,11 @@ class Horizon:
 
 
 class ClaimsTable(ABC):
-    """What jobs need of the table, wherever it is stored. It takes one writer at a time."""
+    """What jobs need of the table, wherever it is stored."""
+
+    @abstractmethod
+    def writing(self) -> AbstractContextManager[None]:
+        """Keep other writers waiting during a `with` block, so that a check and an insert take effect as one."""
 
     @abstractmethod
     def create(self, schema: StructType = schemas.CLAIMS_TABLE) -> Self:
@@ -65,46 +71,60 @@ class ClaimsTable(ABC):
         """
 
     @abstractmethod
-    def commits(self) -> DataFrame:
-        """The commit history, with the columns of `schemas.COMMITS`."""
+    def commits(self) -> DataFrame | None:
+        """The commit history, with the columns of `schemas.COMMITS`, if the table keeps one."""
 
     @abstractmethod
     def _add_columns(self, fields: list[Field]) -> None:
         """Add columns without rewriting data; stored rows read as the fields' defaults."""
 
-    def missing(
-        self,
-        events: DataFrame,
-        clock: datetime,
-        horizon: Horizon | None = None,
-        batch_rows: int | None = None,
-        order: Sequence[str] = ARRIVAL_ORDER,
+    def stored_ids(self, days: Days | None = None) -> DataFrame:
+        """The event ids that must not be inserted again."""
+        return self.read(days).select(EVENT_ID)
+
+    def search(
+        self, events: DataFrame, clock: datetime, horizon: Horizon | None = None, batch_rows: int | None = None
     ) -> DataFrame:
-        """The first in `order` of each event id that the table lacks, as table rows ingested at `clock`.
+        """Stored ids, among them all that `events` have. Without a horizon, rows of any age are searched.
 
-        Without a horizon all stored ids are searched. `batch_rows`, if known, bounds the size of `events` and
-        spares the table a shuffle.
+        `batch_rows`, if known, bounds the size of `events` and spares the table a shuffle.
         """
+        stored = self.stored_ids(horizon.days_to_search(events, clock) if horizon else None)
+        return narrow_to(stored, events, [EVENT_ID], batch_rows)
+
+    def new_rows(
+        self, events: DataFrame, stored_ids: DataFrame, clock: datetime, order: Sequence[str] = ARRIVAL_ORDER
+    ) -> DataFrame:
+        """The first in `order` of each event id that isn't among `stored_ids`, as table rows ingested at `clock`."""
         schema, given = self.schema, events.columns
         batch = events.select(*(name for name in given if name in (*schema.names, *order)))
-        stored = self.read(horizon.days_to_search(batch, clock) if horizon else None)
         filled = {column.name: F.lit(None).cast(column.dataType) for column in schema if column.name not in given}
-        new = first_absent(batch, stored, [EVENT_ID], order, batch_rows)
+        new = first_absent(batch, stored_ids, [EVENT_ID], order)
         return new.withColumns(filled | {"ingested_at": instant(clock)}).select(*schema.names)
 
+    def insert(self, new_rows: DataFrame, batch_rows: int | None = None, like: DataFrame | None = None) -> int:
+        """`append` the `new_rows` that were found in the same `writing` block."""
+        return self.append(new_rows, batch_rows, like)
+
     def insert_absent(
         self, events: DataFrame, clock: datetime, horizon: Horizon | None = None, batch_rows: int | None = None
     ) -> int:
-        """Add what is `missing` and return the number of new rows. No row is ever updated: the first write wins."""
-        return self.append(self.missing(events, clock, horizon, batch_rows), batch_rows, like=events)
+        """Add the events that a `search` doesn't find, and count them. No row is ever updated: the first write wins."""
+        with self.writing():
+            new_rows = self.new_rows(events, self.search(events, clock, horizon, batch_rows), clock)
+            return self.insert(new_rows, batch_rows, like=events)
 
     def evolve(self, current: Contract, target: Contract) -> None:
-        """Prepare a table of `current` rows for rows of `target`, or refuse and leave it untouched.
+        """`adopt` the `target`, unless it can't read records of `current`."""
+        require_readable(target, current)
+        self.adopt(target)
 
-        New fields become columns with the contract's defaults, and dropped fields keep theirs. Renamed and retyped
-        fields are refused even if compatible, because they need new files: `lift` the rows into a new table.
+    def adopt(self, target: Contract) -> None:
+        """Prepare the stored columns for rows of `target`, or refuse and leave the table untouched.
+
+        New fields become columns with the contract's defaults, or null, and dropped fields keep theirs. Renamed and
+        retyped fields are refused even if compatible, because they need new files: `lift` the rows into a new table.
         """
-        require_readable(target, current)
         types = {column.name: column.dataType for column in self.schema}
         for field in target.fields:
             stored_as = field.name_among(types)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,10 +16,11 @@ from claimgate.contracts.claims import POSITION
 from claimgate.functions.columns import any_of, translate
 from claimgate.functions.times import SECONDS_PER_DAY, utc_date
 from claimgate.sources import schemas
-from claimgate.storage import Location, empty_frame, read_parquet
+from claimgate.storage import Location, append_parquet, empty_frame, read_parquet
 
 SMALL_BATCH_ROWS = 200_000
 
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_BATCH_WRITERS = 16
 _SHARDS_PER_CORE = 4
 
@@ -49,16 +53,84 @@ class Days:
         return (ts >= midnight(self.since)) | any_of((ts >= midnight(n)) & (ts < midnight(n + 1)) for n in self.also)
 
 
-def read_days(folder: Location, schema: StructType, day_column: str, days: Days | None) -> DataFrame:
-    """The rows of `days`, or of all days, with the partition column added."""
-    with_day = schemas.with_day(schema, day_column)
-    if days is None:
-        return read_parquet(folder, with_day)
-    paths = [found.path for found in folder.glob(f"{day_column}=*") if _may_hold(days, found.name.partition("=")[2])]
-    if not paths:
-        return empty_frame(folder.spark, with_day)
-    rows = folder.spark.read.schema(with_day).option("basePath", folder.path).parquet(*paths)
-    return rows.where(days.hold_date(F.col(day_column)))
+@dataclass(frozen=True)
+class DayFolders:
+    """Parquet files of one schema in a subfolder per day. Whole days can be replaced, also across a crash."""
+
+    location: Location
+    schema: StructType
+    day_column: str
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows of `days`, or of all days, with the partition column added."""
+        with_day, spark = schemas.with_day(self.schema, self.day_column), self.location.spark
+        if days is None:
+            return read_parquet(self.location, with_day)
+        folders = self.location.glob(f"{self.day_column}=*")
+        paths = [folder.path for folder in folders if _may_hold(days, folder.name.partition("=")[2])]
+        if not paths:
+            return empty_frame(spark, with_day)
+        rows = spark.read.schema(with_day).option("basePath", self.location.path).parquet(*paths)
+        return rows.where(days.hold_date(F.col(self.day_column)))
+
+    @property
+    def folder_name(self) -> Column:
+        """The name of the folder that holds a row."""
+        day = F.nvl(F.col(self.day_column).cast("string"), F.lit(_NULL_DAY))
+        return F.concat(F.lit(f"{self.day_column}="), day)
+
+    def count(self, rows: DataFrame) -> dict[str, int]:
+        """The number of these rows per `folder_name`."""
+        return dict(rows.groupBy(self.day_column).count().select(self.folder_name, "count").collect())
+
+    @property
+    def replaced(self) -> Location:
+        """Where replaced files are kept, hidden from readers, until their owner deletes them."""
+        return self.location / "_replaced"
+
+    def prepare_replacement(self, rows: DataFrame, expected: Mapping[str, int], repeating: Iterable[str] = ()) -> None:
+        """Write `rows` aside, check their `count`, and mark them to replace the folders that `expected` names."""
+        work = self.replaced / uuid.uuid4().hex
+        new = DayFolders(work / "new", self.schema, self.day_column)
+        append_parquet(rows.select(*self.schema.names, self.day_column), new.location, [self.day_column], repeating)
+        if new.count(new.read()) != {folder: count for folder, count in expected.items() if count}:
+            raise RuntimeError(f"the files in {work} don't hold the expected rows; the table was left as it is")
+        plan = {"rows": dict(expected), "files": new.location.count("*/part-*")}
+        (work / "pending.json").create_text(json.dumps(plan))
+
+    def replace(self, rows: DataFrame, expected: Mapping[str, int]) -> None:
+        self.prepare_replacement(rows, expected)
+        self.finish_replacements()
+
+    def finish_replacements(self) -> list[tuple[int, int]]:
+        """Swap in what was prepared, and give the rows and files of each replacement.
+
+        Every step can be repeated, even where a crash can leave a folder half moved, as on an object store.
+        """
+        finished = []
+        for pending in self.replaced.glob("*/pending.json"):
+            work, plan = pending.parent, json.loads(pending.read_text())
+            if not (work / "cleared").exists():
+                old = work / f"old-{uuid.uuid4().hex}"
+                old.make_folder()
+                for folder in plan["rows"]:
+                    _move_folder(self.location / folder, old / folder)
+                (work / "cleared").create_text("")
+            for folder in plan["rows"]:
+                _move_folder(work / "new" / folder, self.location / folder)
+            pending.move_to(work / "done.json")
+            finished.append((sum(plan["rows"].values()), plan["files"]))
+        return finished
+
+
+def _move_folder(source: Location, target: Location) -> None:
+    """Move whatever is still left of a folder."""
+    if target.exists():
+        for file in source.glob("*"):
+            if not (target / file.name).exists():
+                file.move_to(target / file.name)
+    elif source.exists():
+        source.move_to(target)
 
 
 def gather_days(

@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimgate.functions.times import utc_date
+from claimgate.operators.dedupe import last_per_key
 from claimgate.operators.groups import Groups, row_number
 from claimgate.operators.joins import narrow_to
 from claimgate.operators.letters import SOURCE, with_letters
 from claimgate.sources import schemas
-from claimgate.sources.day_folders import Days, gather_days, read_days
+from claimgate.sources.day_folders import DayFolders, Days, gather_days
+from claimgate.sources.locks import exclusively
 from claimgate.sources.topics import Topic
 from claimgate.storage import Location, append_parquet
 
 _ARRIVAL_DAY = "arrival_day"
 _STORED = schemas.struct_of(
-    schemas.POSITION, source_topic=T.StringType(), dlq_ts=T.TimestampType(), letter=T.StringType()
+    schemas.POSITION,
+    source_topic=T.StringType(),
+    errors=T.StringType(),
+    dlq_ts=T.TimestampType(),
+    letter=T.StringType(),
 )
 
 
@@ -36,29 +42,34 @@ class DeadLetters(Protocol):
 
 
 class FileDeadLetters:
-    """Letters in a Parquet folder, at most one per source message however often it is retried or replayed.
+    """Letters in a Parquet folder. A message gets one, however often it is retried, until it fails for other reasons.
 
     Letters are filed under the day on which their message arrived, so a batch is compared only with its own days.
     """
 
     def __init__(self, spark: SparkSession, location: str | Location):
-        self.location = Location(spark, location)
+        self.days = DayFolders(Location(spark, location), _STORED, _ARRIVAL_DAY)
 
     def send(self, rejected: DataFrame, source_topic: str, clock: datetime) -> int:
         count, first_day = rejected.agg(F.count("*"), F.unix_date(utc_date(F.min("kafka_ts")))).first()
         if not count:
             return 0
         letters = with_letters(rejected, source_topic, clock).withColumn("dlq_ts", F.current_timestamp())
-        known = narrow_to(self.stored(Days(first_day)), letters, SOURCE, count)
-        new = gather_days(letters.join(known, list(SOURCE), "left_anti"), _ARRIVAL_DAY, "kafka_ts", count, rejected)
-        return append_parquet(new.select(*_STORED.names, _ARRIVAL_DAY), self.location, [_ARRIVAL_DAY])
+        with exclusively(self.days.location, on_entry=self.days.finish_replacements):
+            known = narrow_to(self.stored(Days(first_day)).drop("letter"), letters, SOURCE, count)
+            new = letters.join(last_per_key(known, SOURCE, ["dlq_ts"]), [*SOURCE, "errors"], "left_anti")
+            new = gather_days(new, _ARRIVAL_DAY, "kafka_ts", count, rejected)
+            return append_parquet(new.select(*_STORED.names, _ARRIVAL_DAY), self.days.location, [_ARRIVAL_DAY])
 
     def stored(self, days: Days | None = None) -> DataFrame:
-        """Each `letter` beside its source position, in no order. It is cheaper than `read`."""
-        return read_days(self.location, _STORED, _ARRIVAL_DAY, days).drop(_ARRIVAL_DAY)
+        """Every `letter` that was written, beside its source position, in no order. It is cheaper than `read`."""
+        return self.days.read(days).drop(_ARRIVAL_DAY)
 
     def read(self) -> DataFrame:
-        numbered = Groups.by_sample(self.stored(), [], ["dlq_ts", *SOURCE]).with_columns(place=row_number()).rows
+        """Of several letters about one message, only the latest."""
+        stored = self.stored()
+        in_order = Groups.by_sample(last_per_key(stored, SOURCE, ["dlq_ts"]), [], ["dlq_ts", *SOURCE], like=stored)
+        numbered = in_order.with_columns(place=row_number()).rows
         return numbered.select((F.col("place") - 1).alias("dlq_offset"), "dlq_ts", "letter")
 
 

@@ -16,7 +16,6 @@ from claimgate.sources import schemas
 from claimgate.sources.addresses import open_dead_letters, open_registry, open_table, open_topic
 from claimgate.sources.progress_log import read_progress_lines
 from claimgate.sources.registry import Registry
-from claimgate.sources.topics import Archive
 from claimgate.storage import Location
 
 AS_OF = datetime(2026, 3, 10, 15, tzinfo=UTC)
@@ -45,28 +44,19 @@ class Extract:
         listed = self.folder / ADDRESS_FILE
         self.addresses = Addresses(**json.loads(listed.read_text())) if listed.exists() else Addresses()
 
-    def _archive(self, name: str, schema: StructType) -> Archive:
-        return Archive(self.folder / f"{name}.parquet", schema)
+    def _table(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     @cached_property
     def registry(self) -> Registry:
         return open_registry(self.spark, self.addresses.registry or f"{self.folder}/contract_registry.parquet")
 
     @cached_property
-    def topic(self) -> Archive:
+    def messages(self) -> DataFrame:
         """The framed messages that the claims topic retains."""
         if self.addresses.topic:
             return open_topic(self.spark, self.addresses.topic).snapshot()
-        return self._archive("claim_messages", schemas.MESSAGES)
-
-    @cached_property
-    def intake_topic(self) -> Archive:
-        """Typed but unchecked claim records from a second topic."""
-        return self._archive("claim_intake", schemas.INTAKE)
-
-    @cached_property
-    def messages(self) -> DataFrame:
-        return self.topic.read()
+        return self._table("claim_messages", schemas.MESSAGES)
 
     @cached_property
     def messages_to_decode(self) -> DataFrame:
@@ -75,37 +65,45 @@ class Extract:
 
     @cached_property
     def intake(self) -> DataFrame:
-        return self.intake_topic.read()
+        """Typed but unchecked claim records from a second topic."""
+        return self._table("claim_intake", schemas.INTAKE)
 
     @cached_property
     def stored(self) -> DataFrame:
         """The rows of the claims table, with whatever repeats and nulls earlier runs left in it."""
         if self.addresses.table:
             return open_table(self.spark, self.addresses.table).read().select(*schemas.CLAIMS_TABLE.names)
-        return self._archive("claim_events", schemas.CLAIMS_TABLE).read()
+        return self._table("claim_events", schemas.CLAIMS_TABLE)
 
     @cached_property
-    def commits(self) -> DataFrame:
-        """The commit history of the claims table."""
+    def history(self) -> DataFrame | None:
+        """The commit history of the claims table, if it keeps one."""
         if self.addresses.table:
             return open_table(self.spark, self.addresses.table).commits()
-        return self._archive("table_commits", schemas.COMMITS).read()
+        return self._table("table_commits", schemas.COMMITS)
+
+    @property
+    def commits(self) -> DataFrame:
+        """The `history`, for jobs that are about nothing else."""
+        if self.history is None:
+            raise FileNotFoundError(f"{self.addresses.table} keeps no commit history")
+        return self.history
 
     @cached_property
     def dead_letters(self) -> DataFrame:
         """The dead-letter topic, in enough partitions to parse it on all cores."""
         if self.addresses.dead_letters:
             return open_dead_letters(self.spark, self.addresses.dead_letters).read()
-        return spread_thin_scan(self._archive("dead_letters", schemas.DEAD_LETTERS).read(), ["dlq_offset"])
+        return spread_thin_scan(self._table("dead_letters", schemas.DEAD_LETTERS), ["dlq_offset"])
 
     @cached_property
     def progress_lines(self) -> DataFrame:
         """The lines of the progress logs, in enough partitions to parse them on all cores."""
         if self.addresses.progress_logs:
             return read_progress_lines(self.spark, self.addresses.progress_logs)
-        return spread_thin_scan(self._archive("progress_lines", schemas.PROGRESS_LINES).read(), ["log_name", "line_no"])
+        return spread_thin_scan(self._table("progress_lines", schemas.PROGRESS_LINES), ["log_name", "line_no"])
 
     @cached_property
     def proposals(self) -> DataFrame:
         """Drafts for the next version of the claims contract."""
-        return self._archive("contract_proposals", schemas.PROPOSALS).read()
+        return self._table("contract_proposals", schemas.PROPOSALS)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,25 +18,16 @@ from claimgate.contracts.schema import Field
 from claimgate.functions.times import utc_date
 from claimgate.sources import schemas
 from claimgate.sources.claims_table import EVENT_DAY, ClaimsTable
-from claimgate.sources.day_folders import Days, gather_days, read_days
+from claimgate.sources.day_folders import DayFolders, Days, gather_days
+from claimgate.sources.locks import exclusively
 from claimgate.storage import Location, append_parquet, empty_frame, read_parquet
 
 ROW_ADDRESS = ("file_id", "row_index")
 """Columns that tell even exact copies apart: a hash of a row's file, and its place in that file."""
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _RARELY_REPEATED = (EVENT_ID, "claim_id", "member_id", "claim_amount", "event_ts", "kafka_offset")
 _FILES = schemas.with_day(schemas.BINARY_FILES, EVENT_DAY)
-
-
-def day_folder() -> Column:
-    """The name of the folder that holds a row with an `event_day`."""
-    return F.concat(F.lit(f"{EVENT_DAY}="), F.nvl(F.col(EVENT_DAY).cast("string"), F.lit(_NULL_DAY)))
-
-
-def rows_per_folder(rows: DataFrame) -> dict[str, int]:
-    """The number of rows in each `day_folder`."""
-    return dict(rows.groupBy(EVENT_DAY).count().select(day_folder(), "count").collect())
+_MAX_COMMITS_TO_TRACE = 1000
 
 
 def with_event_day(rows: DataFrame) -> DataFrame:
@@ -45,16 +36,31 @@ def with_event_day(rows: DataFrame) -> DataFrame:
 
 
 class ParquetClaimsTable(ClaimsTable):
-    """Any Parquet reader can read the folder. The hidden `_table` holds its columns, history and replaced files.
+    """Any Parquet reader can read the folder. The hidden `_table` holds its columns and a line about each write.
 
     Spark moves the files of an append in one by one, so a reader may see a part of it, and a crash may leave a
-    part. Retrying `insert_absent` then adds exactly the rest.
+    part. The next writer records that part, and retrying `insert_absent` adds exactly the rest.
     """
 
     def __init__(self, spark: SparkSession, location: str | Location):
         self.spark = spark
         self.location = Location(spark, location)
         self._notes = self.location / "_table"
+        self._known_commits = 0
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        with exclusively(self.location, on_entry=self._recover):
+            yield
+
+    def _recover(self) -> None:
+        """Finish or record whatever a writer that crashed has left."""
+        begun, number = self._notes / "begun", self.last_snapshot_id + 1
+        if begun.exists() and begun.read_text() == str(number):
+            arrived = self.added_by(number)
+            self._record_commit("append", arrived.count(), len(arrived.inputFiles()))
+        for rows, files in self.days.finish_replacements():
+            self._record_commit("overwrite", rows, files)
 
     def create(self, schema: StructType = schemas.CLAIMS_TABLE) -> Self:
         if not self._notes.count("columns-*.json"):
@@ -89,8 +95,12 @@ class ParquetClaimsTable(ClaimsTable):
         lineage_at = current.names.index(schemas.LINEAGE.names[0])
         self._declare(StructType(current.fields[:lineage_at] + added + current.fields[lineage_at:]))
 
+    @property
+    def days(self) -> DayFolders:
+        return DayFolders(self.location, self.schema, EVENT_DAY)
+
     def read(self, days: Days | None = None) -> DataFrame:
-        return read_days(self.location, self.schema, EVENT_DAY, days).drop(EVENT_DAY)
+        return self.days.read(days).drop(EVENT_DAY)
 
     def read_with_addresses(self) -> DataFrame:
         """All rows with their `event_day` and `ROW_ADDRESS`."""
@@ -98,10 +108,54 @@ class ParquetClaimsTable(ClaimsTable):
         address = (F.xxhash64(EVENT_DAY, "_metadata.file_name"), F.col("_metadata.row_index"))
         return rows.withColumns(dict(zip(ROW_ADDRESS, address, strict=True)))
 
-    def added_by(self, snapshot_id: int) -> DataFrame:
-        """The rows that one append added, read from its own files, as long as those have not been replaced."""
-        rows = read_parquet(self.location, self.schema, pathGlobFilter=f"{_file_prefix(snapshot_id)}-*")
-        return rows.drop(EVENT_DAY)
+    def added_by(self, *snapshot_ids: int) -> DataFrame:
+        """The rows that some appends added, read from their own files, as long as those have not been replaced."""
+        prefixes = ",".join(map(_file_prefix, snapshot_ids))
+        return read_parquet(self.location, self.schema, pathGlobFilter=f"{{{prefixes}}}-*").drop(EVENT_DAY)
+
+    def open_archive(self, location: Location) -> ParquetClaimsTable:
+        """The table to which this one's old rows move. From now on its ids count as stored here."""
+        archive, note = ParquetClaimsTable(self.spark, location).create(self.schema), self._notes / "archive"
+        if not note.exists():
+            note.create_text(location.qualified)
+        if note.read_text() != location.qualified:
+            raise ValueError(f"the table's archive is {note.read_text()}")
+        if archive.schema != self.schema:
+            archive._declare(self.schema)
+        return archive
+
+    @property
+    def tiers(self) -> dict[str, ParquetClaimsTable]:
+        """This `table`, and its `archive` if it has one."""
+        note = self._notes / "archive"
+        archive = {"archive": ParquetClaimsTable(self.spark, note.read_text())} if note.exists() else {}
+        return {"table": self} | archive
+
+    def stored_ids(self, days: Days | None = None) -> DataFrame:
+        own, *archived = (tier.read(days).select(EVENT_ID) for tier in self.tiers.values())
+        return own.union(*archived) if archived else own
+
+    def ids_added_since(self, snapshot_id: int | None) -> DataFrame | None:
+        """Stored ids, among them all that came after a commit, or ever if it is None. None if there are no such."""
+        last = self.last_snapshot_id
+        if snapshot_id is None or last - snapshot_id > _MAX_COMMITS_TO_TRACE:
+            return self.stored_ids() if last or self.location.holds_data() else None
+        appends = []
+        for number in range(snapshot_id + 1, last + 1):
+            commit = json.loads(self._commit(number).read_text())
+            if appends and commit["commit_kind"] == "overwrite":
+                return self.stored_ids()
+            if commit["commit_kind"] == "append" and commit["added_records"]:
+                appends.append(number)
+        return self.added_by(*appends).select(EVENT_ID) if appends else None
+
+    def withdraw_ids(self, rows: DataFrame) -> None:
+        """Announce that the ids of these rows are about to leave the table, so that streams accept them again."""
+        append_parquet(rows.select(EVENT_ID).distinct(), self._notes / "withdrawn")
+
+    def has_withdrawn_any(self, events: DataFrame) -> bool:
+        ids, withdrawn = events.select(EVENT_ID), self._notes / "withdrawn"
+        return withdrawn.exists() and not ids.join(read_parquet(withdrawn, ids.schema), EVENT_ID, "left_semi").isEmpty()
 
     def day_sizes(self) -> DataFrame:
         """The `files` and `bytes` of each `event_day` as they are now. No file is opened."""
@@ -109,70 +163,51 @@ class ParquetClaimsTable(ClaimsTable):
         files = listing.load(self.location.path) if self.location.holds_data() else empty_frame(self.spark, _FILES)
         return files.groupBy(EVENT_DAY).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    def missing(self, *args, **settings) -> DataFrame:
-        # A replacement that was cut short may have left a day out of the table, whose events would look new.
-        self.finish_replacements()
-        return super().missing(*args, **settings)
-
     def append(self, rows: DataFrame, batch_rows: int | None = None, like: DataFrame | None = None) -> int:
         return self.append_as_arranged(gather_days(rows, EVENT_DAY, "event_ts", batch_rows, like))
 
     def append_as_arranged(self, rows: DataFrame) -> int:
         """Add rows that carry their `event_day`, in one file per day and partition of `rows`."""
         written, file_id = Observation(), F.xxhash64(F.spark_partition_id(), EVENT_DAY)
-        observed = rows.withColumn("file_id", file_id).observe(written, F.collect_set("file_id").alias("files"))
-        naming = {"mapreduce.output.basename": _file_prefix(self.last_snapshot_id + 1)}
+        observed = rows.withColumn("file_id", file_id).observe(written, F.size(F.collect_set("file_id")).alias("files"))
         columns = observed.select(*self.schema.names, EVENT_DAY)
-        count = append_parquet(columns, self.location, [EVENT_DAY], self._repeating_columns, **naming)
-        self._record_commit("append", count, len(written.get["files"]))
+        with self.writing():
+            number = self.last_snapshot_id + 1
+            (self._notes / "begun").write_text(str(number))
+            naming = {"mapreduce.output.basename": _file_prefix(number)}
+            count = append_parquet(columns, self.location, [EVENT_DAY], self._repeating_columns, **naming)
+            self._record_commit("append", count, written.get["files"])
         return count
 
     def replace_days(self, rows: DataFrame, expected_rows: Mapping[str, int]) -> None:
-        """Replace the day folders named in `expected_rows` by `rows`, which carry their `event_day`.
-
-        The new files are written aside and counted before any folder is touched. Replaced folders are not deleted
-        but kept under `_table/replacements`, for the owner of the table to expire.
-        """
-        work = self._notes / "replacements" / uuid.uuid4().hex
-        append_parquet(rows.select(*self.schema.names, EVENT_DAY), work / "new", [EVENT_DAY], self._repeating_columns)
-        counted = rows_per_folder(read_days(work / "new", self.schema, EVENT_DAY, None))
-        if counted != {folder: count for folder, count in expected_rows.items() if count}:
-            raise RuntimeError(f"the files in {work} don't hold the expected rows; the table was left as it is")
-        (work / "pending.json").create_text(json.dumps(dict(expected_rows)))
-        self.finish_replacements()
-
-    def finish_replacements(self) -> None:
-        """Swap in every checked replacement. Each step can be repeated, so this also resumes after a crash."""
-        for pending in self._notes.glob("replacements/*/pending.json"):
-            work, days = pending.parent, json.loads(pending.read_text())
-            files = work.count("new/*/part-*")
-            (work / "old").make_folder()
-            for folder in days:
-                if not (work / "old" / folder).exists():
-                    (self.location / folder).move_to(work / "old" / folder)
-                if (work / "new" / folder).exists():
-                    (work / "new" / folder).move_to(self.location / folder)
-            pending.move_to(work / "done.json")
-            self._record_commit("overwrite", sum(days.values()), files)
-
-    def commits(self) -> DataFrame:
-        history = self._notes / "commits"
-        if not history.exists():
+        """Replace the day folders named in `expected_rows` by `rows`, which were read in the same `writing` block."""
+        with self.writing():
+            self.days.prepare_replacement(rows, expected_rows, self._repeating_columns)
+            self._recover()
+
+    def commits(self) -> DataFrame | None:
+        if not self._notes.exists():
+            return None
+        if not self.last_snapshot_id:
             return empty_frame(self.spark, schemas.COMMITS)
-        return self.spark.read.schema(schemas.COMMITS).json(history.path)
+        return self.spark.read.schema(schemas.COMMITS).json(f"{self._notes}/commits")
 
-    @cached_property
+    @property
     def last_snapshot_id(self) -> int:
-        """Commits are numbered from 1; a new table has 0."""
-        return self._notes.count("commits/*.json")
+        """Commits are numbered from 1; a new table has 0. It is found in growing steps, without listing them."""
+        last, step = self._known_commits, 1
+        while step:
+            last, step = (last + step, 2 * step) if self._commit(last + step).exists() else (last, step // 2)
+        self._known_commits = last
+        return last
+
+    def _commit(self, snapshot_id: int) -> Location:
+        return self._notes / f"commits/{snapshot_id:012d}.json"
 
     def _record_commit(self, kind: str, records: int, files: int) -> None:
-        """Fails if another writer has taken the next number since this object last looked."""
         parent = self.last_snapshot_id
         values = (parent + 1, parent or None, datetime.now(UTC).isoformat(), kind, records or None, files or None)
-        entry = json.dumps(dict(zip(schemas.COMMITS.names, values, strict=True)))
-        (self._notes / "commits" / f"{parent + 1:012d}.json").create_text(entry)
-        self.last_snapshot_id = parent + 1
+        self._commit(parent + 1).create_text(json.dumps(dict(zip(schemas.COMMITS.names, values, strict=True))))
 
 
 def _file_prefix(snapshot_id: int) -> str:

@@ -1,4 +1,4 @@
-"""The progress log: one JSON line per micro-batch."""
+"""The progress log: one JSON line per micro-batch. On storage that can't append, it is a folder of one-line files."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from claimgate.storage import Location
 TOTAL_PHASE = "triggerExecution"
 """The phase that spans a whole micro-batch."""
 
+_ONE_LINE = ".line"
 _LINE = schemas.struct_of(
     ts=T.DoubleType(),
     batch_id=T.LongType(),
@@ -48,7 +49,9 @@ class ProgressRecorder(StreamingQueryListener):
     def onQueryStarted(self, event) -> None:
         if event.name == self._query_name:
             self._run_id = event.runId
-            if not self._log.exists():
+            if not self._log.can_append:
+                self._log.make_folder()
+            elif not self._log.exists():
                 self._log.create_text("")
 
     def onQueryProgress(self, event) -> None:
@@ -60,7 +63,11 @@ class ProgressRecorder(StreamingQueryListener):
                 for rate in (batch.inputRowsPerSecond, batch.processedRowsPerSecond)
             )
             values = (time.time(), batch.batchId, rows, *rates, batch.durationMs)
-            self._log.append_line(json.dumps(dict(zip(_LINE.names, values, strict=True))))
+            line = json.dumps(dict(zip(_LINE.names, values, strict=True))) + "\n"
+            if self._log.can_append:
+                self._log.append_text(line)
+            else:
+                (self._log / f"{time.time_ns()}{_ONE_LINE}").write_text(line)
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run_id:
@@ -69,13 +76,15 @@ class ProgressRecorder(StreamingQueryListener):
 
 def read_progress_lines(spark: SparkSession, location: str | Location) -> DataFrame:
     """The numbered lines of a log file, or of every log in a folder, with the columns of `schemas.PROGRESS_LINES`."""
-    lines = spark.read.text(str(location), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("log_name"),
+    file, folder = F.col("_metadata.file_name"), F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    lines = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True).select(
+        F.when(file.endswith(_ONE_LINE), folder).otherwise(file).alias("log_name"),
+        file,
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place_in_split"),
         F.col("value").alias("line_text"),
     )
-    logs = Groups.by_sample(lines, ["log_name"], ["split_start", "place_in_split"])
+    logs = Groups.by_sample(lines, ["log_name"], ["file_name", "split_start", "place_in_split"])
     return logs.with_columns(line_no=row_number()).rows.select(*schemas.PROGRESS_LINES.names)
 
 
@@ -87,7 +96,7 @@ def parse_progress(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     body = F.col("_body")
     malformed = body.isNull() & F.col("line_text").rlike(r"\S")
-    parsed = with_json_object(lines, "_body", "line_text", _LINE)
+    parsed = with_json_object(lines, "_body", "line_text", _LINE, allow_nan=True)
     if strict:
         complaint = F.format_string("line %d of %s is not a JSON object", "line_no", "log_name")
         parsed = parsed.where(F.assert_true(~malformed, complaint).isNull())

@@ -8,13 +8,13 @@ from dataclasses import replace
 from functools import cached_property
 from urllib.error import HTTPError
 from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.request import urlopen
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import SUBJECT
-from claimgate.contracts.compatibility import DEFAULT_LEVEL, is_record_schema, require_compatible
+from claimgate.contracts.compatibility import DEFAULT_LEVEL, conflicts, is_record_schema, require_compatible
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.sources import schemas
 from claimgate.storage import Location, append_parquet, collect_settings, read_parquet
@@ -37,10 +37,6 @@ class Registry(ABC):
     def _registered(self, subject: str) -> list[Contract]:
         """The subject's versions, oldest first; none if it is unknown."""
 
-    @abstractmethod
-    def _add(self, draft: Contract, level: str | None) -> Contract:
-        """Store a draft that was checked at `level`, and return it with the schema id that it got."""
-
     def versions(self, subject: str = SUBJECT) -> list[Contract]:
         """Every version of a subject, oldest first."""
         found = self._registered(subject)
@@ -74,10 +70,10 @@ class Registry(ABC):
             raise ContractError("a contract needs at least one field")
         return draft
 
-    def register(self, schema_text: str, subject: str = SUBJECT, level: str | None = None) -> Contract:
-        """Add a schema that passes `check` as the subject's next version. A known schema is not added again."""
-        contract = self.check(schema_text, subject, level)
-        return self._add(contract, level) if contract.schema_id is None else contract
+    def accepted(self, all_versions: bool = False, subject: str = SUBJECT) -> list[Contract]:
+        """The versions for a job to pin: the latest, after every earlier one that it can read if `all_versions`."""
+        *earlier, latest = self.versions(subject)
+        return [*(old for old in earlier if all_versions and not conflicts(latest.schema_text, old)), latest]
 
 
 class TableRegistry(Registry):
@@ -96,7 +92,11 @@ class TableRegistry(Registry):
     def _registered(self, subject: str) -> list[Contract]:
         return [contract for contract in self.contracts if contract.subject == subject]
 
-    def _add(self, draft: Contract, level: str | None) -> Contract:
+    def register(self, schema_text: str, subject: str = SUBJECT, level: str | None = None) -> Contract:
+        """Add a schema that passes `check` as the subject's next version. A known schema is not added again."""
+        draft = self.check(schema_text, subject, level)
+        if draft.schema_id is not None:
+            return draft
         added = replace(draft, schema_id=max((contract.schema_id for contract in self.contracts), default=0) + 1)
         entry = {"subject": added.subject, "version": added.version, "id": added.schema_id, "schema": added.schema_text}
         values = map(F.lit, (added.subject, added.version, json.dumps(entry)))
@@ -107,17 +107,15 @@ class TableRegistry(Registry):
 
 
 class ServiceRegistry(Registry):
-    """A schema registry service, reached through the REST interface that Kafka's serialisers use."""
+    """Lookups in a schema registry service. Versions are registered there with the service's own tools."""
 
     def __init__(self, spark: SparkSession, url: str):
         super().__init__(spark)
         self.url = url.rstrip("/")
 
-    def _ask(self, *path: object, method: str = "GET", body: dict | None = None):
+    def _ask(self, *path: object):
         url = "/".join([self.url, *(quote(str(part), safe="") for part in path)])
-        data = None if body is None else json.dumps(body).encode()
-        request = Request(url, data, {"Content-Type": "application/json"}, method=method)
-        with urlopen(request, timeout=_TIMEOUT_SECONDS) as answer:
+        with urlopen(url, timeout=_TIMEOUT_SECONDS) as answer:
             return json.load(answer)
 
     @property
@@ -133,15 +131,3 @@ class ServiceRegistry(Registry):
             return []
         entries = (self._ask("subjects", subject, "versions", number) for number in sorted(numbers))
         return [Contract(subject, entry["version"], entry["id"], entry["schema"]) for entry in entries]
-
-    def _add(self, draft: Contract, level: str | None) -> Contract:
-        if level:
-            # The service checks the draft again, at the level that it holds for the subject.
-            self._ask("config", draft.subject, method="PUT", body={"compatibility": level})
-        try:
-            added = self._ask("subjects", draft.subject, "versions", method="POST", body={"schema": draft.schema_text})
-        except HTTPError as error:
-            if error.code not in (409, 422):
-                raise
-            raise ContractError(f"the registry turned the schema down ({error.reason})") from error
-        return replace(draft, schema_id=added["id"])

@@ -1,41 +1,27 @@
-"""Message topics: on a Kafka cluster, or in Parquet files for replays and for sites without a broker."""
+"""Message topics: on a Kafka cluster, or in Parquet files for sites without a broker."""
 
 from __future__ import annotations
 
 import json
-import math
-import re
-import time
-import uuid
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from claimgate.contracts.claims import ARRIVAL_ORDER, POSITION, TOPIC
-from claimgate.functions.columns import any_of
-from claimgate.scratch import scratch
-from claimgate.session import spread_thin_scan
+from claimgate.contracts.claims import POSITION, TOPIC
+from claimgate.functions.columns import any_of, translate
+from claimgate.operators.groups import Groups, row_number
+from claimgate.scratch import materialize, materialize_counted, scratch_scope
 from claimgate.sources import schemas
-from claimgate.storage import Location, append_parquet, collect_settings, save_table
+from claimgate.storage import Location, append_parquet, collect_settings, read_parquet
 
 Start = Literal["earliest", "latest"] | Mapping[int, int]
 """Where a new stream begins. A mapping gives each partition's first offset."""
 
-# A segment is read by one task: large enough to be worth a task, small enough to sort and decode comfortably.
-MIN_SEGMENT_ROWS = 5_000
-MAX_SEGMENT_ROWS = 2_000_000
-
-SEGMENT_FILL = 0.8
-"""Segments are planned this full, because the boundaries between them come from a sample."""
-
-_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
+SEGMENT_ROWS = 5_000
 
 
 class Source(Protocol):
@@ -59,8 +45,8 @@ class Topic(Source, Protocol):
     def publish(self, messages: DataFrame) -> int:
         """Send each row's `msg_key` and `raw_value`, and return the number of messages."""
 
-    def snapshot(self) -> Archive:
-        """The retained messages as files, for a job that reads them more than once."""
+    def snapshot(self) -> DataFrame:
+        """The messages retained now, for a job that reads them more than once."""
 
 
 @dataclass(frozen=True)
@@ -100,57 +86,27 @@ class KafkaTopic:
         counted.write.save(format="kafka", mode="append", **self._options(topic=self.name))
         return sent.get["messages"]
 
-    def snapshot(self) -> Archive:
-        folder = scratch(self.spark, "topic")
-        save_table(self.read(), folder)
-        return Archive(folder, schemas.MESSAGES)
-
-
-@dataclass(frozen=True)
-class Archive:
-    """Records in a Parquet file or folder, in no order. A stream can only take all of them in one micro-batch."""
-
-    location: Location
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        return self.location.spark.read.schema(self.schema).parquet(self.location.path)
-
-    @cached_property
-    def count(self) -> int:
-        return self.read().count()
-
-    def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
-        if batch_limit < self.count:
-            raise ValueError(f"the {self.count} records of {self.location} must be replayed to be read in batches")
-        # The file source takes a folder or a pattern, but no single file.
-        pattern = self.location.parent / f"{{{self.location.name}}}"
-        records = self.location.spark.readStream.schema(self.schema).parquet(pattern.path)
-        return spread_thin_scan(_from_start(records, self, start, checkpoint), POSITION, like=self.read())
+    def snapshot(self) -> DataFrame:
+        return materialize(self.read())
 
 
 class FileTopic:
-    """A topic in a folder. It takes one writer at a time.
+    """Messages in a folder of Parquet files, for sites without a broker. It takes one writer at a time.
 
-    Each Parquet file is a segment of at most `segment_rows` consecutive records. Spark's file source reads files
-    oldest first, so segments get ascending modification times, and a limit on messages becomes a limit on files.
+    A file holds at most `segment_rows` messages, so a limit on messages is a limit on files. A stream takes the
+    files in the order in which they were written; those of a single write have no fixed order.
     """
 
     def __init__(self, spark: SparkSession, location: str | Location, name: str = TOPIC):
         self.spark = spark
         self.location = Location(spark, location)
         self.name = name
-        self._last_stamp = 0
 
-    def create(
-        self, schema: StructType = schemas.MESSAGES, segment_rows: int = MIN_SEGMENT_ROWS, partitions: int = 6
-    ) -> FileTopic:
+    def create(self, segment_rows: int = SEGMENT_ROWS, partitions: int = 6) -> FileTopic:
         """Create the topic unless it exists."""
         settings = self.location / "_topic.json"
         if not settings.exists():
-            settings.create_text(
-                json.dumps({"schema": schema.jsonValue(), "segment_rows": segment_rows, "partitions": partitions})
-            )
+            settings.create_text(json.dumps({"segment_rows": segment_rows, "partitions": partitions}))
         return self
 
     @cached_property
@@ -160,82 +116,48 @@ class FileTopic:
             raise FileNotFoundError(f"there is no topic at {self.location}")
         return json.loads(settings.read_text())
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._settings["schema"])
-
-    @property
-    def segment_rows(self) -> int:
-        return self._settings["segment_rows"]
-
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.location.path)
+        """This also reads a plain export of a topic, which can't be streamed or written to."""
+        if not self.location.exists():
+            raise FileNotFoundError(f"there is no topic at {self.location}")
+        return read_parquet(self.location, schemas.MESSAGES)
 
     def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
-        if batch_limit < self.segment_rows:
-            raise ValueError(f"the batch limit must be at least the topic's segment size, {self.segment_rows}")
-        reader = self.spark.readStream.option("maxFilesPerTrigger", batch_limit // self.segment_rows)
-        return _from_start(reader.schema(self.schema).parquet(self.location.path), self, start, checkpoint)
+        segment_rows = self._settings["segment_rows"]
+        if batch_limit < segment_rows:
+            raise ValueError(f"the batch limit must be at least the topic's segment size, {segment_rows}")
+        reader = self.spark.readStream.option("maxFilesPerTrigger", batch_limit // segment_rows)
+        return from_start(reader.schema(schemas.MESSAGES).parquet(self.location.path), self, start, checkpoint)
 
+    @scratch_scope()
     def publish(self, messages: DataFrame) -> int:
-        """Send messages to the partitions of their keys. Offsets ascend but, as on a compacted topic, have gaps."""
-        first_offset = self.read().agg(F.coalesce(F.max("kafka_offset") + 1, F.lit(0))).first()[0]
-        placed = messages.select(
-            "msg_key",
-            "raw_value",
-            F.pmod(F.hash("msg_key"), F.lit(self._settings["partitions"])).alias("kafka_partition"),
-            (F.monotonically_increasing_id() + first_offset).alias("kafka_offset"),
-            F.current_timestamp().alias("kafka_ts"),
-        )
-        segments, count = self._write_segments(placed)
-        self.release(segments if count else [])
-        return count
-
-    def snapshot(self) -> Archive:
-        return Archive(self.location, self.schema)
-
-    def stage(self, records: DataFrame, count: int) -> list[Location]:
-        """Cut `count` records that already have positions into segments, in arrival order and not yet visible."""
-        if not count:
-            return []
-        segments = math.ceil(count / max(1, self.segment_rows * SEGMENT_FILL))
-        ordered = records.select(*self.schema.names).repartitionByRange(segments, *ARRIVAL_ORDER)
-        return self._write_segments(ordered.sortWithinPartitions(*ARRIVAL_ORDER))[0]
-
-    def release(self, segments: Sequence[Location], together: int = 1) -> None:
-        """Make staged segments visible to readers, in the given order.
-
-        While no stream is running, as many as one micro-batch will take can be moved `together`.
-        """
-        with ThreadPoolExecutor() as pool:
-            for group in batched(segments, together):
-                first = max(self._last_stamp + 1, time.time_ns() // 1_000_000)
-                stamps = list(range(first, first + len(group)))
-                self._last_stamp = stamps[-1]
-                if list(pool.map(self._move_in, group, stamps)) != stamps:
-                    # Object stores stamp a file themselves, to the second, when it is moved.
-                    time.sleep(1)
-
-    def _move_in(self, segment: Location, stamp: int) -> int:
-        visible = self.location / segment.name
-        segment.set_modified_ms(stamp)
-        segment.move_to(visible)
-        return visible.modified_ms()
-
-    def _write_segments(self, records: DataFrame) -> tuple[list[Location], int]:
-        staging = self.location / "_staged" / uuid.uuid4().hex
-        count = append_parquet(records, staging, maxRecordsPerFile=self.segment_rows)
-        files = staging.glob("part-*")
-        return sorted(files, key=lambda file: tuple(map(int, _PART_NAME.match(file.name).groups()))), count
-
-
-def _from_start(records: DataFrame, source: Source, start: Start, checkpoint: Location) -> DataFrame:
+        """Send messages to the partitions of their keys, where they get consecutive offsets in their given order."""
+        partition = F.pmod(F.hash("msg_key"), F.lit(self._settings["partitions"]))
+        placed = {"kafka_partition": partition, "turn": F.monotonically_increasing_id(), "kafka_ts": F.now()}
+        sent, count = materialize_counted(messages.select("msg_key", "raw_value").withColumns(placed))
+        numbered = Groups.by_sample(sent, ["kafka_partition"], ["turn"], count=count).with_columns(place=row_number())
+        first_free = F.nvl(translate(F.col("kafka_partition"), _end_offsets(self)), F.lit(0))
+        return self.append(numbered.rows.withColumn("kafka_offset", first_free + F.col("place") - 1))
+
+    def append(self, messages: DataFrame) -> int:
+        """Add messages that have their position and time already, and return their number."""
+        segments = {"maxRecordsPerFile": self._settings["segment_rows"]}
+        return append_parquet(messages.select(*schemas.MESSAGES.names), self.location, **segments)
+
+    def snapshot(self) -> DataFrame:
+        return self.read()
+
+
+def _end_offsets(source: Source) -> dict[int, int]:
+    ends = source.read().groupBy("kafka_partition").agg(F.max("kafka_offset") + 1)
+    return dict(collect_settings(ends, "topic partitions"))
+
+
+def from_start(records: DataFrame, source: Source, start: Start, checkpoint: Location) -> DataFrame:
     """Drop the records before `start`, which the checkpoint remembers from the stream's first run."""
     remembered = checkpoint / "start-offsets.json"
     if not remembered.exists():
-        if start == "latest":
-            ends = source.read().groupBy("kafka_partition").agg(F.max("kafka_offset") + 1)
-            start = dict(collect_settings(ends, "topic partitions"))
+        start = _end_offsets(source) if start == "latest" else start
         remembered.create_text(json.dumps({} if start == "earliest" else dict(start)))
     partition, offset = map(F.col, POSITION)
     offsets = json.loads(remembered.read_text())

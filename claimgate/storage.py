@@ -50,9 +50,9 @@ class Location:
         return Location(self.spark, self.path.rpartition("/")[0] or ".", self._hadoop)
 
     @property
-    def uri(self) -> str:
-        """The absolute address with its scheme, which means the same on every machine."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     @cached_property
     def _hadoop_path(self):
@@ -86,11 +86,10 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
-    def modified_ms(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-
-    def set_modified_ms(self, millis: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, millis, -1)
+    def modification_times(self) -> dict[str, int]:
+        """When each entry of a small folder was last written, in milliseconds by the storage's own clock."""
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
@@ -104,19 +103,20 @@ class Location:
         if self.exists():
             raise FileExistsError(self.path)
         draft = self.parent / f".{uuid.uuid4().hex}"
-        _write_and_close(self._file_system.create(draft._hadoop_path, False), text)
+        draft.write_text(text)
         draft.move_to(self)
 
-    def append_line(self, line: str) -> None:
-        """Add a line to a text file. Object stores can't append, but they replace a whole object atomically."""
-        file_system, path = self._file_system, self._hadoop_path
-        if not self.exists():
-            _write_and_close(file_system.create(path, False), f"{line}\n")
-        elif file_system.hasPathCapability(path, "fs.capability.paths.append"):
-            _write_and_close(file_system.append(path), f"{line}\n")
-        else:
-            earlier = self.read_text()
-            _write_and_close(file_system.create(path, True), f"{earlier}{line}\n")
+    def write_text(self, text: str) -> None:
+        """Write or replace a file. A crash may leave it empty."""
+        _write_and_close(self._file_system.create(self._hadoop_path, True), text)
+
+    @property
+    def can_append(self) -> bool:
+        """False on object stores."""
+        return self._file_system.hasPathCapability(self._hadoop_path, "fs.capability.paths.append")
+
+    def append_text(self, text: str) -> None:
+        _write_and_close(self._file_system.append(self._hadoop_path), text)
 
 
 def _write_and_close(stream, text: str) -> None:

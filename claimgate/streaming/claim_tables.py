@@ -2,130 +2,133 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.contracts.claims import ARRIVAL_ORDER, DECISIONS, DENIED, EVENT_ID, SUBMITTED
-from claimgate.functions.times import instant, micros, micros_between, utc_hour
-from claimgate.operators.dedupe import first_absent, last_per_key
-from claimgate.operators.groups import Groups, running_min
+from claimgate.contracts.claims import ARRIVAL_ORDER, DECISIONS, DENIED, EVENT_ID, EVENT_ORDER, SUBMITTED
+from claimgate.functions.times import floor_div, instant, micros, micros_between, utc_hour
 from claimgate.operators.validation import is_rejected
-from claimgate.scratch import materialize_counted
+from claimgate.scratch import scratch_scope
 from claimgate.storage import Location
-from claimgate.streaming.live_table import LiveTable, News, first_arrivals
+from claimgate.streaming.live_table import LiveTable, first_arrivals
+from claimgate.streaming.replay import Replay
 
 
 class EventTable(LiveTable):
     """A live table that can be fed by a stream or by batch jobs, but not by both."""
 
-    def news_of(self, checked: DataFrame) -> DataFrame:
-        return first_arrivals(checked.where(~is_rejected()), [EVENT_ID], self.log.schema.names)
+    FIELDS: ClassVar[Sequence[str]]
+    """What it needs of an event, besides its id and time."""
 
-    def load(self, events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> int:
-        """Apply the events that were not applied before, the first in `order` of each id. Returns the batch id."""
-        for unfinished in (number for number in self.log.batch_ids if number not in self.table):
-            self.apply(unfinished, self.log.read([unfinished]))
-        batch_id = max(self.log.batch_ids, default=-1) + 1
-        batch = events.select(*dict.fromkeys([*self.log.schema.names, *order]))
-        self.apply(batch_id, first_absent(batch, self.log.read(), [EVENT_ID], order))
-        return batch_id
+    @abstractmethod
+    def fold(self, events: DataFrame) -> DataFrame:
+        """Like `changes`, from a stream that has each event once."""
+
+    def changes(self, checked: DataFrame) -> DataFrame:
+        events = checked.where(~is_rejected()).select(*EVENT_ORDER, *self.FIELDS, *ARRIVAL_ORDER)
+        return self.fold(first_arrivals(events, EVENT_ID))
+
+    @scratch_scope()
+    def load(self, events: DataFrame) -> None:
+        """Apply a batch of valid events, skipping those that were applied before."""
+        events = events.select(*EVENT_ORDER, *self.FIELDS, *ARRIVAL_ORDER)
+        replay = Replay(self.location, schema=events.schema).add(events)
+        with self.following(replay.settings.read(replay).withColumn("errors", F.lit("")), replay.settings) as query:
+            replay.feed(query)
 
 
 class StatusTotals(EventTable):
     """Events and their amounts per UTC hour of `event_ts` and status."""
 
-    NEWS = "claim_event_id string, claim_status string, claim_amount double, event_ts timestamp"
+    FIELDS = ("claim_status", "claim_amount")
     COLUMNS = "hour_start timestamp, claim_status string, events bigint, total_amount double, max_amount double"
     KEYS = ("hour_start", "claim_status")
 
-    def changes(self, news: News) -> DataFrame:
-        single = news.rows.select(utc_hour("event_ts"), "claim_status", F.lit(1), "claim_amount", "claim_amount")
-        return (
-            self.with_stored(single.toDF(*self.table.schema.names), news, *self.KEYS)
-            .groupBy(*self.KEYS)
-            .agg(
-                F.sum("events").alias("events"),
-                F.sum("total_amount").alias("total_amount"),
-                F.max("max_amount").alias("max_amount"),
-                F.bool_or("is_fresh").alias("is_fresh"),
-            )
-            .where("is_fresh")
+    def fold(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(utc_hour("event_ts").alias("hour_start"), "claim_status").agg(
+            F.count("*").alias("events"),
+            F.sum("claim_amount").alias("total_amount"),
+            F.max("claim_amount").alias("max_amount"),
         )
 
 
 class ClaimState(EventTable):
     """Each claim as its latest event left it. A late, older event is counted but overwrites nothing."""
 
-    NEWS = """claim_event_id string, claim_id string, member_id string, provider_id string, claim_status string,
-        claim_amount double, event_ts timestamp"""
+    FIELDS = ("claim_id", "member_id", "provider_id", "claim_status", "claim_amount")
     COLUMNS = """claim_id string, member_id string, provider_id string, claim_status string, claim_amount double,
         last_event_id string, last_event_ts timestamp, first_event_ts timestamp, events bigint, ever_denied boolean,
-        submitted_at timestamp, inserted_in bigint, updated_in bigint"""
+        submitted_at timestamp, inserted_at timestamp, updated_at timestamp"""
     KEYS = ("claim_id",)
 
-    def changes(self, news: News) -> DataFrame:
+    def fold(self, events: DataFrame) -> DataFrame:
         status = F.col("claim_status")
-        # Per figure: its value for a claim of one event, and how the values of two states combine.
-        figures = {
-            "first_event_ts": (F.col("event_ts"), F.min),
-            "events": (F.lit(1), F.sum),
-            "ever_denied": (status == DENIED, F.bool_or),
-            "submitted_at": (F.when(status == SUBMITTED, F.col("event_ts")), F.min),
-            "inserted_in": (F.lit(news.batch_id), F.min),
-            "updated_in": (F.lit(news.batch_id), F.max),
-        }
-        single = news.rows.withColumns({name: value for name, (value, _) in figures.items()}).withColumnsRenamed(
-            {EVENT_ID: "last_event_id", "event_ts": "last_event_ts"}
-        )
-        merged = last_per_key(
-            self.with_stored(single, news, "claim_id"),
-            self.KEYS,
-            ["last_event_ts", "last_event_id"],
-            **{name: combine(name) for name, (_, combine) in figures.items()},
+        claims = events.withColumn("now", F.current_timestamp()).groupBy("claim_id")
+        states = claims.agg(
+            F.max(F.struct(*EVENT_ORDER, *(name for name in self.FIELDS if name not in self.KEYS))).alias("latest"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.count("*").alias("events"),
+            F.bool_or(status == DENIED).alias("ever_denied"),
+            F.min(F.when(status == SUBMITTED, F.col("event_ts"))).alias("submitted_at"),
+            F.min("now").alias("inserted_at"),
+            F.max("now").alias("updated_at"),
         )
-        return merged.where(F.col("updated_in") == news.batch_id)
+        renamed = {EVENT_ID: "last_event_id", "event_ts": "last_event_ts"}
+        return states.select("*", "latest.*").withColumnsRenamed(renamed)
 
 
 class DecisionMatches(EventTable):
     """Each submission with the first decision on its claim that happened within `deadline` after it.
 
-    A decision may arrive any time before or after its submission. So the table keeps the decisions too, and a
-    batch rematches the claims that it touches and writes the matches that changed.
+    A decision may arrive any time before or after its submission. A claim's events are therefore kept, split into
+    periods as long as the deadline. Of the next period, only the first decision can matter to a submission.
     """
 
-    NEWS = "claim_event_id string, claim_id string, claim_status string, event_ts timestamp"
-    COLUMNS = f"{NEWS}, match struct<event_ts: timestamp, claim_event_id: string, claim_status: string>"
-    KEYS = (EVENT_ID,)
+    FIELDS = ("claim_id", "claim_status")
+    COLUMNS = """submission_id string, claim_id string, submitted_at timestamp, decision_id string,
+        decided_at timestamp, decision string"""
+    KEYS = ("submission_id",)
 
     def __init__(self, location: Location, deadline: timedelta = timedelta(hours=24)):
         super().__init__(location)
         self.deadline = deadline
 
-    def changes(self, news: News) -> DataFrame:
-        status = F.col("claim_status")
-        fresh = news.rows.where(status.isin(SUBMITTED, *DECISIONS)).withColumn("match", F.lit(None))
-        order = {"latest_first": -F.unix_micros("event_ts"), "is_submission": status == SUBMITTED}
-        events, count = materialize_counted(self.with_stored(fresh, news, "claim_id").withColumns(order))
-        # Walking back in time, with decisions before simultaneous submissions, the least decision so far is the next.
-        claims = Groups.by_sample(events, ["claim_id"], [*order, EVENT_ID], count=count).with_columns(
-            next=running_min(F.when(status != SUBMITTED, F.struct("event_ts", EVENT_ID, "claim_status")))
+    def fold(self, events: DataFrame) -> DataFrame:
+        status, is_own = F.col("claim_status"), F.col("periods_back") == 0
+        event = F.struct(*EVENT_ORDER, "claim_status", "arrived_at")
+        period = floor_div(F.unix_micros("event_ts"), micros(self.deadline)) - F.col("periods_back")
+        periods = (
+            events.where(status.isin(SUBMITTED, *DECISIONS))
+            .withColumn("arrived_at", F.current_timestamp())
+            .withColumn("periods_back", F.explode(F.when(status == SUBMITTED, F.lit([0])).otherwise(F.lit([0, 1]))))
+            .groupBy("claim_id", period.alias("period"))
+            .agg(
+                F.collect_list(F.when(status == SUBMITTED, event)).alias("submissions"),
+                F.sort_array(F.collect_list(F.when(is_own & (status != SUBMITTED), event))).alias("decisions"),
+                F.min(F.when(~is_own, event)).alias("first_of_next"),
+                F.max("arrived_at").alias("now"),
+            )
         )
-        in_time = micros_between("event_ts", "next.event_ts") <= micros(self.deadline)
-        match = F.when(F.col("is_submission") & in_time, F.col("next"))
-        return claims.rows.where(F.col("is_fresh") | ~match.eqNullSafe(F.col("match"))).withColumn("match", match)
-
-    def read(self) -> DataFrame:
-        submissions = self.table.read().where(F.col("claim_status") == SUBMITTED)
-        return submissions.select(
-            F.col(EVENT_ID).alias("submission_id"),
-            "claim_id",
-            F.col("event_ts").alias("submitted_at"),
-            F.col("match.claim_event_id").alias("decision_id"),
-            F.col("match.event_ts").alias("decided_at"),
-            F.col("match.claim_status").alias("decision"),
+        following = F.coalesce(_first_from(F.col("decisions"), F.col("submission.event_ts")), "first_of_next")
+        in_time = micros_between("submission.event_ts", "following.event_ts") <= micros(self.deadline)
+        return (
+            periods.withColumn("submission", F.explode("submissions"))
+            .withColumn("following", following)
+            .withColumn("match", F.when(in_time, F.col("following")))
+            .where("now IN (submission.arrived_at, match.arrived_at)")
+            .select(
+                F.col("submission.claim_event_id").alias("submission_id"),
+                "claim_id",
+                F.col("submission.event_ts").alias("submitted_at"),
+                F.col("match.claim_event_id").alias("decision_id"),
+                F.col("match.event_ts").alias("decided_at"),
+                F.col("match.claim_status").alias("decision"),
+            )
         )
 
     def outcomes(self, clock: datetime) -> DataFrame:
@@ -133,3 +136,14 @@ class DecisionMatches(EventTable):
         overdue = micros_between("submitted_at", instant(clock)) > micros(self.deadline)
         outcome = F.coalesce("decision", F.when(overdue, "OVERDUE").otherwise("WAITING"))
         return self.read().withColumn("outcome", outcome).drop("decision")
+
+
+def _first_from(events: Column, moment: Column) -> Column:
+    """The first of some sorted events that isn't before `moment`, by binary search."""
+    bits = F.sequence(F.floor(F.log2(F.size(events) + 1)), F.lit(0))
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.pow(2, bit).cast("int")
+        return F.when(F.get(events, further - 1)["event_ts"] < moment, further).otherwise(passed)
+
+    return F.get(events, F.aggregate(bits, F.lit(0), advance))

@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimgate.contracts.claims import ARRIVAL_ORDER, TOPIC, Rules, claim_rules
+from claimgate.contracts.claims import ARRIVAL_ORDER, EVENT_ID, TOPIC, Rules, claim_rules
 from claimgate.contracts.schema import Contract
 from claimgate.functions.times import from_unix_micros, instant
 from claimgate.operators import gate
 from claimgate.operators.validation import is_rejected, route
-from claimgate.session import default_settings
+from claimgate.scratch import materialize_measured, scratch_scope
+from claimgate.session import cached
+from claimgate.sources import schemas
 from claimgate.sources.claims_table import ClaimsTable, Horizon
 from claimgate.sources.dead_letters import DeadLetters
+from claimgate.sources.parquet_table import ParquetClaimsTable
 from claimgate.sources.topics import Source
+from claimgate.streaming.known_ids import KnownIds
 from claimgate.streaming.runner import StreamSettings, running
 
-# A batch is cached for seconds and is mostly unique ids. Trying to compress it takes longer than decoding it.
-_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
 log = logging.getLogger(__name__)
 
 
@@ -57,6 +59,12 @@ class Ingestion:
     horizon: Horizon | None = None
     rules: Callable[[Column], Rules] = claim_rules
 
+    @classmethod
+    def start_up(cls, contracts: Sequence[Contract], table: ClaimsTable, dead_letters: DeadLetters, **settings) -> Self:
+        """Pin the contracts, and create the table or bring its columns up to the latest of them."""
+        table.create(schemas.struct_of(contracts[-1].spark_schema, schemas.LINEAGE)).adopt(contracts[-1])
+        return cls(contracts, table, dead_letters, **settings)
+
     def check(self, messages: DataFrame) -> DataFrame:
         """The stateless half, for a batch or a stream: only what the sinks need of each checked message."""
         now = instant(self.clock) if self.clock else F.current_timestamp()
@@ -69,42 +77,62 @@ class Ingestion:
             F.unix_micros(now).alias("checked_at"),
         )
 
-    def store(self, checked: DataFrame) -> Loaded:
-        """Write one batch of checked messages to both sinks.
-
-        The table comes first. The letters then never run ahead of it, and a start offset that is taken from them
-        can't skip a valid event.
-        """
-        with _cached(checked):
-            count, checked_at = checked.selectExpr("count(*)", "max(checked_at)").first()
-            clock = from_unix_micros(checked_at) if count else datetime.now(UTC)
-            accepted, rejected = route(checked)
-            inserted = self.table.insert_absent(accepted, clock, self.horizon, count)
-            loaded = Loaded(count, inserted, self.dead_letters.send(rejected, self.source_topic, clock))
-        log.info("%s", loaded)
-        return loaded
-
+    @scratch_scope()
     def load(self, messages: DataFrame) -> Loaded:
-        """Ingest messages in one batch."""
-        return self.store(self.check(messages))
+        """Ingest any number of messages in one batch, with one search of the table."""
+        checked, measured = materialize_measured(self.check(messages), count=F.count("*"), at=F.max("checked_at"))
+        return self._store(checked, measured["count"], measured["at"], self._insert_absent)
+
+    @contextmanager
+    def streaming(self, topic: Source, settings: StreamSettings) -> Iterator[StreamingQuery]:
+        """Ingest the topic in the background for the length of a `with` block.
 
-    def streaming(self, topic: Source, settings: StreamSettings) -> AbstractContextManager[StreamingQuery]:
-        """Ingest the topic in the background for the length of a `with` block."""
+        For a table in a folder, duplicates are found by `KnownIds` unless a horizon is set. Other tables are searched.
+        """
         log.info("accepting schema ids %s", [contract.schema_id for contract in self.contracts])
-        return running(self.check(settings.read(topic)), lambda batch, _: self.store(batch).messages, settings)
+        stream, known = self.check(settings.read(topic)), None
+        if isinstance(self.table, ParquetClaimsTable) and not self.horizon:
+            known = KnownIds(self.table, settings)
+            stream = stream.unionByName(known.seen_before(route(stream)[0]), allowMissingColumns=True)
+        with running(stream, lambda batch, _: self._store_micro_batch(batch, known).messages, settings) as query:
+            yield query
 
     def run(self, topic: Source, settings: StreamSettings) -> None:
         """Ingest the topic until it is drained, if the settings say so, or else until the job is stopped."""
         with self.streaming(topic, settings) as query:
             query.awaitTermination()
 
+    def _store_micro_batch(self, batch: DataFrame, known: KnownIds | None) -> Loaded:
+        """A batch holds checked messages, and rows without `errors` that name the ids seen before."""
+        checked, seen_before = batch.where(F.isnotnull("errors")), batch.where(F.isnull("errors")).select(EVENT_ID)
+
+        def insert_unknown(accepted: DataFrame, clock: datetime, count: int) -> int:
+            with self.table.writing():
+                new_rows = self.table.new_rows(accepted, known.stored_among(accepted, seen_before, count), clock)
+                inserted = self.table.insert(new_rows, count, like=accepted)
+                known.note_commits()
+            return inserted
+
+        with cached(batch):
+            count, checked_at = batch.selectExpr("count(errors)", "max(checked_at)").first()
+            return self._store(checked, count, checked_at, insert_unknown if known else self._insert_absent)
+
+    def _insert_absent(self, accepted: DataFrame, clock: datetime, count: int) -> int:
+        return self.table.insert_absent(accepted, clock, self.horizon, count)
+
+    def _store(
+        self, checked: DataFrame, count: int, checked_at: int | None, insert: Callable[[DataFrame, datetime, int], int]
+    ) -> Loaded:
+        """Write `count` checked messages to both sinks.
 
-@contextmanager
-def _cached(batch: DataFrame) -> Iterator[None]:
-    """Let both sinks read one decode. The cache keeps its lineage, so a lost executor only costs a recomputation."""
-    with default_settings(batch.sparkSession, _PLAIN_CACHE):
-        batch.persist()
-        try:
-            yield
-        finally:
-            batch.unpersist()
+        The table comes first. The letters then never run ahead of it, and a start offset that is taken from them
+        can't skip a valid event.
+        """
+        if not count:
+            return Loaded(0, 0, 0)
+        accepted, rejected = route(checked)
+        clock = from_unix_micros(checked_at)
+        inserted = insert(accepted, clock, count)
+        loaded = Loaded(count, inserted, self.dead_letters.send(rejected, self.source_topic, clock))
+        log.info("%s", loaded)
+        return loaded

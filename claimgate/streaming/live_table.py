@@ -3,97 +3,76 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import ClassVar
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimgate.contracts.claims import ARRIVAL_ORDER
-from claimgate.operators.joins import narrow_to
-from claimgate.scratch import scratch_scope
-from claimgate.sources.stores import BatchLog, KeyedTable
+from claimgate.sources.stores import UpdateSink
 from claimgate.storage import Location
-from claimgate.streaming.runner import StreamSettings, running
+from claimgate.streaming.runner import CheckpointMismatch, StreamSettings, running
 
 
-def first_arrivals(records: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each key's first arrival in a stream, emitted once, in update mode.
+def first_arrivals(records: DataFrame, key: str) -> DataFrame:
+    """The first arrival of each key in a stream, emitted once.
 
-    `dropDuplicates` would shuffle every copy and keep an arbitrary one of those in a micro-batch. An aggregate
-    collapses them before the shuffle and picks the earliest. A key is new exactly while all its copies came in the
-    same micro-batch.
+    `dropDuplicates` alone would keep an arbitrary one of the copies within a micro-batch, and a stream can't be
+    sorted or aggregated twice. So a task first picks the earliest among its share of the batch, which the batch
+    limit bounds.
     """
-    batch_time = F.col("_batch_time")
-    return (
-        records.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*(c for c in columns if c not in keys)), F.struct(*ARRIVAL_ORDER)).alias("first"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-        )
-        .where("is_new")
-        .select(*keys, "first.*")
-    )
+    order = [(name, "ascending") for name in ARRIVAL_ORDER]
 
+    def earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            rows = pa.Table.from_batches(share).sort_by(order)
+            yield from rows.take(pc.index_in(rows[key].unique(), rows[key])).to_batches()
 
-@dataclass(frozen=True)
-class News:
-    """What one batch brought."""
-
-    batch_id: int
-    rows: DataFrame
-    count: int
+    return records.repartition(key).mapInArrow(earliest, records.schema).dropDuplicates([key])
 
 
 class LiveTable(ABC):
-    """Each batch's news is logged and then folded into a keyed table. Both steps happen once per batch id.
+    """Spark's state store holds a running aggregate per key, and each micro-batch appends the rows that it changed.
 
-    Batch ids belong to a checkpoint, so a table must keep its checkpoint for life.
+    The aggregates live in the checkpoint, so a table accepts only the checkpoint that began it. If that is lost,
+    follow the topic into a new folder.
     """
 
-    NEWS: ClassVar[str]
-    """The columns of a batch's news."""
     COLUMNS: ClassVar[str]
     KEYS: ClassVar[Sequence[str]]
 
     def __init__(self, location: Location):
         self.location = location
-        self.log = BatchLog(location / "news", StructType.fromDDL(self.NEWS))
-        self.table = KeyedTable(location / "table", StructType.fromDDL(self.COLUMNS), self.KEYS)
-
-    @abstractmethod
-    def news_of(self, checked: DataFrame) -> DataFrame:
-        """The stateful part, run by Spark: what each micro-batch of checked records adds to all earlier ones."""
+        self.sink = UpdateSink(location / "table", StructType.fromDDL(self.COLUMNS), self.KEYS)
 
     @abstractmethod
-    def changes(self, news: News) -> DataFrame:
-        """The rows to upsert for a batch."""
+    def changes(self, checked: DataFrame) -> DataFrame:
+        """A stream, in update mode, of the rows that each micro-batch of checked records changes."""
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.sink.read().drop("batch")
+
+    def following(self, checked: DataFrame, settings: StreamSettings) -> AbstractContextManager[StreamingQuery]:
+        """For the length of a `with` block, keep the table up to date from a stream of records with `errors`."""
+        own_stream, this_stream = self.location / "stream.json", settings.checkpoint / "metadata"
+        if own_stream.exists() and not (this_stream.exists() and this_stream.read_text() == own_stream.read_text()):
+            raise CheckpointMismatch(f"{self.location} was built with another checkpoint; rebuild it in a new folder")
+
+        def append(rows: DataFrame, batch_id: int) -> None:
+            if batch_id + 1 in self.sink:
+                raise CheckpointMismatch(f"{settings.checkpoint} is older than {self.location}")
+            if not own_stream.exists():
+                own_stream.create_text(this_stream.read_text())
+            self.sink.append(batch_id, rows)
+
+        return running(self.changes(checked), append, settings)
 
     def follow(self, checked: DataFrame, settings: StreamSettings) -> None:
-        """Keep the table up to date from a stream of records with their `errors`, until it is drained or stopped."""
-        with running(self.news_of(checked), self._take_micro_batch, settings) as query:
+        """`following`, until the stream is drained, if the settings say so, or else until it is stopped."""
+        with self.following(checked, settings) as query:
             query.awaitTermination()
-
-    def _take_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.log:
-            # Spark commits a micro-batch's state only while its rows are computed, on a retry as well.
-            rows.write.save(format="noop", mode="append")
-        self.apply(batch_id, rows)
-
-    @scratch_scope()
-    def apply(self, batch_id: int, rows: DataFrame) -> None:
-        """Log a batch and fold it into the table, skipping whichever step an earlier attempt finished."""
-        count = self.log.write(batch_id, rows)
-        if batch_id not in self.table:
-            self.table.upsert(batch_id, self.changes(News(batch_id, self.log.read([batch_id]), count)))
-
-    def with_stored(self, fresh: DataFrame, news: News, *keys: str) -> DataFrame:
-        """`fresh` rows, marked `is_fresh`, together with at least the stored rows that share their `keys`."""
-        stored = self.table.read(lambda versions: narrow_to(versions, fresh, keys, news.count))
-        return fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))

@@ -13,7 +13,7 @@ from claimgate.functions.times import floor_div, micros, micros_between
 from claimgate.operators.gate import ENVELOPE_CODES
 from claimgate.operators.validation import is_rejected
 from claimgate.storage import Location
-from claimgate.streaming.live_table import LiveTable, News, first_arrivals
+from claimgate.streaming.live_table import LiveTable
 
 
 class RejectionAlerts(LiveTable):
@@ -22,8 +22,8 @@ class RejectionAlerts(LiveTable):
     There is no watermark, so no message is dropped as late. The state is one small row per window.
     """
 
-    NEWS = "window_start timestamp, messages bigint, rejected bigint, envelope_rejected bigint"
-    COLUMNS = f"{NEWS}, rejected_share double, alert boolean"
+    COLUMNS = """window_start timestamp, messages bigint, rejected bigint, envelope_rejected bigint,
+        rejected_share double, alert boolean"""
     KEYS = ("window_start",)
 
     def __init__(
@@ -38,66 +38,57 @@ class RejectionAlerts(LiveTable):
         self.min_messages, self.max_share = min_messages, max_share
         self.length, self.slide = length, slide
 
-    def news_of(self, checked: DataFrame) -> DataFrame:
+    def changes(self, checked: DataFrame) -> DataFrame:
         windows = checked.groupBy(F.window("kafka_ts", self.length, self.slide)).agg(
             F.count("*").alias("messages"),
             F.count_if(is_rejected()).alias("rejected"),
             F.count_if(F.col("errors").isin(*ENVELOPE_CODES)).alias("envelope_rejected"),
         )
-        return windows.withColumn("window_start", F.col("window.start"))
-
-    def changes(self, news: News) -> DataFrame:
         share = F.col("rejected") / F.col("messages")
         alert = (F.col("messages") >= self.min_messages) & (share > self.max_share)
-        return news.rows.withColumns({"rejected_share": share, "alert": alert})
+        return windows.withColumns({"window_start": F.col("window.start"), "rejected_share": share, "alert": alert})
 
 
 class ProviderSessions(LiveTable):
     """Each provider's uploads: stretches of records with no pause longer than `gap`.
 
     Spark's `session_window` either drops late records or rewrites every session in each batch, and it merges a
-    provider's records in one task. Here records are first summed per slot of one gap, within which no pause can be
-    too long. Only those sums, at most one per slot, meet the provider's stored sessions.
+    provider's records in one task. Here records are summed per slot of one gap, within which no pause can be too
+    long. A late record changes only its own slot, and reading joins neighbouring slots into sessions.
     """
 
-    NEWS = "provider_id string, kafka_ts timestamp, is_rejected boolean, claim_amount double"
-    COLUMNS = """provider_id string, session_start timestamp, session_end timestamp, records bigint, rejected bigint,
-        accepted_amount double"""
-    KEYS = ("provider_id", "session_start")
+    COLUMNS = """provider_id string, slot bigint, first_at timestamp, last_at timestamp, records bigint,
+        rejected bigint, accepted_amount double"""
+    KEYS = ("provider_id", "slot")
 
     def __init__(self, location: Location, gap: timedelta = timedelta(minutes=30)):
         super().__init__(location)
         self.gap = gap
 
-    def news_of(self, checked: DataFrame) -> DataFrame:
-        known = checked.where(has_text("provider_id")).withColumn("is_rejected", is_rejected())
-        return first_arrivals(known, POSITION, self.log.schema.names)
-
-    def changes(self, news: News) -> DataFrame:
+    def changes(self, checked: DataFrame) -> DataFrame:
+        known = checked.where(has_text("provider_id"))
+        records = known.select(*POSITION, "provider_id", "kafka_ts", "errors", "claim_amount")
         slot = floor_div(F.unix_micros("kafka_ts"), micros(self.gap))
-        slots = news.rows.groupBy("provider_id", slot.alias("slot")).agg(
-            F.min("kafka_ts").alias("session_start"),
-            F.max("kafka_ts").alias("session_end"),
+        slots = records.dropDuplicates(list(POSITION)).groupBy("provider_id", slot.alias("slot"))
+        return slots.agg(
+            F.min("kafka_ts").alias("first_at"),
+            F.max("kafka_ts").alias("last_at"),
             F.count("*").alias("records"),
-            F.count_if("is_rejected").alias("rejected"),
-            total(F.when(~F.col("is_rejected"), F.col("claim_amount"))).alias("accepted_amount"),
+            F.count_if(is_rejected()).alias("rejected"),
+            total(F.when(~is_rejected(), F.col("claim_amount"))).alias("accepted_amount"),
         )
-        in_order = Window.partitionBy("provider_id").orderBy("session_start", "is_fresh")
-        reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        sessions = (
-            self.with_stored(slots.drop("slot"), news, "provider_id")
-            .withColumn("after_pause", micros_between(reach, "session_start") > micros(self.gap))
+
+    def read(self) -> DataFrame:
+        in_order = Window.partitionBy("provider_id").orderBy("slot")
+        return (
+            self.sink.read()
+            .withColumn("after_pause", micros_between(F.lag("last_at").over(in_order), "first_at") > micros(self.gap))
             .withColumn("session", F.count_if("after_pause").over(in_order))
             .groupBy("provider_id", "session")
             .agg(
-                F.min("session_start").alias("first_start"),
-                F.max("session_end").alias("session_end"),
+                F.min("first_at").alias("session_start"),
+                F.max("last_at").alias("session_end"),
                 *(F.sum(name).alias(name) for name in ("records", "rejected", "accepted_amount")),
-                F.bool_or("is_fresh").alias("is_fresh"),
-                F.collect_list(F.when(~F.col("is_fresh"), F.col("session_start"))).alias("stored_starts"),
             )
-            .where("is_fresh")
+            .drop("session")
         )
-        # A late record can join two stored sessions or move a start; the keys that this retires are deleted.
-        keyed = sessions.withColumn("session_start", F.explode(F.array_union(F.array("first_start"), "stored_starts")))
-        return keyed.withColumn("_deleted", F.col("session_start") != F.col("first_start"))

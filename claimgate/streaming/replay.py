@@ -3,95 +3,87 @@
 from __future__ import annotations
 
 import math
-import time
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from claimgate.contracts.claims import ARRIVAL_ORDER
+from claimgate.functions.times import floor_div
+from claimgate.operators.groups import Groups, row_number
 from claimgate.scratch import scratch
-from claimgate.sources.topics import MAX_SEGMENT_ROWS, MIN_SEGMENT_ROWS, Archive, FileTopic, Source
-from claimgate.storage import Location
+from claimgate.sources import schemas
+from claimgate.sources.topics import Start, from_start
+from claimgate.storage import Location, append_parquet, read_parquet
 from claimgate.streaming.runner import StreamSettings
 
-BatchLimit = Callable[[int], int]
-"""Chooses the most records per micro-batch, given the number of records in all."""
+BACKLOG_BATCH_ROWS = 500_000
+"""Batches of this size drain a backlog much faster than those for live traffic, and still fit in a cache."""
 
-BACKLOG_BATCH_ROWS = 10_000_000
-MAX_BACKLOG_BATCHES = 8
+_ROWS_PER_FILE = 20_000
 
 
-def as_backlog(records: int) -> int:
-    """Large batches, which drain a backlog much faster than many of the size for live traffic.
-
-    Every batch is compared with all that the earlier ones stored, so their number is bounded too.
-    """
-    return max(BACKLOG_BATCH_ROWS, math.ceil(records / MAX_BACKLOG_BATCHES))
-
-
-def in_several_batches(records: int) -> int:
-    """Like `as_backlog`, but never everything at once: for output that is to be updated as the stream goes on."""
-    return min(as_backlog(records), math.ceil(records * 2 / 3))
-
-
-def draining(folder: Location, batch_limit: int) -> StreamSettings:
-    """Settings that read what is there and then stop, with the checkpoint and progress log under `folder`."""
-    return StreamSettings(folder / "checkpoint", folder / "progress.jsonl", batch_limit=batch_limit, drain=True)
+def in_arrival_order(records: DataFrame, count: int) -> DataFrame:
+    """Add each of `count` records' `place` in the order of arrival, from 0."""
+    numbered = Groups.by_sample(records, [], ARRIVAL_ORDER, count=count).with_columns(place=row_number()).rows
+    return numbered.withColumn("place", F.col("place") - 1)
 
 
-def play_back(archive: Archive, folder: Location, batch_limit: BatchLimit) -> tuple[Source, StreamSettings]:
-    """A source of the archive's records in arrival order, and the settings that drain it.
+class Replay:
+    """A source for which executors sort records into one scratch folder per micro-batch.
 
-    Records that fit into one micro-batch are read where they lie. Otherwise they are sorted into a topic first.
+    Spark's file source knows no order but that of file times, so it is shown one of those folders at a time.
     """
-    limit = batch_limit(archive.count)
-    if archive.count <= limit:
-        return archive, draining(folder, max(1, limit))
-    replay = Replay.stage(archive, folder, batch_limit).release()
-    return replay.topic, replay.settings
-
 
-@dataclass
-class Replay:
-    """A topic whose records are staged in segments and become visible as they are released."""
-
-    topic: FileTopic
-    settings: StreamSettings
-    waiting: list[Location] = field(default_factory=list)
-
-    @classmethod
-    def prepare(cls, archive: Archive, folder: Location, batch_limit: BatchLimit) -> Replay:
-        """An empty topic in scratch space that suits the archive, and settings that drain it, kept under `folder`."""
-        limit = max(1, batch_limit(archive.count))
-        batch_rows = max(1, min(limit, archive.count))
-        busy_cores = min(folder.spark.sparkContext.defaultParallelism, batch_rows // MIN_SEGMENT_ROWS)
-        segments_per_batch = max(busy_cores, math.ceil(batch_rows / MAX_SEGMENT_ROWS))
-        topic = FileTopic(folder.spark, scratch(folder.spark, "replay"))
-        return cls(topic.create(archive.schema, batch_rows // segments_per_batch), draining(folder, limit))
-
-    @classmethod
-    def stage(cls, archive: Archive, folder: Location, batch_limit: BatchLimit) -> Replay:
-        """`prepare` a topic and `add` all the archive's records."""
-        return cls.prepare(archive, folder, batch_limit).add(archive.read(), archive.count)
-
-    def stream(self) -> DataFrame:
-        return self.settings.read(self.topic)
-
-    def add(self, records: DataFrame, count: int | None = None) -> Replay:
-        """Stage records behind those that were added before."""
-        self.waiting += self.topic.stage(records, records.count() if count is None else count)
+    def __init__(self, folder: Location, batch_limit: int = BACKLOG_BATCH_ROWS, schema: StructType = schemas.MESSAGES):
+        """The `settings` keep their checkpoint and progress log under `folder`."""
+        self.settings = _settings(folder, max(1, batch_limit))
+        self._schema = schema
+        self._space = scratch(folder.spark, "replay")
+        self._arriving = self._space / "arriving"
+        self._arriving.make_folder()
+        self._batches = self._played = 0
+
+    def add(self, records: DataFrame) -> Self:
+        """Line records up behind those that were added before."""
+        count, limit = records.count(), self.settings.batch_limit
+        numbered = in_arrival_order(records.select(*self._schema.names), count)
+        batched = numbered.withColumn("batch", self._batches + floor_div(F.col("place"), limit)).drop("place")
+        append_parquet(batched, self._space / "sorted", ["batch"], maxRecordsPerFile=_ROWS_PER_FILE)
+        self._batches += math.ceil(count / limit)
+        self._show_next()
         return self
 
-    def release(self, segments: int | None = None) -> Replay:
-        """Let the next segments arrive, by default all that are left."""
-        due = self.waiting[:segments]
-        self.topic.release(due, together=self.settings.batch_limit // self.topic.segment_rows)
-        del self.waiting[: len(due)]
+    def read(self) -> DataFrame:
+        return read_parquet(self._space, self._schema, recursiveFileLookup="true")
+
+    def stream(self, start: Start, batch_limit: int, checkpoint: Location) -> DataFrame:
+        if batch_limit < self.settings.batch_limit:
+            raise ValueError(f"the records were sorted into batches of {self.settings.batch_limit}")
+        records = self._space.spark.readStream.schema(self._schema).parquet(f"{self._arriving}/*")
+        return from_start(records, self, start, checkpoint)
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Let a running query take all batches that are left. After a failure, it goes on with the unfinished one."""
+        while self._played < self._batches:
+            query.processAllAvailable()
+            (self._arriving / str(self._played)).move_to(self._space / f"sorted/batch={self._played}")
+            self._played += 1
+            self._show_next()
+
+    def rewind(self, folder: Location) -> Self:
+        """After the last batch, start over with a new checkpoint under `folder`."""
+        self.settings, self._played = _settings(folder, self.settings.batch_limit), 0
+        self._show_next()
         return self
 
-    def release_steadily(self, seconds: float) -> None:
-        """Let all waiting segments arrive, evenly spread over the next `seconds`."""
-        started, segments = time.monotonic(), len(self.waiting)
-        for number in range(1, segments + 1):
-            time.sleep(max(0.0, started + seconds * number / segments - time.monotonic()))
-            self.release(1)
+    def _show_next(self) -> None:
+        waiting = self._space / f"sorted/batch={self._played}"
+        if waiting.exists():
+            waiting.move_to(self._arriving / str(self._played))
+
+
+def _settings(folder: Location, batch_limit: int) -> StreamSettings:
+    return StreamSettings(folder / "checkpoint", folder / "progress.jsonl", trigger_seconds=0, batch_limit=batch_limit)

@@ -37,6 +37,10 @@ _starting = threading.Lock()
 log = logging.getLogger(__name__)
 
 
+class CheckpointMismatch(RuntimeError):
+    """A checkpoint's state doesn't describe the table that it is used with. Going on would lose records."""
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream keeps its place and its log, where it begins, and at what pace it reads."""

@@ -36,16 +36,19 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def session_settings(spark):
     """Set options of the session for the length of a test."""
-    changed = {}
+    before = {}
 
     def change(settings: dict[str, str]) -> None:
-        changed.update(settings)
         for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -53,9 +56,30 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def crash_at_move(monkeypatch):
+    """Make the n-th move from now on of a path that contains some text fail, once."""
+
+    def arm(number: int, containing: str) -> None:
+        move, left = Location.move_to, [number]
+
+        def failing(self, target):
+            left[0] -= containing in self.path
+            if not left[0]:
+                monkeypatch.setattr(Location, "move_to", move)
+                raise OSError("crash made up for the test")
+            move(self, target)
+
+        monkeypatch.setattr(Location, "move_to", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """An extract of realistic data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extract sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

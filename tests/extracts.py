@@ -20,8 +20,6 @@ from claimgate.contracts.claims import STATUSES, SUBJECT, TOPIC
 from claimgate.contracts.schema import Contract
 from claimgate.sources import schemas
 from claimgate.sources.extract import AS_OF
-from claimgate.sources.topics import Archive
-from claimgate.storage import Location, save_table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 TABLES = {
@@ -116,11 +114,6 @@ def entry(contract: Contract) -> str:
     return json.dumps({"version": contract.version, "id": contract.schema_id, "schema": contract.schema_text})
 
 
-def archive(folder: Location, records: DataFrame) -> Archive:
-    save_table(records, folder / "archive")
-    return Archive(folder / "archive", records.schema)
-
-
 def write(folder: Path, **tables: list[dict]) -> str:
     """Write an extract. Tables that are not given are empty, except for the registry."""
     entries = [{"subject": c.subject, "schema_version": c.version, "entry": entry(c)} for c in (V2, FOREIGN, V1)]

@@ -3,15 +3,21 @@
 import json
 from collections import Counter
 from datetime import timedelta
+from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from claimgate.cli import COMMANDS, main
+from claimgate.contracts.claims import ARRIVAL_ORDER
 from claimgate.plans import extract_jobs
+from claimgate.sources import schemas
 from claimgate.sources.extract import ADDRESS_FILE, AS_OF
+from claimgate.sources.parquet_table import ParquetClaimsTable
+from claimgate.sources.topics import FileTopic
 from tests.compare import assert_same_rows, sql_rows, table_rows
-from tests.extracts import V1, V2, schema_text
+from tests.extracts import V1, V2, frame, schema_text
 
 CLOCK = AS_OF.isoformat()
 
@@ -31,9 +37,11 @@ def run(spark, capsys):
 
 
 @pytest.fixture
-def site(run, awkward_files, tmp_path) -> dict:
-    """The options of a deployment whose topic holds the awkward messages."""
-    run("import-topic", messages=f"{awkward_files}/claim_messages.parquet", topic=tmp_path / "topic", segment_rows=200)
+def site(spark, awkward_files, tmp_path) -> dict:
+    """The options of a deployment whose topic holds the awkward messages, in three files in their order of arrival."""
+    topic = FileTopic(spark, str(tmp_path / "topic")).create(segment_rows=200)
+    for segment in batched(sorted(table_rows(awkward_files, "claim_messages"), key=itemgetter(*ARRIVAL_ORDER)), 200):
+        topic.append(frame(spark, list(segment), schemas.MESSAGES).coalesce(1))
     return {"topic": tmp_path / "topic", "registry": f"{awkward_files}/contract_registry.parquet", "clock": CLOCK}
 
 
@@ -104,6 +112,28 @@ def test_replay_recovers_what_a_later_clock_and_all_versions_accept(spark, run,
     assert sorted(row.claim_event_id for row in stored(spark, tmp_path).select("claim_event_id").collect()) == expected
 
 
+def test_ingest_starts_on_a_contract_that_cannot_read_the_one_before(spark, run, site, tmp_path):
+    registry = tmp_path / "registry"
+    (tmp_path / "draft").write_text(schema_text(payer_id={"type": "string"}))
+    run("register-contract", registry=registry)
+    run("backfill", **site | {"registry": registry}, **sinks(tmp_path / "old"))
+    run("register-contract", tmp_path / "draft", registry=registry, compatibility="FORWARD")
+    for folder in (tmp_path / "new", tmp_path / "old"):
+        run("ingest", **site | {"registry": registry}, **sinks(folder), checkpoint=folder / "checkpoint", drain=True)
+        assert "payer_id" in ParquetClaimsTable(spark, str(folder / "claims")).schema.names
+
+
+def test_archiving_and_then_erasing_reaches_every_store(spark, run, site, tmp_path):
+    run("backfill", **site, **sinks(tmp_path))
+    moved = json.loads(run("archive", table=tmp_path / "claims", archive=tmp_path / "archive", clock=CLOCK))
+    assert moved["moved_rows"] == spark.read.parquet(str(tmp_path / "archive")).count() > 0
+    printed = json.loads(run("erase", **sinks(tmp_path), members="M-HOT", output=tmp_path / "receipt"))
+    receipt = spark.read.parquet(str(tmp_path / "receipt"))
+    assert {row.store for row in receipt.where("erased > 0").collect()} == {"table", "archive", "dead_letter"}
+    assert len(printed["to_delete"]) == 3
+    assert stored(spark, tmp_path).where("member_id = 'm-hot'").count() == 0
+
+
 def test_published_records_arrive_as_a_load_would_store_them(run, awkward_files, tmp_path):
     records, registry = (f"{awkward_files}/{name}.parquet" for name in ("claim_intake", "contract_registry"))
     gate = {"topic": tmp_path / "topic", "registry": registry}
@@ -118,6 +148,7 @@ def test_published_records_arrive_as_a_load_would_store_them(run, awkward_files,
 
 def test_a_live_table_follows_the_topic(spark, run, site, awkward_files, tmp_path):
     run("follow", "rejection-alerts", **site, folder=tmp_path / "alerts", batch_limit=400, drain=True)
+    run("compact-live", "rejection-alerts", folder=tmp_path / "alerts")
     run("show", "rejection-alerts", folder=tmp_path / "alerts", output=tmp_path / "export")
     assert_same_rows(spark.read.parquet(str(tmp_path / "export")), sql_rows(awkward_files, "stream_rejection_alerts"))
 

@@ -183,44 +183,27 @@ def test_the_built_in_schema_is_version_one():
 
 @pytest.fixture
 def service(monkeypatch):
-    """Answers in place of a registry service that holds version 1, and lists the bodies that were posted to it."""
-    base, posted = f"https://registry.example/subjects/{V1.subject}/versions", []
+    """Answers in place of a registry service that holds version 1."""
+    base = f"https://registry.example/subjects/{V1.subject}/versions"
     answers = {base: "[1]", f"{base}/1": entry(V1), "https://registry.example/subjects": json.dumps([V1.subject])}
 
-    def answer(request, timeout):
-        if (request.method, request.full_url) == ("PUT", f"https://registry.example/config/{V1.subject}"):
-            posted.append(json.loads(request.data))
-            return io.StringIO("{}")
-        if request.full_url not in answers:
-            raise HTTPError(request.full_url, 404, "Not Found", None, None)
-        if not request.data:
-            return io.StringIO(answers[request.full_url])
-        posted.append(json.loads(request.data))
-        if sum("schema" in body for body in posted) > 1:
-            raise HTTPError(request.full_url, 409, "Conflict", None, None)
-        return io.StringIO(json.dumps({"id": V2.schema_id}))
+    def answer(url, timeout):
+        if url not in answers:
+            raise HTTPError(url, 404, "Not Found", None, None)
+        return io.StringIO(answers[url])
 
     monkeypatch.setattr("claimgate.sources.registry.urlopen", answer)
-    return posted
 
 
-def test_a_registry_service_is_read_and_gets_only_compatible_versions(spark, service):
+def test_a_registry_service_is_read_and_drafts_are_checked_against_it(spark, service):
     registry = open_registry(spark, "https://registry.example/")
     assert registry.versions() == registry.contracts == [V1]
     with pytest.raises(ContractError, match="not registered"):
         registry.latest("other-subject")
     with pytest.raises(ContractError, match="claim_amount"):
-        registry.register(DRAFTS["amount as text"][0])
-    assert registry.register(V1.schema_text) == V1
-    assert registry.register(V2.schema_text) == V2
-    assert service == [{"schema": V2.schema_text}]
-    with pytest.raises(ContractError, match="turned the schema down"):
-        registry.register(V2.schema_text)
-
-
-def test_a_chosen_level_is_set_at_the_service_before_the_schema_is_sent(spark, service):
-    open_registry(spark, "https://registry.example").register(V2.schema_text, level="FULL")
-    assert service == [{"compatibility": "FULL"}, {"schema": V2.schema_text}]
+        registry.check(DRAFTS["amount as text"][0])
+    assert registry.check(V1.schema_text) == V1
+    assert registry.check(V2.schema_text).version == 2
 
 
 def test_lift_fills_defaults_and_keeps_other_columns(spark):

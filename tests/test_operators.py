@@ -98,7 +98,7 @@ def test_order_statistics_equal_those_of_the_standard_library(spark):
 def test_first_absent_is_the_same_with_and_without_a_broadcast(spark, batch_rows):
     batch = spark.createDataFrame([("a", 2), ("a", 1), ("A", 3), ("b", 4), ("b ", 5)], "key string, place int")
     stored = spark.createDataFrame([("b",), ("b",), (None,)], "key string")
-    added = dedupe.first_absent(batch, stored, ["key"], ["place"], batch_rows)
+    added = dedupe.first_absent(batch, joins.narrow_to(stored, batch, ["key"], batch_rows), ["key"], ["place"])
     assert sorted(map(tuple, added.collect())) == [("A", 3), ("a", 1), ("b ", 5)]
 
 

@@ -68,6 +68,8 @@ def test_every_record_is_published_or_set_aside_and_a_member_keeps_one_partition
     assert spark.read.parquet((folder / "aside").path).count() == 2 * published.failed
     messages = rows_of(topic.read())
     assert len(set(map(position, messages))) == 2 * published.produced
+    for rows in grouped(messages, "kafka_partition").values():
+        assert sorted(row["kafka_offset"] for row in rows) == list(range(len(rows)))
     assert all(len({row["kafka_partition"] for row in rows}) == 1 for rows in grouped(messages, "msg_key").values())
 
 

@@ -3,10 +3,11 @@
 import pytest
 
 from claimgate.scratch import materialize, scratch, scratch_scope
+from claimgate.sources import schemas
 from claimgate.storage import Location
-from claimgate.streaming.replay import as_backlog, play_back
+from claimgate.streaming.replay import Replay
 from claimgate.streaming.runner import running
-from tests.extracts import archive
+from tests.extracts import frame, message
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
@@ -28,9 +29,9 @@ def test_a_scope_removes_its_own_folders_and_no_others_even_after_a_failure(spar
 
 
 def test_a_stream_gives_back_the_scratch_space_of_each_micro_batch(spark, folder):
-    source, settings = play_back(archive(folder, spark.range(5)), folder, as_backlog)
-    stream, files = settings.read(source), []
-    with running(stream, lambda rows, _: files.extend(materialize(rows).inputFiles()), settings) as query:
-        query.awaitTermination()
+    replay = Replay(folder).add(frame(spark, [message(0, None)], schemas.MESSAGES))
+    stream, files = replay.settings.read(replay), []
+    with running(stream, lambda rows, _: files.extend(materialize(rows).inputFiles()), replay.settings) as query:
+        replay.feed(query)
     assert files
     assert not any(Location(spark, path).exists() for path in files)

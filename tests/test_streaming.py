@@ -10,36 +10,38 @@ from pyspark.errors import StreamingQueryException
 
 from claimgate.contracts.claims import claim_rules
 from claimgate.operators.letters import distinct_letters, parse_letters
-from claimgate.operators.validation import valid_records, with_errors
-from claimgate.plans.ingestion.drills import CrashingLetters, ingest_load_test
-from claimgate.plans.ingestion.sandbox import Sandbox
+from claimgate.plans.ingestion.drills import CrashingLetters, crash_and_recover
+from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.plans.ingestion.streams import stream_progress_log
+from claimgate.plans.ingestion.under_load import ingest_load_test
+from claimgate.plans.table.upkeep import compact, repair
 from claimgate.sources import schemas
 from claimgate.sources.addresses import open_topic
+from claimgate.sources.claims_table import ClaimsTable
 from claimgate.sources.dead_letters import FileDeadLetters, TopicDeadLetters
 from claimgate.sources.extract import AS_OF, Extract
-from claimgate.sources.stores import KeyedTable
+from claimgate.sources.progress_log import parse_progress, read_progress_lines
 from claimgate.sources.topics import FileTopic
-from claimgate.streaming.claim_tables import ClaimState, StatusTotals
+from claimgate.storage import Location
 from claimgate.streaming.ingest import Loaded
-from claimgate.streaming.quality_tables import ProviderSessions
-from claimgate.streaming.replay import Replay, as_backlog, play_back
-from claimgate.streaming.runner import running
-from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.extracts import V2, archive, claim, encode, frame, message
+from claimgate.streaming.replay import Replay
+from claimgate.streaming.runner import CheckpointMismatch, StreamSettings, running
+from tests.compare import assert_same_rows, sql_rows
+from tests.extracts import V2, claim, encode, frame, message
 from tests.running import run_selected_jobs, tiny_limits
 
 
-def in_four_batches(records: int) -> int:
-    return math.ceil(records / 3)
-
-
 def alternating(spark, offsets):
     """A new event at each even offset, and made-up junk at each odd one."""
     raws = {n: b"junk" if n % 2 else encode(claim(claim_event_id=f"e{n}")) for n in offsets}
     return frame(spark, [message(offset, raw) for offset, raw in raws.items()], schemas.MESSAGES)
 
 
+def resent(spark, first_offset: int, *event_ids: str):
+    raws = (encode(claim(claim_event_id=event_id)) for event_id in event_ids)
+    return frame(spark, [message(offset, raw) for offset, raw in enumerate(raws, first_offset)], schemas.MESSAGES)
+
+
 def offsets_in(rows) -> list[int]:
     return sorted(row.kafka_offset for row in rows.select("kafka_offset").collect())
 
@@ -50,15 +52,15 @@ def batches_of(replay: Replay) -> list[list[tuple]]:
     def note(batch, _):
         batches.append(sorted(batch.selectExpr("unix_micros(kafka_ts)", "kafka_partition", "kafka_offset").collect()))
 
-    with running(replay.stream(), note, replay.settings) as query:
-        query.awaitTermination()
+    with running(replay.settings.read(replay), note, replay.settings) as query:
+        replay.feed(query)
     return batches
 
 
 @pytest.fixture(scope="module")
 def runs_in_small_batches(request, spark, awkward_files):
     with tiny_limits():
-        return run_selected_jobs(request, spark, awkward_files, batch_limit=in_four_batches)
+        return run_selected_jobs(request, spark, awkward_files, batch_limit=190)
 
 
 @pytest.mark.parametrize(
@@ -68,6 +70,7 @@ def runs_in_small_batches(request, spark, awkward_files):
         "stream_ingest_dead_letters",
         "stream_ingest_all_versions",
         "stream_resume_from_sinks",
+        "ingest_shared_table",
         "stream_status_totals",
         "stream_claim_state",
         "stream_decision_match",
@@ -85,27 +88,89 @@ def test_a_replay_keeps_arrival_order_and_the_batch_limit(spark, folder):
         "CAST(id % 2 AS INT) AS kafka_partition",
         "id AS kafka_offset",
     )
-    replay = Replay.stage(archive(folder, records), folder, lambda _: 20_000).release()
+    replay = Replay(folder, 25_000, records.schema).add(records)
     batches = batches_of(replay)
     arrivals = [row for batch in batches for row in batch]
     assert len(arrivals) == 60_000
     assert arrivals == sorted(arrivals)
-    assert max(map(len, batches)) <= 20_000
+    assert list(map(len, batches)) == [25_000, 25_000, 10_000]
+
+
+def test_a_batch_after_the_first_reads_no_stored_row_however_large_the_table(spark, monkeypatch):
+    stored = frame(spark, [claim(claim_event_id=f"e{n}") for n in range(0, 4000, 4)], schemas.CLAIMS_TABLE)
+    sandbox, new_rows, files_read = Sandbox(spark, holding=stored), ClaimsTable.new_rows, []
+
+    def note_files(table, *arguments):
+        rows = new_rows(table, *arguments)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(ClaimsTable, "new_rows", note_files)
+    sandbox.ingest(alternating(spark, range(12)), [V2], AS_OF, batch_limit=4)
+    assert files_read == [1, 0, 0]
+    assert offsets_in(sandbox.table.read().where("kafka_offset IS NOT NULL")) == [2, 6, 10]
+
+
+def test_a_stream_learns_what_others_add_or_remove_between_and_during_its_runs(spark):
+    sandbox = Sandbox(spark, frame(spark, [claim(claim_event_id="bad", claim_amount=-1.0)], schemas.CLAIMS_TABLE))
+    job, replay = sandbox.ingestion([V2], AS_OF), Replay(sandbox.folder)
+    drain(job, replay.add(resent(spark, 10, "first", "bad")))
+    job.load(resent(spark, 20, "between"))
+    compact(sandbox.table)
+    with job.streaming(replay.add(resent(spark, 30, "second")), replay.settings) as query:
+        replay.feed(query)
+        job.load(resent(spark, 40, "during", "also during"))
+        replay.add(resent(spark, 50, "first", "between", "during")).add(resent(spark, 60, "also during")).feed(query)
+        repair(sandbox.table, sandbox.folder / "quarantine", claim_rules(AS_OF))
+        replay.add(resent(spark, 70, "bad", "second")).feed(query)
+    assert offsets_in(sandbox.table.read()) == [10, 20, 30, 40, 41, 70]
+
+
+def test_a_draining_stream_remembers_what_another_writer_added_in_an_earlier_batch(spark, monkeypatch):
+    sandbox, send = Sandbox(spark), FileDeadLetters.send
+    job, topic = sandbox.ingestion([V2], AS_OF), FileTopic(spark, sandbox.folder / "topic").create(segment_rows=1)
+    for offset, name in enumerate(["a", "b", "foreign"]):
+        topic.append(resent(spark, offset, name).coalesce(1))
+
+    def let_another_writer_in(*arguments) -> int:
+        monkeypatch.undo()
+        job.load(resent(spark, 9, "foreign"))
+        return send(*arguments)
+
+    monkeypatch.setattr(FileDeadLetters, "send", let_another_writer_in)
+    job.run(topic, StreamSettings(sandbox.folder / "checkpoint", batch_limit=1, drain=True))
+    assert offsets_in(sandbox.table.read()) == [0, 1, 9]
+
+
+def test_a_checkpoint_is_refused_for_a_table_that_lacks_its_commits(spark, folder):
+    replay = Replay(folder).add(resent(spark, 0, "a"))
+    drain(Sandbox(spark).ingestion([V2], AS_OF), replay)
+    with pytest.raises(CheckpointMismatch):
+        drain(Sandbox(spark).ingestion([V2], AS_OF), replay)
+
+
+def test_the_restart_drill_fails_if_its_crashes_do_not_happen(spark, monkeypatch):
+    sandbox = Sandbox(spark)
+    monkeypatch.setattr(CrashingLetters, "send", lambda *_: 0)
+    with pytest.raises(RuntimeError, match="only 0 of the planned crashes"):
+        crash_and_recover(sandbox.ingestion([V2], AS_OF), alternating(spark, range(3)), sandbox.folder)
 
 
-def test_a_backlog_is_read_in_place_only_if_it_fits_one_batch(spark, folder):
-    backlog = archive(folder, alternating(spark, range(6)))
-    assert play_back(backlog, folder / "whole", as_backlog)[0] is backlog
-    assert isinstance(play_back(backlog, folder / "cut", lambda _: 5)[0], FileTopic)
-    with pytest.raises(ValueError, match="in batches"):
-        backlog.stream("earliest", 5, folder / "checkpoint")
+def test_the_progress_log_is_never_rewritten_on_storage_that_cannot_append(spark, folder, monkeypatch):
+    monkeypatch.setattr(Location, "can_append", False)
+    replay = Replay(folder, 2).add(alternating(spark, range(5)))
+    batches_of(replay)
+    lines = parse_progress(read_progress_lines(spark, replay.settings.progress_log))
+    found = sorted(lines.select("log_name", "line_no", "batch_id").collect())
+    assert found == [("progress.jsonl", number + 1, number) for number in range(3)]
+    assert replay.settings.progress_log.count("*") == 3
 
 
 def test_start_applies_only_to_a_new_checkpoint(spark, folder):
-    replay = Replay.stage(archive(folder, alternating(spark, range(3))), folder, lambda _: 10).release()
+    replay = Replay(folder).add(alternating(spark, range(3)))
     replay.settings = replace(replay.settings, start="latest")
     assert not any(batches_of(replay))
-    replay.add(alternating(spark, [7, 9])).release()
+    replay.add(alternating(spark, [7, 9]))
     assert [row.kafka_offset for batch in batches_of(replay) for row in batch] == [7, 9]
 
 
@@ -113,16 +178,14 @@ def test_start_applies_only_to_a_new_checkpoint(spark, folder):
 def test_a_crashed_batch_is_retried_with_its_own_clock_and_nothing_earlier_is_reread(spark, after_write):
     sandbox = Sandbox(spark)
     job = sandbox.ingestion([V2], clock=None)
-    replay = Replay.prepare(archive(sandbox.folder, alternating(spark, range(6))), sandbox.folder, lambda _: 3)
-    for first in (0, 2, 4):
-        replay.add(alternating(spark, [first, first + 1])).release()
+    replay = Replay(sandbox.folder, 2).add(alternating(spark, range(6)))
 
     with pytest.raises(StreamingQueryException, match="PlannedCrash"):
-        replace(job, dead_letters=CrashingLetters(job.dead_letters, 2, after_write)).run(replay.topic, replay.settings)
+        drain(replace(job, dead_letters=CrashingLetters(job.dead_letters, 2, after_write)), replay)
     assert offsets_in(sandbox.table.read()) == [0, 2]
     assert offsets_in(sandbox.dead_letters.stored()) == ([1, 3] if after_write else [1])
 
-    job.run(replay.topic, replay.settings)
+    drain(job, replay)
     letters = parse_letters(sandbox.dead_letters.read())
     assert (offsets_in(sandbox.table.read()), offsets_in(letters)) == ([0, 2, 4], [1, 3, 5])
     assert {row.failed_at for row in letters.collect()} == {row.ingested_at for row in sandbox.table.read().collect()}
@@ -139,7 +202,7 @@ def test_losing_the_cached_batch_changes_neither_the_sinks_nor_the_progress_log(
         return send(*arguments)
 
     monkeypatch.setattr(FileDeadLetters, "send", send_after_losing_the_cache)
-    settings = sandbox.ingest(archive(sandbox.folder, alternating(spark, range(4))), [V2], AS_OF)
+    settings = sandbox.ingest(alternating(spark, range(4)), [V2], AS_OF)
     assert (offsets_in(sandbox.table.read()), offsets_in(sandbox.dead_letters.stored())) == ([0, 2], [1, 3])
     assert json.loads(settings.progress_log.read_text())["num_input_rows"] == 4
 
@@ -162,10 +225,11 @@ def test_letters_that_a_retry_sends_to_a_topic_again_are_dropped_on_reading(spar
 
 
 def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, folder):
-    source, settings = play_back(archive(folder, alternating(spark, [0])), folder, as_backlog)
+    replay = Replay(folder).add(alternating(spark, [0]))
+    settings = replay.settings
     provider, seen = "spark.sql.streaming.stateStore.providerClass", []
-    with running(settings.read(source), lambda rows, _: seen.append(rows.sparkSession), settings) as query:
-        query.awaitTermination()
+    with running(settings.read(replay), lambda rows, _: seen.append(rows.sparkSession), settings) as query:
+        replay.feed(query)
     assert "RocksDB" in seen[0].conf.get(provider)
     assert spark.conf.get(provider, None) is None
 
@@ -200,49 +264,14 @@ def test_progress_log_has_one_line_per_limited_batch(spark, data_dir):
 
 
 def test_load_test_ingests_everything_at_the_set_rate(spark, awkward_files):
-    measured = ingest_load_test(spark, awkward_files, rate=300).first()
+    measured = ingest_load_test(spark, awkward_files, rate=300, trigger_seconds=1).first()
     assert measured.messages == Extract(spark, awkward_files).messages.count()
     assert measured.stored_rows == len(sql_rows(awkward_files, "stream_ingest_claims"))
     assert measured.dead_letters == len(sql_rows(awkward_files, "stream_ingest_dead_letters"))
-    assert measured.sustained_rate < measured.publish_rate <= 300
+    assert measured.sustained_rate < measured.target_rate == 300
     assert 0 < measured.latency_p50_s <= measured.latency_p95_s <= measured.messages / measured.sustained_rate
 
 
 def test_load_test_of_an_empty_topic(spark, empty):
-    assert ingest_load_test(spark, empty).select("messages", "stored_rows", "latency_p50_s").first() == (0, 0, None)
-
-
-@pytest.mark.parametrize("after_upsert", [False, True])
-def test_a_retried_batch_does_not_change_live_totals(spark, awkward, folder, monkeypatch, after_upsert):
-    replay = Replay.stage(Extract(spark, awkward).intake_topic, folder, in_four_batches).release()
-    events, upsert = with_errors(replay.stream(), claim_rules(AS_OF)), KeyedTable.upsert
-
-    def crash_in_second_batch(table, batch_id, rows):
-        if batch_id != 1 or after_upsert:
-            upsert(table, batch_id, rows)
-        if batch_id == 1:
-            raise OSError("crash made up for the test")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", crash_in_second_batch)
-        StatusTotals(folder).follow(events, replay.settings)
-    StatusTotals(folder).follow(events, replay.settings)
-    assert_same_rows(StatusTotals(folder).read(), sql_rows(awkward, "stream_status_totals"))
-
-
-def test_late_records_join_and_extend_stored_sessions(spark, awkward, folder):
-    extract = Extract(spark, awkward)
-    intake, replay = extract.intake, Replay.prepare(extract.intake_topic, folder, lambda records: records)
-    for part in ("kafka_offset % 3 = 0", "kafka_offset % 3 = 1", "true"):
-        replay.add(intake.where(part)).release()
-    sessions = ProviderSessions(folder)
-    sessions.follow(with_errors(replay.stream(), claim_rules(AS_OF)), replay.settings)
-    assert_same_rows(sessions.read(), sql_rows(awkward, "stream_provider_sessions"))
-
-
-def test_applying_a_batch_of_events_twice_changes_no_claim(spark, awkward, folder):
-    events = valid_records(Extract(spark, awkward).intake, claim_rules(AS_OF))
-    ClaimState(folder).load(events)
-    once = rows_of(ClaimState(folder).read())
-    ClaimState(folder).load(events)
-    assert_same_rows(ClaimState(folder).read(), once)
+    measured = ingest_load_test(spark, empty, trigger_seconds=1)
+    assert measured.select("messages", "stored_rows", "latency_p50_s", "target_rate").first() == (0, 0, None, 5000)

@@ -1,23 +1,28 @@
 """The claims table and the other sinks: idempotence, evolution, upkeep and crashes."""
 
+import os
+import time
 from datetime import timedelta
+from functools import partial
+from threading import Thread
+from unittest.mock import MagicMock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimgate.contracts.claims import claim_rules
 from claimgate.contracts.schema import Contract, ContractError
 from claimgate.plans.ingestion.loads import load_records, retyped
+from claimgate.plans.table.health import count_commits
 from claimgate.plans.table.upkeep import DUPLICATE, compact, compact_claims_table, repair
-from claimgate.sources import schemas
-from claimgate.sources.catalog_table import CatalogClaimsTable
+from claimgate.session import in_parallel
+from claimgate.sources import locks, schemas
+from claimgate.sources.catalog_table import CatalogClaimsTable, IcebergClaimsTable
 from claimgate.sources.claims_table import Horizon
 from claimgate.sources.day_folders import Days, day_number, gather_days
 from claimgate.sources.extract import AS_OF, Extract
 from claimgate.sources.parquet_table import ParquetClaimsTable, with_event_day
-from claimgate.sources.stores import BatchLog, KeyedTable
 from claimgate.storage import Location, append_parquet
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.extracts import V1, V2, claim, frame, schema_text
@@ -111,31 +116,30 @@ def test_a_missing_table_is_an_error(spark, folder):
         ParquetClaimsTable(spark, folder / "typo").read()
 
 
-@pytest.fixture
-def crash_at_move(monkeypatch):
-    """Make the n-th move from now on of a path that contains some text fail, once."""
+def test_retrying_a_half_committed_insert_adds_exactly_the_rest_and_records_both(spark, parquet_table, crash_at_move):
+    batch = events(spark, a=0, b=1, c=2)
+    crash_at_move(1, "commits")
+    with pytest.raises(OSError):
+        parquet_table.insert_absent(batch.where("claim_event_id = 'b'"), AS_OF)
+    assert ParquetClaimsTable(spark, parquet_table.location).insert_absent(batch, AS_OF) == 2
+    assert ids(parquet_table) == ["a", "b", "c"]
+    history = parquet_table.commits().select("snapshot_id", "added_records", "added_files").collect()
+    assert sorted(history) == [(1, 1, 1), (2, 2, 2)]
 
-    def arm(number: int, containing: str) -> None:
-        move, left = Location.move_to, [number]
 
-        def failing(self, target):
-            left[0] -= containing in self.path
-            if not left[0]:
-                monkeypatch.setattr(Location, "move_to", move)
-                raise OSError("crash made up for the test")
-            move(self, target)
+def test_a_table_without_a_history_reports_no_number_of_commits(spark, table):
+    table.insert_absent(events(spark, a=0), AS_OF)
+    assert count_commits(spark, table.commits()).first()[0] == (1 if isinstance(table, ParquetClaimsTable) else None)
 
-        monkeypatch.setattr(Location, "move_to", failing)
 
-    return arm
-
-
-def test_retrying_a_half_committed_insert_adds_exactly_the_rest(spark, parquet_table):
-    batch = events(spark, a=0, b=1, c=2)
-    arrived = with_event_day(parquet_table.missing(batch.where("claim_event_id = 'b'"), AS_OF))
-    append_parquet(arrived, parquet_table.location, ["event_day"])
-    assert parquet_table.insert_absent(batch, AS_OF) == 2
-    assert ids(parquet_table) == ["a", "b", "c"]
+def test_an_iceberg_insert_is_one_merge_of_the_deduplicated_batch(spark, tmp_path, monkeypatch):
+    name = CatalogClaimsTable(spark, f"payer.{tmp_path.name}").create().name
+    batch, merged, writer = events(spark, a=0, b=1), [], MagicMock()
+    monkeypatch.setattr(type(batch), "mergeInto", lambda rows, target, on: merged.append((rows, target, on)) or writer)
+    IcebergClaimsTable(spark, name).insert_absent(batch.union(batch), AS_OF, Horizon(3))
+    ((rows, target, on),) = merged
+    assert rows.join(spark.table(target), on, "left_anti").count() == 2
+    writer.whenNotMatched().insertAll().merge.assert_called_once()
 
 
 def test_an_append_ignores_the_task_output_that_a_crashed_job_left_behind(spark, folder):
@@ -164,16 +168,55 @@ def test_each_append_can_be_read_on_its_own(spark, parquet_table):
     assert added == [["a", "b"], ["c"], []]
 
 
-def test_a_second_writer_is_noticed(spark, parquet_table):
-    parquet_table.insert_absent(events(spark, a=0), AS_OF)
-    ParquetClaimsTable(spark, parquet_table.location).insert_absent(events(spark, b=0), AS_OF)
-    with pytest.raises(FileExistsError):
-        parquet_table.insert_absent(events(spark, c=0), AS_OF)
+def test_writers_that_start_together_store_each_event_once(spark, table):
+    batches = [events(spark, shared=0, **{f"own{number}": 1}) for number in range(4)]
+    assert sorted(in_parallel(spark, *(partial(table.insert_absent, rows, AS_OF) for rows in batches))) == [1, 1, 1, 2]
+    assert ids(table) == ["own0", "own1", "own2", "own3", "shared"]
+
+
+def test_a_writer_adds_no_row_while_another_is_at_work_even_beyond_its_first_lease(spark, parquet_table, monkeypatch):
+    monkeypatch.setattr(locks, "LEASE_SECONDS", 2)
+    waiting = Thread(target=parquet_table.insert_absent, args=[events(spark, a=0), AS_OF])
+    with parquet_table.writing():
+        waiting.start()
+        time.sleep(4)
+        assert ids(parquet_table) == []
+    waiting.join()
+    assert ids(parquet_table) == ["a"]
+
+
+def test_the_ticket_of_a_dead_writer_expires(spark, parquet_table):
+    ticket = parquet_table.location / "_writers/dead"
+    ticket.write_text("")
+    os.utime(ticket.path, (0, time.time() - locks.LEASE_SECONDS))
+    assert parquet_table.insert_absent(events(spark, a=0), AS_OF) == 1
+
+
+@pytest.mark.parametrize("torn", ["claims/event_day=", "new/event_day="])
+def test_a_replacement_survives_a_folder_that_is_left_half_moved(spark, parquet_table, monkeypatch, torn):
+    rows = with_event_day(events(spark, a=0, b=0, c=0, d=0).withColumn("ingested_at", F.lit(AS_OF)))
+    parquet_table.append_as_arranged(rows.repartitionById(4, F.col("kafka_offset").cast("int")))
+    move = Location.move_to
+
+    def move_one_file_and_crash(source: Location, target: Location) -> None:
+        if torn not in source.path:
+            return move(source, target)
+        file = source.glob("part-*")[0]
+        target.make_folder()
+        move(file, target / file.name)
+        raise OSError("crash made up for the test")
+
+    survivors = rows.where("claim_event_id < 'd'").repartitionById(3, F.col("kafka_offset").cast("int"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_one_file_and_crash)
+        parquet_table.replace_days(survivors, {"event_day=2026-03-10": 3})
+    with parquet_table.writing():
+        assert ids(parquet_table) == ["a", "b", "c"]
 
 
 @pytest.mark.parametrize(
     "crash",
-    [(1, "replacements"), (1, "event_day="), (2, "event_day="), (3, "event_day="), (1, "pending"), (1, "commits")],
+    [(1, "_replaced"), (2, "_replaced"), (2, "event_day="), (5, "event_day="), (1, "pending"), (1, "commits")],
 )
 def test_a_stopped_repair_can_be_run_again(spark, parquet_table, folder, crash_at_move, crash):
     first = events(spark, a=0, b=1, c=5).withColumn("ingested_at", F.lit(AS_OF))
@@ -241,24 +284,3 @@ def test_loading_records_twice_changes_neither_table_nor_quarantine(spark, awkwa
     again, quarantined = load_records(records, parquet_table, folder / "quarantine", AS_OF)
     assert (again, parquet_table.read().count()) == (0, inserted)
     assert_same_rows(quarantined, first)
-
-
-def test_batch_log_ignores_unfinished_attempts_and_repeated_batches(spark, folder):
-    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{folder}/0-torn")
-    schema = StructType.fromDDL("id bigint")
-    assert BatchLog(folder, schema).write(0, spark.range(3)) == 3
-    assert BatchLog(folder, schema).write(0, spark.range(5)) == 3
-    assert BatchLog(folder, schema).read().count() == 3
-
-
-def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, folder):
-    def reopened():
-        return KeyedTable(folder, StructType.fromDDL("id bigint, batch int"), ["id"], snapshot_every=2)
-
-    expected = {}
-    for batch in range(5):
-        rows = spark.range(batch, batch + 3).withColumns({"batch": F.lit(batch), "_deleted": F.col("id") == 3})
-        reopened().upsert(batch, rows)
-        reopened().upsert(batch, rows.withColumn("batch", F.lit(-1)))
-        expected |= {key: batch for key in range(batch, batch + 3) if key != 3}
-        assert dict(reopened().read().collect()) == expected
