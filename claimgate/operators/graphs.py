@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimgate.operators import groups
 from claimgate.operators.groups import Groups, group_min
+from claimgate.operators.joins import lookup
 from claimgate.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
@@ -126,15 +127,13 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     pool_shards = math.ceil(count / groups.BLOCK_ROWS)
     shards = F.when(F.col("lump") == _POOL, pool_shards).otherwise(F.ceil(F.col("fan_out") / groups.BLOCK_ROWS))
     nodes = nodes.withColumn("shards", shards)
-    along_links = links.where(weight > 0).join(nodes, F.col("source") == F.col("node"))
+    along_links = lookup(links.where(weight > 0), nodes.withColumnRenamed("node", "source"), ["source"], ["target"])
     flows = along_links.select("target", "lump", "shards", damping * weight / F.col("outflow"), F.lit(0.0)).union(
         nodes.select("node", *map(F.lit, (_POOL, pool_shards, damping / count, (1 - damping) / count)))
     )
-    flows = materialize(
-        flows.toDF("node", "sender", "shard", "gain", "base")
-        .withColumn("shard", F.pmod(F.xxhash64("node"), "shard"))
-        .join(nodes.drop("fan_out"), "node")
-    )
+    flows = flows.toDF("node", "sender", "shard", "gain", "base")
+    flows = materialize(flows.withColumn("shard", F.pmod(F.xxhash64("node"), "shard")))
+    flows = materialize(lookup(flows, nodes.drop("fan_out"), ["node"], ["sender"]))
 
     scores = nodes.groupBy("lump", "shards").agg((F.count("*") / count).alias("score"))
     copies = (F.col("lump").alias("sender"), F.explode(F.sequence(zero, F.col("shards") - 1)).alias("shard"), "score")

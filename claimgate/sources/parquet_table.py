@@ -50,7 +50,7 @@ class ParquetClaimsTable(ClaimsTable):
 
     @contextmanager
     def writing(self) -> Iterator[None]:
-        with exclusively(self.location, on_entry=self._recover):
+        with exclusively(self.days.location, on_entry=self._recover):
             yield
 
     def _recover(self) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -94,7 +95,7 @@ class Ingestion:
         if isinstance(self.table, ParquetClaimsTable) and not self.horizon:
             known = KnownIds(self.table, settings)
             stream = stream.unionByName(known.seen_before(route(stream)[0]), allowMissingColumns=True)
-        with running(stream, lambda batch, _: self._store_micro_batch(batch, known).messages, settings) as query:
+        with running(stream, partial(self._store_micro_batch, known), settings) as query:
             yield query
 
     def run(self, topic: Source, settings: StreamSettings) -> None:
@@ -102,20 +103,20 @@ class Ingestion:
         with self.streaming(topic, settings) as query:
             query.awaitTermination()
 
-    def _store_micro_batch(self, batch: DataFrame, known: KnownIds | None) -> Loaded:
-        """A batch holds checked messages, and rows without `errors` that name the ids seen before."""
+    def _store_micro_batch(self, known: KnownIds | None, batch: DataFrame, batch_id: int) -> int:
+        """Store and count a batch's checked messages. Its rows without `errors` name the ids seen before."""
         checked, seen_before = batch.where(F.isnotnull("errors")), batch.where(F.isnull("errors")).select(EVENT_ID)
 
         def insert_unknown(accepted: DataFrame, clock: datetime, count: int) -> int:
             with self.table.writing():
-                new_rows = self.table.new_rows(accepted, known.stored_among(accepted, seen_before, count), clock)
-                inserted = self.table.insert(new_rows, count, like=accepted)
+                stored_ids = known.stored_among(batch_id, accepted, seen_before, count)
+                inserted = self.table.insert(self.table.new_rows(accepted, stored_ids, clock), count, like=accepted)
                 known.note_commits()
             return inserted
 
         with cached(batch):
             count, checked_at = batch.selectExpr("count(errors)", "max(checked_at)").first()
-            return self._store(checked, count, checked_at, insert_unknown if known else self._insert_absent)
+            return self._store(checked, count, checked_at, insert_unknown if known else self._insert_absent).messages
 
     def _insert_absent(self, accepted: DataFrame, clock: datetime, count: int) -> int:
         return self.table.insert_absent(accepted, clock, self.horizon, count)

@@ -19,7 +19,7 @@ class KnownIds:
 
     The stream notes each id that it accepts. Ids that reach the table in any other way, before or during a run, are
     copied to a folder in the checkpoint, which the stream reads as a second source. The table itself is searched
-    only for a run's first micro-batch, which may be a retry, and for an id whose row a repair has removed.
+    only when a micro-batch is retried, or has an id whose row a repair has removed.
     """
 
     def __init__(self, table: ParquetClaimsTable, settings: StreamSettings):
@@ -28,7 +28,7 @@ class KnownIds:
         self._note = settings.checkpoint / "known-commits"
         self._drains = settings.drain
         self._in_transit: list[DataFrame] = []
-        self._is_first_batch = True
+        self._planned_earlier = {int(batch.name) for batch in settings.checkpoint.glob("offsets/[0-9]*")}
         self._inbox.make_folder()
         with table.writing():
             self._catch_up()
@@ -41,7 +41,7 @@ class KnownIds:
         repeats = sightings.groupBy(EVENT_ID).agg((F.min("at") < F.max("at")).alias("is_repeat"))
         return repeats.where("is_repeat").select(EVENT_ID)
 
-    def stored_among(self, accepted: DataFrame, seen_before: DataFrame, batch_rows: int) -> DataFrame:
+    def stored_among(self, batch_id: int, accepted: DataFrame, seen_before: DataFrame, batch_rows: int) -> DataFrame:
         """Stored ids, among them all that a micro-batch has.
 
         Call it, insert, and call `note_commits` within one `writing` block of the table.
@@ -49,8 +49,7 @@ class KnownIds:
         copied = self._catch_up()
         # A draining stream lists its sources only once, so what is copied during its run never reaches its state.
         self._in_transit = [*self._in_transit, *copied] if self._drains else copied
-        is_first_batch, self._is_first_batch = self._is_first_batch, False
-        if is_first_batch or self._table.has_withdrawn_any(accepted):
+        if batch_id in self._planned_earlier or self._table.has_withdrawn_any(accepted):
             return narrow_to(self._table.stored_ids(), accepted, [EVENT_ID], batch_rows)
         stored = seen_before
         for ids in self._in_transit:

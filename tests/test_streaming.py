@@ -96,7 +96,7 @@ def test_a_replay_keeps_arrival_order_and_the_batch_limit(spark, folder):
     assert list(map(len, batches)) == [25_000, 25_000, 10_000]
 
 
-def test_a_batch_after_the_first_reads_no_stored_row_however_large_the_table(spark, monkeypatch):
+def test_a_batch_reads_no_stored_row_however_large_the_table(spark, monkeypatch):
     stored = frame(spark, [claim(claim_event_id=f"e{n}") for n in range(0, 4000, 4)], schemas.CLAIMS_TABLE)
     sandbox, new_rows, files_read = Sandbox(spark, holding=stored), ClaimsTable.new_rows, []
 
@@ -107,7 +107,7 @@ def test_a_batch_after_the_first_reads_no_stored_row_however_large_the_table(spa
 
     monkeypatch.setattr(ClaimsTable, "new_rows", note_files)
     sandbox.ingest(alternating(spark, range(12)), [V2], AS_OF, batch_limit=4)
-    assert files_read == [1, 0, 0]
+    assert files_read == [0, 0, 0]
     assert offsets_in(sandbox.table.read().where("kafka_offset IS NOT NULL")) == [2, 6, 10]
 
 
