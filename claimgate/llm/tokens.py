@@ -1,8 +1,10 @@
 """Texts as token ids. Ids travel as binary values of little-endian unsigned 32-bit integers."""
 
 import os
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +25,8 @@ CACHE_BYTES = 12 << 20
 """A worker remembers the ids of this many bytes of distinct words."""
 
 _SLICE_BYTES = 8 << 20
-_WORDS_PER_CALL = 200
-_SEPARATOR = "^"
+_WORDS_PER_CALL = 500
+_PLAIN_WORD = "^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 _OTHER, _SPACE, _LETTER, _STOP = range(4)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -88,47 +90,60 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _separator_ids(self) -> np.ndarray:
-        return self._encode_text(_SEPARATOR)
+    def _spelling(self) -> list[str]:
+        """What the tokenizer makes of each of the first 256 characters before its model sees them."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return ["".join(part for part, _ in split(normalize(chr(code)))) or " " for code in range(256)]
 
     @cached_property
     def splits_words(self) -> bool:
-        if len(self._encode_text(" \n")) or len(self._separator_ids) != 1:
+        if None in (self._tokenizer.normalizer, self._tokenizer.pre_tokenizer) or self._spelling[ord(" ")] != " ":
             return False
-        return self._encode_by_word(pa.array([_PROBE])).equals(self._encode_each([_PROBE]))
+        return self._encode_by_word(pa.array([_PROBE])).equals(self._encode_whole([_PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._encode_by_word(texts) if self.splits_words else self._encode_each(texts.to_pylist())
+        if self.splits_words:
+            return self._encode_by_word(texts)
+        return pa.concat_arrays([self._encode_whole([text]) for text in texts.to_pylist()])
 
-    def _encode_text(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+    def _encode_whole(self, texts: Sequence[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return binary_array(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids))))
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        return pa.array([self._encode_text(text).tobytes() for text in texts], pa.binary())
-
-    def _encode_together(self, words: list[str]) -> pa.Array:
-        """`_encode_each` in one call to the tokenizer, unless a word has the separator in it."""
-        ids = self._encode_text(f" {_SEPARATOR} ".join([*words, ""]))
-        is_separator = ids == self._separator_ids[0]
-        ends = np.flatnonzero(is_separator)
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return binary_array(ids[~is_separator], offsets_of(np.diff(ends, prepend=-1) - 1))
+    def _encode_plain(self, words: Sequence[str]) -> pa.Array:
+        """`_encode_whole` for words of Latin letters only. They go straight to the model, which halves their cost."""
+        tokens = list(map(self._tokenizer.model.tokenize, " ".join(words).translate(self._spelling).split()))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID)
+        return binary_array(ids, offsets_of(list(map(len, tokens))))
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         content, text_offsets = bytes_of(texts)
         word_offsets = _word_offsets(content, text_offsets)
-        coded = pa.concat_arrays([self._words, binary_array(content, word_offsets)]).dictionary_encode()
-        known = len(self._words)
-        new_words = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_together, batched(new_words, _WORDS_PER_CALL))])
+        coded = binary_array(content, word_offsets).dictionary_encode()
+        stream, id_offsets = bytes_of(self._ids_of_distinct(coded.dictionary).take(coded.indices))
+        return binary_array(stream, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        # The cache is looked up in the words, not the other way round, so that the hash table is the small one.
+        hits = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[hits] = np.arange(len(hits))
+        places = places[:-1]
+        unknown = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(unknown).cast(pa.string()), _PLAIN_WORD).to_numpy(False)
+        plain, other = unknown[is_plain], unknown[~is_plain]
+        places[np.concatenate([plain, other])] = len(hits) + np.arange(len(unknown))
+
+        def in_calls(chosen: np.ndarray) -> Iterator[Sequence[str]]:
+            return batched(words.take(chosen).cast(pa.string()).to_numpy(False), _WORDS_PER_CALL)
+
+        new_ids = [*map(self._encode_plain, in_calls(plain)), *map(self._encode_whole, in_calls(other))]
+        all_words = pa.concat_arrays([self._words, words.take(plain), words.take(other)])
+        all_ids = pa.concat_arrays([self._ids, *new_ids])
         # The words that were met first are the frequent ones, so those stay when the cache is full.
-        kept = np.searchsorted(bytes_of(coded.dictionary)[1], CACHE_BYTES, side="right") - 1
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-
-        stream, id_offsets = bytes_of(ids.take(coded.indices[known:]))
-        return binary_array(stream, id_offsets[np.searchsorted(word_offsets, text_offsets)])
+        kept = np.searchsorted(bytes_of(all_words)[1], CACHE_BYTES, side="right") - 1
+        self._words, self._ids = all_words[:kept], all_ids[:kept]
+        return all_ids.take(places)
 
 
 def _word_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
