@@ -53,7 +53,7 @@ class Similarity:
 
 
 TextSource = Callable[[DataFrame, int], DataFrame]
-"""Given some of the items and their number, gives each `item` with its `text`."""
+"""Given some of the items and their number, gives each `item` with its `text`, at least once."""
 
 
 def link(items: DataFrame, texts_of: TextSource, similarity: Similarity) -> DataFrame:
@@ -73,7 +73,8 @@ def link(items: DataFrame, texts_of: TextSource, similarity: Similarity) -> Data
     colliding = materialize(join_groups(banded, buckets, "bucket", ["item"]))
 
     places = items.drop("digest", "size", "bands")
-    texts = materialize(texts_of(*materialize_counted(places.join(colliding, "item", "left_semi"))))
+    suspects, count = materialize_counted(places.join(colliding, "item", "left_semi"))
+    texts = materialize(texts_of(suspects, count).dropDuplicates(["item"]))
     components = connected_components(_verify(_leader_cells(colliding), texts, similarity).union(copies))
     missed, count = materialize_counted(_verify(_remaining_cells(colliding, components), texts, similarity))
     if count:

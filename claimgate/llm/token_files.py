@@ -39,7 +39,6 @@ _SHARD = pa.schema(
         "sequence": pa.binary(),
     }
 )
-_PARTS = "part int, part_start bigint"
 
 # Parquet looks at the size of its buffers only every hundred rows by default, and these rows are large.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
@@ -105,7 +104,14 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
             yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return _placed_shards(spark, folder).where(overlaps).mapInArrow(expand_range, "start bigint, ids binary")
+    # As plain bounds on a stored column, this lets Parquet skip all other files.
+    parts_at = (F.max(F.when(F.col("part_start") <= place, F.col("part"))) for place in (max(start, 0), stop))
+    in_parts = F.col("part").between(*_read_parts(spark, folder).agg(*parts_at).first())
+    return _placed_shards(spark, folder).where(in_parts & overlaps).mapInArrow(expand_range, "start bigint, ids binary")
+
+
+def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("part int, part_start bigint").parquet(f"{folder}/parts")
 
 
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +119,7 @@ def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _placed_shards(spark: SparkSession, folder: str) -> DataFrame:
-    parts = F.broadcast(spark.read.schema(_PARTS).parquet(f"{folder}/parts"))
-    shards = _read_shards(spark, folder).join(parts, "part")
+    shards = _read_shards(spark, folder).join(F.broadcast(_read_parts(spark, folder)), "part")
     return shards.withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
