@@ -1,19 +1,24 @@
 """The operators with their production settings, applied to a folder that holds `documents` and `labels`."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.llm import token_files
 from claimgate.llm.corpus import read_documents, read_table
+from claimgate.llm.fixity import MerkleTree, audit
 from claimgate.llm.mixing import Mixture, plan_mix
 from claimgate.llm.near_duplicates import duplicate_classes
 from claimgate.llm.packing import pack_documents
 from claimgate.llm.quality_model import ACCEPT_FROM, QualityModel
 from claimgate.llm.quality_rules import assess
+from claimgate.llm.simhash import fingerprints
 from claimgate.llm.substrings import remove_repeats
 from claimgate.llm.token_counts import length_histogram, length_profile
 from claimgate.llm.tokens import Vocabulary
 from claimgate.scratch import scratch
+from claimgate.session import in_parallel
 
 MIXTURE = Mixture(weights=(5, 2, 1), volume=1.5, max_copies=2)
 
@@ -51,6 +56,11 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint."""
+    return fingerprints(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words `MIXTURE` takes of each document."""
     return plan_mix(read_documents(spark, data_dir), MIXTURE)
@@ -74,3 +84,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_tokens(read_documents(spark, data_dir), Vocabulary(spark), store)
     stored = token_files.read_documents(spark, store)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def replica_audit(spark: SparkSession, archive: str, replica: str) -> DataFrame:
+    """The records in which a replica differs from a WARC archive."""
+    builds = [partial(MerkleTree.build, spark, folder, scratch(spark, "tree")) for folder in (archive, replica)]
+    return audit(*in_parallel(spark, *builds))
