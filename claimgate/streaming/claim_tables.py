@@ -114,11 +114,14 @@ class DecisionMatches(EventTable):
                 F.max("arrived_at").alias("now"),
             )
         )
-        following = F.coalesce(_first_from(F.col("decisions"), F.col("submission.event_ts")), "first_of_next")
+
+        def with_following(submission: Column) -> Column:
+            following = F.coalesce(_first_from(F.col("decisions"), submission["event_ts"]), "first_of_next")
+            return F.struct(submission.alias("submission"), following.alias("following"))
+
         in_time = micros_between("submission.event_ts", "following.event_ts") <= micros(self.deadline)
         return (
-            periods.withColumn("submission", F.explode("submissions"))
-            .withColumn("following", following)
+            periods.select("claim_id", "now", F.inline(F.transform("submissions", with_following)))
             .withColumn("match", F.when(in_time, F.col("following")))
             .where("now IN (submission.arrived_at, match.arrived_at)")
             .select(

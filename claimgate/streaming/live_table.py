@@ -23,8 +23,8 @@ def first_arrivals(records: DataFrame, key: str) -> DataFrame:
     """The first arrival of each key in a stream, emitted once.
 
     `dropDuplicates` alone would keep an arbitrary one of the copies within a micro-batch, and a stream can't be
-    sorted or aggregated twice. So a task first picks the earliest among its share of the batch, which the batch
-    limit bounds.
+    sorted or aggregated twice. So tasks first pick the earliest among their share of the batch, which the batch
+    limit bounds: once before the shuffle, to shed the copies of a hot key, and once after it.
     """
     order = [(name, "ascending") for name in ARRIVAL_ORDER]
 
@@ -33,7 +33,8 @@ def first_arrivals(records: DataFrame, key: str) -> DataFrame:
             rows = pa.Table.from_batches(share).sort_by(order)
             yield from rows.take(pc.index_in(rows[key].unique(), rows[key])).to_batches()
 
-    return records.repartition(key).mapInArrow(earliest, records.schema).dropDuplicates([key])
+    gathered = records.mapInArrow(earliest, records.schema).repartition(key)
+    return gathered.mapInArrow(earliest, records.schema).dropDuplicates([key])
 
 
 class LiveTable(ABC):
