@@ -50,29 +50,31 @@ def first_schema() -> str:
     return json.dumps({"type": "record", "name": "Claim", "fields": fields})
 
 
-def plausible_amount() -> Column:
+def plausible_amount(max_amount: float = MAX_AMOUNT) -> Column:
     """Spark orders NaN above every number, so the upper bound excludes it too."""
     amount = F.col("claim_amount")
-    return (amount > 0) & (amount <= MAX_AMOUNT)
+    return (amount > 0) & (amount <= max_amount)
 
 
-def content_rules() -> Rules:
+def content_rules(max_amount: float = MAX_AMOUNT) -> Rules:
     """The business rules that hold at any time."""
     return {
         **{f"missing_{name}": has_text(name) for name in ID_FIELDS},
         "invalid_claim_status": F.col("claim_status").isin(*STATUSES),
-        "invalid_claim_amount": plausible_amount(),
+        "invalid_claim_amount": plausible_amount(max_amount),
         "invalid_diagnosis_code": F.col("diagnosis_code").rlike(rf"\A{DIAGNOSIS_PATTERN}\z"),
     }
 
 
-def claim_rules(clock: datetime | Column) -> Rules:
+def claim_rules(
+    clock: datetime | Column, max_amount: float = MAX_AMOUNT, max_skew_seconds: int = MAX_CLOCK_SKEW_SECONDS
+) -> Rules:
     """All business rules as they stand at `clock`. No event is too old."""
     now = instant(clock)
     seconds_ahead = F.unix_seconds("event_ts") - F.unix_seconds(now)
-    return content_rules() | {
+    return content_rules(max_amount) | {
         "service_date_in_future": F.col("service_date") <= utc_date(now),
-        "event_ts_in_future": seconds_ahead <= MAX_CLOCK_SKEW_SECONDS,
+        "event_ts_in_future": seconds_ahead <= max_skew_seconds,
     }
 
 

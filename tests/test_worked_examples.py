@@ -153,6 +153,28 @@ def test_contradictions_within_a_claim(given):
     given(claim_events=events)("claim_sequence_checks", expected)
 
 
+def test_a_variant_maps_to_the_spelling_with_most_events(given):
+    members = ["mbr1", "mbr1", " MBR1\n", "MBR 1", "É1", "é1"]
+    events = stored(*({"member_id": member} for member in members), {"member_id": "x", "provider_id": "prv1"})
+    expected = [("member_id", " MBR1\n", 1, "mbr1", 2), ("provider_id", "prv1", 1, "PRV1", 6)]
+    given(claim_events=events)("id_spelling_variants", expected)
+
+
+def test_only_misspellings_are_offered_a_fix(given):
+    codes = ["e11.9\n", "R４２", "S72001A", "11.9", "I10"]
+    statuses = [{"claim_status": "pending review"}, {"claim_status": "denied", "claim_amount": 0.0}]
+    expect = given(claim_intake=stored(*({"diagnosis_code": code} for code in codes), *statuses) * 2)
+    fixes = [(0, APPROVED, "E11.9"), (1, APPROVED, "R42"), (2, APPROVED, "S72.001A"), (5, "PENDING_REVIEW", "E11.9")]
+    expect("repairable_records", fixes, "kafka_offset claim_status diagnosis_code")
+
+
+def test_a_limit_moves_only_records_that_break_no_other_rule(given):
+    ahead, dear = {"event_ts": AS_OF + timedelta(seconds=600)}, {"claim_amount": 2e6}
+    expect = given(claim_intake=stored({}, ahead, dear, ahead | dear, {"claim_amount": None}) * 2)
+    trials = [("max_amount", 100, 0, 0, 1), ("max_amount", 2_000_000, 2, 1, 0), ("max_skew_seconds", 600, 2, 1, 0)]
+    expect("rule_limit_impact", trials, amounts=[100, 2_000_000], skews=[600])
+
+
 def test_a_provider_is_silent_after_five_of_its_usual_gaps(given):
     hours = {"quiet": [0, 2, 4], "slow": [0, 3, 6], "busy": [12, 13, 14], "new": [0, 1]}
     events = stored(*({"provider_id": name, "ingested_at": hour(at)} for name, own in hours.items() for at in own))
