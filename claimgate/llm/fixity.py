@@ -80,7 +80,9 @@ def _below(nodes: DataFrame, parents: DataFrame, count: int, parent_depth: int)
     keys = ADDRESS[:parent_depth]
     if not count or not keys:
         return nodes.where(F.lit(count > 0))
-    return narrow_to(nodes, parents, keys, count).join(parents, keys, "left_semi")
+    # There are at most `SHELVES`. As a plain filter, they let Parquet skip the nodes of sound files unread.
+    on_damaged_shelves = nodes.where(F.col("shelf").isin(parents.agg(F.collect_set("shelf")).first()[0]))
+    return narrow_to(on_damaged_shelves, parents, keys, count).join(parents, keys, "left_semi")
 
 
 def _differences(expected: DataFrame, actual: DataFrame, depth: int) -> tuple[DataFrame, int]:

@@ -1,7 +1,7 @@
 """Re-Pair compression of a sequence of token ids (Larsson and Moffat, "Off-line dictionary-based compression").
 
-The most frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A round here replaces
-all pairs of about the highest frequency at once, so a shard takes a dozen array passes rather than one per rule.
+The most frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A sweep here replaces
+all pairs of about the highest frequency at once, so a shard takes a dozen sweeps rather than one per rule.
 """
 
 from dataclasses import dataclass
@@ -16,10 +16,10 @@ MIN_USES = 4
 """A rule takes the space of about four symbols, with its length, so rarer pairs aren't worth one."""
 
 _FREQUENCY_SPAN = 16
-"""A round takes the pairs down to this fraction of the frequency at which the round before it stopped."""
+"""A sweep takes the pairs down to this fraction of the frequency at which the sweep before it stopped."""
 
 _MIN_GAIN = 0.02
-"""Once all frequencies have had their turn, a round that saves less than this share is the last."""
+"""Once all frequencies have had their turn, a sweep that saves less than this share is the last."""
 
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -89,7 +89,7 @@ def _pair_keys(sequence: np.ndarray, symbols: int) -> np.ndarray:
 
 
 def _frequent_pairs(pairs: np.ndarray, previous_count: int) -> tuple[np.ndarray, int]:
-    """The pairs to replace in this round, the most frequent last, and the least count that qualified."""
+    """The pairs to replace in this sweep, the most frequent last, and the least count that qualified."""
     ordered = np.sort(pairs)
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     counts = np.diff(starts, append=len(ordered))
@@ -99,7 +99,7 @@ def _frequent_pairs(pairs: np.ndarray, previous_count: int) -> tuple[np.ndarray,
 
 
 def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each pair's place among the chosen, from 1, or else 0. Of two that share a hash, the rarer waits a round."""
+    """Each pair's place among the chosen, from 1, or else 0. Of two that share a hash, the rarer waits a sweep."""
     width = 8 * pairs.itemsize
     bits = min(width, len(chosen).bit_length() + 4)
     multiplier = pairs.dtype.type(_HASH_MULTIPLIER >> (64 - width) | 1)

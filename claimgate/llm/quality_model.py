@@ -118,10 +118,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
     def statistics(texts: pa.Array) -> pa.Array:
         return row_lists(text_statistics(texts))
 
-    quality = F.col("quality").cast("double")
+    doc_id, quality = F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").cast("double")
     usable = labels.where(F.isnotnull("doc_id") & quality.isin(0, 1))
-    targets, count = materialize_counted(usable.groupBy("doc_id").agg(F.avg(quality).alias("label")))
-    labelled = narrow_to(docs.select("doc_id", "text"), targets.to(docs.select("doc_id").schema), ["doc_id"], count)
+    targets, count = materialize_counted(usable.groupBy(doc_id).agg(F.avg(quality).alias("label")))
+    labelled = narrow_to(docs.select(doc_id, "text"), targets, ["doc_id"], count)
     described = labelled.select("doc_id", over_texts(statistics, "array<double>").alias("statistics"))
     columns = [F.col("statistics")[number] for number in range(len(NAMES))]
     return materialize_measured(

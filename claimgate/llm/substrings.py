@@ -116,8 +116,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
     anchored = docs.select(*identity(), over_texts(anchor, layout).alias("found")).select(*IDENTITY, "found.*")
     anchored = materialize(anchored).where(F.col("size") >= min_words)
 
-    # A copy of a whole document goes at once. Only its first occurrence is compared with other texts.
-    copies = anchored.select(*IDENTITY, "whole", F.lit(0).alias("start"), F.col("size").alias("stop"))
+    # Only the first of several equal texts is compared window by window. The others go as whole copies.
     stretches = anchored.select(*IDENTITY, F.inline("stretches"))
     shared = summarize(stretches, "anchor", is_shared=F.min("text_hash") < F.max("text_hash")).where("is_shared")
     suspects, count = materialize_counted(
@@ -129,6 +128,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
         hash_windows, "rank bigint, text_hash bigint, start int, window bigint"
     )
     windows = materialize(windows).withColumn("stop", F.col("start") + min_words)
+    copies = anchored.select(*IDENTITY, "whole", F.lit(0).alias("start"), F.col("size").alias("stop"))
     return _after_first_document(copies, "whole").union(_after_first_document(windows, "window"))
 
 

@@ -34,7 +34,7 @@ _KINDS[list(b" \t\n\v\f\r")] = _SPACE
 _KINDS[[code for code in range(128) if chr(code).isalpha()]] = _LETTER
 _KINDS[list(b".,;:!?")] = _STOP
 
-_PROBE = "  It's a test,with 12 Words...\n\n\tÉté é ́x   naïve?! ΟΔΟΣ. 語 a.b  c ^ d\r\nend. "
+_PROBE = "  It's a test,with 12 Words...\n\n\tÉté e\u0301 \u0301x \u00a0 naïve?! ΟΔΟΣ. 語 a.b  c ^ d\r\nend. "
 
 
 class Vocabulary:
@@ -124,7 +124,7 @@ class Encoder:
         return binary_array(stream, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
     def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
-        # The cache is looked up in the words, not the other way round, so that the hash table is the small one.
+        # The cache is looked up in the words, and not the reverse, so that the hash table is the small one.
         hits = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         places = np.full(len(words) + 1, -1)
         places[hits] = np.arange(len(hits))

@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows, rows_of, table_rows
 from tests.llm import corpora
 from tests.llm.corpora import frame, numbered, prose
 
-TRICKY = st.text(st.sampled_from("aAbsté \n\t.,!?'^1-Σİ́  \x1c\x85😀語"), max_size=30)
+TRICKY = st.text(st.sampled_from("aAbsté \n\t.,!?'^1-Σİ\u0301  \x1c\x85😀語"), max_size=30)
 
 
 def definition(name: str) -> str:
