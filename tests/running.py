@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -31,12 +31,14 @@ def tiny_limits() -> Iterator[None]:
         yield
 
 
-def run_selected_jobs(request, spark: SparkSession, data_dir: str, **settings) -> dict[str, Future[Outcome]]:
+def run_selected_jobs(
+    request, spark: SparkSession, data_dir: str, jobs: Mapping[str, Callable] | None = None, **settings
+) -> dict[str, Future[Outcome]]:
     """For a fixture: run the job that each of its selected tests has as its `name`.
 
     A small job spends most of its time planning, on one core, so several run at once.
     """
-    jobs = extract_jobs()
+    jobs = jobs or extract_jobs()
     names = {test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames}
 
     def run(name: str) -> Outcome:
