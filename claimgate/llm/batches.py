@@ -22,15 +22,15 @@ def over_texts(
     """Apply a function from an array of texts, never null, to one value for each. No text is ever cut."""
 
     @F.arrow_udf(returns)
-    def in_slices(texts: pa.Array) -> pa.Array:
-        slices = regrouped([pa.record_batch({"text": texts})], "text", slice_bytes)
-        return pa.concat_arrays([function(part["text"]) for part in slices])
+    def in_slices(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in regrouped((pa.record_batch({"text": texts}) for texts in arrays), "text", slice_bytes):
+            yield function(part["text"])
 
     return in_slices(whole_text(text))
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that each end with the row that brings `column` to `size` bytes."""
+    """A task's rows in batches that each end with the row that brings `column` to `size` bytes."""
     held, missing = [], size
     for batch in batches:
         before = offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
@@ -45,6 +45,8 @@ def regrouped(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_
                 yield full
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and Arrow would hold on to the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ IDENTITY = ["rank", "text_hash"]
 
 _LAST_RANK = 2**63 - 1
 _DOCUMENTS_PER_TASK = 500
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,12 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions to work on their texts with all cores."""
-    return spread_documents(read_table(spark, data_dir, "documents"))
+    return prepared(read_table(spark, data_dir, "documents"))
 
 
-def spread_documents(docs: DataFrame) -> DataFrame:
-    """Repartition a scan of one or two row groups. A table of many files is left as it is."""
+def prepared(docs: DataFrame) -> DataFrame:
+    """Get a scan of documents, and its session, ready for work on the texts.
+
+    A scan of one or two row groups is spread over the cores. Unless the session has chosen a size for Arrow batches,
+    it gets a small one: Spark's default suits short rows, and a Python worker holds several batches at a time.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spread_thin_scan(docs, ["doc_id"], rows_per_task=_DOCUMENTS_PER_TASK)
 
 

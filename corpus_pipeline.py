@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.llm.corpus import WORD, boxed, read_table, spread_documents, unboxed
+from claimgate.llm.corpus import WORD, boxed, prepared, read_table, unboxed
 from claimgate.llm.mixing import mix
 from claimgate.llm.near_duplicates import drop_near_duplicates
 from claimgate.llm.packing import pack_documents
@@ -25,13 +25,13 @@ from claimgate.storage import Location, save_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null texts are judged as empty ones; without labels, all rows stay."""
-    docs = spread_documents(docs)
+    docs = prepared(docs)
     return fit_quality_model(docs, sf_dir).accepted(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of near copies. Null and blank texts form one group."""
-    return drop_near_duplicates(spread_documents(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows from which nothing is cut stay as they are, null and empty texts included.
     """
-    cut = remove_repeats(boxed(spread_documents(docs), "doc_id", "text"))
+    cut = remove_repeats(boxed(prepared(docs), "doc_id", "text"))
     is_cut = F.col("removed_words") > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
     # A filter would be pushed below the cut and repeat it. A generator that yields one row or none isn't.
@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode and pack every row, repeats too. Gives each piece with its ids, its sequence and its offset there."""
-    return pack_documents(spread_documents(docs), Vocabulary(spark))
+    return pack_documents(prepared(docs), Vocabulary(spark))
 
 
 STAGES = [
