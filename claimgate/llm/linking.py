@@ -33,7 +33,7 @@ TILE_WORDS = 250_000
 """A bucket is cut into tiles of about this many words. A cell holds one or two tiles."""
 
 _MIN_LOAD = 500
-"""A shorter text counts as this many words, which bounds the number of texts in a tile."""
+"""A shorter text counts as this many words, which bounds the texts in a tile. None counts as more than a tile."""
 
 _ROUNDING = 1e-9
 _LINKS_PER_BATCH = 10_000
@@ -67,7 +67,7 @@ def link(items: DataFrame, texts_of: TextSource, similarity: Similarity) -> Data
     copies = join_groups(digests, repeated, "digest", ["item"]).where("item != original").select("item", "original")
     copies = materialize(copies)
 
-    load = F.greatest("size", F.lit(_MIN_LOAD)).alias("load")
+    load = F.least(F.greatest("size", F.lit(_MIN_LOAD)), F.lit(TILE_WORDS)).alias("load")
     banded = items.join(copies, "item", "left_anti").select("item", load, F.explode("bands").alias("bucket"))
     buckets = summarize(banded, "bucket", leader=F.min("item"), bucket_load=F.sum("load")).where("members > 1")
     colliding = materialize(join_groups(banded, buckets, "bucket", ["item"]))
@@ -96,7 +96,7 @@ def _leader_cells(colliding: DataFrame) -> DataFrame:
     followers = (
         colliding.where("item != leader")
         .groupBy("leader", "item")
-        .agg(F.max(F.least(_tiles(F.col("bucket_load")), "members")).alias("tiles"))
+        .agg(F.max(_tiles(F.col("bucket_load"))).alias("tiles"))
         .withColumn("cell", F.xxhash64("leader", _tile_of_item(F.col("tiles"))))
     )
     ends = (F.struct(F.col(end).alias("item"), F.lit(end == "leader").alias("is_probe")) for end in ("item", "leader"))
