@@ -24,6 +24,7 @@ POOL_TOKENS = 8_000_000
 
 _DOCUMENTS_PER_TASK = 5_000
 _SEQUENCES_PER_TASK = 2**36
+_PIECES_PER_BATCH = 256
 
 
 def pack_documents(
@@ -42,8 +43,11 @@ def pack_documents(
         first_free = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for pool in regrouped(batches, "ids", pool_bytes):
             sequence, offset = minimum_bin_slack(pool["length"].to_numpy(), capacity)
-            yield pool.append_column("sequence_id", pa.array(first_free + sequence)).append_column("offset", offset)
+            pool = pool.append_column("sequence_id", first_free + sequence).append_column("offset", offset)
             first_free += sequence.max() + 1
+            # Neither the executor nor this worker should hold a whole pool while the next one is gathered.
+            yield from pa.table(pool).to_batches(_PIECES_PER_BATCH)
+            del pool
 
     pieces = _pieces(docs.select("doc_id", vocabulary.ids(end_id=end_id).alias("ids")), capacity)
     tasks = max(1, min(shuffle_partitions(docs.sparkSession), math.ceil(docs.count() / _DOCUMENTS_PER_TASK)))

@@ -24,7 +24,7 @@ END_ID = 1
 CACHE_BYTES = 12 << 20
 """A worker remembers the ids of this many bytes of distinct words."""
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 500
 _PLAIN_WORD = "^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
