@@ -83,8 +83,8 @@ class Ranges:
         fraction = min(1.0, _SAMPLES_PER_RANGE * count / max(1, rows.count()))
         values = rows.select(value.alias("value"))
         drawn = values.sample(fraction, seed=0).union(values.agg(F.nvl(F.max("value"), F.lit(0))))
-        sample = drawn.toArrow()["value"].sort()
-        return cls(sorted({sample[-1 - step * len(sample) // count].as_py() for step in range(count)}))
+        sample = sorted(row.value for row in drawn.collect())
+        return cls(sorted({sample[-1 - step * len(sample) // count] for step in range(count)}))
 
     def number(self, value: Column) -> Column:
         """The range that a value falls in, from 0, by binary search."""
