@@ -129,13 +129,15 @@ def _remaining_cells(colliding: DataFrame, components: DataFrame) -> DataFrame:
     is_aside = in_largest & (own_tiles > 0)
     tile = F.when(is_aside, mixed_tiles + _tile_of_item(own_tiles)).otherwise(_tile_of_item(mixed_tiles))
     partners = F.sequence(F.lit(0), F.when(is_aside, mixed_tiles).otherwise(mixed_tiles + own_tiles) - 1)
+    # Of two tiles, the whole lower one probes. Within one tile, the largest component leaves that to the others.
+    is_probe = (F.col("tile") < F.col("partner")) | ((F.col("tile") == F.col("partner")) & ~in_largest)
     return (
         join_groups(followers, mixed, "open_bucket", ["item"])
         .select("*", tile.alias("tile"), F.explode(partners).alias("partner"))
         .select(
             F.xxhash64("open_bucket", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("cell"),
             "item",
-            (~in_largest & (F.col("tile") <= F.col("partner"))).alias("is_probe"),
+            is_probe.alias("is_probe"),
             "component",
         )
     )
