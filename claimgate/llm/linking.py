@@ -6,7 +6,9 @@ components matter, so a pair whose texts are connected already needs no look:
 1. Equal texts are collapsed into one.
 2. Each text is compared with the leader of each of its buckets. That is linear, and connects a group of near copies
    of any size.
-3. Where a bucket still holds several components, every pair from different ones is compared. That loses no link.
+3. A bucket that is still crowded, as by pages that fill in one template, loses the texts that have too much of their
+   own to match any other. The rest are compared with the most typical of them. That is linear too.
+4. Where a bucket still holds several components, every pair from different ones is compared. That loses no link.
 
 Comparisons happen in cells of bounded size. A task gets the texts of a cell once and returns only the links that
 join two components.
@@ -27,11 +29,14 @@ from claimgate.llm.batches import regrouped
 from claimgate.llm.shingles import Hashes, WeightedSets
 from claimgate.llm.shuffles import join_groups, summarize
 from claimgate.operators.graphs import connected_components
-from claimgate.scratch import materialize, materialize_counted
+from claimgate.scratch import materialize, materialize_counted, materialize_measured
 
 TILE_WORDS = 250_000
 """A bucket is cut into tiles of about this many words. A cell holds one or two tiles."""
 
+CROWD_TILES = 2
+"""A bucket is crowded if the texts outside its largest component fill more tiles. That affects only the cost."""
+
 _MIN_LOAD = 500
 """A shorter text counts as this many words, which bounds the texts in a tile. None counts as more than a tile."""
 
@@ -76,13 +81,27 @@ def link(items: DataFrame, texts_of: TextSource, similarity: Similarity) -> Data
     suspects, count = materialize_counted(places.join(colliding, "item", "left_semi"))
     texts = materialize(texts_of(suspects, count).dropDuplicates(["item"]))
     components = connected_components(_verify(_leader_cells(colliding), texts, similarity).union(copies))
-    missed, count = materialize_counted(_verify(_remaining_cells(colliding, components), texts, similarity))
-    if count:
-        components = connected_components(components.union(missed))
+    components = _link_followers(colliding.where("members > 2 AND item != leader"), components, texts, similarity)
     roots = components.select("component").distinct().select("component", "component")
     return places.join(components.union(roots).toDF("item", "component"), "item")
 
 
+def _link_followers(followers: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components after adding all links between two followers of one bucket."""
+
+    def with_links(known: DataFrame, cells: DataFrame) -> DataFrame:
+        found, count = materialize_counted(_verify(cells, texts, similarity))
+        return connected_components(known.union(found)) if count else known
+
+    is_crowded = F.col("mixed_tiles") > CROWD_TILES
+    unsettled, measured = materialize_measured(_unsettled(followers, components), crowded=F.count_if(is_crowded))
+    if measured["crowded"]:
+        hopeful = materialize(_within_reach(unsettled.where(is_crowded), texts, similarity))
+        components = with_links(components, _leader_cells(hopeful))
+        unsettled = _unsettled(unsettled.where(~is_crowded).unionByName(hopeful, allowMissingColumns=True), components)
+    return with_links(components, _remaining_cells(unsettled))
+
+
 def _tiles(load: Column) -> Column:
     return F.ceil(load / TILE_WORDS)
 
@@ -103,43 +122,77 @@ def _leader_cells(colliding: DataFrame) -> DataFrame:
     return followers.select("cell", F.inline(F.array(*ends))).distinct().withColumn("component", F.col("item"))
 
 
-def _remaining_cells(colliding: DataFrame, components: DataFrame) -> DataFrame:
-    """Cells that bring together every two followers of a bucket that aren't connected yet."""
+def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The followers of buckets that hold several components, each with its `component` and its bucket's tiles."""
     followers = materialize(
-        colliding.where("members > 2 AND item != leader")
+        followers.select("bucket", "item", "load")
         .join(components.toDF("item", "component"), "item", "left")
-        .select(F.col("bucket").alias("open_bucket"), "item", "load", F.nvl("component", "item").alias("component"))
+        .withColumn("component", F.nvl("component", "item"))
     )
+    # A component that fills a tile gets tiles of its own, which are never paired with each other.
+    set_aside = F.when(F.max("load") > TILE_WORDS, F.max("load")).otherwise(0)
     mixed = (
-        followers.groupBy("open_bucket", "component")
+        followers.groupBy("bucket", "component")
         .agg(F.count("*").alias("members"), F.sum("load").alias("load"))
-        .groupBy("open_bucket")
+        .groupBy("bucket")
         .agg(
+            F.count("*").alias("components"),
             F.sum("members").alias("members"),
-            F.sum("load").alias("bucket_load"),
-            F.max("load").alias("largest_load"),
             F.max_by("component", "load").alias("largest"),
+            _tiles(set_aside).alias("own_tiles"),
+            _tiles(F.sum("load") - set_aside).alias("mixed_tiles"),
         )
-        .where("largest_load < bucket_load")
+        .where("components > 1")
     )
-    # A component that fills a tile gets tiles of its own, which are never paired with each other.
-    set_aside = F.when(F.col("largest_load") > TILE_WORDS, F.col("largest_load")).otherwise(0)
-    own_tiles, mixed_tiles = _tiles(set_aside), _tiles(F.col("bucket_load") - set_aside)
+    return join_groups(followers, mixed.drop("components"), "bucket", ["item"])
+
+
+def _within_reach(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts of crowded buckets that may match one of another component, as followers of a new `leader`.
+
+    Call a shingle shared if two components have it, and else a text's own. The similarity of a and b is at most
+    shared(a) / (total(a) + own(b)), so a text has an `allowance` for what its partner may have of its own. The text
+    with the greatest allowance leads a bucket, and whoever exceeds that has no partner there.
+    """
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in regrouped(batches, "text"):
+            sets = similarity.sets(Hashes.of_words(batch["text"]))
+            owners, hashes = sets.elements.owners, sets.elements.values.view(np.int64)
+            holders = batch.select(["item", "component"]).take(owners).columns
+            columns = [*holders, np.bincount(owners, sets.weights)[owners], hashes, sets.weights]
+            yield pa.record_batch(columns, ["item", "component", "total", "shingle", "weight"])
+
+    members = materialize(crowded.select("item", "component").distinct()).join(texts, "item")
+    layout = "item bigint, component bigint, total double, shingle bigint, weight double"
+    shingles = members.mapInArrow(list_shingles, layout)
+    shared = summarize(shingles, "shingle", is_shared=F.min("component") < F.max("component")).where("is_shared")
+    allowance = F.sum("weight") / (similarity.threshold - 2 * _ROUNDING) - F.max("total")
+    weighed = (
+        join_groups(shingles, shared.drop("is_shared"), "shingle", ["item"])
+        .groupBy("item")
+        .agg((F.max("total") - F.sum("weight")).alias("own"), allowance.alias("allowance"))
+    )
+    typical = materialize(crowded.select("bucket", "item", "load").join(weighed.where("allowance >= 0"), "item"))
+    leader = F.max_by("item", F.struct("allowance", "item"))
+    buckets = summarize(typical, "bucket", leader=leader, most=F.max("allowance"), bucket_load=F.sum("load"))
+    return join_groups(typical, buckets, "bucket", ["item"]).where("item != leader AND own <= most")
+
+
+def _remaining_cells(unsettled: DataFrame) -> DataFrame:
+    """Cells that bring together every two texts of a bucket that aren't connected yet."""
+    own_tiles, mixed_tiles = F.col("own_tiles"), F.col("mixed_tiles")
     in_largest = F.col("component") == F.col("largest")
     is_aside = in_largest & (own_tiles > 0)
     tile = F.when(is_aside, mixed_tiles + _tile_of_item(own_tiles)).otherwise(_tile_of_item(mixed_tiles))
     partners = F.sequence(F.lit(0), F.when(is_aside, mixed_tiles).otherwise(mixed_tiles + own_tiles) - 1)
     # Of two tiles, the whole lower one probes. Within one tile, the largest component leaves that to the others.
     is_probe = (F.col("tile") < F.col("partner")) | ((F.col("tile") == F.col("partner")) & ~in_largest)
-    return (
-        join_groups(followers, mixed, "open_bucket", ["item"])
-        .select("*", tile.alias("tile"), F.explode(partners).alias("partner"))
-        .select(
-            F.xxhash64("open_bucket", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("cell"),
-            "item",
-            is_probe.alias("is_probe"),
-            "component",
-        )
+    return unsettled.select("*", tile.alias("tile"), F.explode(partners).alias("partner")).select(
+        F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("cell"),
+        "item",
+        is_probe.alias("is_probe"),
+        "component",
     )
 
 

@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from claimgate.llm import linking
 from claimgate.llm.linking import Similarity, link
 from claimgate.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from claimgate.llm.shingles import Hashes, WeightedSets, scramble
@@ -65,20 +67,76 @@ def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(frame(spark, [])).count() == 0
 
 
+def assert_one_bucket_links_like_all_pairs(spark, texts: list[str], weighted: bool = False) -> list[list[int]]:
+    rows = frame(spark, numbered(texts)).select(F.col("doc_id").alias("item"), "text")
+    items = rows.select("item", F.md5("text").alias("digest"), F.lit(120).alias("size"), F.lit([7]).alias("bands"))
+    linked = link(materialize(items), lambda wanted, _: wanted.join(rows, "item"), Similarity(weighted=weighted))
+
+    sets = [shingles(text) if weighted else Counter(set(shingles(text))) for text in texts]
+    labels = components(sets, lambda a, b: weighted_jaccard(a, b) >= 0.8)
+    expected = [own for own in grouped(range(len(texts)), lambda item: labels[item]).values() if len(own) > 1]
+    found = [sorted(row["item"] for row in own) for own in grouped(rows_of(linked), "component").values()]
+    assert sorted(found) == sorted(expected)
+    return sorted(found)
+
+
 def test_no_link_is_lost_in_a_crowded_bucket_whose_leader_resembles_few(spark, any_scale):
     texts = [edited(prose("star", 120), number, min(number, 2)) for number in range(16)]
     for chain, length in enumerate([9, 1, 0, 1, 0, 1, 0, 2]):
         texts.append(prose(chain, 120))
         for step in range(length):
             texts.append(edited(texts[-1], step, 2))
-    rows = frame(spark, numbered(texts)).select(F.col("doc_id").alias("item"), "text")
-    items = rows.select("item", F.md5("text").alias("digest"), F.lit(120).alias("size"), F.lit([7]).alias("bands"))
+    assert_one_bucket_links_like_all_pairs(spark, texts)
 
-    linked = link(materialize(items), lambda wanted, _: wanted.join(rows, "item"), Similarity())
-    labels = components([set(shingles(text)) for text in texts], lambda a, b: len(a & b) >= 0.8 * len(a | b))
-    expected = [own for own in grouped(range(len(texts)), lambda item: labels[item]).values() if len(own) > 1]
-    found = [sorted(row["item"] for row in own) for own in grouped(rows_of(linked), "component").values()]
-    assert sorted(found) == sorted(expected)
+
+def test_every_two_unconnected_texts_of_a_bucket_meet_in_a_cell_where_one_probes(spark):
+    largest_of_bucket, load = {0: 1, 1: 4, 2: 5, 3: 20, 4: 29}, linking.TILE_WORDS // 4
+    component = {100 * b + n: 100 * b + n * (n >= size) for b, size in largest_of_bucket.items() for n in range(30)}
+    followers = spark.createDataFrame([(item // 100, item, load) for item in component], ["bucket", "item", "load"])
+    cells = linking._remaining_cells(linking._unsettled(followers, spark.createDataFrame(list(component.items()))))
+
+    pairs = (pair for cell in grouped(rows_of(cells), "cell").values() for pair in combinations(cell, 2))
+    compared = {tuple(sorted([a["item"], b["item"]])) for a, b in pairs if a["is_probe"] or b["is_probe"]}
+    apart = {(a, b) for a, b in combinations(component, 2) if a // 100 == b // 100 and component[a] != component[b]}
+    assert apart <= compared
+
+
+def filled_in(name: object, own_words: int, template_words: int = 104) -> str:
+    """A template, by default of 100 shingles, and words that each add a shingle that only this name has."""
+    return " ".join([*(f"form{n}" for n in range(template_words)), *(f"{name}-{n}" for n in range(own_words))])
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_a_crowd_that_fills_in_one_template_keeps_its_few_links(spark, monkeypatch, weighted):
+    monkeypatch.setattr(linking, "TILE_WORDS", 2_000)
+    texts = [
+        filled_in("first", 60),
+        filled_in("terse", 10),
+        filled_in("borderline", 15),
+        filled_in("twins", 70),
+        filled_in("twins", 75),
+        filled_in("fragment", 0, 44),
+        filled_in("fragment", 0, 54),
+        *(f"{filled_in(name, 10, 0)}{' la di da' * 400} {filled_in('', 0, 70)}" for name in ("refrain", "chorus")),
+        *(filled_in(number, 16 + number) for number in range(30)),
+    ]
+    found = assert_one_bucket_links_like_all_pairs(spark, texts, weighted)
+    assert found == [[1, 2], [3, 4], [5, 6], *[[7, 8]] * weighted]
+
+
+@pytest.mark.parametrize(("own_words", "blank_forms"), [(60, 1), (15, 0), (15, 1)])
+def test_a_crowd_that_fills_in_one_template_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, blank_forms):
+    verify, sent = linking._verify, []
+
+    def counting(cells, *others):
+        sent.append(cells.count())
+        return verify(cells, *others)
+
+    monkeypatch.setattr(linking, "_verify", counting)
+    monkeypatch.setattr(linking, "TILE_WORDS", 2_000)
+    texts = [filled_in(number, own_words) for number in range(100)] + [filled_in("blank", 0)] * blank_forms
+    assert_one_bucket_links_like_all_pairs(spark, texts)
+    assert sum(sent) < 3 * len(texts)
 
 
 @pytest.mark.parametrize(("size", "shift"), [(1, 0), (3, 1), (40, 10), (5000, 500)])
