@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimgate.operators import groups
 from claimgate.operators.groups import Groups, group_min
-from claimgate.operators.joins import lookup
+from claimgate.operators.joins import LookupTable, lookup
 from claimgate.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
@@ -54,20 +54,22 @@ class Forest:
 
 
 def _extend_paths(paths: DataFrame) -> DataFrame:
-    upper = paths.select(*(F.col(n).alias(f"upper_{n}") for n in ("node", "top", "parent", "length", "weight")))
-    # Finished rows are kept out of the joins, where they would all share the null key.
+    # Any share of the paths may go on at one node, or have ended and so share the null key.
+    of_upper = {f"upper_{name}": F.col(name) for name in ("node", "top", "parent", "length", "weight")}
+    upper = LookupTable.of(paths.withColumns(of_upper).select(F.col("node").alias("parent"), *of_upper), ["parent"])
+    joined = {
+        "top": F.coalesce("upper_top", "top"),
+        "parent": F.col("upper_parent"),
+        "length": F.col("length") + F.nvl("upper_length", F.lit(0)),
+        "weight": F.try_add("weight", F.nvl("upper_weight", F.lit(0))),
+        "landings": F.concat("landings", F.array("upper_node")),
+    }
     started = paths.withColumn("landings", F.array("node"))
     longer = started.where(F.isnotnull("parent"))
-    for _ in range(_JUMPS_PER_PASS):
-        goes_on = (F.coalesce("parent", "node") == F.col("upper_node")) & F.isnotnull("parent")
-        joined = {
-            "top": F.coalesce("upper_top", "top"),
-            "parent": F.col("upper_parent"),
-            "length": F.col("length") + F.nvl("upper_length", F.lit(0)),
-            "weight": F.try_add("weight", F.nvl("upper_weight", F.lit(0))),
-            "landings": F.concat("landings", F.array("upper_node")),
-        }
-        longer = longer.join(upper, goes_on, "left").withColumns(joined).drop(*upper.columns)
+    for jump in range(_JUMPS_PER_PASS):
+        if jump and not upper.is_small:
+            longer = materialize(longer)
+        longer = upper.add_to(longer, ["node"]).withColumns(joined).drop(*of_upper)
     return longer.unionByName(started.where(F.isnull("parent")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +41,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Seque
     by a hash of the `spread` columns, and the table's row is copied only to the places where they landed. `rows`
     is then read twice, so it should be cheap to read.
     """
-    table, measured = materialize_measured(table, bytes=total(_bytes_in_memory(table)))
-    if measured["bytes"] <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn(_SALT, salt(rows, spread))
-    found = salted.select(*keys, _SALT).distinct().join(table, list(keys))
-    return salted.join(found, [*keys, _SALT], "left").drop(_SALT)
+    return LookupTable.of(table, keys).add_to(rows, spread)
+
+
+@dataclass(frozen=True)
+class LookupTable:
+    """The table of a `lookup`, written out and measured once for any number of joins."""
+
+    table: DataFrame
+    keys: list[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> LookupTable:
+        table, measured = materialize_measured(table, bytes=total(_bytes_in_memory(table)))
+        return cls(table, list(keys), measured["bytes"] <= MAX_BROADCAST_BYTES)
+
+    def add_to(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, "left")
+        salted = rows.withColumn(_SALT, salt(rows, spread))
+        found = salted.select(*self.keys, _SALT).distinct().join(self.table, self.keys)
+        return salted.join(found, [*self.keys, _SALT], "left").drop(_SALT)
 
 
 def salt(rows: DataFrame, spread: Sequence[str]) -> Column:

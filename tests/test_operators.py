@@ -112,6 +112,13 @@ def test_a_chain_is_traced_in_logarithmically_many_passes(spark, length):
     assert sorted(row.node for row in ancestors.collect()) == list(range(length * 2 // 3 + 1))
 
 
+def test_a_node_with_most_of_a_large_forest_below_it_is_traced_like_any_other(spark, small_blocks):
+    forest = Forest.trace(spark.range(300).selectExpr("id AS node", "least(id - 1, 5) AS parent", "1L AS weight"))
+    expected = [{"node": n, "root": 0, "depth": min(n, 6), "path_weight": min(n, 6) + 1} for n in range(300)]
+    assert_same_rows(forest.nodes, expected)
+    assert sorted(row.node for row in forest.ancestors(forest.nodes.where("node = 99")).collect()) == [*range(6), 99]
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(400), 400)
     edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1200)), (5000, 5000)]
