@@ -28,7 +28,7 @@ from claimgate.streaming.runner import StreamSettings
 
 _GATE = ("--registry", "--subject", "--all-versions", "--clock")
 _SINKS = ("--table", "--dead-letters", "--horizon-days")
-_PACE = ("--progress-log", "--trigger-seconds", "--batch-limit", "--drain")
+_PACE = ("--progress-log", "--trigger-seconds", "--batch-limit", "--partitions", "--drain")
 _FAULTS = ("--fault-ratio", "--fault-kinds", "--seed")
 
 
@@ -51,6 +51,7 @@ def _settings(args: Namespace, checkpoint: Location) -> StreamSettings:
         checkpoint,
         Location(checkpoint.spark, args.progress_log or checkpoint / "progress.jsonl"),
         trigger_seconds=args.trigger_seconds,
+        partitions=args.partitions,
         batch_limit=args.batch_limit,
         drain=args.drain,
     )

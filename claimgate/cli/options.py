@@ -96,6 +96,7 @@ OPTIONS = {
     ),
     "--trigger-seconds": _default(TRIGGER_SECONDS, "micro-batch interval", type=float),
     "--batch-limit": _default(BATCH_LIMIT, "most messages per micro-batch"),
+    "--partitions": {"type": int, "help": "partitions of a new checkpoint's state (default: one per core)"},
     "--drain": _flag("stop when the topic's present messages are read"),
     "--segment-rows": _default(SEGMENT_ROWS, "messages per file of a new topic folder"),
     # Checks

@@ -1,9 +1,36 @@
 """A micro-batch's tasks and files follow the batch and the cores, also in a session that is set up for large tables."""
 
+import pytest
+
+from claimgate.plans.ingestion.sandbox import Sandbox
 from claimgate.plans.ingestion.under_load import send_steadily
+from claimgate.sources.extract import AS_OF
 from claimgate.sources.topics import FileTopic
+from claimgate.streaming.runner import StreamSettings
+from tests.extracts import V2
 from tests.test_streaming import alternating, offsets_in
 
+WIDTH = "spark.sql.shuffle.partitions"
+
+
+@pytest.fixture
+def cores(spark, session_settings) -> int:
+    """The cores of a session that has many more shuffle partitions."""
+    session_settings({WIDTH: "40"})
+    return spark.sparkContext.defaultParallelism
+
+
+def test_a_stream_is_as_wide_as_the_cores_and_leaves_the_session_as_it_was(spark, cores):
+    settings = Sandbox(spark).ingest(alternating(spark, range(4)), [V2], AS_OF)
+    assert settings.checkpoint.count("state/0/[0-9]*") == cores
+    assert spark.conf.get(WIDTH) == "40"
+
+
+def test_large_batches_widen_a_stream_up_to_the_width_of_the_session(spark, folder, cores):
+    widths = [StreamSettings(folder, batch_limit=limit).shuffle_width(spark) for limit in (1, 2_000_000, 10**9)]
+    assert widths == [cores, 20, 40]
+    assert StreamSettings(folder, partitions=64).shuffle_width(spark) == 64
+
 
 def test_a_steady_sender_fills_the_files_of_the_topic(spark, folder, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
