@@ -1,14 +1,19 @@
 """A micro-batch's tasks and files follow the batch and the cores, also in a session that is set up for large tables."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 
-from claimgate.plans.ingestion.sandbox import Sandbox
+from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.plans.ingestion.under_load import send_steadily
+from claimgate.sources import day_folders, schemas
 from claimgate.sources.extract import AS_OF
 from claimgate.sources.topics import FileTopic
+from claimgate.streaming.replay import Replay
 from claimgate.streaming.runner import StreamSettings
-from tests.extracts import V2
-from tests.test_streaming import alternating, offsets_in
+from tests.extracts import V2, claim, encode, frame, message
+from tests.test_streaming import alternating, offsets_in, resent
 
 WIDTH = "spark.sql.shuffle.partitions"
 
@@ -32,6 +37,25 @@ def test_large_batches_widen_a_stream_up_to_the_width_of_the_session(spark, fold
     assert StreamSettings(folder, partitions=64).shuffle_width(spark) == 64
 
 
+def test_a_restart_at_another_width_keeps_the_state_of_its_checkpoint(spark, cores):
+    sandbox = Sandbox(spark)
+    job, replay = sandbox.ingestion([V2], AS_OF), Replay(sandbox.folder)
+    drain(job, replay.add(resent(spark, 0, *"abcdef")))
+    replay.settings = replace(replay.settings, partitions=3)
+    drain(job, replay.add(resent(spark, 10, *"abcdefg")))
+    assert offsets_in(sandbox.table.read()) == [*range(6), 16]
+    assert replay.settings.checkpoint.count("state/0/[0-9]*") == cores
+
+
+def test_a_large_micro_batch_writes_one_file_for_a_quiet_day(spark, monkeypatch):
+    monkeypatch.setattr(day_folders, "SMALL_BATCH_ROWS", 100)
+    records = (claim(claim_event_id=f"e{n}", event_ts=AS_OF - timedelta(days=n % 10)) for n in range(200))
+    sandbox = Sandbox(spark)
+    sandbox.ingest(frame(spark, [message(n, encode(r)) for n, r in enumerate(records)], schemas.MESSAGES), [V2], AS_OF)
+    assert offsets_in(sandbox.table.read()) == list(range(200))
+    assert len(sandbox.table.read().inputFiles()) == 10
+
+
 def test_a_steady_sender_fills_the_files_of_the_topic(spark, folder, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     topic = FileTopic(spark, folder).create(segment_rows=40)
