@@ -119,6 +119,40 @@ def test_a_node_with_most_of_a_large_forest_below_it_is_traced_like_any_other(sp
     assert sorted(row.node for row in forest.ancestors(forest.nodes.where("node = 99")).collect()) == [*range(6), 99]
 
 
+def test_a_deep_forest_is_not_joined_whole_in_every_pass(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_ROWS", 1000)
+    length, add_to, joined = 5000, joins.LookupTable.add_to, []
+
+    def note_rows(table, rows, spread):
+        joined.append(rows.count())
+        return add_to(table, rows, spread)
+
+    monkeypatch.setattr(joins.LookupTable, "add_to", note_rows)
+    forest = Forest.trace(spark.range(length).selectExpr("id AS node", "id - 1 AS parent", "2L AS weight"))
+    assert sum(joined) < 10 * length
+    expected = [{"node": n, "root": 0, "depth": n, "path_weight": 2 * n + 2} for n in range(length)]
+    assert_same_rows(forest.nodes, expected)
+
+
+def test_cutting_a_forest_keeps_its_roots_branches_and_cycles(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_ROWS", 40)
+    draw = random.Random(5)
+    parents = {n: n - draw.choice([1, 1, 1, 3]) for n in range(500)}
+    parents |= {n: draw.choice([None, -n, n - 1]) for n in range(500, 700)}
+    lines = {}
+    for node, parent in parents.items():
+        lines[node] = [node, *lines.get(parent, [])]
+    unrooted = {n: n ^ 1 for n in range(700, 720)} | {n: n - 20 for n in range(720, 900)} | {900: 900}
+    rows = [(node, parent, node) for node, parent in (parents | unrooted).items()]
+    forest = Forest.trace(spark.createDataFrame(rows, "node long, parent long, weight long"))
+    expected = [{"node": n, "root": up[-1], "depth": len(up) - 1, "path_weight": sum(up)} for n, up in lines.items()]
+    expected += [{"node": n, "root": None, "depth": None, "path_weight": None} for n in unrooted]
+    assert_same_rows(forest.nodes, expected)
+    heads = list({line[-1]: node for node, line in lines.items()}.values())
+    found = forest.ancestors(forest.nodes.where(F.col("node").isin(heads)))
+    assert sorted(row.node for row in found.collect()) == sorted(n for head in heads for n in lines[head])
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(400), 400)
     edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1200)), (5000, 5000)]
