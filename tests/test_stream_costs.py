@@ -10,6 +10,7 @@ from claimgate.plans.ingestion.under_load import send_steadily
 from claimgate.sources import day_folders, schemas
 from claimgate.sources.extract import AS_OF
 from claimgate.sources.topics import FileTopic
+from claimgate.streaming.claim_tables import ClaimState
 from claimgate.streaming.replay import Replay
 from claimgate.streaming.runner import StreamSettings
 from tests.extracts import V2, claim, encode, frame, message
@@ -56,6 +57,13 @@ def test_a_large_micro_batch_writes_one_file_for_a_quiet_day(spark, monkeypatch)
     assert len(sandbox.table.read().inputFiles()) == 10
 
 
+def test_both_states_of_a_live_table_are_as_wide_as_the_cores(spark, folder, cores):
+    state, arrival = ClaimState(folder), {"kafka_ts": AS_OF, "kafka_partition": 0, "kafka_offset": 0}
+    state.load(frame(spark, [claim() | arrival], schemas.INTAKE))
+    assert [folder.count(f"checkpoint/state/{operator}/[0-9]*") for operator in (0, 1)] == [cores, cores]
+    assert state.read().first().events == 1
+
+
 def test_a_steady_sender_fills_the_files_of_the_topic(spark, folder, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     topic = FileTopic(spark, folder).create(segment_rows=40)
