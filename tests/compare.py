@@ -16,11 +16,15 @@ from tests.extracts import TABLES
 
 def sql_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of one of the library's statements, run by DuckDB."""
+    return query_rows(data_dir, statement(name))
+
+
+def query_rows(data_dir: str, query: str) -> list[dict]:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    return connection.sql(statement(name)).to_arrow_table().to_pylist()
+    return connection.sql(query).to_arrow_table().to_pylist()
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:
