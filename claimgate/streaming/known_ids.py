@@ -68,6 +68,7 @@ class KnownIds:
         added = self._table.ids_added_since(int(noted) if noted else None)
         if added is None:
             return []
-        copy = save_table(added, self._inbox / uuid.uuid4().hex)
+        # The state store takes keys faster in their own order.
+        copy = save_table(added.sortWithinPartitions(EVENT_ID), self._inbox / uuid.uuid4().hex)
         self.note_commits()
         return [copy]

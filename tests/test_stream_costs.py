@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.plans.ingestion.under_load import send_steadily
@@ -11,6 +12,7 @@ from claimgate.sources import day_folders, schemas
 from claimgate.sources.extract import AS_OF
 from claimgate.sources.topics import FileTopic
 from claimgate.streaming.claim_tables import ClaimState
+from claimgate.streaming.known_ids import KnownIds
 from claimgate.streaming.replay import Replay
 from claimgate.streaming.runner import StreamSettings
 from tests.extracts import V2, claim, encode, frame, message
@@ -57,6 +59,27 @@ def test_a_large_micro_batch_writes_one_file_for_a_quiet_day(spark, monkeypatch)
     assert len(sandbox.table.read().inputFiles()) == 10
 
 
+@pytest.mark.parametrize("busy_time", [AS_OF, None])
+def test_a_large_micro_batch_gives_each_writer_an_equal_share(spark, session_settings, busy_time):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    busy = F.when(number % 2 == 0, F.lit(busy_time)).otherwise(F.lit(AS_OF - timedelta(days=1)))
+    time = F.when(number < 100, F.timestamp_seconds((number % 20 - 10) * 86400)).otherwise(busy)
+    rows = spark.range(500_000).withColumns({"kafka_partition": F.lit(0), "kafka_offset": number, "event_ts": time})
+    arranged = day_folders.gather_days(rows, "day", "event_ts", 500_000)
+    shares = [row["count"] for row in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert arranged.rdd.getNumPartitions() == 10
+    assert shares == pytest.approx([50_000] * 10, rel=0.02)
+    assert sum(shares) == 500_000
+
+
+def test_stored_ids_are_handed_to_the_state_in_order(spark, folder):
+    ids = [f"e{n:02d}" for n in range(40)]
+    stored = frame(spark, [claim(claim_event_id=event_id) for event_id in reversed(ids)], schemas.CLAIMS_TABLE)
+    KnownIds(Sandbox(spark, holding=stored).table, StreamSettings(folder))
+    assert [row.claim_event_id for row in spark.read.parquet(f"{folder}/known-ids/*").collect()] == ids
+
+
 def test_both_states_of_a_live_table_are_as_wide_as_the_cores(spark, folder, cores):
     state, arrival = ClaimState(folder), {"kafka_ts": AS_OF, "kafka_partition": 0, "kafka_offset": 0}
     state.load(frame(spark, [claim() | arrival], schemas.INTAKE))
