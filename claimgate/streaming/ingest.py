@@ -27,7 +27,7 @@ from claimgate.sources.dead_letters import DeadLetters
 from claimgate.sources.parquet_table import ParquetClaimsTable
 from claimgate.sources.topics import Source
 from claimgate.streaming.known_ids import KnownIds
-from claimgate.streaming.runner import StreamSettings, running
+from claimgate.streaming.runner import StreamSettings, running, width_of
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,10 @@ class Ingestion:
 
     def _store_micro_batch(self, known: KnownIds | None, batch: DataFrame, batch_id: int) -> int:
         """Store and count a batch's checked messages. Its rows without `errors` name the ids seen before."""
-        checked, seen_before = batch.where(F.isnotnull("errors")), batch.where(F.isnull("errors")).select(EVENT_ID)
+        # The batch has the partitions of the source and those of the state, and every task that reads one reports
+        # the metrics of the whole stream. So only the pass that fills the cache takes them one by one.
+        merged = batch.coalesce(width_of(batch))
+        checked, seen_before = merged.where(F.isnotnull("errors")), merged.where(F.isnull("errors")).select(EVENT_ID)
 
         def insert_unknown(accepted: DataFrame, clock: datetime, count: int) -> int:
             with self.table.writing():

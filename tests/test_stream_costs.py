@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.plans.ingestion.under_load import send_steadily
 from claimgate.sources import day_folders, schemas
+from claimgate.sources.claims_table import ClaimsTable
+from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.extract import AS_OF
 from claimgate.sources.topics import FileTopic
 from claimgate.streaming.claim_tables import ClaimState
@@ -50,6 +52,24 @@ def test_a_restart_at_another_width_keeps_the_state_of_its_checkpoint(spark, cor
     assert replay.settings.checkpoint.count("state/0/[0-9]*") == cores
 
 
+def test_the_sinks_read_a_micro_batch_with_one_task_per_core(spark, cores, monkeypatch):
+    sandbox, new_rows, send, tasks = Sandbox(spark), ClaimsTable.new_rows, FileDeadLetters.send, {}
+
+    def note_events(table, events, stored_ids, *arguments):
+        tasks.update(events=events.rdd.getNumPartitions(), stored_ids=stored_ids.rdd.getNumPartitions())
+        return new_rows(table, events, stored_ids, *arguments)
+
+    def note_rejected(letters, rejected, *arguments):
+        tasks.update(rejected=rejected.rdd.getNumPartitions())
+        return send(letters, rejected, *arguments)
+
+    monkeypatch.setattr(ClaimsTable, "new_rows", note_events)
+    monkeypatch.setattr(FileDeadLetters, "send", note_rejected)
+    sandbox.ingest(alternating(spark, range(4)), [V2], AS_OF)
+    assert tasks == {"events": cores, "stored_ids": cores, "rejected": cores}
+    assert (offsets_in(sandbox.table.read()), offsets_in(sandbox.dead_letters.stored())) == ([0, 2], [1, 3])
+
+
 def test_a_large_micro_batch_writes_one_file_for_a_quiet_day(spark, monkeypatch):
     monkeypatch.setattr(day_folders, "SMALL_BATCH_ROWS", 100)
     records = (claim(claim_event_id=f"e{n}", event_ts=AS_OF - timedelta(days=n % 10)) for n in range(200))
