@@ -91,7 +91,8 @@ def bad_data_drill(
     letters, count = sandbox.dead_letters.stored(), sent.count()
     log.info("dead-letter share: %.4f of %d messages", letters.count() / max(1, count), count)
 
-    outcomes = sent.join(letter_fields(letters), list(POSITION), "left").select(
+    # The letters grow with the topic, but compress so well that Spark would broadcast them.
+    outcomes = sent.join(letter_fields(letters).hint("merge"), list(POSITION), "left").select(
         "fault_kind", "errors", (F.isnull("errors") != (F.col("fault_kind") == NO_FAULT)).alias("is_misrouted")
     )
     return (

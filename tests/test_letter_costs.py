@@ -1,10 +1,11 @@
-"""Rejected messages are compared with the stored dead letters only where their offsets may meet."""
+"""Messages are compared with the stored dead letters only where their offsets may meet, and with few broadcasts."""
 
 from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import POSITION, TOPIC
+from claimgate.plans.ingestion.drills import bad_data_drill
 from claimgate.sources import dead_letters, schemas
 from claimgate.sources.dead_letters import FileDeadLetters
 from claimgate.sources.extract import AS_OF
@@ -34,3 +35,12 @@ def test_a_message_without_a_partition_gets_its_letter(spark, folder):
     letters = FileDeadLetters(spark, folder)
     assert send(spark, letters, (None, 1), (0, 1)) == 2
     assert send(spark, letters, (None, 2)) == 1
+
+
+def test_the_drill_matches_letters_to_messages_without_a_broadcast(spark, awkward_files, capsys):
+    report = bad_data_drill(spark, awkward_files)
+    kinds = report.collect()
+    report.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sum(kind.dead_lettered for kind in kinds) > 0
+    assert [kind.misrouted for kind in kinds] == [0] * 7
