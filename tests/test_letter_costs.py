@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimgate.contracts.claims import POSITION, TOPIC
@@ -44,3 +45,28 @@ def test_the_drill_matches_letters_to_messages_without_a_broadcast(spark, awkwar
     assert "Broadcast" not in capsys.readouterr().out
     assert sum(kind.dead_lettered for kind in kinds) > 0
     assert [kind.misrouted for kind in kinds] == [0] * 7
+
+
+@pytest.fixture
+def write(monkeypatch) -> Mock:
+    """Records the writes of letters."""
+    monkeypatch.setattr(dead_letters, "append_parquet", Mock(wraps=dead_letters.append_parquet))
+    return dead_letters.append_parquet
+
+
+def test_batches_with_interleaved_offsets_are_compared_without_a_broadcast(spark, folder, write, capsys):
+    letters = FileDeadLetters(spark, folder)
+    assert send(spark, letters, (0, 1), (0, 3), (0, 5)) == 3
+    assert send(spark, letters, (0, 2), (0, 3), (0, 4)) == 2
+    write.call_args.args[0].explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(letters.stored().select(*POSITION).collect()) == [(0, offset) for offset in range(1, 6)]
+
+
+def test_a_small_batch_among_many_stored_letters_broadcasts_only_its_own_keys(spark, folder, write, capsys):
+    letters = FileDeadLetters(spark, folder)
+    assert send(spark, letters, *((0, offset) for offset in range(1, 101))) == 100
+    assert send(spark, letters, (0, 0), (0, 1)) == 1
+    write.call_args.args[0].explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert ["LeftSemi" in join for join in joins] == [True]
