@@ -1,5 +1,6 @@
 """Messages are compared with the stored dead letters only where their offsets may meet, and with few broadcasts."""
 
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -70,3 +71,13 @@ def test_a_small_batch_among_many_stored_letters_broadcasts_only_its_own_keys(sp
     write.call_args.args[0].explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
     assert ["LeftSemi" in join for join in joins] == [True]
+
+
+@pytest.mark.parametrize("days", [1, 3])
+def test_letters_are_written_by_no_more_tasks_than_they_have_days(spark, folder, write, days):
+    arrivals = [message(offset, None) | {"kafka_ts": AS_OF - timedelta(days=offset % days)} for offset in range(12)]
+    rejected = frame(spark, arrivals, schemas.MESSAGES).withColumn("errors", F.lit("bad_magic_byte"))
+    letters = FileDeadLetters(spark, folder)
+    assert letters.send(rejected, TOPIC, AS_OF) == 12
+    assert write.call_args.args[0].rdd.getNumPartitions() == days
+    assert len(letters.stored().inputFiles()) == days
