@@ -15,7 +15,7 @@ from claimgate.sources.extract import AS_OF
 from claimgate.sources.topics import FileTopic
 from claimgate.streaming.claim_tables import ClaimState
 from claimgate.streaming.known_ids import KnownIds
-from claimgate.streaming.replay import Replay
+from claimgate.streaming.replay import Replay, in_arrival_order
 from claimgate.streaming.runner import StreamSettings
 from tests.extracts import V2, claim, encode, frame, message
 from tests.test_streaming import alternating, offsets_in, resent
@@ -115,3 +115,13 @@ def test_a_steady_sender_fills_the_files_of_the_topic(spark, folder, session_set
     assert sorted(row["count"] for row in sizes.collect()) == [20, 40, 40]
     assert len(topic.read().inputFiles()) == 3
     assert offsets_in(topic.read()) == list(range(100))
+
+
+def test_the_blocks_of_a_replay_get_their_first_places_without_a_broadcast(spark, small_blocks, capsys):
+    records = frame(spark, [message(offset, None) for offset in reversed(range(200))], schemas.MESSAGES)
+    numbered = in_arrival_order(records, 200).select("kafka_offset", "place")
+    assert sorted(numbered.collect()) == [(offset, offset) for offset in range(200)]
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan
+    assert "Broadcast" not in plan
