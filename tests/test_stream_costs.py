@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimgate import storage
 from claimgate.plans.ingestion.sandbox import Sandbox, drain
 from claimgate.plans.ingestion.under_load import send_steadily
 from claimgate.sources import day_folders, schemas
@@ -125,3 +127,12 @@ def test_the_blocks_of_a_replay_get_their_first_places_without_a_broadcast(spark
     plan = capsys.readouterr().out
     assert "Join" in plan
     assert "Broadcast" not in plan
+
+
+def test_the_tasks_of_an_upsert_report_no_count_of_their_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(storage, "Observation", Mock(wraps=storage.Observation))
+    state, arrival = ClaimState(folder), {"kafka_ts": AS_OF, "kafka_partition": 0}
+    for offset in range(2):
+        state.load(frame(spark, [claim(claim_event_id=f"e{offset}", kafka_offset=offset) | arrival], schemas.INTAKE))
+    assert storage.Observation.call_count == 0
+    assert [row.events for row in state.read().collect()] == [2]
