@@ -118,16 +118,23 @@ class Ingestion:
             return inserted
 
         with cached(batch):
-            count, checked_at = batch.selectExpr("count(errors)", "max(checked_at)").first()
-            return self._store(checked, count, checked_at, insert_unknown if known else self._insert_absent).messages
+            measures = F.count("errors"), F.count_if(is_rejected()), F.max("checked_at")
+            count, rejections, checked_at = batch.agg(*measures).first()
+            insert = insert_unknown if known else self._insert_absent
+            return self._store(checked, count, checked_at, insert, rejections).messages
 
     def _insert_absent(self, accepted: DataFrame, clock: datetime, count: int) -> int:
         return self.table.insert_absent(accepted, clock, self.horizon, count)
 
     def _store(
-        self, checked: DataFrame, count: int, checked_at: int | None, insert: Callable[[DataFrame, datetime, int], int]
+        self,
+        checked: DataFrame,
+        count: int,
+        checked_at: int | None,
+        insert: Callable[[DataFrame, datetime, int], int],
+        rejections: int = 0,
     ) -> Loaded:
-        """Write `count` checked messages to both sinks.
+        """Write `count` checked messages, of which at least `rejections` are rejected, to both sinks.
 
         The table comes first. The letters then never run ahead of it, and a start offset that is taken from them
         can't skip a valid event.
@@ -136,7 +143,7 @@ class Ingestion:
             return Loaded(0, 0, 0)
         accepted, rejected = route(checked)
         clock = from_unix_micros(checked_at)
-        inserted = insert(accepted, clock, count)
+        inserted = insert(accepted, clock, count - rejections)
         loaded = Loaded(count, inserted, self.dead_letters.send(rejected, self.source_topic, clock))
         log.info("%s", loaded)
         return loaded

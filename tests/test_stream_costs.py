@@ -136,3 +136,11 @@ def test_the_tasks_of_an_upsert_report_no_count_of_their_rows(spark, folder, mon
         state.load(frame(spark, [claim(claim_event_id=f"e{offset}", kafka_offset=offset) | arrival], schemas.INTAKE))
     assert storage.Observation.call_count == 0
     assert [row.events for row in state.read().collect()] == [2]
+
+
+def test_a_micro_batch_of_mostly_rejected_messages_is_inserted_as_a_small_one(spark, monkeypatch):
+    sandbox = Sandbox(spark)
+    monkeypatch.setattr(sandbox.table, "append", Mock(wraps=sandbox.table.append))
+    sandbox.ingest(alternating(spark, [1, 3, 5, 7, 8, 9]), [V2], AS_OF, batch_limit=3)
+    assert [call.args[1] for call in sandbox.table.append.call_args_list] == [0, 1]
+    assert (offsets_in(sandbox.table.read()), offsets_in(sandbox.dead_letters.stored())) == ([8], [1, 3, 5, 7, 9])
